@@ -23,7 +23,8 @@ def sentinel_to_null(
 ) -> DataFrame:
     """Null the cells that equal a sentinel exactly, in `columns` or in every text column."""
     literals = [F.lit(sentinel) for sentinel in sentinels]
-    cells = {name: F.col(name) for name in columns or _columns_of_type(df, "string")}
+    names = _columns_of_type(df, "string") if columns is None else columns
+    cells = {name: F.col(name) for name in names}
     return df.withColumns(
         {name: F.when(~cell.isin(literals), cell) for name, cell in cells.items()}
     )

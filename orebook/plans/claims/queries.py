@@ -6,26 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orebook.operators.dedup import distinct_rows
 from orebook.plans.claims import audits, cleaning, events, profiles, summary
+from orebook.plans.inputs import read_clean, read_raw
 from orebook.register import CLEAN_FIELDS
 from orebook.runtime import scratch_folder
 from orebook.sinks.partitions import save_partitioned
 from orebook.sources.csv_files import read_csv_typed
-from orebook.sources.tables import read_table
 
 # The day on which `raw_claims` was taken.
 SNAPSHOT_DATE = date(2024, 7, 1)
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records."""
-    return read_table(spark, data_dir, "raw_claims")
-
-
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records, cleaned on the fly."""
-    return cleaning.clean_claims(read_raw(spark, data_dir))
-
-
 def clean_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaning job: write one clean row per process, phase and state, partitioned by state."""
     folder = output or scratch_folder(spark, "clean")

@@ -6,18 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orebook.plans.history import changes, phases, sketches
+from orebook.plans.inputs import read_history
 from orebook.runtime import scratch_folder
 from orebook.sinks.targets import ParquetTarget, replace_table
-from orebook.sources.tables import read_table
 
 MONTH_STARTS = tuple(date(2024, month, 1) for month in range(2, 8))
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all releases."""
-    return read_table(spark, data_dir, "claim_history")
-
-
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed, derived from the successive full releases of each state."""
     return changes.release_changes(read_history(spark, data_dir))

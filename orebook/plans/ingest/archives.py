@@ -13,11 +13,10 @@ from orebook.functions.text import file_stem, key_to_path
 from orebook.operators.columns import tag_source
 from orebook.operators.dedup import keep_last
 from orebook.register import ARCHIVE_KEY, SOURCE_FIELDS, STATES
-from orebook.runtime import deal_out, materialize, run_together, spread
+from orebook.runtime import deal_out, materialize, run_together
 from orebook.sinks.partitions import PartitionStore
 from orebook.sinks.rejects import RejectLog
 from orebook.sources.archives import inspect_archives, read_archived_dbf, unzip_members
-from orebook.sources.tables import read_table
 
 RAW = "raw"
 # Of two archives of a state, the one that is greater in these columns is the newer.
@@ -27,12 +26,6 @@ LEDGER_COLUMNS = (*ARCHIVE_KEY, *NEWNESS, "n_records")
 _IDENTITY = ("archive_id", "site_id", "file_name", "modified_at")
 
 
-def read_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `claim_archives` as a table of archives."""
-    archives = read_table(spark, data_dir, "claim_archives")
-    return spread(archives.selectExpr(*_IDENTITY, "zip_bytes AS content"))
-
-
 def archive_store(spark: SparkSession, root: str) -> PartitionStore:
     """A store that is partitioned by state, in which each site's state is replaced on its own."""
     return PartitionStore(spark, root, partition_by="uf", within=["site_id"])

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orebook.plans.ingest.archives import read_archive_table, validate_archives
+from orebook.plans.ingest.archives import validate_archives
 from orebook.plans.ingest.layouts import schema_drift
+from orebook.plans.inputs import read_archives
 from orebook.sources.tables import read_states, read_table
 
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every downloaded archive before ingestion, and say why it cannot be used."""
-    archives = validate_archives(read_archive_table(spark, data_dir), read_states(spark, data_dir))
+    archives = validate_archives(read_archives(spark, data_dir), read_states(spark, data_dir))
     return archives.select("archive_id", "status", "n_live", "n_deleted")
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orebook.functions.markup import html_text
-from orebook.plans.ingest.archives import read_archive_table, validate_archives
+from orebook.plans.ingest.archives import validate_archives
+from orebook.plans.inputs import read_archives, read_pages
 from orebook.plans.listings import manifest, monitoring, staleness
 from orebook.runtime import spread
 from orebook.sinks.rejects import RejectLog
@@ -18,7 +19,7 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each listing page shows for each state; bad pages are set aside."""
-    pages = spread(read_table(spark, data_dir, "listing_pages"))
+    pages = read_pages(spark, data_dir)
     listings = manifest.screen_listings(pages, read_states(spark, data_dir), RejectLog(spark))
     return manifest.listing_manifest(listings)
 
@@ -54,12 +55,12 @@ def missed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive versions that a listing announced but that never arrived in usable form."""
     states = read_states(spark, data_dir)
     listed = manifest.listing_manifest(_listings(spark, data_dir, states))
-    archives = validate_archives(read_archive_table(spark, data_dir), states)
+    archives = validate_archives(read_archives(spark, data_dir), states)
     return monitoring.missed_downloads(listed, archives)
 
 
 def _listings(spark: SparkSession, data_dir: str, states: list[str]) -> DataFrame:
-    return manifest.parse_listings(spread(read_table(spark, data_dir, "listing_pages")), states)
+    return manifest.parse_listings(read_pages(spark, data_dir), states)
 
 
 def _listed_and_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

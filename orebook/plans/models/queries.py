@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orebook.operators.columns import union_all
-from orebook.plans.claims.queries import read_clean, summarize_processes
+from orebook.plans.claims.queries import summarize_processes
 from orebook.plans.dashboard.queries import holder_portfolios
-from orebook.plans.history.queries import read_history
+from orebook.plans.inputs import read_clean, read_history
 from orebook.plans.models import area, phase_change, segments, use
 from orebook.runtime import run_together
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orebook.operators.constraints import TableSpec, check_foreign_key
-from orebook.plans.claims.queries import read_clean, summarize_processes
+from orebook.operators.constraints import check_foreign_key
+from orebook.plans.claims.queries import summarize_processes
+from orebook.plans.inputs import read_clean, read_published
 from orebook.plans.publishing import audits, changes, screening
 from orebook.register import FASES, PROCESS_KEY, PROCESSOS
 from orebook.runtime import scratch_folder
@@ -12,11 +13,6 @@ from orebook.sinks.targets import ParquetTarget
 from orebook.sources.tables import read_table
 
 
-def read_published(spark: SparkSession, data_dir: str) -> dict[TableSpec, DataFrame]:
-    """Both published tables, the parent first."""
-    return {spec: read_table(spark, data_dir, f"db_{spec.name}") for spec in (PROCESSOS, FASES)}
-
-
 def build_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish both tables from the raw records as Parquet, and return their control totals."""
     target = ParquetTarget(spark, output or scratch_folder(spark, "published"))

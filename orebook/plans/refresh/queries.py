@@ -1,43 +1,24 @@
 """Scheduled runs, replayed on an empty store from `listing_pages` and `claim_archives`."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orebook.operators.columns import union_all
 from orebook.plans.ingest.archives import RAW, archive_store
 from orebook.plans.listings.staleness import file_inventory
 from orebook.plans.refresh import job
 from orebook.plans.refresh.locations import CrawlSource
-from orebook.plans.refresh.store import RegisterStore
+from orebook.plans.refresh.replay import replay_runs
 from orebook.register import PROCESSOS
 from orebook.runtime import scratch_folder
 from orebook.sinks.rejects import RejectLog
-from orebook.sinks.targets import ParquetTarget, Target, read_or_empty
+from orebook.sinks.targets import ParquetTarget, read_or_empty
 from orebook.sources.tables import read_states, read_table
 
-# The day of the earlier run. A run whose day is None sees the whole crawl.
+# The day of the first run. Later runs see the whole crawl.
 FIRST_RUN = date(2024, 4, 1)
 
 
-def replay_runs(
-    spark: SparkSession,
-    data_dir: str,
-    days: Sequence[date | None],
-    store: RegisterStore | str,
-    target: Target | str,
-) -> DataFrame:
-    """Refresh once per day from the pages fetched before it; return all statuses by `run_no`."""
-    states = read_states(spark, data_dir)
-    statuses = []
-    for run_no, day in enumerate(days, start=1):
-        source = CrawlSource(spark, data_dir, before=day)
-        status = job.incremental_refresh(spark, source, store, target, states)
-        statuses.append(status.selectExpr(f"{run_no} AS run_no", "*"))
-    return union_all(statuses)
-
-
 def refresh_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """`processos` after a first, full run and a second that loads only what changed since."""
     target = ParquetTarget(spark, scratch_folder(spark, "published"))

@@ -1,25 +1,28 @@
 """The plain SQL statements that stand beside the queries."""
 
 import re
-from collections.abc import Sequence
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_LIBRARY = Path(__file__).parent
 
 
-def statement(name: str, extra_folders: Sequence[Path] = ()) -> str:
-    """The DuckDB statement in `<name>.sql`, ready to run over views of the tables.
+def statements(*extra_folders: Path) -> dict[str, str]:
+    """The DuckDB statement in each `<name>.sql`, ready to run over views of the tables.
 
-    The statements named on its `-- uses:` line are put before it as common table expressions.
+    The statements named on a file's `-- uses:` line are put before it as common table expressions.
     """
-    folders = [*extra_folders, _LIBRARY]
-    path = next((path for folder in folders for path in folder.rglob(f"{name}.sql")), None)
-    if path is None:
-        raise LookupError(f"there is no statement {name}")
-    text = path.read_text(encoding="utf-8")
-    used = [other for line in _USES.findall(text) for other in line.split(", ")]
-    if not used:
-        return text
-    tables = ",\n".join(f"{other} AS (\n{statement(other, extra_folders)})" for other in used)
-    return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
+    texts = {
+        path.stem: path.read_text(encoding="utf-8")
+        for folder in (Path(__file__).parent, *extra_folders)
+        for path in folder.rglob("*.sql")
+    }
+
+    def needs(name: str) -> list[str]:
+        used = [other for line in _USES.findall(texts[name]) for other in line.split(", ")]
+        return list(dict.fromkeys(part for other in used for part in (*needs(other), other)))
+
+    def whole(name: str) -> str:
+        tables = ",\n".join(f"{other} AS (\n{texts[other]})" for other in needs(name))
+        return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})\n" if tables else texts[name]
+
+    return {name: whole(name) for name in sorted(texts)}

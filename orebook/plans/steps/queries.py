@@ -7,8 +7,8 @@ from orebook.functions import aggregates, encoding, text, times
 from orebook.functions.markup import html_text
 from orebook.operators import columns, dedup, joins, missing, patterns
 from orebook.plans.claims.events import EVENT_PATTERN
-from orebook.plans.claims.queries import read_raw
 from orebook.plans.claims.summary import CLAIM_ORDER
+from orebook.plans.inputs import read_pages, read_raw
 from orebook.plans.listings.manifest import ENTRY_PATTERN, MARKER, listing_text
 from orebook.register import (
     CLAIM_KEY,
@@ -18,7 +18,7 @@ from orebook.register import (
     REQUIRED_FIELDS,
     SOURCE_FIELDS,
 )
-from orebook.runtime import scratch_folder, spread
+from orebook.runtime import scratch_folder
 from orebook.sinks import partitions
 from orebook.sources.tables import read_states, read_table
 
@@ -26,12 +26,12 @@ from orebook.sources.tables import read_states, read_table
 def text_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each listing page's text that holds its entries."""
     listing = text.text_after_marker(html_text("html"), MARKER)
-    return _pages(spark, data_dir).select("page_id", listing.alias("listing"))
+    return read_pages(spark, data_dir).select("page_id", listing.alias("listing"))
 
 
 def squeeze_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """That text with its padding squeezed, which is what the entry pattern sees."""
-    return _pages(spark, data_dir).select("page_id", listing_text("html").alias("listing"))
+    return read_pages(spark, data_dir).select("page_id", listing_text("html").alias("listing"))
 
 
 def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,3 @@ def read_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_folder(spark, "raw")
     partitions.overwrite_partitions(read_raw(spark, data_dir), store, "uf")
     return partitions.read_partitions(spark, store, "uf", read_states(spark, data_dir))
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "listing_pages"))

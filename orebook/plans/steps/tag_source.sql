@@ -1,0 +1,2 @@
+SELECT *, if(file_path LIKE '%.parquet', string_split(file_path, '/')[-1][:-9], NULL) AS uf
+FROM stored_files
