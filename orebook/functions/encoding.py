@@ -16,8 +16,10 @@ def decode_text(data: ColumnOrName, code_page: Column | str = LATIN_1) -> Column
 
     The code page may differ from row to row. Bytes that it does not define become U+FFFD.
     """
-    page = F.upper(F.lit(code_page))
     latin = F.decode(data, LATIN_1)
+    if isinstance(code_page, str) and code_page == LATIN_1:
+        return latin
+    page = F.upper(F.lit(code_page))
     windows = F.translate(
         latin, WINDOWS_BYTES.decode(LATIN_1), WINDOWS_BYTES.decode("windows-1252", "replace")
     )

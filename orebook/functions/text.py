@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -13,6 +13,16 @@ from orebook.functions import ColumnOrName, as_column
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
+def sql_texts(values: Iterable[str]) -> str:
+    """Texts as comma-separated SQL literals, for a list that is too long to build call by call."""
+    return ", ".join("'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'" for value in values)
+
+
+def is_one_of(name: str, values: Collection[str]) -> Column:
+    """Whether the named column equals one of the texts."""
+    return F.expr(f"`{name}` IN ({sql_texts(values)})" if values else "FALSE")
+
+
 def text_after_marker(text: ColumnOrName, marker: str) -> Column:
     """The text after the first `marker`, up to a second one; null if there is no marker."""
     return F.get(F.split(text, re.escape(marker), 3), 1)

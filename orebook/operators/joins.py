@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orebook.runtime import fits_broadcast, task_count
@@ -52,19 +52,24 @@ def salted_join(
         .select(*keys, F.least(F.ceil(n_rows / slice_rows), F.lit(max_slices)).alias("_slices"))
     )
     slices = F.coalesce("_slices", F.lit(1))
-    # Rows with a null key match nothing, so they may go anywhere. The partition number separates
-    # exact copies and, unlike a random salt, is the same when a task runs again.
+    # Rows with a null key match nothing, so they may go anywhere.
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    salt = F.pmod(
-        F.xxhash64(*rows.columns, F.spark_partition_id()),
-        F.when(has_null_key, max_slices).otherwise(slices),
-    )
+    salt = F.pmod(_stable_draw(rows), F.when(has_null_key, max_slices).otherwise(slices))
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     left = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
     right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, every_salt.alias("_salt"))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _stable_draw(rows: DataFrame) -> Column:
+    """A number that scatters rows and, unlike a random one, is the same when a task runs again.
+
+    The partition number separates exact copies. Doubles are left out, as sums of them can vary.
+    """
+    exact = [name for name, data_type in rows.dtypes if "double" not in data_type]
+    return F.xxhash64(*exact, F.spark_partition_id())
+
+
 def attach_columns(left: DataFrame, right: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Set two tables side by side on a key that identifies a row; a missing side gives nulls."""
     shared = sorted(set(left.columns) & set(right.columns) - set(row_key))

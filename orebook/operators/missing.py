@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebook.functions.numbers import without_nan
+from orebook.functions.text import sql_texts
 
 # Texts that spreadsheet and data-frame tools write to CSV, and read from it, as a missing value.
 NA_TOKENS = (
@@ -22,11 +23,10 @@ def sentinel_to_null(
     df: DataFrame, sentinels: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Null the cells that equal a sentinel exactly, in `columns` or in every text column."""
-    literals = [F.lit(sentinel) for sentinel in sentinels]
     names = _columns_of_type(df, "string") if columns is None else columns
-    cells = {name: F.col(name) for name in names}
+    listed = sql_texts(sentinels) or "NULL"
     return df.withColumns(
-        {name: F.when(~cell.isin(literals), cell) for name, cell in cells.items()}
+        {name: F.expr(f"IF(`{name}` IN ({listed}), NULL, `{name}`)") for name in names}
     )
 
 

@@ -20,30 +20,33 @@ def phase_outlook(history: DataFrame, n_releases: int = 12) -> DataFrame:
     same table, so the plan is one chain of joins and, once split by state, needs no more shuffles.
     """
     counts = materialize(_phase_counts(history))
-    moves = materialize(
-        _shares(counts)
-        .groupBy(F.col("from_fase").alias("fase"))
-        .agg(F.expr("collect_list(struct(1 AS steps, to_fase, step_share)) AS moves"))
-    )
-    stay = "struct({steps} AS steps, fase AS to_fase, 1D AS step_share)"
-    onward = f"coalesce(moves, array({stay.format(steps=1)}))"
+    moves = materialize(_moves(counts))
     amounts = (
         counts.where("is_latest")
         .selectExpr("uf", "0 AS step_no", "from_fase AS fase", "double(n) AS amount")
         .repartition("uf")
     )
     for step in range(n_releases):
-        flows = f"inline(array({stay.format(steps=0)}) || IF(step_no = {step}, {onward}, array()))"
         amounts = (
-            amounts.join(moves, "fase", "left")
-            .selectExpr("uf", "step_no", "amount", flows)
+            amounts.join(moves, "fase")
+            .where(f"steps = 0 OR step_no = {step}")
             .groupBy("uf", F.expr("step_no + steps AS step_no"), F.expr("to_fase AS fase"))
-            .agg(F.expr("sum(amount * step_share) AS amount"))
+            .agg(F.expr("sum(amount * share) AS amount"))
         )
     ahead = amounts.where("step_no > 0 AND amount > 0")
     return ahead.withColumnRenamed("amount", "expected_processes")
 
 
+def _moves(counts: DataFrame) -> DataFrame:
+    """Where an amount in `fase` goes in one step and, so that it stays on record, in none."""
+    phases = counts.select("from_fase").distinct()
+    onward = phases.join(_shares(counts), "from_fase", "left").selectExpr(
+        "from_fase", "1", "coalesce(to_fase, from_fase)", "coalesce(step_share, 1D)"
+    )
+    on_record = phases.selectExpr("from_fase", "0", "from_fase AS to_fase", "1D")
+    return onward.union(on_record).toDF("fase", "steps", "to_fase", "share")
+
+
 def _phase_counts(history: DataFrame) -> DataFrame:
     """Entries that have a phase, counted by state, phase and the phase one release later."""
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orebook.functions.aggregates import commonest
-from orebook.functions.text import name_key
+from orebook.functions.text import is_one_of, name_key
 from orebook.operators.joins import lookup_join
 from orebook.operators.missing import NA_TOKENS
 from orebook.operators.similarity import edit_distance_pairs
@@ -18,7 +18,7 @@ MAX_TYPOS = 2
 
 def names_a_holder() -> Column:
     """Whether `nome` is a name rather than one of the ways of leaving it out."""
-    return (F.trim("nome") != "") & ~F.col("nome").isin(PLACEHOLDER, *NA_TOKENS)
+    return (F.trim("nome") != "") & ~is_one_of("nome", [PLACEHOLDER, *NA_TOKENS])
 
 
 def holder_spellings(records: DataFrame) -> DataFrame:

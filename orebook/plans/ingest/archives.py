@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orebook.functions.text import file_stem, key_to_path
+from orebook.functions.text import file_stem, is_one_of, key_to_path
 from orebook.operators.columns import tag_source
 from orebook.operators.dedup import keep_last
 from orebook.register import ARCHIVE_KEY, SOURCE_FIELDS, STATES
 from orebook.runtime import deal_out, materialize, run_together
-from orebook.sinks.partitions import PartitionStore
+from orebook.sinks.partitions import Load, PartitionStore
 from orebook.sinks.rejects import RejectLog
 from orebook.sources.archives import inspect_archives, read_archived_dbf, unzip_members
 
@@ -33,8 +33,8 @@ def archive_store(spark: SparkSession, root: str) -> PartitionStore:
 
 def validate_archives(archives: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
     """Add each archive's state, its `status` and, if that is `ok`, its record counts."""
-    stem = file_stem("file_name", ".zip")
-    tagged = tag_source(archives, "uf", F.when(stem.isin(list(states)), stem))
+    is_a_state = is_one_of("file_name", [f"{uf}.zip" for uf in states])
+    tagged = tag_source(archives, "uf", F.when(is_a_state, file_stem("file_name", ".zip")))
     named = tagged.withColumn("member_name", key_to_path("uf", suffix=".dbf"))
     return inspect_archives(named, list(SOURCE_FIELDS))
 
@@ -62,13 +62,25 @@ def archive_records(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return records.select(*ARCHIVE_KEY, "archive_id", "rec", *SOURCE_FIELDS)
 
 
+def begin_raw_load(
+    archives: DataFrame, chosen: DataFrame, store: PartitionStore
+) -> tuple[Load, DataFrame]:
+    """Write the chosen archives' records; return the uncommitted load and those records."""
+    load = store.begin()
+    raw, _ = run_together(
+        archives.sparkSession,
+        lambda: load.write(archive_records(archives, chosen), RAW),
+        lambda: load.replace_keys(chosen.select(*LEDGER_COLUMNS)),
+    )
+    return load, raw
+
+
 def ingest_archives(
     archives: DataFrame, store: PartitionStore, rejects: RejectLog, states: Sequence[str] = STATES
 ) -> DataFrame:
     """Replace each state in the raw store by its newest usable archive; return those archives."""
     chosen = choose_archives(archives, states, rejects)
-    load = store.begin(chosen.select(*LEDGER_COLUMNS))
-    load.write(archive_records(archives, chosen), RAW)
+    load, _ = begin_raw_load(archives, chosen, store)
     load.commit()
     return chosen.select(*LEDGER_COLUMNS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orebook.functions import ColumnOrName
 from orebook.functions.markup import html_text
-from orebook.functions.text import squeeze_spaces, text_after_marker
+from orebook.functions.text import sql_texts, squeeze_spaces, text_after_marker
 from orebook.functions.times import parse_listing_time
 from orebook.register import STATES
 from orebook.runtime import materialize
@@ -45,7 +45,7 @@ def parse_listings(pages: DataFrame, states: Sequence[str] = STATES) -> DataFram
             entry.uf.alias("uf"), parse_listing_time(entry.time).alias("modified_at")
         ),
     )
-    known = F.lit(list(states)).cast("array<string>")
+    known = F.expr(f"array({sql_texts(states)})")
     reason = (
         F.when(~F.col("has_html"), "no_answer")
         .when(F.isnull("entries"), "no_marker")

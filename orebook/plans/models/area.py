@@ -24,9 +24,7 @@ def estimate_area(clean: DataFrame) -> Scored:
     the geometric mean area of the substance.
     """
     rows = clean.withColumn("subset", split_by_process(is_positive("area_ha")))
-    examples = Examples(
-        rows.select("rec_id", "subset", "area_ha", "subs", "fase", "uso"), _FEATURES, 1 << 16
-    )
+    examples = Examples(rows, _FEATURES, keep=["rec_id", "area_ha"])
     cells = examples.training_cells(F.ln("area_ha"), averaged=True)
     n_rows, mean, spread = cells.selectExpr(
         "sum(weight)", "sum(label * weight) / sum(weight)", "max(label) - min(label)"
@@ -35,7 +33,7 @@ def estimate_area(clean: DataFrame) -> Scored:
         regression = LinearRegression(
             weightCol="weight", regParam=1 / n_rows, standardization=False, maxIter=30, tol=1e-4
         )
-        scored = examples.fit_and_score(regression, cells)
+        scored = examples.fit_and_score(regression, cells, F.col("prediction"))
     else:
         scored = examples.rows.withColumn("prediction", F.lit(mean).cast("double"))
 
@@ -47,8 +45,8 @@ def estimate_area(clean: DataFrame) -> Scored:
         f"(subset != 'unlabelled' AND area_ha > {SUSPICIOUS_FACTOR} * exp(prediction)) IS TRUE "
         "AS suspicious",
     )
-    tested = scored.where("subset = 'test'").select("x_subs", "area_ha", "prediction")
-    quality = with_group_mean(tested, cells, "x_subs", mean).selectExpr(
+    tested = scored.where("subset = 'test'")
+    quality = with_group_mean(tested, cells, "subs", mean).selectExpr(
         "'log_rmse' AS metric",
         "count(*) AS n_test",
         "sqrt(avg(pow(prediction - ln(area_ha), 2))) AS model",

@@ -1,7 +1,7 @@
 """What the supervised models share: the split, hashed features and the quality report."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -14,6 +14,9 @@ from orebook.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
+# Features are hashed, so that no list of their values has to be gathered.
+FEATURE_SLOTS = 1 << 14
+
 
 class Scored(NamedTuple):
     """A model's `predictions`, and one row of held-out `quality` beside a simple baseline's."""
@@ -37,36 +40,38 @@ def split_by_process(is_labelled: Column) -> Column:
 class Examples:
     """Rows with a `subset` and categorical features, stored once for training and for scoring.
 
-    Rows that agree in all features are trained on as one weighted cell, so the passes of an
-    optimizer read a table that grows with the variety of the data rather than with its size.
+    Rows that agree in all features form a cell. A model is trained on weighted cells and applied
+    once per cell, so its work grows with the variety of the data rather than with its size.
     """
 
-    def __init__(self, rows: DataFrame, features: Mapping[str, str], n_slots: int):
-        texts = {f"x_{name}": F.expr(f"string({sql})") for name, sql in features.items()}
-        self.rows = materialize(rows.withColumns(texts))
-        self.feature_names = list(texts)
+    def __init__(self, rows: DataFrame, features: Mapping[str, str], keep: Sequence[str]):
+        cell = ", ".join(f"string({sql}) AS {name}" for name, sql in features.items())
+        self.rows = materialize(rows.selectExpr(*keep, "subset", f"struct({cell}) AS cell"))
         self._hasher = FeatureHasher(
-            inputCols=self.feature_names, outputCol="features", numFeatures=n_slots
+            inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS
         )
 
     def training_cells(self, label: Column, averaged: bool = False) -> DataFrame:
-        """The features, `label` and `weight` of each cell. An `averaged` label does not split it."""
+        """Each `cell` with its `label` and `weight`. An `averaged` label does not split a cell."""
         training = self.rows.where("subset = 'train'").withColumn("label", label)
         weight = F.count("*").alias("weight")
         if averaged:
-            cells = training.groupBy(*self.feature_names).agg(F.avg("label").alias("label"), weight)
-        else:
-            cells = training.groupBy(*self.feature_names, "label").agg(weight)
-        return materialize(cells)
+            return materialize(training.groupBy("cell").agg(F.avg("label").alias("label"), weight))
+        return materialize(training.groupBy("cell", "label").agg(weight))
+
+    def fit_and_score(self, estimator: Estimator, cells: DataFrame, output: Column) -> DataFrame:
+        """All rows with the `output` of `estimator`, fitted to the cells."""
+        model = estimator.fit(self._vectors(cells))
+        scores = model.transform(self._vectors(self.rows.select("cell").distinct()))
+        return lookup_join(self.rows, materialize(scores.select("cell", output)), ["cell"])
 
-    def fit_and_score(self, estimator: Estimator, cells: DataFrame) -> DataFrame:
-        """All rows with the output columns of `estimator`, fitted to the cells."""
-        model = estimator.fit(self._hasher.transform(cells))
-        return model.transform(self._hasher.transform(self.rows))
+    def _vectors(self, cells: DataFrame) -> DataFrame:
+        return self._hasher.transform(cells.select("*", "cell.*"))
 
 
 def with_group_mean(rows: DataFrame, cells: DataFrame, feature: str, overall: float) -> DataFrame:
     """Add the `baseline`: the mean training label for the row's `feature`, or else `overall`."""
-    means = cells.groupBy(feature).agg(F.expr("sum(label * weight) / sum(weight) AS baseline"))
-    matched = lookup_join(rows, means, [feature], "left")
+    group = F.col("cell")[feature].alias("group")
+    means = cells.groupBy(group).agg(F.expr("sum(label * weight) / sum(weight) AS baseline"))
+    matched = lookup_join(rows.select("*", group), means, ["group"], "left")
     return matched.withColumn("baseline", F.coalesce("baseline", F.lit(overall)))

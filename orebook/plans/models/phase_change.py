@@ -35,7 +35,7 @@ def predict_phase_change(history: DataFrame) -> Scored:
         .where("fase IS NOT NULL AND (next_at IS NULL OR after.fase IS NOT NULL)")
         .selectExpr("*", f"{subset} ELSE 'train' END AS subset", "fase != after.fase AS changed")
     )
-    examples = Examples(rows, _FEATURES, n_slots=1 << 14)
+    examples = Examples(rows, _FEATURES, keep=[*ENTRY_KEY, "changed"])
     cells = examples.training_cells(F.col("changed").cast("double"))
     n_rows, rate = cells.selectExpr("sum(weight)", "sum(label * weight) / sum(weight)").first()
     if rate in (None, 0, 1):
@@ -44,13 +44,11 @@ def predict_phase_change(history: DataFrame) -> Scored:
         regression = LogisticRegression(
             weightCol="weight", regParam=2 / n_rows, standardization=False, maxIter=30, tol=1e-4
         )
-        scored = examples.fit_and_score(regression, cells)
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+        chance = vector_to_array("probability")[1].alias("probability")
+        scored = examples.fit_and_score(regression, cells, chance)
 
-    tested = scored.where("subset = 'test'").select("x_fase", "changed", "probability")
-    quality = roc_areas(
-        with_group_mean(tested, cells, "x_fase", rate).withColumnRenamed("probability", "model")
-    )
+    tested = scored.where("subset = 'test'").withColumnRenamed("probability", "model")
+    quality = roc_areas(with_group_mean(tested, cells, "fase", rate))
     return Scored(scored.select(*ENTRY_KEY, "subset", "changed", "probability"), quality)
 
 

@@ -1,6 +1,6 @@
 """Filling in the kind of use for the processes where the register lacks it."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,49 +11,44 @@ from orebook.register import PROCESS_KEY
 
 # The model chooses among this many of the commonest uses, which bounds its size.
 MAX_CLASSES = 64
+# Small, because it is added to every hash slot and most of those are empty.
+SMOOTHING = 0.01
 
 _FEATURES = {
     "subs": "subs",
     "stage": "substring_index(desc_ult, '/', 1)",
-    "subs_stage": "subs || '/' || substring_index(desc_ult, '/', 1)",
     "size_alone": "IF(subs IS NULL, floor(ln(least(area_ha, 1e12))), NULL)",
 }
 
 
 def impute_use(processes: DataFrame) -> Scored:
-    """Predict `uso` for summarized processes, by multinomial regression on substance and stage.
+    """Predict `uso` for summarized processes, by naive Bayes on substance, stage and size.
 
     Quality is the accuracy on held-out processes; the baseline is the substance's commonest use.
     """
     rows = processes.withColumn("subset", split_by_process(F.isnotnull("uso")))
-    examples = Examples(rows, _FEATURES, n_slots=1 << 13)
+    examples = Examples(rows, _FEATURES, keep=[*PROCESS_KEY, "uso"])
     cells = examples.training_cells(F.col("uso"))
     uses = cells.groupBy("label").agg(F.sum("weight").alias("n"))
-    classes = dict(uses.orderBy(F.desc("n"), "label").take(MAX_CLASSES))
-    names = F.lit(list(classes)).cast("array<string>")
+    classes = [row.label for row in uses.orderBy(F.desc("n"), "label").take(MAX_CLASSES)]
+    names = F.lit(classes).cast("array<string>")
     if len(classes) < 2:
         scored = examples.rows.withColumn("prediction", F.lit(0))
     else:
         numbered = cells.withColumn("label", F.array_position(names, F.col("label")) - 1)
-        regression = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=1 / sum(classes.values()),
-            standardization=False,
-            maxIter=30,
-        )
-        scored = examples.fit_and_score(regression, numbered.where("label >= 0"))
+        bayes = NaiveBayes(weightCol="weight", smoothing=SMOOTHING)
+        scored = examples.fit_and_score(bayes, numbered.where("label >= 0"), F.col("prediction"))
     scored = scored.withColumn("predicted_uso", F.get(names, F.col("prediction").cast("int")))
 
     usual = (
-        cells.groupBy("x_subs", "label")
+        cells.groupBy("cell.subs", "label")
         .agg(F.sum("weight").alias("n"))
-        .groupBy("x_subs")
+        .groupBy("subs")
         .agg(commonest("label", "n").alias("usual_uso"))
     )
     baseline = F.coalesce("usual_uso", F.get(names, 0))
-    tested = scored.where("subset = 'test'").select("x_subs", "uso", "predicted_uso")
-    quality = lookup_join(tested, usual, ["x_subs"], "left").agg(
+    tested = scored.where("subset = 'test'").select("cell.subs", "uso", "predicted_uso")
+    quality = lookup_join(tested, usual, ["subs"], "left").agg(
         F.lit("accuracy").alias("metric"),
         F.count("*").alias("n_test"),
         F.expr("avg(int(predicted_uso = uso)) AS model"),

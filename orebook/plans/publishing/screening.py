@@ -1,7 +1,7 @@
 """Keeping rows that break a constraint out of the published tables."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,49 +16,77 @@ from orebook.runtime import materialize, run_together
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import Target, read_or_empty
 
-# Candidate tables, parents first. Each row has the `reason` why it is invalid, or null.
-Screened = Mapping[TableSpec, DataFrame]
 
+class Screened(NamedTuple):
+    """The candidate rows of a table, each with the `reason` why it is invalid, or null."""
 
-def screen(
-    rows: DataFrame, spec: TableSpec, parent: DataFrame | None = None, order: Sequence[str] = ()
-) -> DataFrame:
-    """Store `rows` with the `reason` why each cannot be published, or null if it can.
+    spec: TableSpec
+    rows: DataFrame
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.rows.where("reason IS NULL").select(*self.spec.column_names)
+
+    def report_to(self, rejects: RejectLog) -> DataFrame:
+        """Set the invalid rows aside, and return them."""
+        return rejects.set_aside(self.spec.name, self.rows.where("reason IS NOT NULL"))
+
+
+def screen(rows: DataFrame, spec: TableSpec, order: Sequence[str] = ()) -> Screened:
+    """Check `rows` against a table's columns, giving reasons like `nome:null,uso:too_long`.
 
-    Reasons read like `nome:null,uso:too_long`. Given the screened `parent` table, a row without a
-    valid parent has `no_parent`. Given an `order` that identifies rows, each valid row after the
-    first of its primary key has `repeated_key`.
+    Given an `order` that identifies rows, each valid row after the first of its primary key has
+    the reason `repeated_key`.
     """
     broken = "array_join(transform(violations, v -> v.column_name || ':' || v.problem), ',')"
-    rows = check_columns(rows, spec).selectExpr(*rows.columns, f"nullif({broken}, '') AS reason")
-    if parent is not None:
-        parents = parent.where("reason IS NULL").select(*spec.parent.primary_key)
-        rows = _reject_unless_among(rows, parents, "no_parent")
+    checked = check_columns(rows, spec).selectExpr(*rows.columns, f"nullif({broken}, '') AS reason")
     if order:
-        firsts = keep_first(rows.where("reason IS NULL"), spec.primary_key, order)
-        rows = _reject_unless_among(rows, firsts.select(*order), "repeated_key")
-    return materialize(rows)
+        firsts = keep_first(checked.where("reason IS NULL"), spec.primary_key, order)
+        marked = checked.join(firsts.selectExpr(*order, "TRUE AS is_first"), list(order), "left")
+        reason = "coalesce(reason, IF(is_first, NULL, 'repeated_key')) AS reason"
+        checked = marked.selectExpr(*rows.columns, reason)
+    return Screened(spec, materialize(checked))
 
 
-def _reject_unless_among(rows: DataFrame, keys: DataFrame, reason: str) -> DataFrame:
-    matched = lookup_join(rows, keys.withColumn("_found", F.lit(True)), keys.columns, "left")
-    updated = F.coalesce("reason", F.when(F.isnull("_found"), reason))
-    return matched.withColumn("reason", updated).select(*rows.columns)
+def screen_register(
+    clean: DataFrame, order: Sequence[str] = CLAIM_ORDER, may_repeat: bool = False
+) -> list[Screened]:
+    """Derive and screen `processos` and `fases` from clean claims, whose source order is `order`.
+
+    Cleaning leaves one claim per key. Set `may_repeat` for claims that come from anywhere else.
+    """
+    tie_break = order if may_repeat else ()
+    return run_together(
+        clean.sparkSession,
+        lambda: screen(summarize_processes(clean, order), PROCESSOS),
+        lambda: screen(project_phases(clean, keep=tie_break), FASES, tie_break),
+    )
+
 
+def publish_valid_rows(
+    parent: Screened, child: Screened, target: Target, rejects: RejectLog
+) -> None:
+    """Publish the valid rows of two tables in one commit, and set the others aside.
 
-def publish_valid_rows(screened: Screened, target: Target, rejects: RejectLog) -> None:
-    """Publish the valid rows of all tables in one commit, and set the others aside."""
-    run_together(rejects.spark, partial(_publish, screened, target), *_reports(screened, rejects))
+    Both tables come from the same claims, so a child row has `no_parent` exactly if its parent is
+    set aside. That makes the foreign key a join with the few rejects, not with the whole parent.
+    """
+    key = parent.spec.primary_key
+    lost = parent.report_to(rejects).selectExpr(*key, "'no_parent' AS loss")
+    marked = lookup_join(child.rows, lost, key, "left")
+    child = Screened(child.spec, marked.withColumn("reason", F.coalesce("reason", "loss")).drop("loss"))
+    run_together(
+        rejects.spark,
+        lambda: target.publish({table.spec.name: table.valid for table in (parent, child)}),
+        lambda: child.report_to(rejects),
+    )
 
 
 def build_and_publish(
     clean: DataFrame, target: Target, rejects: RejectLog, order: Sequence[str] = CLAIM_ORDER
 ) -> None:
     """Replace `processos` and `fases` by the valid rows that all the clean claims give."""
-    claims = materialize(clean)
-    processos = screen(summarize_processes(claims, order), PROCESSOS)
-    fases = screen(project_phases(claims), FASES, parent=processos)
-    publish_valid_rows({PROCESSOS: processos, FASES: fases}, target, rejects)
+    publish_valid_rows(*screen_register(clean, order), target, rejects)
 
 
 def publish_strict(
@@ -66,44 +94,20 @@ def publish_strict(
 ) -> DataFrame:
     """Replace both tables only if no row of either is invalid; otherwise just report those rows.
 
-    Nothing is left out, so no phase can lose its process. Returns, for each table, `n_candidates`,
-    `n_invalid`, whether the publication was `accepted`, and `n_published` as readers now see it.
+    Returns, for each table, `n_candidates`, `n_invalid`, whether the publication was `accepted`,
+    and `n_published` as readers now see it.
     """
-    spark = clean.sparkSession
-    claims = materialize(clean)
-    processos, fases = run_together(
-        spark,
-        partial(screen, summarize_processes(claims, order), PROCESSOS),
-        partial(screen, project_phases(claims), FASES),
-    )
-    screened = {PROCESSOS: processos, FASES: fases}
-    invalid = union_all(screened.values()).where("reason IS NOT NULL")
-    accepted, *_ = run_together(spark, invalid.isEmpty, *_reports(screened, rejects))
+    tables = screen_register(clean, order)
+    accepted = union_all(table.report_to(rejects) for table in tables).isEmpty()
     if accepted:
-        _publish(screened, target)
+        target.publish({table.spec.name: table.valid for table in tables})
     return union_all(
         rows.selectExpr(
             f"'{spec.name}' AS table_name",
             "count(*) AS n_candidates",
             "count(reason) AS n_invalid",
             f"{accepted} AS accepted",
-            f"{read_or_empty(spark, target, spec).count()}L AS n_published",
+            f"{read_or_empty(clean.sparkSession, target, spec).count()}L AS n_published",
         )
-        for spec, rows in screened.items()
+        for spec, rows in tables
     )
-
-
-def _publish(screened: Screened, target: Target) -> None:
-    target.publish(
-        {
-            spec.name: rows.where("reason IS NULL").select(*spec.column_names)
-            for spec, rows in screened.items()
-        }
-    )
-
-
-def _reports(screened: Screened, rejects: RejectLog) -> list[partial]:
-    return [
-        partial(rejects.set_aside, spec.name, rows.where("reason IS NOT NULL"))
-        for spec, rows in screened.items()
-    ]

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orebook.operators.dedup import keep_first
 from orebook.plans.claims.audits import incomplete_records
 from orebook.plans.claims.cleaning import clean_claims
-from orebook.plans.ingest.archives import LEDGER_COLUMNS, RAW, archive_records, archive_store
+from orebook.plans.ingest.archives import LEDGER_COLUMNS, archive_store, begin_raw_load
 from orebook.plans.publishing.screening import build_and_publish
 from orebook.register import ARCHIVE_KEY, CLAIM_KEY
 from orebook.runtime import empty_table, run_together
-from orebook.sinks.partitions import Load, StoreVersion
+from orebook.sinks.partitions import Load, StoreVersion, cluster_for_writing
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import Target
 
@@ -47,17 +47,17 @@ class RegisterStore:
         The store commits last. A run that stops at any earlier point leaves the ledger as it was,
         so the next run finds the same states stale and does them again.
         """
-        load = self.partitions.begin(chosen.select(*LEDGER_COLUMNS))
-        raw = load.write(archive_records(archives, chosen), RAW)
+        load, raw = begin_raw_load(archives, chosen, self.partitions)
         self.clean_and_publish(load, raw, target)
         load.commit()
 
     def clean_and_publish(self, load: Load, raw: DataFrame, target: Target) -> None:
         """Clean the raw records of a load, and publish them with the states that it leaves alone."""
         dropped = incomplete_records(raw).select(*ARCHIVE_KEY, "archive_id", "rec", "reason")
+        clean = clean_claims(raw, order=["rec"], within=["site_id"])
         run_together(
             self.spark,
-            lambda: load.write(clean_claims(raw, order=["rec"], within=["site_id"]), CLEAN),
+            lambda: load.write(cluster_for_writing(clean, "uf"), CLEAN),
             lambda: self.rejects.set_aside("records", dropped),
         )
         build_and_publish(_across_sites(load), target, self.rejects, ["uf", *RECORD_ORDER])

@@ -82,12 +82,13 @@ def fits_broadcast(df: DataFrame) -> bool:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan, ahead of costly work on each row.
 
-    A table that is large enough to give each core a full split is returned as it is.
+    A table with a file or a full split for each core is returned as it is.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return scan.repartition(cores) if planned_bytes(scan) < cores * split_bytes else scan
+    is_narrow = planned_bytes(scan) < cores * split_bytes and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def task_count(spark: SparkSession) -> int:
@@ -106,7 +107,7 @@ def deal_out(work: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, wait for all, and return their results."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in pending]
 

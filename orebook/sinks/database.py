@@ -12,8 +12,13 @@ from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orebook.operators.constraints import ConstraintError, TableSpec, check_primary_key
-from orebook.runtime import materialize
+from orebook.operators.constraints import (
+    ConstraintError,
+    TableSpec,
+    check_foreign_key,
+    check_primary_key,
+)
+from orebook.runtime import materialize, run_together
 
 BATCH_ROWS = 10_000
 MAX_CONNECTIONS = 8
@@ -24,7 +29,7 @@ class DatabaseTarget:
     """Tables in the default schema of a database.
 
     `properties` are JDBC connection properties, such as `user` and `password`. A table in `specs`
-    has its primary key checked before a publication and, if it does not exist, is created with its
+    has its keys checked before a publication and, if it does not exist, is created with its
     constraints. `reader_role` is granted read access to the tables that are published.
     """
 
@@ -51,7 +56,9 @@ class DatabaseTarget:
 
         Tables are emptied rather than dropped, so grants, views and indexes survive.
         """
-        with self._staged(tables, check_keys=True) as staged, self._transaction() as connection:
+        tables = {name: materialize(df) for name, df in tables.items()}
+        self._check_keys(tables)
+        with self._staged(tables) as staged, self._transaction() as connection:
             for name in staged:
                 if name in self._specs and not connection.has_table(name):
                     connection.execute(_create_table(self._specs[name], connection))
@@ -64,7 +71,7 @@ class DatabaseTarget:
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add all of `df`, exactly once, to an existing table. Columns match by name."""
-        with self._staged({name: df}) as staged, self._transaction() as connection:
+        with self._staged({name: materialize(df)}) as staged, self._transaction() as connection:
             connection.copy_by_name(staged[name], name)
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
@@ -86,20 +93,24 @@ class DatabaseTarget:
             for statement in statements:
                 connection.execute(statement)
 
+    def _check_keys(self, tables: Mapping[str, DataFrame]) -> None:
+        """An existing table may not enforce its keys, so they are checked here."""
+        breaches = {}
+        for spec in (self._specs[name] for name in tables if name in self._specs):
+            rows, parent = tables[spec.name], spec.parent
+            breaches[f"primary key of {spec.name}"] = check_primary_key(rows, spec.primary_key)
+            if parent and parent.name in tables:
+                orphans = check_foreign_key(rows, tables[parent.name], parent.primary_key)
+                breaches[f"foreign key of {spec.name}"] = orphans
+        holds = run_together(self.spark, *(rows.isEmpty for rows in breaches.values()))
+        if broken := [key for key, held in zip(breaches, holds, strict=True) if not held]:
+            raise ConstraintError(f"rows break the {' and the '.join(broken)}")
+
     @contextmanager
-    def _staged(
-        self, tables: Mapping[str, DataFrame], check_keys: bool = False
-    ) -> Iterator[dict[str, str]]:
-        """Each table's name with that of a staging table that holds exactly its rows."""
+    def _staged(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, str]]:
+        """Each stored table's name with that of a staging table that holds exactly its rows."""
         with ExitStack() as cleanup:
-            staged = {}
-            for name, df in tables.items():
-                rows = materialize(df)
-                spec = self._specs.get(name) if check_keys else None
-                if spec and not check_primary_key(rows, spec.primary_key).isEmpty():
-                    raise ConstraintError(f"{name} has repeated or incomplete primary keys")
-                staged[_plain_name(name)] = self._stage(rows, cleanup)
-            yield staged
+            yield {_plain_name(name): self._stage(rows, cleanup) for name, rows in tables.items()}
 
     def _stage(self, rows: DataFrame, cleanup: ExitStack) -> str:
         n_rows = rows.count()

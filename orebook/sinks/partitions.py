@@ -37,9 +37,9 @@ class PartitionStore:
         """The store as last committed. Later loads do not change what this version reads."""
         return StoreVersion(self, self.log.latest().content)
 
-    def begin(self, entries: DataFrame) -> "Load":
-        """Start replacing the keys in `entries`, whose other columns go into the ledger."""
-        return Load(self, self.log.latest(), entries)
+    def begin(self) -> "Load":
+        """Start a replacement, which no reader sees until it commits."""
+        return Load(self, self.log.latest())
 
     def superseded_folders(self) -> list[str]:
         """The loads that hold no current key, for a retention job to remove between runs."""
@@ -116,22 +116,26 @@ class StoreVersion:
 class Load(StoreVersion):
     """A replacement in progress. It reads as the store will once it is committed."""
 
-    def __init__(self, store: PartitionStore, base: Commit, entries: DataFrame):
-        load_id = new_id()
+    def __init__(self, store: PartitionStore, base: Commit):
+        super().__init__(store, {"load_id": new_id(), "schemas": {}})
         self._base = base
-        ledger = entries.withColumn("load_id", F.lit(load_id))
-        if base.content:
-            earlier = StoreVersion(store, base.content).ledger()
+
+    def replace_keys(self, entries: DataFrame) -> None:
+        """Say which keys the load replaces, one row each. Other columns go into the ledger too."""
+        store = self._store
+        ledger = entries.withColumn("load_id", F.lit(self.load_id))
+        if self._base.content:
+            earlier = StoreVersion(store, self._base.content).ledger()
             ledger = ledger.unionByName(earlier.join(entries, store.keys, "left_anti"))
-        ledger = save_parquet(ledger, f"{store.log.root}/ledger/load_id={load_id}")
-        live = {load_id: []}
+        ledger = save_parquet(ledger, f"{store.log.root}/ledger/load_id={self.load_id}")
+        live = {self.load_id: []}
         folders = ledger.select("load_id", store.partition_by).distinct()
-        for load, value in collect_bounded(folders, MAX_LIVE_FOLDERS, "partition folders"):
+        for load_id, value in collect_bounded(folders, MAX_LIVE_FOLDERS, "partition folders"):
             if value is None:
                 raise ValueError(f"{store.partition_by} must not be null")
-            live.setdefault(load, []).append(value)
-        schemas = {"ledger": ledger.schema.jsonValue()}
-        super().__init__(store, {"load_id": load_id, "live": live, "schemas": schemas})
+            live.setdefault(load_id, []).append(value)
+        self._content["live"] = live
+        self._content["schemas"]["ledger"] = ledger.schema.jsonValue()
 
     def write(self, rows: DataFrame, table: str = DEFAULT_TABLE) -> DataFrame:
         """Store the new rows of the replaced keys, and return a scan of just those rows."""
@@ -144,7 +148,8 @@ class Load(StoreVersion):
 
     def commit(self) -> None:
         """Make the load visible in every table at once."""
-        if unwritten := self._base.content.get("schemas", {}).keys() - self._content["schemas"]:
+        expected = {"ledger", *self._base.content.get("schemas", ())}
+        if unwritten := expected - self._content["schemas"].keys():
             raise ValueError(f"the load did not write {', '.join(sorted(unwritten))}")
         self._store.log.append(self._base, self._content)
 
@@ -156,9 +161,9 @@ def overwrite_partitions(
 
     The values in the one-column table `also_clear` are replaced even if `df` has no rows for them.
     """
-    replaced = df.select(key) if also_clear is None else df.select(key).union(also_clear)
-    load = PartitionStore(df.sparkSession, path, key).begin(replaced.distinct())
-    load.write(df)
+    load = PartitionStore(df.sparkSession, path, key).begin()
+    written = load.write(cluster_for_writing(df, key)).select(key)
+    load.replace_keys((written if also_clear is None else written.union(also_clear)).distinct())
     load.commit()
 
 
@@ -171,11 +176,19 @@ def read_partitions(
 
 def save_partitioned(df: DataFrame, folder: str, key: str) -> DataFrame:
     """Write a new, plain Parquet table partitioned by the non-null text `key`, and scan it."""
-    df.write.partitionBy(key).parquet(folder)
+    cluster_for_writing(df, key).write.partitionBy(key).parquet(folder)
     written = df.sparkSession.read.schema(df.schema).parquet(folder)
     return _restore_empty_key(written, key).select(*df.columns)
 
 
+def cluster_for_writing(df: DataFrame, key: str) -> DataFrame:
+    """Gather each partition's rows, so that it gets few large files and not one from every task.
+
+    Unlike `repartition`, a rebalance lets Spark split a large partition over many tasks.
+    """
+    return df.hint("rebalance", key)
+
+
 def _restore_empty_key(rows: DataFrame, key: str) -> DataFrame:
     """A folder name cannot tell empty text from null, and keys are never null."""
     return rows.fillna("", [key])

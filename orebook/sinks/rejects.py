@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orebook.runtime import new_id, scratch_folder
+from orebook.runtime import new_id, save_parquet, scratch_folder
 
 
 class RejectLog:
@@ -12,9 +12,9 @@ class RejectLog:
         self.spark = spark
         self.root = root or scratch_folder(spark, "rejects")
 
-    def set_aside(self, kind: str, rows: DataFrame) -> None:
-        """Keep `rows`, which carry their `reason`, as a new report."""
-        rows.write.parquet(f"{self.root}/{kind}/report_id={new_id()}")
+    def set_aside(self, kind: str, rows: DataFrame) -> DataFrame:
+        """Keep `rows`, which carry their `reason`, as a new report, and return that report."""
+        return save_parquet(rows, f"{self.root}/{kind}/report_id={new_id()}")
 
     def read(self, kind: str) -> DataFrame:
         """Everything of one kind that was ever set aside."""

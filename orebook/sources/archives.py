@@ -17,7 +17,6 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from orebook.functions.encoding import LATIN_1
 from orebook.runtime import materialize
@@ -34,8 +33,6 @@ from orebook.sources.dbase import (
 from orebook.sources.files import Piece, one_row, open_source, read_each, source_column
 from orebook.storage import COPY_BYTES, atomic_writer, qualified
 
-SLICE_RECORDS = 250_000
-
 # The ways in which damaged bytes surface. Storage errors are not among them: those fail the task,
 # which Spark retries, instead of condemning a sound archive.
 _DAMAGE = (
@@ -57,6 +54,7 @@ _UNZIPPED = pa.schema(
     }
 )
 _INSPECTED = pa.schema({"status": pa.string(), "n_live": pa.int64(), "n_deleted": pa.int64()})
+_BLOCKS = pa.schema({"header": pa.binary(), "first_rec": pa.int64(), "records": pa.binary()})
 
 
 class ArchiveError(Exception):
@@ -92,17 +90,20 @@ def read_archived_dbf(
 ) -> DataFrame:
     """The live records of archives that passed inspection, as `read_dbf` gives them.
 
-    A compressed stream can only be inflated from its start, so one task does that for an archive.
-    The raw cells are then shuffled in slices, grouped by `cluster_by`, so that many tasks share
-    the decoding and whatever follows.
+    A compressed stream can only be inflated from its start, so one task does that for an archive,
+    and nothing more. Its blocks of records are shuffled, so that many tasks share the decoding and
+    whatever follows. Small archives that agree in `cluster_by` end up together.
     """
     arguments = [source_column(archives), "member_name"]
+    blocks = read_each(archives, _inflate, arguments, _BLOCKS, drops=arguments)
     cells = read_each(
-        archives, partial(_records, list(schema)), arguments, record_schema(schema), arguments
+        blocks.hint("rebalance", *cluster_by, "first_rec"),
+        partial(_cut_block, list(schema)),
+        _BLOCKS.names,
+        record_schema(schema),
+        drops=_BLOCKS.names,
     )
-    sliced = cells.withColumn("_slice", F.expr(f"rec DIV {SLICE_RECORDS}"))
-    balanced = sliced.hint("rebalance", *cluster_by, "_slice").drop("_slice")
-    return typed_records(balanced, schema, code_page)
+    return typed_records(cells, schema, code_page)
 
 
 @contextmanager
@@ -171,8 +172,14 @@ def _count_records(member: BinaryIO, required: set[str]) -> list[Piece]:
     return one_row(status="ok", n_live=flags[LIVE], n_deleted=flags[DELETED])
 
 
-def _records(names: list[str], source: bytes | str, name: str) -> Iterator[Piece]:
+def _inflate(source: bytes | str, name: str) -> Iterator[Piece]:
     with _open_member(source, name) as member:
         layout = read_layout(member)
         for first, block in record_blocks(member, layout, range(layout.n_records)):
-            yield from record_columns(names, layout, first, block)
+            yield from one_row(header=layout.header, first_rec=first, records=block.tobytes())
+
+
+def _cut_block(names: list[str], header: bytes, first_rec: int, records: bytes) -> Iterator[Piece]:
+    layout = read_layout(open_source(header))
+    block = np.frombuffer(records, np.uint8).reshape(-1, layout.record_length)
+    return record_columns(names, layout, first_rec, block)

@@ -49,8 +49,8 @@ class Field(NamedTuple):
 class Layout(NamedTuple):
     """What a file's header declares."""
 
+    header: bytes
     n_records: int
-    header_length: int
     record_length: int
     fields: list[Field]
 
@@ -99,8 +99,8 @@ def read_dbf(
 ) -> DataFrame:
     """One row per live record of the readable files in `read_headers`' result.
 
-    `rec` is the record's position in its file. The fields of `schema` bind by lower-cased name,
-    file by file, and are null where a file lacks them.
+    The files must be given by `path`. `rec` is the record's position in its file. The fields of
+    `schema` bind by lower-cased name, file by file, and are null where a file lacks them.
     """
     ranges = _record_ranges(headers, split_bytes)
     read = partial(_read_range, partial(record_columns, list(schema)))
@@ -192,7 +192,7 @@ def read_layout(stream: BinaryIO) -> Layout | None:
         name = name.partition(b"\0")[0].rstrip(b" ").decode(LATIN_1).lower()
         fields.append(Field(name, kind.decode(LATIN_1), width, decimals, offset))
         offset += width
-    return Layout(n_records, header_length, record_length, fields)
+    return Layout(preamble + descriptors, n_records, record_length, fields)
 
 
 def record_blocks(
@@ -248,7 +248,7 @@ def _describe(source: bytes | str | None) -> list[Piece]:
     problem = None
     if not layout.is_consistent:
         problem = "bad_layout"
-    elif size < layout.header_length + layout.n_records * layout.record_length:
+    elif size < len(layout.header) + layout.n_records * layout.record_length:
         problem = "cut_short"
     return one_row(
         fields=[field._asdict() for field in layout.fields],
@@ -263,6 +263,6 @@ def _read_range(
 ) -> Iterator[Piece]:
     with open_file(path) as stream:
         layout = read_layout(stream)
-        stream.seek(layout.header_length + first_rec * layout.record_length)
+        stream.seek(len(layout.header) + first_rec * layout.record_length)
         for first, block in record_blocks(stream, layout, range(first_rec, end_rec)):
             yield from shape(layout, first, block)

@@ -20,6 +20,12 @@ LATE_AFTER_SECONDS = 7 * 24 * 3600
 _REGISTER_KEY = ("uf", *PROCESS_KEY)
 _REGISTER_VALUES = ("released_at", "fase", "nome", "area_ha", "ult_evento")
 _DAY_KEY = ("uf", "landed_on")
+_DAILY_FIGURES = {
+    "n_records": "count(rec_id)",
+    "n_repeats": "count_if(rec_id IS NULL) - count(rec_id)",
+    "n_incomplete": "count_if(is_incomplete)",
+    "n_late": "count_if(is_late)",
+}
 
 
 def start_current_register(
@@ -72,17 +78,25 @@ def start_daily_quality(
         F.expr("numero IS NULL OR ano IS NULL OR nome IS NULL OR fase IS NULL AS is_incomplete"),
         is_late.alias("is_late"),
     )
-    figures = (
-        union_all([deliveries.dropDuplicates(["rec_id"]), deliveries.select(*_DAY_KEY)])
+    # Every delivery comes through without its id, and a record's first one also with it.
+    both = union_all([first_sightings(deliveries), deliveries.select(*_DAY_KEY)])
+    return table.start(both, _DAY_KEY, interval, lambda batch: _updated_figures(batch, table))
+
+
+def _updated_figures(batch: DataFrame, table: StreamTable) -> DataFrame:
+    """The stored figures of the days that a batch touches, plus what the batch adds to them."""
+    added = batch.groupBy(*_DAY_KEY).agg(
+        *(F.expr(f"{count} AS {name}") for name, count in _DAILY_FIGURES.items())
+    )
+    if not table.exists():
+        return added
+    return (
+        union_all([added.withColumn("is_touched", F.lit(True)), table.read()])
         .groupBy(*_DAY_KEY)
-        .agg(
-            F.count("rec_id").alias("n_records"),
-            F.expr("count_if(rec_id IS NULL) - count(rec_id) AS n_repeats"),
-            F.count_if("is_incomplete").alias("n_incomplete"),
-            F.count_if("is_late").alias("n_late"),
-        )
+        .agg(F.bool_or("is_touched").alias("is_touched"), *(F.sum(n).alias(n) for n in _DAILY_FIGURES))
+        .where("is_touched")
+        .drop("is_touched")
     )
-    return table.start(figures, _DAY_KEY, interval)
 
 
 def start_phase_alerts(

@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,16 +52,27 @@ class StreamTable:
         self._max_layers = max_layers
 
     def start(
-        self, stream: DataFrame, keys: Sequence[str] = (), interval: str | None = None
+        self,
+        stream: DataFrame,
+        keys: Sequence[str] = (),
+        interval: str | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """Upsert the stream's rows by `keys` or, without keys, append them."""
+        """Upsert the stream's rows by `keys` or, without keys, append them.
+
+        `finish` is applied to each batch first, for steps that a stream itself cannot take.
+        """
         return start_batches(
             stream,
-            lambda rows, batch_id: self.add_batch(rows, batch_id, keys),
+            lambda rows, batch_id: self.add_batch(finish(rows), batch_id, keys),
             f"{self._log.root}/progress",
             interval,
         )
 
+    def exists(self) -> bool:
+        """Whether a batch has been committed."""
+        return self._log.latest().number > 0
+
     def add_batch(self, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
         """Commit a batch's rows together with its number, unless that was already done."""
         base = self._log.latest()

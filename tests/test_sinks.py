@@ -69,7 +69,8 @@ class TestPartitions:
     def test_keys_finer_than_a_partition(self, spark, tmp_path, rows):
         store = PartitionStore(spark, str(tmp_path), "code", within=["note"])
         for version, keys in enumerate([[("A", "x"), ("A", "y")], [("A", "x")], [("A", "x")]]):
-            load = store.begin(rows(*keys))
+            load = store.begin()
+            load.replace_keys(rows(*keys))
             load.write(rows(*keys).withColumn("version", F.lit(version)))
             load.commit()
         assert_rows(store.current().read(), [("A", "x", 2), ("A", "y", 0)])
@@ -81,16 +82,16 @@ class TestPartitions:
 
     def test_a_load_is_invisible_until_it_commits_first(self, spark, tmp_path, rows):
         store = PartitionStore(spark, str(tmp_path), "code")
-        slow, quick = (store.begin(rows(("A", None)).select("code")) for _ in range(2))
-        slow.write(rows(("A", "slow")))
-        quick.write(rows(("A", "quick")))
+        slow, quick = store.begin(), store.begin()
+        slow.replace_keys(slow.write(rows(("A", "slow"))).select("code"))
+        quick.replace_keys(quick.write(rows(("A", "quick"))).select("code"))
         assert store.current().is_empty
         quick.commit()
         with pytest.raises(ConcurrentWriteError):
             slow.commit()
         assert_rows(store.current().read(), [("A", "quick")])
-        with pytest.raises(ValueError, match="did not write rows"):
-            store.begin(rows(("A", None)).select("code")).commit()
+        with pytest.raises(ValueError, match="did not write ledger, rows"):
+            store.begin().commit()
 
 
 class TestCsv:
@@ -144,9 +145,12 @@ class TestDatabase:
         database.publish({"parent": rows(("0", None)), "child": rows(("0", "first"))})
         good = {"parent": rows(("1", None)), "child": rows(("1", "a"), ("1", "b"))}
         database.publish(good)
-        with pytest.raises(Exception, match="foreign key"):
-            database.publish({"parent": rows(("2", "new")), "child": rows(("3", "lost"))})
-        with pytest.raises(ConstraintError):
+        orphaned = {"parent": rows(("2", "new")), "child": rows(("3", "lost"))}
+        with pytest.raises(Exception, match="violation of foreign key"):
+            DatabaseTarget(spark, url).publish(orphaned)
+        with pytest.raises(ConstraintError, match="foreign key of child"):
+            database.publish(orphaned)
+        with pytest.raises(ConstraintError, match="primary key of parent"):
             database.publish({"parent": rows(("2", "a"), ("2", "b")), "child": rows()})
         for name, expected in good.items():
             assert_rows(database.read(name), expected)
