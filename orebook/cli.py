@@ -13,6 +13,7 @@ from orebook.plans.publishing.csv_load import list_clean_csv, load_register
 from orebook.plans.refresh.job import incremental_refresh
 from orebook.plans.refresh.locations import as_source, as_target
 from orebook.plans.refresh.store import RECORD_ORDER, RegisterStore
+from orebook.runtime import scratch_scope
 from orebook.sinks.database import BATCH_ROWS
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import ParquetTarget, Target
@@ -94,8 +95,9 @@ def _read_properties(path: str) -> dict[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orebook", description=__doc__)
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser = argparse.ArgumentParser(prog="orebook", description=__doc__, fromfile_prefix_chars="@")
+    levels = ["DEBUG", "INFO", "WARNING", "ERROR"]
+    parser.add_argument("--log-level", default="INFO", choices=levels)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     store = argparse.ArgumentParser(add_help=False)
@@ -138,4 +140,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orebook").setLevel(options.log_level)
     spark = SparkSession.builder.appName(f"orebook {options.run.__name__}").getOrCreate()
-    return options.run(spark, options) or 0
+    with scratch_scope(spark):
+        return options.run(spark, options) or 0

@@ -16,7 +16,8 @@ _TAG = rf"</?[a-z]{_REST_OF_TAG}"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 _DECLARATION = r"<[!?/][^>]*+>?"
 _TEXT_OR_ENTITY = r"[^<&]++|&(?:#x[0-9a-f]++|#[0-9]++|[a-z0-9]++);?|[<&]"
-_PIECE = rf"(?is){_HIDDEN_ELEMENT}|{_TAG}|{_COMMENT}|{_DECLARATION}|({_TEXT_OR_ENTITY})"
+_MARKUP = rf"(?=<)(?:{_HIDDEN_ELEMENT}|{_TAG}|{_COMMENT}|{_DECLARATION})"
+_PIECE = rf"(?is)(?:{_MARKUP})*+({_TEXT_OR_ENTITY}|\z)"
 
 # Spark searches a map from its start, so the entities that nearly every page uses come first.
 _FREQUENT_ENTITIES = ("amp;", "lt;", "gt;", "quot;", "nbsp;", "copy;")

@@ -18,11 +18,10 @@ def clock_time(moment: date | datetime | str) -> Column:
 def parse_listing_time(text: ColumnOrName) -> Column:
     """Read a time like `3/6/2024 1:07 AM`, month first; null if there is no such time."""
     text = as_column(text)
-    month, day, year, hour, minute = (
-        F.regexp_extract(text, _LISTING_TIME, group).try_cast("int") for group in range(1, 6)
-    )
-    hour_of_day = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
-    return F.try_make_timestamp_ntz(year, month, day, hour_of_day, minute, F.lit(0))
+    # Any other text matches the second branch, loses all its characters and fails the cast.
+    on_the_dial = F.regexp_replace(text, f"{_LISTING_TIME}|(?s).+", "$3-$1-$2 $4:$5")
+    half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
+    return on_the_dial.try_cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS") * half_days
 
 
 def parse_day_first_date(text: ColumnOrName) -> Column:

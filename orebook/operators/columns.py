@@ -50,6 +50,15 @@ def tag_source(df: DataFrame, name: str, value: Column | str) -> DataFrame:
     return df.withColumn(name, F.lit(value))
 
 
+def compute_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that later filters read instead of working it out again.
+
+    Spark pushes a filter below a projection by copying the expressions that it needs, once for
+    each mention. It cannot push one below a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(costly)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Repeats stay, and columns that a table lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

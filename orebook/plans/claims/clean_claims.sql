@@ -1,6 +1,7 @@
 -- uses: drop_incomplete, extract_groups
 SELECT
-    numero::VARCHAR AS numero, ano::VARCHAR AS ano, uf, if(isnan(area_ha), NULL, area_ha) AS area_ha,
+    numero::VARCHAR AS numero, ano::VARCHAR AS ano, uf,
+    if(isnan(area_ha), NULL, area_ha) AS area_ha,
     fase, nome, subs, uso, cod_ult, desc_ult, dia, mes, rec_id
 FROM drop_incomplete
 JOIN extract_groups USING (rec_id)

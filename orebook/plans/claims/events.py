@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebook.functions.times import parse_day_first_date
+from orebook.operators.columns import compute_once
 from orebook.operators.dedup import keep_first
 from orebook.operators.missing import drop_incomplete
 from orebook.register import PLACEHOLDER, PROCESS_KEY
@@ -28,9 +29,8 @@ def split_event(records: DataFrame) -> DataFrame:
 
 def dated_events(records: DataFrame) -> DataFrame:
     """`split_event` for just the records that name a process and an event on a real date."""
-    # A filter cannot be pushed below a generator, where it would run the pattern again.
-    event = F.explode(F.array(F.regexp_substr("ult_evento", F.lit(EVENT_PATTERN))))
-    matched = drop_incomplete(records, PROCESS_KEY).withColumn("_event", event)
+    event = F.regexp_substr("ult_evento", F.lit(EVENT_PATTERN))
+    matched = compute_once(drop_incomplete(records, PROCESS_KEY), "_event", event)
     return _event_parts(matched).where("event_date IS NOT NULL")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orebook.functions.encoding import ungarble
 from orebook.functions.numbers import is_positive
 from orebook.register import PLACEHOLDER, TEXT_FIELDS
+from orebook.runtime import run_together
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -18,7 +19,11 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> Data
     Equal cells are counted first, so every test runs once per distinct value.
     """
     value = F.col("value")
-    kinds = {"null": value.isNull(), "placeholder": value == PLACEHOLDER, "blank": F.trim(value) == ""}
+    kinds = {
+        "null": value.isNull(),
+        "placeholder": value == PLACEHOLDER,
+        "blank": F.trim(value) == "",
+    }
     return (
         raw.unpivot("uf", list(columns), "column_name", "value")
         .groupBy("uf", "column_name", "value")
@@ -75,13 +80,11 @@ def frequent_holders(raw: DataFrame, one_in: int = 200) -> DataFrame:
     long tail of names is never shuffled.
     """
     names = raw.select("nome").where(~F.col("nome").isin("", PLACEHOLDER))
-    candidates = names.freqItems(["nome"], support=1 / (one_in + 1)).first()[0]
-    counts = names.groupBy(F.when(F.col("nome").isin(candidates), F.col("nome")).alias("nome"))
-    tally = counts.agg(F.count("*").alias("n_records")).agg(
-        F.sum("n_records").alias("total"), F.collect_list(F.struct("nome", "n_records")).alias("all")
-    )
+    sketch = names.freqItems(["nome"], support=1 / (one_in + 1))
+    (candidates,), total = run_together(raw.sparkSession, sketch.first, names.count)
     return (
-        tally.select("total", F.inline("all"))
-        .where(f"nome IS NOT NULL AND n_records * {one_in} >= total")
-        .drop("total")
+        names.where(F.col("nome").isin(candidates))
+        .groupBy("nome")
+        .agg(F.count("*").alias("n_records"))
+        .where(F.col("n_records") * one_in >= total)
     )

@@ -39,7 +39,7 @@ def holder_portfolios(processos: DataFrame, fases: DataFrame) -> DataFrame:
 def top_holders_by_state(
     processos: DataFrame, fases: DataFrame, states: Sequence[str], n: int = 10
 ) -> DataFrame:
-    """The `n` holders with most hectares in each state. A process counts fully in each of its states.
+    """The `n` holders with most hectares per state. A process counts fully in each of its states.
 
     Areas are compared to two decimals, so that the order in which they were added breaks no ties.
     """
@@ -54,30 +54,32 @@ def top_holders_by_state(
 
 
 def holder_concentration(processos: DataFrame) -> DataFrame:
-    """Per substance: the area shares of the largest one and four holders, and the Herfindahl index."""
+    """Per substance: the shares of the largest one and four holders, and the Herfindahl index."""
     holdings = (
         drop_incomplete(processos, ["subs", "nome"])
         .where(is_positive("area_ha"))
         .groupBy("subs", "nome")
         .agg(F.sum("area_ha").alias("held"))
     )
-    totals = holdings.groupBy("subs").agg(
+    totals = holdings.groupBy("subs").agg(F.sum("held").alias("area_ha"))
+    shares = lookup_join(holdings, totals, ["subs"]).withColumn("share", F.expr("held / area_ha"))
+    whole = shares.groupBy("subs").agg(
         F.count("*").alias("n_holders"),
         F.sum("held").alias("area_ha"),
-        F.expr("sum(held * held) AS squares"),
+        F.expr("least(sum(share * share), 1D) AS hhi"),
     )
     leaders = (
         top_per_group(holdings, ["subs"], [F.desc("held")], 4)
         .groupBy("subs")
         .agg(F.max("held").alias("top1"), F.sum("held").alias("top4"))
     )
-    return totals.join(leaders, "subs").selectExpr(
+    return whole.join(leaders, "subs").selectExpr(
         "subs",
         "n_holders",
         "area_ha",
         "top1 / area_ha AS top1_share",
         "least(top4 / area_ha, 1D) AS top4_share",
-        "least(squares / area_ha / area_ha, 1D) AS hhi",
+        "hhi",
     )
 
 

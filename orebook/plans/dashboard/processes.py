@@ -70,7 +70,8 @@ def substance_use_totals(processos: DataFrame) -> DataFrame:
     """Processes, holders, hectares and the exact median area of each substance and kind of use."""
     # As a struct, a null substance or use joins like any other value.
     rows = nan_to_null(processos).withColumn("cell", F.struct("subs", "uso"))
-    totals = rows.groupBy("cell").agg(*process_totals(), F.expr("count(DISTINCT nome) AS n_holders"))
+    n_holders = F.count_distinct("nome").alias("n_holders")
+    totals = rows.groupBy("cell").agg(*process_totals(), n_holders)
     return totals.join(exact_median(rows, ["cell"], "area_ha"), "cell", "left").selectExpr(
         "cell.*",
         "n_processes",
@@ -82,7 +83,7 @@ def substance_use_totals(processos: DataFrame) -> DataFrame:
 
 
 def yearly_filings(processos: DataFrame) -> DataFrame:
-    """New processes per substance and year, with the change on the year before and running totals."""
+    """New processes per substance and year, with the yearly change and running totals."""
     by_year = Window.partitionBy("subs").orderBy(F.col("ano").cast("int"))
     year_before = F.coalesce(F.sum("n_processes").over(by_year.rangeBetween(-1, -1)), F.lit(0))
     return (

@@ -1,5 +1,7 @@
 WITH years AS (
-    SELECT subs, ano, count(*) AS n_processes, coalesce(sum(area_ha) FILTER (NOT isnan(area_ha)), 0) AS area_ha
+    SELECT
+        subs, ano, count(*) AS n_processes,
+        coalesce(sum(area_ha) FILTER (NOT isnan(area_ha)), 0) AS area_ha
     FROM db_processos
     WHERE subs IS NOT NULL AND regexp_full_match(ano, '[0-9]{4}')
     GROUP BY subs, ano

@@ -7,6 +7,7 @@ looks like. Names that are a typo apart, or extend one another, are then weighed
 """
 
 from collections import Counter, defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from orebook.plans.holders.names import (
     with_usual_spelling,
 )
 from orebook.register import PLACEHOLDER, PROCESS_KEY
-from orebook.runtime import collect_bounded, materialize
+from orebook.runtime import collect_bounded, materialize, run_together
 
 SURE, CHANCE = "respelt", "chance"
 MIN_PROBABILITY = 0.5
@@ -56,8 +57,12 @@ def resolve_holders(records: DataFrame) -> DataFrame:
         .groupBy("nome", *PROCESS_KEY, "uf", "subs")
         .agg(F.count("*").alias("n_records"))
     )
-    names = materialize(_name_profiles(mentions))
     holdings = drop_incomplete(mentions, PROCESS_KEY).select("nome", *PROCESS_KEY).distinct()
+    names, holdings = run_together(
+        records.sparkSession,
+        lambda: materialize(_name_profiles(mentions)),
+        partial(materialize, holdings),
+    )
     pairs = materialize(_with_patterns(_pairs(names, holdings), holdings))
     counts = pairs.groupBy("match_kind", "pattern").count()
     chances = match_probabilities(collect_bounded(counts, _N_KINDS * _N_PATTERNS, "patterns"))
@@ -99,7 +104,7 @@ def _smoothed(patterns: Counter) -> list[float]:
 
 
 def _name_profiles(mentions: DataFrame) -> DataFrame:
-    """One row per name. Its states and substances are hashed into 64 bits each, whatever their number."""
+    """One row per name, with its sets of states and substances hashed into 64 bits each."""
     bits = "coalesce(bit_or(IF({0} IS NULL, 0L, shiftleft(1L, pmod(hash({0}), 64)))), 0L)"
     names = mentions.groupBy("nome").agg(
         F.sum("n_records").alias("n_records"),
@@ -119,7 +124,13 @@ def _pairs(names: DataFrame, holdings: DataFrame) -> DataFrame:
         usual.toDF("name_key", "b"),
         ["name_key"],
     ).selectExpr("a", "b", f"'{SURE}' AS match_kind")
-    pairs = union_all([respelt, _chance_pairs(usual), _typos(usual), _extensions(usual, holdings)])
+    others = run_together(
+        names.sparkSession,
+        partial(_chance_pairs, usual),
+        partial(_typos, usual),
+        partial(_extensions, usual, holdings),
+    )
+    pairs = union_all([respelt, *others])
     a_is_rarer = "(-a.n_records, a.nome) > (-b.n_records, b.nome)"
     return materialize(
         pairs.selectExpr(
@@ -132,7 +143,7 @@ def _chance_pairs(usual: DataFrame) -> DataFrame:
     """Each name with its neighbour by hash, within buckets of about a thousand names."""
     draw = F.xxhash64("name_key")
     bucket = Window.partitionBy(F.pmod(draw, usual.count() // 1000 + 1)).orderBy(draw)
-    neighbours = usual.select(F.col("profile").alias("a"), F.lead("profile").over(bucket).alias("b"))
+    neighbours = usual.select("profile", F.lead("profile").over(bucket)).toDF("a", "b")
     return neighbours.where("b IS NOT NULL").withColumn("match_kind", F.lit(CHANCE))
 
 

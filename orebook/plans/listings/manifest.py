@@ -14,6 +14,7 @@ from orebook.runtime import materialize
 from orebook.sinks.rejects import RejectLog
 
 # The link after which a listing's entries begin, and one entry: time, size and file name.
+# Digits are ASCII, but the gap after the time may be any white space, such as a no-break space.
 MARKER = "[To Parent Directory]"
 ENTRY_PATTERN = (
     r"(?d)(\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2} (?:AM|PM))\p{IsWhite_Space}?[0-9]+ ([A-Z]{2}).zip"
@@ -35,9 +36,8 @@ def parse_listings(pages: DataFrame, states: Sequence[str] = STATES) -> DataFram
     stream can be parsed like a table.
     """
     matches = F.regexp_extract_all(listing_text("html"), F.lit(ENTRY_PATTERN), 0)
-    last_time = (
-        "regexp_substr(element_at(matches, -int(array_position(reverse(codes), uf))), '^.*?[AP]M')"
-    )
+    last_match = "element_at(matches, -int(array_position(reverse(codes), uf)))"
+    last_time = f"substring_index({last_match}, 'M', 1) || 'M'"
     listed = F.expr(f"transform(array_distinct(codes), uf -> struct(uf, {last_time} AS time))")
     entries = F.transform(
         "listed",

@@ -17,9 +17,7 @@ def holder_segments(portfolios: DataFrame, n_segments: int = 5) -> DataFrame:
 
     Portfolios differ by orders of magnitude, so each measure enters as ln(1 + x).
     """
-    logs = [
-        F.log1p(F.when(is_positive(name), F.col(name)).otherwise(0)).alias(name) for name in MEASURES
-    ]
+    logs = [F.when(is_positive(name), F.log1p(name)).otherwise(0).alias(name) for name in MEASURES]
     points = materialize(portfolios.select("nome", *logs))
     n_distinct = len(points.select(*MEASURES).distinct().take(n_segments))
     if n_distinct < 2:

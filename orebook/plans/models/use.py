@@ -1,57 +1,72 @@
-"""Filling in the kind of use for the processes where the register lacks it."""
+"""Filling in the kind of use for the processes where the register lacks it.
+
+The model is a decision list (Rivest, 1987). Every context that occurs in training, such as a
+substance with a holder, gives a rule that names its commonest use. A process follows the most
+reliable of the rules that apply to it. Rules are rows of a table, so neither the number of uses
+nor the number of holders is limited.
+"""
+
+from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebook.functions.aggregates import commonest
 from orebook.operators.joins import lookup_join
-from orebook.plans.models.fitting import Examples, Scored, split_by_process
+from orebook.plans.models.fitting import Scored, split_by_process
 from orebook.register import PROCESS_KEY
+from orebook.runtime import materialize, run_together
 
-# The model chooses among this many of the commonest uses, which bounds its size.
-MAX_CLASSES = 64
-# Small, because it is added to every hash slot and most of those are empty.
-SMOOTHING = 0.01
-
-_FEATURES = {
-    "subs": "subs",
-    "stage": "substring_index(desc_ult, '/', 1)",
-    "size_alone": "IF(subs IS NULL, floor(ln(least(area_ha, 1e12))), NULL)",
+_CONTEXTS = {
+    "substance": "struct(subs)",
+    "holder": "struct(subs, nome)",
+    "size": "struct(subs, floor(ln(area_ha)) AS magnitude)",
 }
+# The lower end of Wilson's interval for a rule's hit rate, at two standard errors. A narrow
+# context overrules a wide one only when it has the examples to back that up.
+_RELIABILITY = "(hits + 2 - 2 * sqrt(hits * (1 - hits / n) + 1)) / (n + 4)"
 
 
 def impute_use(processes: DataFrame) -> Scored:
-    """Predict `uso` for summarized processes, by naive Bayes on substance, stage and size.
+    """Predict `uso` for summarized processes from their substance, holder and size.
 
     Quality is the accuracy on held-out processes; the baseline is the substance's commonest use.
     """
-    rows = processes.withColumn("subset", split_by_process(F.isnotnull("uso")))
-    examples = Examples(rows, _FEATURES, keep=[*PROCESS_KEY, "uso"])
-    cells = examples.training_cells(F.col("uso"))
-    uses = cells.groupBy("label").agg(F.sum("weight").alias("n"))
-    classes = [row.label for row in uses.orderBy(F.desc("n"), "label").take(MAX_CLASSES)]
-    names = F.lit(classes).cast("array<string>")
-    if len(classes) < 2:
-        scored = examples.rows.withColumn("prediction", F.lit(0))
-    else:
-        numbered = cells.withColumn("label", F.array_position(names, F.col("label")) - 1)
-        bayes = NaiveBayes(weightCol="weight", smoothing=SMOOTHING)
-        scored = examples.fit_and_score(bayes, numbered.where("label >= 0"), F.col("prediction"))
-    scored = scored.withColumn("predicted_uso", F.get(names, F.col("prediction").cast("int")))
-
-    usual = (
-        cells.groupBy("cell.subs", "label")
-        .agg(F.sum("weight").alias("n"))
-        .groupBy("subs")
-        .agg(commonest("label", "n").alias("usual_uso"))
+    contexts = [f"{sql} AS {name}" for name, sql in _CONTEXTS.items()]
+    split = processes.withColumn("subset", split_by_process(F.isnotnull("uso")))
+    rows = materialize(split.selectExpr(*PROCESS_KEY, "subset", "uso", *contexts))
+    training = rows.where("subset = 'train'")
+    overall, *rule_tables = run_together(
+        rows.sparkSession,
+        training.groupBy("uso").count().agg(commonest("uso", "count")).first,
+        *(partial(_rules, training, name) for name in _CONTEXTS),
     )
-    baseline = F.coalesce("usual_uso", F.get(names, 0))
-    tested = scored.where("subset = 'test'").select("cell.subs", "uso", "predicted_uso")
-    quality = lookup_join(tested, usual, ["subs"], "left").agg(
+    for name, rules in zip(_CONTEXTS, rule_tables, strict=True):
+        rows = lookup_join(rows, rules, [name], "left")
+
+    default = F.lit(overall[0]).cast("string")
+    best_rule = F.greatest(*(f"{name}_rule" for name in _CONTEXTS))
+    scored = rows.withColumn("predicted_uso", F.coalesce(best_rule["uso"], default))
+    usual = F.coalesce(F.expr("IF(substance.subs IS NULL, NULL, substance_rule.uso)"), default)
+    quality = scored.where("subset = 'test'").agg(
         F.lit("accuracy").alias("metric"),
         F.count("*").alias("n_test"),
         F.expr("avg(int(predicted_uso = uso)) AS model"),
-        F.avg((baseline == F.col("uso")).cast("int")).alias("baseline"),
+        F.avg((usual == F.col("uso")).cast("int")).alias("baseline"),
     )
     return Scored(scored.select(*PROCESS_KEY, "subset", "uso", "predicted_uso"), quality)
+
+
+def _rules(training: DataFrame, context: str) -> DataFrame:
+    """Each value of a context with its rule, as (reliability, uso)."""
+    return materialize(
+        training.groupBy(context, "uso")
+        .count()
+        .groupBy(context)
+        .agg(
+            commonest("uso", "count").alias("uso"),
+            F.max("count").alias("hits"),
+            F.sum("count").alias("n"),
+        )
+        .selectExpr(context, f"struct({_RELIABILITY} AS reliability, uso) AS {context}_rule")
+    )

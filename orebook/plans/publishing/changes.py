@@ -32,7 +32,7 @@ def publish_diff(new: DataFrame, old: DataFrame) -> DataFrame:
         .groupBy(*PROCESS_KEY)
         .agg(F.count("*").alias("n_old"), *ranges)
     )
-    changed = true_labels({name: _differs(name, "low") | _differs(name, "high") for name in _VALUES})
+    changed = true_labels({name: _differs(name) for name in _VALUES})
     action = F.expr(
         "CASE WHEN n_old IS NULL THEN 'insert' WHEN is_new IS NULL THEN 'delete' "
         "WHEN changed IS NOT NULL THEN 'update' END"
@@ -52,11 +52,13 @@ def publish_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def _differs(name: str, end: str) -> Column:
+def _differs(name: str) -> Column:
     """Old values are wrapped in arrays because `min` and `max` would skip a bare null."""
-    old = f"old_{name}.{end}[0]"
-    beyond_tolerance = f"abs({name} - {old}) > {AREA_TOLERANCE_HA}D" if name == "area_ha" else "TRUE"
-    return F.expr(f"{name} IS DISTINCT FROM {old} AND {beyond_tolerance}")
+    test = "{new} IS DISTINCT FROM {old}"
+    if name == "area_ha":
+        test += f" AND abs({{new}} - {{old}}) > {AREA_TOLERANCE_HA}D"
+    ends = (f"old_{name}.low[0]", f"old_{name}.high[0]")
+    return F.expr(" OR ".join(test.format(new=name, old=end) for end in ends))
 
 
 def merged_processes(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ FROM (
     SELECT numero, ano, count(a.numero) AS n_new, count(b.numero) AS n_old, concat_ws(
         ',',
         if(bool_or(a.nome IS DISTINCT FROM b.nome), 'nome', NULL),
-        if(bool_or(abs(a.area_ha - if(NOT isnan(b.area_ha), b.area_ha, 0)) > 0.001), 'area_ha', NULL),
+        if(
+            bool_or(abs(a.area_ha - if(NOT isnan(b.area_ha), b.area_ha, 0)) > 0.001),
+            'area_ha', NULL
+        ),
         if(bool_or(a.subs IS DISTINCT FROM b.subs), 'subs', NULL),
         if(bool_or(a.uso IS DISTINCT FROM b.uso), 'uso', NULL),
         if(bool_or(a.cod_ult IS DISTINCT FROM b.cod_ult), 'cod_ult', NULL),

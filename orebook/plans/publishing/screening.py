@@ -74,7 +74,8 @@ def publish_valid_rows(
     key = parent.spec.primary_key
     lost = parent.report_to(rejects).selectExpr(*key, "'no_parent' AS loss")
     marked = lookup_join(child.rows, lost, key, "left")
-    child = Screened(child.spec, marked.withColumn("reason", F.coalesce("reason", "loss")).drop("loss"))
+    rows = marked.withColumn("reason", F.coalesce("reason", "loss")).drop("loss")
+    child = Screened(child.spec, rows)
     run_together(
         rejects.spark,
         lambda: target.publish({table.spec.name: table.valid for table in (parent, child)}),

@@ -52,7 +52,7 @@ class RegisterStore:
         load.commit()
 
     def clean_and_publish(self, load: Load, raw: DataFrame, target: Target) -> None:
-        """Clean the raw records of a load, and publish them with the states that it leaves alone."""
+        """Clean a load's raw records, and publish them with the states that it leaves alone."""
         dropped = incomplete_records(raw).select(*ARCHIVE_KEY, "archive_id", "rec", "reason")
         clean = clean_claims(raw, order=["rec"], within=["site_id"])
         run_together(

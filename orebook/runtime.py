@@ -4,14 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from orebook.storage import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def new_id() -> str:
     """A unique name for a run or a folder. Names sort by the second in which they were made."""
@@ -37,7 +42,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{new_id()}"
+    return f"{_scope_folder.get() or shared_folder(spark)}/{label}-{new_id()}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch data of a block in one new folder, and remove that folder afterwards.
+
+    DataFrames that were built within the block must not be used after it.
+    """
+    folder = scratch_folder(spark, "scope")
+    system, path = locate(folder)
+    system.create_dir(path)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        with suppress(OSError):
+            system.delete_dir(path)
 
 
 def save_parquet(df: DataFrame, folder: str) -> DataFrame:
@@ -107,8 +130,9 @@ def deal_out(work: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, wait for all, and return their results."""
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in pending]
 
 

@@ -76,16 +76,16 @@ class DatabaseTarget:
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """A table's rows. With `split_by`, a column of digits, ten tasks read a tenth each."""
-        properties = self._properties | {"fetchsize": str(self._batch_rows)}
+        slices = None
         with self._transaction() as connection:
-            if not connection.has_table(name):
+            if not connection.has_table(_plain_name(name)):
                 raise LookupError(f"the database has no table {name}")
-            column = split_by and connection.quote(connection.column_names(name)[split_by.lower()])
-        endings = [f"{column} LIKE '%{digit}'" for digit in range(1, 10)]
-        tenths = [*endings, f"({column} IS NULL OR NOT ({' OR '.join(endings)}))"]
-        return self.spark.read.jdbc(
-            self.url, _plain_name(name), predicates=tenths if column else None, properties=properties
-        )
+            if split_by:
+                column = connection.quote(connection.column_names(name)[split_by.lower()])
+                endings = [f"{column} LIKE '%{digit}'" for digit in range(1, 10)]
+                slices = [*endings, f"({column} IS NULL OR NOT ({' OR '.join(endings)}))"]
+        properties = self._properties | {"fetchsize": str(self._batch_rows)}
+        return self.spark.read.jdbc(self.url, name, predicates=slices, properties=properties)
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""

@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 from orebook.functions.encoding import LATIN_1, decode_text
 from orebook.functions.text import parse_decimal
 from orebook.runtime import deal_out
-from orebook.sources.files import BATCH_BYTES, Piece, one_row, open_source, read_each, source_column
+from orebook.sources.files import (
+    BATCH_BYTES,
+    MAX_SPLIT_BYTES,
+    Piece,
+    one_row,
+    open_source,
+    read_each,
+    source_column,
+    split_size,
+)
 from orebook.storage import open_file
 
-SPLIT_BYTES = 64 << 20
-
 VERSION = 3
 LIVE, DELETED = b" *"
 _END_OF_FIELDS = b"\r"
@@ -88,14 +95,15 @@ def read_headers(files: DataFrame) -> DataFrame:
 
     `fields` is null for `bad_header`; the other problems are `bad_layout` and `cut_short`.
     """
-    return read_each(files, _describe, [source_column(files)], _HEADER)
+    source = source_column(files)
+    return read_each(deal_out(files) if source == "path" else files, _describe, [source], _HEADER)
 
 
 def read_dbf(
     headers: DataFrame,
     schema: Mapping[str, str],
     code_page: Column | str = LATIN_1,
-    split_bytes: int = SPLIT_BYTES,
+    split_bytes: int = MAX_SPLIT_BYTES,
 ) -> DataFrame:
     """One row per live record of the readable files in `read_headers`' result.
 
@@ -109,7 +117,7 @@ def read_dbf(
 
 
 def read_dbf_cells(
-    headers: DataFrame, code_page: Column | str = LATIN_1, split_bytes: int = SPLIT_BYTES
+    headers: DataFrame, code_page: Column | str = LATIN_1, split_bytes: int = MAX_SPLIT_BYTES
 ) -> DataFrame:
     """One row per live record and field, for files whose layouts are not known beforehand.
 
@@ -163,12 +171,13 @@ def _cell_value(cell: str, data_type: str, code_page: Column | str) -> Column:
 
 def _record_ranges(headers: DataFrame, split_bytes: int) -> DataFrame:
     """Cut each readable file into ranges of records and deal them out over the cluster."""
-    step = f"greatest({split_bytes} DIV record_length, 1)"
+    n_bytes = split_size(headers, F.expr("n_records * record_length"), split_bytes)
     ranges = (
         headers.where("problem IS NULL AND n_records > 0")
-        .withColumn("first_rec", F.expr(f"explode(sequence(0, n_records - 1, {step}))"))
-        .withColumn("end_rec", F.expr(f"least(first_rec + {step}, n_records)"))
-        .drop(*_HEADER.names)
+        .withColumn("step", F.ceil(n_bytes / F.col("record_length")))
+        .withColumn("first_rec", F.expr("explode(sequence(0, n_records - 1, step))"))
+        .withColumn("end_rec", F.expr("least(first_rec + step, n_records)"))
+        .drop("step", *_HEADER.names)
     )
     return deal_out(ranges)
 

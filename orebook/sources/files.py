@@ -8,14 +8,17 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from orebook.runtime import task_count
 from orebook.storage import open_file
 
 BATCH_BYTES = 8 << 20
+MIN_SPLIT_BYTES = 1 << 20
+MAX_SPLIT_BYTES = 64 << 20
 
 # Some rows of a result, as one sequence or Arrow array per column.
 Piece = Mapping[str, Sequence | pa.Array]
@@ -27,7 +30,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     As everywhere in Spark, hidden files and files of no length are not listed.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr("path", "length AS n_bytes", "unix_seconds(modificationTime) AS mtime_s")
+    mtime_s = F.unix_seconds("modificationTime")
+    return files.select("path", F.col("length").alias("n_bytes"), mtime_s.alias("mtime_s"))
 
 
 def checksum_files(files: DataFrame) -> DataFrame:
@@ -42,6 +46,12 @@ def _checksum(path: str | None) -> list[Piece]:
         return one_row(sha256=hashlib.file_digest(file, "sha256").hexdigest())
 
 
+def split_size(files: DataFrame, n_bytes: Column, max_bytes: int) -> Column:
+    """How many bytes of a file one range covers: a share for every task, within sensible bounds."""
+    share = F.ceil(n_bytes / task_count(files.sparkSession))
+    return F.least(F.greatest(share, F.lit(MIN_SPLIT_BYTES)), F.lit(max_bytes))
+
+
 def source_column(files: DataFrame) -> str:
     """A table of files holds either their bytes, in `content`, or their location, in `path`."""
     return "content" if "content" in files.columns else "path"

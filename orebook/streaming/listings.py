@@ -48,7 +48,8 @@ def start_download_lag(
         union_all([listed, landed.select(*VERSION_KEY, "landed_at")])
         .groupBy(*VERSION_KEY)
         .agg(
-            F.min("fetched_at").alias("first_listed_at"), F.min("landed_at").alias("first_landed_at")
+            F.min("fetched_at").alias("first_listed_at"),
+            F.min("landed_at").alias("first_landed_at"),
         )
         .withColumn("lag_seconds", seconds_between("first_listed_at", "first_landed_at"))
         .where("lag_seconds IS NOT NULL")

@@ -1,5 +1,8 @@
 """Following the records of state releases as they are delivered, late or twice."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -90,10 +93,11 @@ def _updated_figures(batch: DataFrame, table: StreamTable) -> DataFrame:
     )
     if not table.exists():
         return added
+    totals = [F.sum(name).alias(name) for name in _DAILY_FIGURES]
     return (
         union_all([added.withColumn("is_touched", F.lit(True)), table.read()])
         .groupBy(*_DAY_KEY)
-        .agg(F.bool_or("is_touched").alias("is_touched"), *(F.sum(n).alias(n) for n in _DAILY_FIGURES))
+        .agg(F.bool_or("is_touched").alias("is_touched"), *totals)
         .where("is_touched")
         .drop("is_touched")
     )
@@ -106,20 +110,24 @@ def start_phase_alerts(
     table: StreamTable,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append an alert when a published process first shows a phase or state that `fases` lacks.
-
-    Sightings are made distinct before the joins, so only new ones meet the published tables.
-    """
-    key = list(FASES.primary_key)
+    """Append an alert when a published process first shows a phase or state that `fases` lacks."""
     sightings = (
         drop_incomplete(records, PROCESS_KEY)
         .where(~F.col("fase").isin("", PLACEHOLDER))
         .withColumns({name: key_to_string(name) for name in PROCESS_KEY})
         .withColumnRenamed("uf", "estado")
+        .select(*FASES.primary_key)
     )
-    alerts = (
-        first_sightings(sightings.select(*key))
-        .join(fases.select(*key).distinct(), key, "left_anti")
-        .join(processos.select(*PROCESS_KEY).distinct(), list(PROCESS_KEY), "left_semi")
-    )
-    return table.start(alerts, interval=interval)
+    finish = partial(_unpublished_phases, processos, fases)
+    return table.start(first_sightings(sightings), interval=interval, finish=finish)
+
+
+def _unpublished_phases(processos: DataFrame, fases: DataFrame, batch: DataFrame) -> DataFrame:
+    """The published tables are narrowed to the batch's keys first, to spare them a shuffle."""
+    new = materialize(batch)
+
+    def published(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return lookup_join(rows.select(*key), new.select(*key), key, "left_semi").distinct()
+
+    unknown = new.join(published(fases, FASES.primary_key), list(FASES.primary_key), "left_anti")
+    return unknown.join(published(processos, PROCESS_KEY), list(PROCESS_KEY), "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orebook.operators.dedup import keep_last
-from orebook.runtime import new_id, session_settings
+from orebook.runtime import new_id, scratch_scope, session_settings
 from orebook.sinks.commits import CommitLog
 
 MAX_LAYERS = 32
@@ -31,10 +31,15 @@ def start_batches(
     """Give each batch's new and changed rows to `handle`, saving progress under `progress`.
 
     With an `interval`, such as `10 minutes`, the query keeps running; without, it stops once it
-    has caught up.
+    has caught up. A batch's scratch data is removed when the batch ends.
     """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     with session_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=progress)
 

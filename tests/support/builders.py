@@ -53,7 +53,7 @@ def month(number: int) -> datetime:
 def claim_history(spark: SparkSession, *records: tuple[int, Mapping]) -> DataFrame:
     """One record per (month of release, difference from `CLAIM`)."""
     rows = [
-        {"rec_id": index, "released_at": month(number), "landed_at": month(number), **CLAIM, **change}
+        {"rec_id": index, "released_at": month(number), "landed_at": month(number)} | CLAIM | change
         for index, (number, change) in enumerate(records)
     ]
     return spark.createDataFrame(rows, RELEASE_RECORDS)

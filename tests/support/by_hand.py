@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+import struct
 import zipfile
 import zlib
 from collections import defaultdict
@@ -27,15 +28,21 @@ def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+class _TextCollector(HTMLParser):
+    text = ""
+
+    def handle_data(self, data: str) -> None:
+        if self.cdata_elem not in ("script", "style"):
+            self.text += data
+
+
 def plain_text(html: str | None) -> str | None:
     if html is None:
         return None
-    pieces = []
-    parser = HTMLParser()
-    parser.handle_data = lambda text: parser.cdata_elem in ("script", "style") or pieces.append(text)
-    parser.feed(html)
-    parser.close()
-    return "".join(pieces)
+    collector = _TextCollector()
+    collector.feed(html)
+    collector.close()
+    return collector.text
 
 
 def listing(html: str | None) -> str | None:
@@ -52,7 +59,7 @@ def manifest(html: str | None) -> dict[str, datetime]:
     written = {entry[2]: entry[1] for entry in re.finditer(_ENTRY, squeezed(listing(html)) or "")}
     with suppress(ValueError):
         if written.keys() <= set(STATES):
-            return {uf: datetime.strptime(time, "%m/%d/%Y %I:%M %p") for uf, time in written.items()}
+            return {uf: datetime.strptime(at, "%m/%d/%Y %I:%M %p") for uf, at in written.items()}
     return {}
 
 
@@ -79,7 +86,7 @@ def dbf_records(data: bytes | None, code_page: str = "latin-1") -> list[dict | N
     fields = dbf_fields(data)
     if fields is None:
         return None
-    count, start, size = (int.from_bytes(data[a:b], "little") for a, b in ((4, 8), (8, 10), (10, 12)))
+    count, start, size = struct.unpack("<IHH", data[4:12])
     if len(data) < start + count * size:
         return None
     records = []

@@ -32,6 +32,11 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan with which Spark would start."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection that has each Parquet table of the folder as a view."""
     connection = duckdb.connect()

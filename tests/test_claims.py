@@ -12,7 +12,7 @@ from orebook.plans.claims.summary import project_phases, summarize_processes
 from orebook.register import PLACEHOLDER, TEXT_FIELDS
 from tests.support import by_hand
 from tests.support.builders import raw_claims
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -25,7 +25,8 @@ def raw(spark):
         first,
         first | {"area_ha": 4.0},
         {"area_ha": 2.25, "subs": "FERRO", "ult_evento": "400 - EM EXAME EM 17/11/2022"},
-        {"ano": 2021, "area_ha": math.nan, "uso": "N/A", "fase": "", "ult_evento": "7 -  EM 31/02/2023"},
+        {"ano": 2021, "area_ha": math.nan, "uso": "N/A", "fase": ""}
+        | {"ult_evento": "7 -  EM 31/02/2023"},
         {"numero": 2, "nome": PLACEHOLDER},
         {"numero": 2, "area_ha": 3.0, "uso": f"{PLACEHOLDER} 2", "ult_evento": "SEM EVENTO"},
         {"numero": None, "fase": PLACEHOLDER},
@@ -99,7 +100,7 @@ def test_event_texts(spark):
 
 def test_dormancy_ignores_future_events_and_is_strict(spark):
     days = [(1, "30/06/2019"), (1, "02/07/2024"), (2, "01/07/2019"), (2, "01/01/2000")]
-    records = raw_claims(spark, *({"numero": n, "ult_evento": f"1 - A EM {day}"} for n, day in days))
+    records = raw_claims(spark, *({"numero": n, "ult_evento": f"1 - A EM {on}"} for n, on in days))
     dormant = events.dormant_processes(records, date(2024, 7, 1))
     assert_rows(dormant.select("numero", "event_date", "idle_days"), [(1, date(2019, 6, 30), 1828)])
 
@@ -117,7 +118,8 @@ def test_repair_encoding(spark, data_dir):
             with suppress(UnicodeError):
                 if not (record[name] or "").isascii():
                     text = record[name].encode("latin-1").decode()
-                    expected.append((record["rec_id"], name, record[name], text, text == PLACEHOLDER))
+                    cell = record["rec_id"], name, record[name]
+                    expected.append((*cell, text, text == PLACEHOLDER))
     assert_rows(queries.repair_encoding(spark, data_dir), expected)
 
 
@@ -136,6 +138,6 @@ def test_area_quantiles_are_real_areas_of_nearly_the_right_rank(spark, data_dir)
 
 
 def test_the_summary_scans_only_what_it_needs(spark, data_dir):
-    plan = queries.summarize_processes(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(queries.summarize_processes(spark, data_dir))
     assert "poligono" not in plan and "IsNotNull(numero)" in plan
     assert plan.count("Exchange") == 2 and "Python" not in plan

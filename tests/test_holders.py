@@ -1,12 +1,12 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 from pandas._libs.parsers import STR_NA_VALUES
 
 from orebook.plans.holders import queries
 from orebook.plans.holders.identities import resolve_holders
 from orebook.plans.statements import statements
-from orebook.register import PLACEHOLDER
+from orebook.register import PLACEHOLDER, STATES
 from tests.support import by_hand
 from tests.support.builders import raw_claims
 from tests.support.compare import assert_rows, duckdb_over
@@ -51,12 +51,13 @@ def test_context_tells_misspellings_from_lookalike_firms(spark):
         firms.append((name, typo, rival))
         for offset, holder in enumerate([name, rival]):
             for process in range(6):
-                place = {"uf": draw.choice(["AC", "AM", "BA", "MG", "SP"]), "subs": draw.choice(word)}
-                records.append({"nome": holder, "numero": firm * 20 + offset * 10 + process} | place)
+                place = {"uf": draw.choice(STATES[:5]), "subs": draw.choice(word)}
+                numero = firm * 20 + offset * 10 + process
+                records.append({"nome": holder, "numero": numero} | place)
             if holder == name:
                 records += [records[-1] | {"nome": other} for other in (typo, name.title())]
-    holder_of = defaultdict(str)
-    holder_of.update(resolve_holders(raw_claims(spark, *records)).select("nome", "holder_nome").collect())
+    resolved = resolve_holders(raw_claims(spark, *records))
+    holder_of = dict(resolved.select("nome", "holder_nome").collect())
     assert all(holder_of[name.title()] == holder_of[name] for name, _, _ in firms)
     assert sum(holder_of[typo] == name for name, typo, _ in firms) >= 0.95 * len(firms)
     assert sum(holder_of[rival] != holder_of[name] for name, _, rival in firms) >= 0.95 * len(firms)

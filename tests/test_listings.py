@@ -6,7 +6,7 @@ from orebook.plans.steps import queries as steps
 from orebook.sinks.rejects import RejectLog
 from tests.support import by_hand
 from tests.support.builders import listing_html, listing_pages, month, write_files
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 
 NOON = "1/1/2024 12:00 PM"
 
@@ -37,7 +37,8 @@ def test_pages_that_are_not_believed_are_set_aside_whole(spark, tmp_path):
     }
     rejects = RejectLog(spark, str(tmp_path))
     table = listing_pages(spark, *((1, 1, html) for html in pages.values()))
-    assert_rows(manifest.listing_manifest(manifest.screen_listings(table, ["AC", "AM"], rejects)), [])
+    listings = manifest.screen_listings(table, ["AC", "AM"], rejects)
+    assert_rows(manifest.listing_manifest(listings), [])
     assert_rows(rejects.read("pages").select("page_id", "reason"), enumerate(pages))
 
 
@@ -55,7 +56,8 @@ def test_staleness_against_real_files_skips_a_newer_error_page(spark, tmp_path):
         staleness.stale_states(listed, inventory).select("reason", "archive_url"),
         [("older", "https://site1.example/AM.zip"), ("missing", "https://site1.example/BA.zip")],
     )
-    assert_rows(staleness.count_stale(listed, inventory), [(1, 0, 3, 2, True), (2, None, 0, 0, False)])
+    counts = staleness.count_stale(listed, inventory)
+    assert_rows(counts, [(1, 0, 3, 2, True), (2, None, 0, 0, False)])
 
 
 def test_cadence_spans_years_and_ignores_the_order_of_fetching(spark):
@@ -72,7 +74,7 @@ def test_cadence_spans_years_and_ignores_the_order_of_fetching(spark):
 
 def test_each_page_is_parsed_once_and_without_python(spark, data_dir):
     for query in (queries.manifest_json, queries.stale_states, queries.listing_cadence):
-        plan = query(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+        plan = physical_plan(query(spark, data_dir))
         assert plan.count("<(script|style)") == 1
         assert "EvalPython" not in plan and "MapInArrow" not in plan
 

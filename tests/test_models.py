@@ -48,7 +48,8 @@ def test_area_is_estimated_better_than_by_substance(spark, data_dir):
     logs = np.log(train.area_ha)
     guesses = np.log(test.expected_ha), test.subs.map(logs.groupby(train.subs).mean())
     error, baseline = (
-        np.sqrt(((guess.fillna(logs.mean()) - np.log(test.area_ha)) ** 2).mean()) for guess in guesses
+        np.sqrt(((guess.fillna(logs.mean()) - np.log(test.area_ha)) ** 2).mean())
+        for guess in guesses
     )
     assert error < baseline
     assert (train.suspicious == (train.area_ha > 100 * train.expected_ha)).all()
@@ -92,7 +93,7 @@ def test_a_history_without_steps_still_gets_probabilities(spark):
 def test_segments_are_settled(spark, data_dir):
     portfolios = holder_portfolios(spark, data_dir)
     holders = holder_segments(portfolios).join(portfolios, "nome").toPandas()
-    points = np.log1p(holders[list(MEASURES)].clip(lower=0))
+    points = np.log1p(holders[list(MEASURES)].clip(lower=0).replace(np.inf, 0))
     means = points.groupby(holders.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3, 4] and len(holders) == portfolios.count()

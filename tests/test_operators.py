@@ -13,11 +13,7 @@ from orebook.operators.quantiles import exact_median
 from orebook.operators.similarity import edit_distance_pairs
 from orebook.runtime import materialize, session_settings
 from tests.support import by_hand
-from tests.support.compare import assert_rows
-
-
-def physical_plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.support.compare import assert_rows, physical_plan
 
 
 class TestColumns:
@@ -78,8 +74,8 @@ class TestDedup:
 
     def test_groups_are_cut_down_before_the_shuffle(self, spark):
         df = spark.range(100).withColumn("key", F.col("id") % 2)
-        below_shuffle = physical_plan(dedup.top_per_group(df, ["key"], ["id"], 10)).split("Exchange")
-        assert "WindowGroupLimit" in below_shuffle[1]
+        plan = physical_plan(dedup.top_per_group(df, ["key"], ["id"], 10))
+        assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
     def test_copies_tell_null_from_nan(self, spark):
         rows = [(4, math.nan), (2, math.nan), (3, None), (1, None), (5, 0.0)]

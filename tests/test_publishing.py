@@ -51,7 +51,8 @@ def test_loading_csv_files_follows_their_names_not_their_folders(spark, tmp_path
     header = "numero,ano,uf,fase,nome,area_ha,mes\n"
     files = {
         "1/AM.csv": header + "01,2020,AC,LAVRA,SECOND,1,02\n",
-        "2/AC.csv": header + "01,2020,AC,LAVRA,,2,123\n01,2020,AC,LAVRA,FIRST,4,01\n,2020,AC,X,Y,1,\n",
+        "2/AC.csv": header
+        + "01,2020,AC,LAVRA,,2,123\n01,2020,AC,LAVRA,FIRST,4,01\n,2020,AC,LAVRA,KEYLESS,1,\n",
         "2/AA.csv.tmp": header + "01,2020,AC,LAVRA,LEFTOVER,8,03\n",
     }
     listed = csv_load.list_clean_csv(spark, write_files(tmp_path / "csv", files))

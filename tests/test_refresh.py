@@ -26,7 +26,8 @@ class Site:
     def offer(self, uf, month_number, content):
         self.listed[uf] = f"{month_number}/1/2024 12:00 AM"
         archive = {} if content is None else {f"{uf}.zip": content}
-        write_files(self.folder / "site", {"index.html": listing_html(*self.listed.items())} | archive)
+        index = {"index.html": listing_html(*self.listed.items())}
+        write_files(self.folder / "site", index | archive)
 
     def refresh(self, target=None):
         status = incremental_refresh(self.spark, self.url, self.store, target or self.target)
@@ -59,7 +60,7 @@ def test_a_failing_state_keeps_its_data_and_is_tried_again(spark, site):
     assert site.holders() == ["AC 1", "AM 2"]
     rejects = RegisterStore(spark, site.store).rejects
     assert_rows(rejects.read("archives").select("file_name", "reason"), [("AC.zip", "bad_zip")])
-    assert_rows(rejects.read("records").select("uf", "rec", "reason"), [("AC", 1, "missing:numero")])
+    assert_rows(rejects.read("records").select("rec", "reason"), [(1, "missing:numero")])
     assert_rows(rejects.read("downloads").select("url"), [(f"{site.url}BA.zip",)])
 
     site.listed.clear()

@@ -26,6 +26,15 @@ def test_materialized_rows_lie_in_the_shared_folder_and_stay_the_same(spark):
     assert sorted(drawn.collect()) == sorted(drawn.select("id").collect())
 
 
+def test_a_scope_removes_only_its_own_scratch_data(spark):
+    outer = runtime.materialize(spark.range(1))
+    with runtime.scratch_scope(spark):
+        [inner] = runtime.run_together(spark, lambda: runtime.materialize(outer))
+        assert inner.count() == 1
+    assert {storage.file_size(path) for path in inner.inputFiles()} == {None}
+    assert outer.count() == 1
+
+
 def test_a_bounded_collect_never_returns_a_part(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):

@@ -97,7 +97,8 @@ class TestPartitions:
 class TestCsv:
     def test_exact_bytes_and_replacement(self, spark, tmp_path):
         values = [("A", 2, ' a,"b"', 1.5), ("A", 1, "x\ry\\", None), ("A", 3, None, math.inf)]
-        df = spark.createDataFrame([*values, ("B", 1, "é", 0.0)], "k string, n int, t string, x double")
+        values.append(("B", 1, "é", 0.0))
+        df = spark.createDataFrame(values, "k string, n int, t string, x double")
         write_csv_per_key(df, str(tmp_path), "k", ["n"], ["k", "t", "x"])
         write_csv_per_key(df, str(tmp_path), "k", ["n"], ["k", "t"], values=["B", "C"])
         assert {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()} == {

@@ -17,7 +17,7 @@ from orebook.sources.csv_files import read_csv_typed
 from orebook.sources.files import checksum_files, list_files
 from tests.support import by_hand
 from tests.support.builders import CLAIM_FIELDS, claims_dbf, dbf_bytes, write_files, zip_bytes
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 
 # Typed out byte by byte, so that a mistake shared by the reader and the builder cannot cancel out:
 # the fields NUMERO N(6,0) and NOME C(4), and three records of which the second is deleted.
@@ -41,7 +41,7 @@ def test_listing_reads_metadata_only(spark, tmp_path):
     folder = write_files(tmp_path, {"a/x.zip": b"12345", "y.tmp": b"1", "a/.hidden.zip": b"1"})
     os.utime(tmp_path / "a/x.zip", (1730611800, 1730611800))
     files = list_files(spark, folder, "*.zip")
-    assert "content" not in files._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in physical_plan(files)
     assert_rows(checksum_files(files).drop("path"), [(5, 1730611800, sha256(b"12345").hexdigest())])
 
 
@@ -64,13 +64,14 @@ class TestDbase:
     @pytest.mark.parametrize(
         ("field", "column", "cases"),
         [
-            (("C", 5, 0), "text_value", {b" a \0 ": " a", b"": "", b"a\0b\t": "a\0b\t", b"\x80": "€"}),
+            (("C", 5, 0), "text_value", {b" a \0 ": " a", b"": "", b"a\0\x80\t": "a\0€\t"}),
             (("N", 20, 0), "long_value", {b"-7": -7, b"": None, b"***": None, b"9" * 20: None}),
             (("N", 6, 2), "double_value", {b"1.50": 1.5, b"2": 2.0, b"1 5": None, b"nan": None}),
             (("F", 6, 0), "double_value", {b"1e3": 1000.0, b"4\0\0": 4.0}),
             (("D", 8, 0), "date_value", {b"20240229": date(2024, 2, 29), b"20230229": None}),
             (("D", 8, 0), "date_value", {b"": None, b"00000101": None, b"2024": None}),
-            (("L", 1, 0), "bool_value", {b"y": True, b"T": True, b"N": False, b"?": None, b"1": None}),
+            (("L", 1, 0), "bool_value", {b"y": True, b"T": True, b"N": False, b"f": False}),
+            (("L", 1, 0), "bool_value", {b"?": None, b"1": None, b"": None}),
         ],
     )
     def test_cells_fill_only_the_column_of_their_type(self, listed, field, column, cases):
@@ -179,10 +180,11 @@ class TestCsv:
     @pytest.mark.parametrize("split_bytes", [3, 17, 500, 1 << 20])
     def test_any_split_agrees_with_a_sequential_reader(self, listed, split_bytes):
         draw = random.Random(5)
+        awkward = 'x ,"\n\r\\#é\0\uffff'
         text = io.StringIO()
         text.write("\n\n\n\na,b,c\n")
         for _ in range(150):
-            row = ["".join(draw.choices('x ,"\n\r\\#é\0', k=draw.randint(0, 6))) for _ in range(4)]
+            row = ["".join(draw.choices(awkward, k=draw.randint(0, 6))) for _ in range(4)]
             writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]))
             writer.writerow(row[: draw.randint(0, 4)])
         schema = dict.fromkeys("cab", "string")
@@ -199,7 +201,8 @@ class TestWeb:
         write_files(tmp_path, {"page": "é", "empty": "", "site/index.html": "listing"})
         names = ["page", "empty", "site/", "absent"]
         urls = [*(f"{tmp_path.as_uri()}/{name}" for name in names), "not an address", None]
-        fetched = web.fetch_pages(spark.createDataFrame(list(enumerate(urls)), "id int, url string"))
+        table = spark.createDataFrame(list(enumerate(urls)), "id int, url string")
+        fetched = web.fetch_pages(table)
         assert_rows(
             fetched.selectExpr("id", "string(body)", "error IS NULL"),
             [(0, "é", True), (1, "", True), (2, "listing", True)]

@@ -110,9 +110,9 @@ def test_listings_and_landings_may_arrive_in_any_order(spark, tmp_path):
         listing_pages(spark, (1, fetched, html)).write.mode("append").parquet(f"{tmp_path}/pages")
         landed = [(fetched, 1, file_name, month(2), datetime(2024, 2, 29))]
         landed = spark.createDataFrame(landed, inputs.ARCHIVE_LANDINGS)
-        landed.write.mode("append").parquet(f"{tmp_path}/landings")
+        landed.write.mode("append").parquet(f"{tmp_path}/landed")
         pages = inputs.read_parquet_stream(spark, f"{tmp_path}/pages", inputs.LISTING_PAGES)
-        landings = inputs.read_parquet_stream(spark, f"{tmp_path}/landings", inputs.ARCHIVE_LANDINGS)
+        landings = inputs.read_parquet_stream(spark, f"{tmp_path}/landed", inputs.ARCHIVE_LANDINGS)
         listings.start_current_manifest(pages, manifest).awaitTermination()
         listings.start_download_lag(pages, landings, lags).awaitTermination()
     assert_rows(manifest.read().select("uf", "modified_at"), [("AC", month(2)), ("AM", month(1))])
