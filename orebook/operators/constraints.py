@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orebook.functions.text import true_labels
 from orebook.operators.joins import lookup_join
 from orebook.operators.missing import drop_incomplete
 
@@ -46,23 +49,27 @@ class ConstraintError(ValueError):
     """Rows break a declared constraint, and nothing was changed."""
 
 
-def _violation(column: ColumnSpec) -> str:
-    """SQL for the rule that a cell breaks, or for null if it breaks none."""
-    length = f"length(`{column.name}`)"
-    rules = {"null": f"{length} IS NULL"} if column.required else {}
-    if column.width is not None:
-        rules["too_long"] = f"{length} > {column.width}"
-    cases = " ".join(
-        f"WHEN {is_broken} THEN "
-        f"struct('{column.name}' AS column_name, '{problem}' AS problem, {length} AS n_chars)"
-        for problem, is_broken in rules.items()
-    )
-    return f"CASE {cases} END"
+def _breaches(spec: TableSpec) -> dict[tuple[str, str], Column]:
+    """For each column and problem that it can have: whether a row has that problem."""
+    breaches = {}
+    for column in spec.columns:
+        if column.required:
+            breaches[column.name, "null"] = F.isnull(column.name)
+        if column.width is not None:
+            breaches[column.name, "too_long"] = F.length(column.name) > column.width
+    return breaches
 
 
-def _violations(spec: TableSpec) -> Column:
-    checked = [column for column in spec.columns if column.required or column.width is not None]
-    return F.expr(f"array_compact(array({', '.join(map(_violation, checked))}))")
+def broken_rules(spec: TableSpec) -> Column:
+    """The column rules that a row breaks, like `nome:null,uso:too_long`; null if it breaks none."""
+    return true_labels({":".join(rule): is_broken for rule, is_broken in _breaches(spec).items()})
+
+
+def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Fill the gaps in the columns that have a default."""
+    defaults = {column.name: column.default for column in spec.columns}
+    defaults = {name: value for name, value in defaults.items() if value is not None}
+    return df.fillna(defaults) if defaults else df
 
 
 def check_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -70,15 +77,23 @@ def check_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     The problem is `null` for a missing required value and `too_long` for one beyond its width.
     """
-    defaults = {column.name: column.default for column in spec.columns}
-    defaults = {name: value for name, value in defaults.items() if value is not None}
-    filled = df.fillna(defaults) if defaults else df
-    return filled.withColumn("violations", _violations(spec))
+    violations = [
+        F.when(
+            is_broken,
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(problem).alias("problem"),
+                F.length(name).alias("n_chars"),
+            ),
+        )
+        for (name, problem), is_broken in _breaches(spec).items()
+    ]
+    return apply_defaults(df, spec).withColumn("violations", F.array_compact(F.array(violations)))
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once or have a null part, with `n_rows` and `has_null`."""
-    has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in keys))
+    has_null = reduce(or_, map(F.isnull, keys))
     counts = df.groupBy(*keys).agg(F.count("*").alias("n_rows")).withColumn("has_null", has_null)
     return counts.where("n_rows > 1 OR has_null")
 

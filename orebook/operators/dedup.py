@@ -16,7 +16,10 @@ def top_per_group(
     Spark applies a filter on `row_number` on the map side too (`WindowGroupLimit`), so a group of
     any size sends at most `n` rows per input partition into the shuffle.
     """
-    numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    # A sort compares the start of its first column before it looks at a row. With a hash of the
+    # keys there, that settles nearly every comparison between different groups.
+    group = Window.partitionBy(F.hash(*keys), *keys)
+    numbered = df.withColumn(place, F.row_number().over(group.orderBy(*order)))
     return numbered.where(F.col(place) <= n)
 
 

@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orebook.operators.skew import hot_keys, salt
 from orebook.runtime import fits_broadcast, task_count
 
 # A key with more rows than this is split into slices of about this size.
 SLICE_ROWS = 100_000
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/1000 of the rows and takes
-# the ordinary shuffle, so no row is lost.
-MAX_HOT_KEYS = 1_000
 
 
 def lookup_join(
@@ -42,34 +40,19 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat lookup rows")
     keys = list(keys)
     max_slices = task_count(rows.sparkSession)
-    n_rows = F.col("count")
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(n_rows > slice_rows)
-        .orderBy(n_rows.desc(), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(n_rows / slice_rows), F.lit(max_slices)).alias("_slices"))
-    )
+    hot = F.broadcast(hot_keys(rows.select(*keys), slice_rows, max_slices))
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
     slices = F.coalesce("_slices", F.lit(1))
     # Rows with a null key match nothing, so they may go anywhere.
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    salt = F.pmod(_stable_draw(rows), F.when(has_null_key, max_slices).otherwise(slices))
+    one_salt = salt(rows, F.when(has_null_key, max_slices).otherwise(slices))
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    left = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
-    right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, every_salt.alias("_salt"))
+    left = rows.join(hot, keys, "left").select(*rows.columns, one_salt.alias("_salt"))
+    right = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt.alias("_salt"))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _stable_draw(rows: DataFrame) -> Column:
-    """A number that scatters rows and, unlike a random one, is the same when a task runs again.
-
-    The partition number separates exact copies. Doubles are left out, as sums of them can vary.
-    """
-    exact = [name for name, data_type in rows.dtypes if "double" not in data_type]
-    return F.xxhash64(*exact, F.spark_partition_id())
-
-
 def attach_columns(left: DataFrame, right: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Set two tables side by side on a key that identifies a row; a missing side gives nulls."""
     shared = sorted(set(left.columns) & set(right.columns) - set(row_key))

@@ -1,12 +1,13 @@
 """Turning the many spellings of "no value" into null, and dropping rows that lack too much."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebook.functions.numbers import without_nan
-from orebook.functions.text import sql_texts
 
 # Texts that spreadsheet and data-frame tools write to CSV, and read from it, as a missing value.
 NA_TOKENS = (
@@ -24,10 +25,8 @@ def sentinel_to_null(
 ) -> DataFrame:
     """Null the cells that equal a sentinel exactly, in `columns` or in every text column."""
     names = _columns_of_type(df, "string") if columns is None else columns
-    listed = sql_texts(sentinels) or "NULL"
-    return df.withColumns(
-        {name: F.expr(f"IF(`{name}` IN ({listed}), NULL, `{name}`)") for name in names}
-    )
+    listed = [F.lit(sentinel) for sentinel in sentinels]
+    return df.withColumns({name: F.when(~F.col(name).isin(listed), F.col(name)) for name in names})
 
 
 def na_tokens_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -46,4 +45,4 @@ def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
 
     Unlike `dropna`, the filter is one that a Parquet scan can apply itself.
     """
-    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in required))
+    return df.where(reduce(and_, map(F.isnotnull, required)))

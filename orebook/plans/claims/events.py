@@ -14,8 +14,9 @@ from orebook.register import PLACEHOLDER, PROCESS_KEY
 # Code, wording, day, month and year. With `(?d)` the dot stops at a line feed and nothing else.
 EVENT_PATTERN = r"(?d)(\d+) - (.*) EM (\d{2})/(\d{2})/(\d{4})"
 
-_AFTER_CODE = len(" - ")
-_AFTER_WORDING = len(" EM 05/03/2021")
+_DASH_BYTES = len(" - ")
+_EM_BYTES = len(" EM ")
+_DATE_BYTES = len("05/03/2021")
 
 
 def split_event(records: DataFrame) -> DataFrame:
@@ -35,18 +36,24 @@ def dated_events(records: DataFrame) -> DataFrame:
 
 
 def _event_parts(matched: DataFrame) -> DataFrame:
-    """The parts lie at fixed distances from the ends of the match, so one search finds them all."""
-    code = "substring_index(_event, ' ', 1)"
-    undated = f"left(_event, length(_event) - {_AFTER_WORDING})"
-    return matched.withColumns(
-        {
-            "cod_ult": F.expr(code),
-            "desc_ult": F.expr(f"substr({undated}, length({code}) + {_AFTER_CODE} + 1)"),
-            "dia": F.substring("_event", -10, 2),
-            "mes": F.substring("_event", -7, 2),
-            "event_date": parse_day_first_date(F.substring("_event", -10, 10)),
-        }
-    ).drop("_event")
+    """The parts lie at fixed distances from the ends of the match, so one search finds them all.
+
+    All but the wording is ASCII, so the match is cut as bytes, which spares counting characters.
+    """
+    event = F.col("_event").cast("binary")
+    before_wording = F.octet_length("cod_ult") + _DASH_BYTES
+    wording_bytes = F.octet_length("_event") - before_wording - (_EM_BYTES + _DATE_BYTES)
+    ends = {
+        "cod_ult": F.substring_index("_event", " ", 1),
+        "_date": F.substring(event, -_DATE_BYTES, _DATE_BYTES).cast("string"),
+    }
+    parts = {
+        "desc_ult": F.substring(event, before_wording + 1, wording_bytes).cast("string"),
+        "dia": F.substring("_date", 1, 2),
+        "mes": F.substring("_date", 4, 2),
+        "event_date": parse_day_first_date("_date"),
+    }
+    return matched.withColumns(ends).withColumns(parts).drop("_event", "_date")
 
 
 def parse_last_event(records: DataFrame) -> DataFrame:

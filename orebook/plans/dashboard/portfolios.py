@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orebook.functions.aggregates import commonest
 from orebook.functions.numbers import is_positive
-from orebook.functions.text import is_one_of
 from orebook.operators.dedup import top_per_group
 from orebook.operators.joins import lookup_join
 from orebook.operators.missing import drop_incomplete
@@ -45,7 +44,7 @@ def top_holders_by_state(
     """
     held = processos.where("nome IS NOT NULL").select(*PROCESS_KEY, "nome", "area_ha")
     totals = (
-        _in_each_state(held, fases.where(is_one_of("estado", states)))
+        _in_each_state(held, fases.where(F.col("estado").isin(*states)))
         .groupBy("estado", "nome")
         .agg(*process_totals())
     )

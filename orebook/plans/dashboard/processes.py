@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orebook.functions.aggregates import commonest, sum_or_zero
 from orebook.functions.numbers import or_zero
-from orebook.functions.text import is_one_of
 from orebook.operators.joins import lookup_join
 from orebook.operators.missing import drop_incomplete, nan_to_null
 from orebook.operators.quantiles import exact_median
@@ -107,7 +106,7 @@ def state_overlaps(fases: DataFrame, states: Sequence[str]) -> DataFrame:
     A state paired with itself gives its own total.
     """
     pairs = (
-        process_spread(fases.where(is_one_of("estado", states)))
+        process_spread(fases.where(F.col("estado").isin(*states)))
         .groupBy("estados")
         .count()
         .selectExpr("count", "estados", "posexplode(estados) AS (index, estado_a)")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orebook.functions.aggregates import sum_or_zero
@@ -29,27 +29,33 @@ def release_changes(history: DataFrame) -> DataFrame:
     An entry speaks for its own arrival and for its absence from the next release, so one window
     replaces a full outer join of neighbouring releases.
     """
-    changed = true_labels({name: F.expr(f"NOT {name} <=> before.{name}") for name in COMPARED})
-    arrival = (
-        "struct(released_at, previous_at, "
-        "CASE WHEN before IS NULL THEN 'added' WHEN changed IS NOT NULL THEN 'changed' END, "
-        "IF(before IS NULL, NULL, changed))"
+    before, changed = F.col("before"), F.col("changed")
+    differing = true_labels({name: ~F.col(name).eqNullSafe(before[name]) for name in COMPARED})
+    on_arrival = F.when(before.isNull(), "added").when(changed.isNotNull(), "changed")
+    on_departure = F.when(F.isnull("after"), "removed")
+    changes = F.array(
+        _change("previous_at", "released_at", on_arrival, changed),
+        _change("released_at", "next_at", on_departure, F.lit(None)),
     )
-    departure = "struct(next_at, released_at, IF(after IS NULL, 'removed', NULL), NULL)"
-    change = (
-        "struct<released_at: timestamp_ntz, previous_at: timestamp_ntz, "
-        "change_kind: string, changed_columns: string>"
-    )
-    both = f"inline(array(CAST({arrival} AS {change}), CAST({departure} AS {change})))"
     return (
         linked_entries(history, release_calendar(history), COMPARED)
-        .withColumn("changed", changed)
-        .selectExpr("uf", *PROCESS_KEY, both)
+        .withColumn("changed", F.when(before.isNotNull(), differing))
+        .select("uf", *PROCESS_KEY, F.inline(changes))
         .where("change_kind IS NOT NULL AND released_at IS NOT NULL AND previous_at IS NOT NULL")
         .select(*ENTRY_KEY, "previous_at", "change_kind", "changed_columns")
     )
 
 
+def _change(earlier: str, later: str, kind: Column, columns: Column) -> Column:
+    """What happened to a process between the releases in the columns `earlier` and `later`."""
+    return F.struct(
+        F.col(earlier).alias("previous_at"),
+        F.col(later).alias("released_at"),
+        kind.alias("change_kind"),
+        columns.alias("changed_columns"),
+    )
+
+
 def process_versions(history: DataFrame) -> DataFrame:
     """The periods in which a process kept its phase, holder and area in a state.
 

@@ -50,7 +50,7 @@ def release_entries(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def along_process() -> WindowSpec:
     """The entries of one process in one state, oldest first."""
-    return Window.partitionBy("uf", *PROCESS_KEY).orderBy("released_at")
+    return Window.partitionBy(*PROCESS_KEY, "uf").orderBy("released_at")
 
 
 def linked_entries(history: DataFrame, calendar: DataFrame, columns: Sequence[str]) -> DataFrame:

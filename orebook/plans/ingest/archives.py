@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orebook.functions.text import file_stem, is_one_of, key_to_path
+from orebook.functions.text import file_stem, key_to_path
 from orebook.operators.columns import tag_source
 from orebook.operators.dedup import keep_last
+from orebook.operators.skew import WRITE_LANES
 from orebook.register import ARCHIVE_KEY, SOURCE_FIELDS, STATES
 from orebook.runtime import deal_out, materialize, run_together
 from orebook.sinks.partitions import Load, PartitionStore
@@ -33,7 +34,7 @@ def archive_store(spark: SparkSession, root: str) -> PartitionStore:
 
 def validate_archives(archives: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
     """Add each archive's state, its `status` and, if that is `ok`, its record counts."""
-    is_a_state = is_one_of("file_name", [f"{uf}.zip" for uf in states])
+    is_a_state = F.col("file_name").isin([f"{uf}.zip" for uf in states])
     tagged = tag_source(archives, "uf", F.when(is_a_state, file_stem("file_name", ".zip")))
     named = tagged.withColumn("member_name", key_to_path("uf", suffix=".dbf"))
     return inspect_archives(named, list(SOURCE_FIELDS))
@@ -58,7 +59,8 @@ def archive_records(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     else:
         wanted = chosen.select(*ARCHIVE_KEY, "archive_id", "member_name")
         files = archives.select("archive_id", "content").join(wanted, "archive_id")
-    records = read_archived_dbf(files, SOURCE_FIELDS, cluster_by=["uf"])
+    in_lanes = files.withColumn("lane", F.pmod(F.hash("archive_id"), WRITE_LANES))
+    records = read_archived_dbf(in_lanes, SOURCE_FIELDS, cluster_by=["uf", "lane"])
     return records.select(*ARCHIVE_KEY, "archive_id", "rec", *SOURCE_FIELDS)
 
 

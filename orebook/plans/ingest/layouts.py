@@ -24,9 +24,10 @@ def schema_drift(files: DataFrame) -> DataFrame:
     most_used_first = Window.partitionBy("field_name").orderBy(
         F.desc("n_files"), F.desc("width"), F.desc("decimals"), "field_type"
     )
+    variants = F.array_distinct(F.transform("fields", lambda field: field.dropFields("offset")))
     return (
         read_headers(files)
-        .select("file_id", F.inline(F.array_distinct("fields")))
+        .select("file_id", F.inline(variants))
         .groupBy("field_name", "field_type", "width", "decimals")
         .agg(F.count("*").alias("n_files"), F.min("file_id").alias("first_file_id"))
         .withColumn("is_usual", F.row_number().over(most_used_first) == 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orebook.functions import ColumnOrName
 from orebook.functions.markup import html_text
-from orebook.functions.text import sql_texts, squeeze_spaces, text_after_marker
+from orebook.functions.text import squeeze_spaces, text_after_marker
 from orebook.functions.times import parse_listing_time
 from orebook.register import STATES
 from orebook.runtime import materialize
@@ -36,33 +36,35 @@ def parse_listings(pages: DataFrame, states: Sequence[str] = STATES) -> DataFram
     stream can be parsed like a table.
     """
     matches = F.regexp_extract_all(listing_text("html"), F.lit(ENTRY_PATTERN), 0)
-    last_match = "element_at(matches, -int(array_position(reverse(codes), uf)))"
-    last_time = f"substring_index({last_match}, 'M', 1) || 'M'"
-    listed = F.expr(f"transform(array_distinct(codes), uf -> struct(uf, {last_time} AS time))")
-    entries = F.transform(
-        "listed",
-        lambda entry: F.struct(
-            entry.uf.alias("uf"), parse_listing_time(entry.time).alias("modified_at")
-        ),
-    )
-    known = F.expr(f"array({sql_texts(states)})")
     reason = (
         F.when(~F.col("has_html"), "no_answer")
         .when(F.isnull("entries"), "no_marker")
         .when(F.size("entries") == 0, "no_entries")
-        .when(F.size(F.array_except("entries.uf", known)) > 0, "unknown_state")
+        .when(F.exists("entries.uf", lambda uf: ~uf.isin(*states)), "unknown_state")
         .when(F.exists("entries.modified_at", F.isnull), "impossible_time")
     )
     return (
         pages.select(*_PAGE, F.isnotnull("html").alias("has_html"), matches.alias("matches"))
-        .withColumn("codes", F.expr("transform(matches, entry -> substr(entry, -6, 2))"))
-        .withColumn("listed", listed)
-        .withColumn("entries", entries)
+        .withColumn("codes", F.transform("matches", _entry_code))
+        .withColumn("entries", F.transform(F.array_distinct("codes"), _last_entry))
         .withColumn("reason", reason)
-        .selectExpr(*_PAGE, "IF(reason IS NULL, entries, NULL) AS entries", "reason")
+        .select(*_PAGE, F.when(F.isnull("reason"), F.col("entries")).alias("entries"), "reason")
     )
 
 
+def _entry_code(match: Column) -> Column:
+    return F.substring(match, -len("AC.zip"), len("AC"))
+
+
+def _last_entry(uf: Column) -> Column:
+    """A code with the time in the last of the page's `matches` that has it."""
+    place_from_end = F.array_position(F.reverse("codes"), uf).cast("int")
+    match = F.element_at("matches", -place_from_end)
+    # The first M of an entry is that of AM or PM.
+    listed_time = F.left(match, F.instr(match, "M"))
+    return F.struct(uf.alias("uf"), parse_listing_time(listed_time).alias("modified_at"))
+
+
 def screen_listings(pages: DataFrame, states: Sequence[str], rejects: RejectLog) -> DataFrame:
     """`parse_listings`, computed once, with the pages that are not believed set aside."""
     listings = materialize(parse_listings(pages, states))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orebook.functions.text import file_name, file_stem, is_one_of, key_to_path
+from orebook.functions.text import file_name, file_stem, key_to_path
 from orebook.functions.times import epoch_to_local
 from orebook.operators.dedup import keep_first
 from orebook.operators.joins import stale_partitions, with_stale_reason
@@ -28,7 +28,7 @@ def file_inventory(
     Only files named `<uf>.parquet` count, which leaves out temporary and misnamed ones.
     """
     named = sightings.withColumn("uf", file_stem(file_name("file_path"), ".parquet"))
-    stored = named.where(is_one_of("uf", states) & F.isnotnull("ctime_s"))
+    stored = named.where(F.col("uf").isin(*states) & F.isnotnull("ctime_s"))
     latest = keep_first(stored, ARCHIVE_KEY, [F.desc("ctime_s"), "file_path"])
     loaded_at = epoch_to_local("ctime_s", zone)
     return latest.select(*ARCHIVE_KEY, "file_path", loaded_at.alias("loaded_at"))

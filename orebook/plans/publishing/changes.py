@@ -8,7 +8,7 @@ from orebook.functions.text import true_labels
 from orebook.operators.joins import lookup_join
 from orebook.operators.missing import drop_incomplete
 from orebook.register import PROCESS_KEY, PROCESSOS
-from orebook.runtime import materialize
+from orebook.runtime import materialize, scratch_scope
 from orebook.sinks.targets import Target, replace_table
 
 AREA_TOLERANCE_HA = 0.001
@@ -22,25 +22,21 @@ def publish_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     `old` may repeat a key. Its rows are reduced to the least and greatest value of each column:
     they all equal the new value exactly if those two do.
     """
-    ranges = [
-        F.expr(f"struct(min(array({name})) AS low, max(array({name})) AS high) AS old_{name}")
-        for name in _VALUES
-    ]
     published = (
         drop_incomplete(old, PROCESS_KEY)
         .withColumn("area_ha", or_zero("area_ha"))
         .groupBy(*PROCESS_KEY)
-        .agg(F.count("*").alias("n_old"), *ranges)
+        .agg(F.count("*").alias("n_old"), F.struct(*map(_value_range, _VALUES)).alias("old"))
     )
-    changed = true_labels({name: _differs(name) for name in _VALUES})
-    action = F.expr(
-        "CASE WHEN n_old IS NULL THEN 'insert' WHEN is_new IS NULL THEN 'delete' "
-        "WHEN changed IS NOT NULL THEN 'update' END"
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("is_new"), "delete")
+        .when(F.isnotnull("changed"), "update")
     )
     return (
         new.withColumn("is_new", F.lit(True))
         .join(published, list(PROCESS_KEY), "full")
-        .withColumn("changed", changed)
+        .withColumn("changed", true_labels({name: _differs(name) for name in _VALUES}))
         .withColumn("action", action)
         .where("action IS NOT NULL")
         .selectExpr(
@@ -52,13 +48,21 @@ def publish_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
+def _value_range(name: str) -> Column:
+    has_null = F.bool_or(F.isnull(name))
+    parts = F.min(name).alias("low"), F.max(name).alias("high"), has_null.alias("has_null")
+    return F.struct(*parts).alias(name)
+
+
 def _differs(name: str) -> Column:
-    """Old values are wrapped in arrays because `min` and `max` would skip a bare null."""
-    test = "{new} IS DISTINCT FROM {old}"
-    if name == "area_ha":
-        test += f" AND abs({{new}} - {{old}}) > {AREA_TOLERANCE_HA}D"
-    ends = (f"old_{name}.low[0]", f"old_{name}.high[0]")
-    return F.expr(" OR ".join(test.format(new=name, old=end) for end in ends))
+    """Whether any of the old values in a `_value_range` differs from the new one."""
+    new, old = F.col(name), F.col("old")[name]
+
+    def is_apart(end: Column) -> Column:
+        is_other = ~new.eqNullSafe(end)
+        return is_other & (F.abs(new - end) > AREA_TOLERANCE_HA) if name == "area_ha" else is_other
+
+    return is_apart(old.low) | is_apart(old.high) | (old.has_null & new.isNotNull())
 
 
 def merged_processes(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -72,5 +76,6 @@ def merged_processes(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def merge_processos(new: DataFrame, target: Target) -> DataFrame:
     """Upsert into the published `processos` in one commit, keeping processes that have left."""
-    merged = merged_processes(materialize(new), target.read(PROCESSOS.name))
-    return replace_table(merged, target, PROCESSOS.name)
+    with scratch_scope(new.sparkSession):
+        merged = merged_processes(materialize(new), target.read(PROCESSOS.name))
+        return replace_table(merged, target, PROCESSOS.name)

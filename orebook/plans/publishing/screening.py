@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebook.operators.columns import union_all
-from orebook.operators.constraints import TableSpec, check_columns
+from orebook.operators.constraints import TableSpec, apply_defaults, broken_rules
 from orebook.operators.dedup import keep_first
 from orebook.operators.joins import lookup_join
 from orebook.plans.claims.summary import CLAIM_ORDER, project_phases, summarize_processes
 from orebook.register import FASES, PROCESSOS
-from orebook.runtime import materialize, run_together
+from orebook.runtime import materialize, run_together, scratch_scope
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import Target, read_or_empty
 
@@ -38,13 +38,15 @@ def screen(rows: DataFrame, spec: TableSpec, order: Sequence[str] = ()) -> Scree
     Given an `order` that identifies rows, each valid row after the first of its primary key has
     the reason `repeated_key`.
     """
-    broken = "array_join(transform(violations, v -> v.column_name || ':' || v.problem), ',')"
-    checked = check_columns(rows, spec).selectExpr(*rows.columns, f"nullif({broken}, '') AS reason")
+    checked = apply_defaults(rows, spec).withColumn("reason", broken_rules(spec))
     if order:
         firsts = keep_first(checked.where("reason IS NULL"), spec.primary_key, order)
-        marked = checked.join(firsts.selectExpr(*order, "TRUE AS is_first"), list(order), "left")
-        reason = "coalesce(reason, IF(is_first, NULL, 'repeated_key')) AS reason"
-        checked = marked.selectExpr(*rows.columns, reason)
+        repeated = F.when(F.isnull("is_first"), "repeated_key")
+        checked = (
+            checked.join(firsts.selectExpr(*order, "TRUE AS is_first"), list(order), "left")
+            .withColumn("reason", F.coalesce("reason", repeated))
+            .select(*rows.columns, "reason")
+        )
     return Screened(spec, materialize(checked))
 
 
@@ -87,7 +89,8 @@ def build_and_publish(
     clean: DataFrame, target: Target, rejects: RejectLog, order: Sequence[str] = CLAIM_ORDER
 ) -> None:
     """Replace `processos` and `fases` by the valid rows that all the clean claims give."""
-    publish_valid_rows(*screen_register(clean, order), target, rejects)
+    with scratch_scope(clean.sparkSession):
+        publish_valid_rows(*screen_register(clean, order), target, rejects)
 
 
 def publish_strict(
@@ -98,17 +101,18 @@ def publish_strict(
     Returns, for each table, `n_candidates`, `n_invalid`, whether the publication was `accepted`,
     and `n_published` as readers now see it.
     """
+    spark = clean.sparkSession
     tables = screen_register(clean, order)
     accepted = union_all(table.report_to(rejects) for table in tables).isEmpty()
     if accepted:
         target.publish({table.spec.name: table.valid for table in tables})
     return union_all(
-        rows.selectExpr(
-            f"'{spec.name}' AS table_name",
-            "count(*) AS n_candidates",
-            "count(reason) AS n_invalid",
-            f"{accepted} AS accepted",
-            f"{read_or_empty(clean.sparkSession, target, spec).count()}L AS n_published",
+        rows.agg(
+            F.lit(spec.name).alias("table_name"),
+            F.count("*").alias("n_candidates"),
+            F.count("reason").alias("n_invalid"),
+            F.lit(accepted).alias("accepted"),
+            F.lit(read_or_empty(spark, target, spec).count()).cast("bigint").alias("n_published"),
         )
         for spec, rows in tables
     )

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orebook.operators.dedup import keep_first
+from orebook.operators.skew import cluster_for_writing
 from orebook.plans.claims.audits import incomplete_records
 from orebook.plans.claims.cleaning import clean_claims
 from orebook.plans.ingest.archives import LEDGER_COLUMNS, archive_store, begin_raw_load
 from orebook.plans.publishing.screening import build_and_publish
 from orebook.register import ARCHIVE_KEY, CLAIM_KEY
 from orebook.runtime import empty_table, run_together
-from orebook.sinks.partitions import Load, StoreVersion, cluster_for_writing
+from orebook.sinks.partitions import Load, StoreVersion
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import Target
 
 CLEAN = "clean"
 # Within a state, the records of all sites count as one file in this order.
 RECORD_ORDER = ("site_id", "rec")
+# The store is compacted when its current records lie in more loads than this.
+MAX_LOADS = 8
 
 _LEDGER_SCHEMA = (
     "site_id bigint, uf string, modified_at timestamp_ntz, archive_id bigint, n_records bigint"
@@ -50,6 +53,7 @@ class RegisterStore:
         load, raw = begin_raw_load(archives, chosen, self.partitions)
         self.clean_and_publish(load, raw, target)
         load.commit()
+        self.partitions.compact(MAX_LOADS)
 
     def clean_and_publish(self, load: Load, raw: DataFrame, target: Target) -> None:
         """Clean a load's raw records, and publish them with the states that it leaves alone."""

@@ -5,6 +5,7 @@ retried task can insert its rows twice. Rows therefore go to staging tables in p
 counted there, and reach their tables in a single transaction inside the database.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,11 +19,13 @@ from orebook.operators.constraints import (
     check_foreign_key,
     check_primary_key,
 )
-from orebook.runtime import materialize, run_together
+from orebook.runtime import materialize, run_together, scratch_scope
 
 BATCH_ROWS = 10_000
 MAX_CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
+# Without this, PostgreSQL runs each row of a batch as a statement of its own.
+_POSTGRESQL_PROPERTIES = {"reWriteBatchedInserts": "true"}
 
 
 class DatabaseTarget:
@@ -46,7 +49,8 @@ class DatabaseTarget:
         self.spark = spark
         self.url = url
         self.reader_role = reader_role and _plain_name(reader_role)
-        self._properties = dict(properties or {})
+        defaults = _POSTGRESQL_PROPERTIES if url.startswith("jdbc:postgresql:") else {}
+        self._properties = defaults | dict(properties or {})
         self._specs = {spec.name: spec for spec in specs}
         self._batch_rows = batch_rows
         self._max_connections = max_connections
@@ -56,23 +60,18 @@ class DatabaseTarget:
 
         Tables are emptied rather than dropped, so grants, views and indexes survive.
         """
-        tables = {name: materialize(df) for name, df in tables.items()}
-        self._check_keys(tables)
-        with self._staged(tables) as staged, self._transaction() as connection:
-            for name in staged:
-                if name in self._specs and not connection.has_table(name):
-                    connection.execute(_create_table(self._specs[name], connection))
-            for name in reversed(staged):
-                connection.execute(f"DELETE FROM {name}")
-            for name, staging in staged.items():
-                connection.copy_by_name(staging, name)
-                if self.reader_role:
-                    connection.execute(f"GRANT SELECT ON {name} TO {self.reader_role}")
+        with scratch_scope(self.spark), ExitStack() as cleanup:
+            stored = {_plain_name(name): materialize(df) for name, df in tables.items()}
+            self._check_keys(stored)
+            self._refill({name: self._stage(rows, cleanup) for name, rows in stored.items()})
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add all of `df`, exactly once, to an existing table. Columns match by name."""
-        with self._staged({name: materialize(df)}) as staged, self._transaction() as connection:
-            connection.copy_by_name(staged[name], name)
+        name = _plain_name(name)
+        with scratch_scope(self.spark), ExitStack() as cleanup:
+            staging = self._stage(materialize(df), cleanup)
+            with self._transaction() as connection:
+                connection.copy_by_name(staging, name)
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """A table's rows. With `split_by`, a column of digits, ten tasks read a tenth each."""
@@ -106,26 +105,36 @@ class DatabaseTarget:
         if broken := [key for key, held in zip(breaches, holds, strict=True) if not held]:
             raise ConstraintError(f"rows break the {' and the '.join(broken)}")
 
-    @contextmanager
-    def _staged(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, str]]:
-        """Each stored table's name with that of a staging table that holds exactly its rows."""
-        with ExitStack() as cleanup:
-            yield {_plain_name(name): self._stage(rows, cleanup) for name, rows in tables.items()}
+    def _refill(self, staged: Mapping[str, str]) -> None:
+        """Give each table the rows of its staging table, all in one transaction."""
+        with self._transaction() as connection:
+            for name in staged:
+                if name in self._specs and not connection.has_table(name):
+                    connection.execute(_create_table(self._specs[name], connection))
+            for name in reversed(staged):
+                connection.execute(f"DELETE FROM {name}")
+            for name, staging in staged.items():
+                connection.copy_by_name(staging, name)
+                if self.reader_role:
+                    connection.execute(f"GRANT SELECT ON {name} TO {self.reader_role}")
 
     def _stage(self, rows: DataFrame, cleanup: ExitStack) -> str:
+        """The name of a new staging table that holds exactly `rows`, until `cleanup` drops it."""
         n_rows = rows.count()
+        n_batches = max(1, math.ceil(n_rows / self._batch_rows))
+        shares = rows.repartition(min(n_batches, self._max_connections))
         for _ in range(STAGING_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex[:16]}"
             cleanup.callback(self._drop_staging, staging)
-            self.write_staging(rows, staging)
+            self.write_staging(shares, staging)
             with self._transaction() as connection:
                 if connection.count(staging) == n_rows:
                     return staging
         raise RuntimeError("retried tasks kept writing rows twice; nothing was changed")
 
     def write_staging(self, rows: DataFrame, staging: str) -> None:
-        """Create a staging table and fill it in batches, over a limited number of connections."""
-        writer = rows.write.options(batchsize=self._batch_rows, numPartitions=self._max_connections)
+        """Create a staging table and fill it in batches, over one connection per partition."""
+        writer = rows.write.option("batchsize", self._batch_rows)
         writer.jdbc(self.url, staging, properties=self._properties)
 
     def _drop_staging(self, staging: str) -> None:

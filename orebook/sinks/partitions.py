@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orebook.operators.joins import lookup_join
+from orebook.operators.skew import cluster_for_writing
 from orebook.runtime import collect_bounded, new_id, save_parquet
 from orebook.sinks.commits import Commit, CommitLog
 from orebook.storage import child_names
@@ -41,6 +42,22 @@ class PartitionStore:
         """Start a replacement, which no reader sees until it commits."""
         return Load(self, self.log.latest())
 
+    def compact(self, max_loads: int = 1) -> None:
+        """Rewrite the current rows as one load, if more than `max_loads` loads hold them.
+
+        A folder is scanned for as long as one key in it is current, so a few keys that are never
+        replaced would otherwise make every read slower than the one before.
+        """
+        base = self.log.latest()
+        current = StoreVersion(self, base.content)
+        if current.n_loads <= max_loads:
+            return
+        load = Load(self, base)
+        load.replace_keys(current.ledger().drop("load_id"))
+        for table in current.tables:
+            load.write(cluster_for_writing(current.read(table), self.partition_by), table)
+        load.commit()
+
     def superseded_folders(self) -> list[str]:
         """The loads that hold no current key, for a retention job to remove between runs."""
         content = self.log.latest().content
@@ -73,6 +90,16 @@ class StoreVersion:
         """The load that made this version."""
         return self._content["load_id"]
 
+    @property
+    def n_loads(self) -> int:
+        """How many loads hold a current key."""
+        return sum(1 for values in self._content.get("live", {}).values() if values)
+
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables, without the ledger."""
+        return [table for table in self._content.get("schemas", {}) if table != "ledger"]
+
     @property
     def replaced_values(self) -> list[str]:
         """The partitions in which that load replaced a key."""
@@ -181,14 +208,6 @@ def save_partitioned(df: DataFrame, folder: str, key: str) -> DataFrame:
     return _restore_empty_key(written, key).select(*df.columns)
 
 
-def cluster_for_writing(df: DataFrame, key: str) -> DataFrame:
-    """Gather each partition's rows, so that it gets few large files and not one from every task.
-
-    Unlike `repartition`, a rebalance lets Spark split a large partition over many tasks.
-    """
-    return df.hint("rebalance", key)
-
-
 def _restore_empty_key(rows: DataFrame, key: str) -> DataFrame:
     """A folder name cannot tell empty text from null, and keys are never null."""
     return rows.fillna("", [key])

@@ -14,20 +14,19 @@ from functools import partial
 from hashlib import sha256
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from orebook.functions.encoding import LATIN_1
 from orebook.runtime import materialize
 from orebook.sources.dbase import (
+    BLOCK,
     DELETED,
     LIVE,
     CutShortError,
+    block_rows,
+    read_blocks,
     read_layout,
-    record_blocks,
-    record_columns,
-    record_schema,
     typed_records,
 )
 from orebook.sources.files import Piece, one_row, open_source, read_each, source_column
@@ -54,7 +53,6 @@ _UNZIPPED = pa.schema(
     }
 )
 _INSPECTED = pa.schema({"status": pa.string(), "n_live": pa.int64(), "n_deleted": pa.int64()})
-_BLOCKS = pa.schema({"header": pa.binary(), "first_rec": pa.int64(), "records": pa.binary()})
 
 
 class ArchiveError(Exception):
@@ -95,15 +93,8 @@ def read_archived_dbf(
     whatever follows. Small archives that agree in `cluster_by` end up together.
     """
     arguments = [source_column(archives), "member_name"]
-    blocks = read_each(archives, _inflate, arguments, _BLOCKS, drops=arguments)
-    cells = read_each(
-        blocks.hint("rebalance", *cluster_by, "first_rec"),
-        partial(_cut_block, list(schema)),
-        _BLOCKS.names,
-        record_schema(schema),
-        drops=_BLOCKS.names,
-    )
-    return typed_records(cells, schema, code_page)
+    blocks = read_each(archives, _inflate, arguments, BLOCK, drops=arguments)
+    return typed_records(blocks.hint("rebalance", *cluster_by, "first_rec"), schema, code_page)
 
 
 @contextmanager
@@ -161,25 +152,20 @@ def _count_records(member: BinaryIO, required: set[str]) -> list[Piece]:
     layout = read_layout(member)
     if layout is None or not layout.is_consistent:
         return one_row(status="bad_dbf")
-    flags = np.zeros(256, np.int64)
+    n_live = n_deleted = 0
     try:
-        for _, block in record_blocks(member, layout, range(layout.n_records)):
-            flags += np.bincount(block[:, 0], minlength=len(flags))
+        for _, records in read_blocks(member, layout, range(layout.n_records)):
+            flags = records[:: layout.record_length]
+            n_live += flags.count(LIVE)
+            n_deleted += flags.count(DELETED)
     except CutShortError:
         return one_row(status="bad_dbf")
     if not required <= layout.by_name().keys():
         return one_row(status="missing_field")
-    return one_row(status="ok", n_live=flags[LIVE], n_deleted=flags[DELETED])
+    return one_row(status="ok", n_live=n_live, n_deleted=n_deleted)
 
 
 def _inflate(source: bytes | str, name: str) -> Iterator[Piece]:
     with _open_member(source, name) as member:
         layout = read_layout(member)
-        for first, block in record_blocks(member, layout, range(layout.n_records)):
-            yield from one_row(header=layout.header, first_rec=first, records=block.tobytes())
-
-
-def _cut_block(names: list[str], header: bytes, first_rec: int, records: bytes) -> Iterator[Piece]:
-    layout = read_layout(open_source(header))
-    block = np.frombuffer(records, np.uint8).reshape(-1, layout.record_length)
-    return record_columns(names, layout, first_rec, block)
+        yield from block_rows(member, layout, range(layout.n_records))

@@ -1,17 +1,16 @@
 """Reading dBASE III files.
 
 Records have a fixed width, so a file is read in ranges by as many tasks as its size calls for.
-Tasks only cut bytes into cells; Spark expressions decode and type them.
+Python only reads the header and hands over blocks of whole records. Spark expressions drop the
+deleted ones and cut, decode and type the fields, so a field that no later step uses costs nothing.
 """
 
+import io
 import struct
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from orebook.functions.encoding import LATIN_1, decode_text
 from orebook.functions.text import parse_decimal
 from orebook.runtime import deal_out
 from orebook.sources.files import (
-    BATCH_BYTES,
     MAX_SPLIT_BYTES,
     Piece,
     one_row,
@@ -31,13 +29,47 @@ from orebook.sources.files import (
 from orebook.storage import open_file
 
 VERSION = 3
-LIVE, DELETED = b" *"
+# The first byte of a record.
+LIVE, DELETED = b" ", b"*"
+BLOCK_BYTES = 1 << 20
+
 _END_OF_FIELDS = b"\r"
 # A header is a preamble and one descriptor per field, all of the same size.
 _PREAMBLE = "<B3xIHH20x"
 _DESCRIPTOR = "<11sc4xBB14x"
 _PART_BYTES = 32
 
+_FIELDS = pa.list_(
+    pa.struct(
+        {
+            "field_name": pa.string(),
+            "field_type": pa.string(),
+            "width": pa.int32(),
+            "decimals": pa.int32(),
+            "offset": pa.int32(),
+        }
+    )
+)
+_HEADER = pa.schema(
+    {
+        "fields": _FIELDS,
+        "n_records": pa.int64(),
+        "record_length": pa.int32(),
+        "problem": pa.string(),
+    }
+)
+# Consecutive records of one file, with the fields that it declares.
+BLOCK = pa.schema({"fields": _FIELDS, "first_rec": pa.int64(), "records": pa.list_(pa.binary())})
+
+# Each value column of `read_dbf_cells`, with its type and the fields that fill it.
+_VALUE_COLUMNS = {
+    "text_value": ("string", "field_type = 'C'"),
+    "long_value": ("bigint", "field_type = 'N' AND decimals = 0"),
+    "double_value": ("double", "field_type = 'N' AND decimals > 0 OR field_type = 'F'"),
+    "date_value": ("date", "field_type = 'D'"),
+    "bool_value": ("boolean", "field_type = 'L'"),
+}
+
 
 class CutShortError(Exception):
     """A file ends before the last record that its header declares."""
@@ -56,7 +88,7 @@ class Field(NamedTuple):
 class Layout(NamedTuple):
     """What a file's header declares."""
 
-    header: bytes
+    header_length: int
     n_records: int
     record_length: int
     fields: list[Field]
@@ -67,27 +99,12 @@ class Layout(NamedTuple):
         return sum(field.width for field in self.fields) < self.record_length
 
     def by_name(self) -> dict[str, Field]:
+        """The fields under their lower-cased names. Of two that share a name, the last counts."""
         return {field.field_name: field for field in self.fields}
 
-
-_FIELD = pa.struct(
-    {
-        "field_name": pa.string(),
-        "field_type": pa.string(),
-        "width": pa.int32(),
-        "decimals": pa.int32(),
-    }
-)
-_HEADER = pa.schema(
-    {
-        "fields": pa.list_(_FIELD),
-        "n_records": pa.int64(),
-        "record_length": pa.int32(),
-        "problem": pa.string(),
-    }
-)
-_CELLS = pa.schema([("rec", pa.int64()), *_FIELD, ("cell", pa.binary())])
-_RANGE = ("path", "first_rec", "end_rec")
+    def offset_of(self, rec: int) -> int:
+        """Where in the file the record at a 0-based position begins."""
+        return self.header_length + rec * self.record_length
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -110,10 +127,7 @@ def read_dbf(
     The files must be given by `path`. `rec` is the record's position in its file. The fields of
     `schema` bind by lower-cased name, file by file, and are null where a file lacks them.
     """
-    ranges = _record_ranges(headers, split_bytes)
-    read = partial(_read_range, partial(record_columns, list(schema)))
-    records = read_each(ranges, read, _RANGE, record_schema(schema), drops=_RANGE[1:])
-    return typed_records(records, schema, code_page)
+    return typed_records(_file_blocks(headers, split_bytes), schema, code_page)
 
 
 def read_dbf_cells(
@@ -123,40 +137,56 @@ def read_dbf_cells(
 
     The value stands in the one `*_value` column that matches the type its file declares.
     """
-    ranges = _record_ranges(headers, split_bytes)
-    cells = read_each(ranges, partial(_read_range, _cell_rows), _RANGE, _CELLS, drops=_RANGE[1:])
-    columns = {
-        "text_value": ("string", "field_type = 'C'"),
-        "long_value": ("bigint", "field_type = 'N' AND decimals = 0"),
-        "double_value": ("double", "field_type = 'N' AND decimals > 0 OR field_type = 'F'"),
-        "date_value": ("date", "field_type = 'D'"),
-        "bool_value": ("boolean", "field_type = 'L'"),
-    }
     values = {
-        name: F.when(F.expr(applies), _cell_value("cell", data_type, code_page))
-        for name, (data_type, applies) in columns.items()
+        name: F.when(F.expr(applies), _cell_value(F.col("cell"), data_type, code_page))
+        for name, (data_type, applies) in _VALUE_COLUMNS.items()
     }
-    return cells.withColumns(values).drop("width", "decimals", "cell")
-
-
-def record_schema(names: Sequence[str]) -> pa.Schema:
-    """The shape of `record_columns`' pieces."""
-    return pa.schema({"rec": pa.int64()} | dict.fromkeys(names, pa.binary()))
+    return (
+        _live_records(_file_blocks(headers, split_bytes))
+        .select("*", F.inline("fields"))
+        .withColumn("cell", _cell(F.col("offset"), F.col("width")))
+        .withColumns(values)
+        .drop("fields", "record", "width", "decimals", "offset", "cell")
+    )
 
 
 def typed_records(
-    records: DataFrame, schema: Mapping[str, str], code_page: Column | str
+    blocks: DataFrame, schema: Mapping[str, str], code_page: Column | str
 ) -> DataFrame:
-    """Give raw cells their declared types. Blank and unreadable values other than text are null."""
-    return records.withColumns(
-        {name: _cell_value(name, data_type, code_page) for name, data_type in schema.items()}
+    """The live records of `BLOCK` rows, with the fields of `schema` in their declared types.
+
+    Fields are looked up once per block. Blank and unreadable values other than text are null.
+    """
+    by_name = F.map_from_arrays("fields.field_name", "fields")
+    located = blocks.withColumn("fields", F.struct(*(by_name[name].alias(name) for name in schema)))
+    fields = {name: F.col("fields")[name] for name in schema}
+    return (
+        _live_records(located)
+        .withColumns({name: _cell(field.offset, field.width) for name, field in fields.items()})
+        .withColumns({name: _cell_value(F.col(name), schema[name], code_page) for name in schema})
+        .drop("fields", "record")
     )
 
 
-def _cell_value(cell: str, data_type: str, code_page: Column | str) -> Column:
+def _live_records(blocks: DataFrame) -> DataFrame:
+    return (
+        blocks.select("*", F.posexplode("records").alias("rec", "record"))
+        .where(F.substring("record", 1, 1) == LIVE)
+        .withColumn("rec", F.col("first_rec") + F.col("rec"))
+        .drop("first_rec", "records")
+    )
+
+
+def _cell(offset: Column, width: Column) -> Column:
+    """A field's undecoded bytes without trailing spaces, which are the same in every code page."""
+    return F.rtrim(F.substring("record", offset + 1, width).cast("string"))
+
+
+def _cell_value(cell: Column, data_type: str, code_page: Column | str) -> Column:
+    padding = F.lit(" \0")
     if data_type == "string":
-        return decode_text(cell, code_page)
-    text = F.ltrim(F.col(cell).cast("string"))
+        return F.rtrim(decode_text(cell.cast("binary"), code_page), padding)
+    text = F.ltrim(F.rtrim(F.make_valid_utf8(cell), padding))
     if data_type == "bigint":
         return text.try_cast("bigint")
     if data_type == "double":
@@ -169,17 +199,18 @@ def _cell_value(cell: str, data_type: str, code_page: Column | str) -> Column:
     raise ValueError(f"dBASE has no field for the type {data_type}")
 
 
-def _record_ranges(headers: DataFrame, split_bytes: int) -> DataFrame:
-    """Cut each readable file into ranges of records and deal them out over the cluster."""
+def _file_blocks(headers: DataFrame, split_bytes: int) -> DataFrame:
+    """Cut each readable file into ranges of records, and read those all over the cluster."""
     n_bytes = split_size(headers, F.expr("n_records * record_length"), split_bytes)
     ranges = (
         headers.where("problem IS NULL AND n_records > 0")
         .withColumn("step", F.ceil(n_bytes / F.col("record_length")))
-        .withColumn("first_rec", F.expr("explode(sequence(0, n_records - 1, step))"))
-        .withColumn("end_rec", F.expr("least(first_rec + step, n_records)"))
+        .withColumn("start", F.expr("explode(sequence(0, n_records - 1, step))"))
+        .withColumn("end", F.expr("least(start + step, n_records)"))
         .drop("step", *_HEADER.names)
     )
-    return deal_out(ranges)
+    bounds = ["start", "end"]
+    return read_each(deal_out(ranges), _read_range, ["path", *bounds], BLOCK, drops=bounds)
 
 
 def read_layout(stream: BinaryIO) -> Layout | None:
@@ -201,77 +232,52 @@ def read_layout(stream: BinaryIO) -> Layout | None:
         name = name.partition(b"\0")[0].rstrip(b" ").decode(LATIN_1).lower()
         fields.append(Field(name, kind.decode(LATIN_1), width, decimals, offset))
         offset += width
-    return Layout(preamble + descriptors, n_records, record_length, fields)
+    return Layout(header_length, n_records, record_length, fields)
 
 
-def record_blocks(
-    stream: BinaryIO, layout: Layout, recs: range
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Read the records `recs`, at which the stream stands, as (first position, byte matrix)."""
-    step = BATCH_BYTES // layout.record_length
+def read_blocks(stream: BinaryIO, layout: Layout, recs: range) -> Iterator[tuple[int, bytes]]:
+    """Read the records `recs`, at which the stream stands, as (first position, whole records)."""
+    step = BLOCK_BYTES // layout.record_length
     for first in recs[::step]:
         n_bytes = min(step, recs.stop - first) * layout.record_length
         data = stream.read(n_bytes)
         if len(data) < n_bytes:
             raise CutShortError
-        yield first, np.frombuffer(data, np.uint8).reshape(-1, layout.record_length)
-
-
-def record_columns(
-    names: Sequence[str], layout: Layout, first: int, block: np.ndarray
-) -> Iterator[Piece]:
-    """The live records of a block, with one column of raw cells per named field."""
-    live = np.flatnonzero(block[:, 0] == LIVE)
-    fields = layout.by_name()
-    cells = {name: _cut(block, live, fields[name]) for name in names if name in fields}
-    yield {"rec": first + live} | cells
-
-
-def _cell_rows(layout: Layout, first: int, block: np.ndarray) -> Iterator[Piece]:
-    """The live records of a block, with one row per field."""
-    live = np.flatnonzero(block[:, 0] == LIVE)
-    fields = list(layout.by_name().values())
-    if fields:
-        described = pa.array([field._asdict() for field in fields], _FIELD)
-        repeated = described.take(np.repeat(np.arange(len(fields)), len(live)))
-        yield {
-            "rec": np.tile(first + live, len(fields)),
-            "cell": pa.concat_arrays([_cut(block, live, field) for field in fields]),
-        } | dict(zip(_FIELD.names, repeated.flatten(), strict=True))
+        yield first, data
 
 
-def _cut(block: np.ndarray, rows: np.ndarray, field: Field) -> pa.Array:
-    """One field of the given rows, without trailing spaces and NULs."""
-    data = block[rows, field.offset : field.offset + field.width].tobytes()
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * field.width
-    padded = pa.StringArray.from_buffers(len(rows), pa.py_buffer(offsets), pa.py_buffer(data))
-    return pc.ascii_rtrim(padded, " \0").view(pa.binary())
+def block_rows(stream: BinaryIO, layout: Layout, recs: range) -> Iterator[Piece]:
+    """`read_blocks` as `BLOCK` rows."""
+    fields = pa.array([list(layout.by_name().values())], _FIELDS)
+    record_type = pa.binary(layout.record_length)
+    for first, data in read_blocks(stream, layout, recs):
+        n_records = len(data) // layout.record_length
+        records = pa.Array.from_buffers(record_type, n_records, [None, pa.py_buffer(data)])
+        in_one_list = pa.ListArray.from_arrays([0, n_records], records.cast(pa.binary()))
+        yield {"fields": fields, "first_rec": [first], "records": in_one_list}
 
 
 def _describe(source: bytes | str | None) -> list[Piece]:
     with open_source(source) as stream:
         layout = read_layout(stream)
-        size = stream.seek(0, 2)
+        size = stream.seek(0, io.SEEK_END)
     if layout is None:
         return one_row(problem="bad_header")
     problem = None
     if not layout.is_consistent:
         problem = "bad_layout"
-    elif size < len(layout.header) + layout.n_records * layout.record_length:
+    elif size < layout.offset_of(layout.n_records):
         problem = "cut_short"
     return one_row(
-        fields=[field._asdict() for field in layout.fields],
+        fields=layout.fields,
         n_records=layout.n_records,
         record_length=layout.record_length,
         problem=problem,
     )
 
 
-def _read_range(
-    shape: Callable[..., Iterator[Piece]], path: str, first_rec: int, end_rec: int
-) -> Iterator[Piece]:
+def _read_range(path: str, start: int, end: int) -> Iterator[Piece]:
     with open_file(path) as stream:
         layout = read_layout(stream)
-        stream.seek(len(layout.header) + first_rec * layout.record_length)
-        for first, block in record_blocks(stream, layout, range(first_rec, end_rec)):
-            yield from shape(layout, first, block)
+        stream.seek(layout.offset_of(start))
+        yield from block_rows(stream, layout, range(start, end))

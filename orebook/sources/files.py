@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from orebook.runtime import task_count
+from orebook.runtime import session_settings, task_count
 from orebook.storage import open_file
 
 BATCH_BYTES = 8 << 20
 MIN_SPLIT_BYTES = 1 << 20
 MAX_SPLIT_BYTES = 64 << 20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Some rows of a result, as one sequence or Arrow array per column.
 Piece = Mapping[str, Sequence | pa.Array]
 
@@ -29,7 +31,10 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
     As everywhere in Spark, hidden files and files of no length are not listed.
     """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    # Left to itself, Spark lists each subfolder in a task of its own.
+    with session_settings(spark, {_LISTING_TASKS: task_count(spark)}):
+        files = reader.load(folder, "binaryFile")
     mtime_s = F.unix_seconds("modificationTime")
     return files.select("path", F.col("length").alias("n_bytes"), mtime_s.alias("mtime_s"))
 
@@ -107,7 +112,10 @@ def _read_batches(
 
 def _as_batch(piece: Piece, schema: pa.Schema) -> pa.RecordBatch:
     n_rows = len(next(iter(piece.values())))
-    columns = [piece.get(field.name, pa.nulls(n_rows, field.type)) for field in schema]
+    columns = [
+        piece[field.name] if field.name in piece else pa.nulls(n_rows, field.type)
+        for field in schema
+    ]
     return pa.record_batch(columns, schema=schema)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pandas._libs.parsers import STR_NA_VALUES
 from pyspark.sql import functions as F
 
-from orebook.operators import columns, constraints, dedup, joins, missing, patterns
+from orebook.operators import columns, constraints, dedup, joins, missing, patterns, skew
 from orebook.operators.constraints import ColumnSpec, TableSpec
 from orebook.operators.graphs import connected_components, shortest_hops
 from orebook.operators.quantiles import exact_median
@@ -103,6 +103,15 @@ class TestJoins:
         per_task = salted.groupBy(F.spark_partition_id(), "key").count()
         assert per_task.agg(F.max("count")).first()[0] < 500
 
+    def test_even_keys_are_not_salted(self, spark, as_on_a_cluster):
+        rows = spark.range(3000).toDF("key")
+        assert "_salt" not in physical_plan(joins.salted_join(rows, rows, ["key"], slice_rows=50))
+
+    def test_hot_keys_are_found_without_counting_every_key(self, spark):
+        key = F.expr("CASE id % 3 WHEN 0 THEN 0 ELSE id END").alias("key")
+        keys = spark.range(0, 90_000, 1, 8).select(key)
+        assert_rows(skew.hot_keys(keys, slice_rows=2000, max_slices=8), [(0, 8)])
+
     def test_a_small_lookup_is_broadcast_without_salt(self, spark, skewed):
         plan = physical_plan(joins.lookup_join(skewed, spark.range(5).toDF("key"), ["key"], "left"))
         assert "BroadcastHashJoin" in plan and "_salt" not in plan

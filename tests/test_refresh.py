@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,9 @@ from orebook.plans.refresh.incremental import ProcessSummary
 from orebook.plans.refresh.job import incremental_refresh
 from orebook.plans.refresh.store import RegisterStore
 from orebook.plans.statements import statements
+from orebook.runtime import shared_folder
 from orebook.sinks.targets import ParquetTarget
+from orebook.storage import locate
 from tests.support import by_hand
 from tests.support.builders import listing_html, month, raw_claims, state_archive, write_files
 from tests.support.compare import assert_rows, duckdb_over
@@ -78,6 +81,19 @@ def test_nothing_is_written_when_no_listing_is_newer(site):
     assert site.data_files() == files
 
 
+def test_a_refresh_compacts_the_store_and_leaves_no_downloads(spark, site, monkeypatch):
+    monkeypatch.setattr("orebook.plans.refresh.store.MAX_LOADS", 1)
+    shared = Path(locate(shared_folder(spark))[1])
+    earlier_downloads = set(shared.rglob("*.zip"))
+    site.refresh()
+    site.offer("AM", 2, state_archive("AM", {"nome": "AM 2", "numero": 2}))
+    assert_rows(site.refresh(), [("AC", "current", month(1), 2), ("AM", "loaded", month(2), 1)])
+    store = RegisterStore(spark, site.store)
+    assert store.partitions.current().n_loads == 1
+    assert_rows(store.clean_claims().select("nome"), [("AC 1",), ("AM 2",)])
+    assert set(shared.rglob("*.zip")) == earlier_downloads
+
+
 def test_a_run_that_cannot_publish_is_made_up_for_by_the_next(spark, site):
     class Unreachable:
         def publish(self, tables):

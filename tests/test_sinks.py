@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orebook.operators.constraints import ColumnSpec, ConstraintError, TableSpec
+from orebook.operators.skew import WRITE_LANES
 from orebook.runtime import session_settings
 from orebook.sinks.commits import ConcurrentWriteError
 from orebook.sinks.csv_files import write_csv_per_key
@@ -80,6 +81,30 @@ class TestPartitions:
             "rows",
         ]
 
+    def test_a_large_partition_is_written_by_several_tasks(self, spark, tmp_path, as_on_a_cluster):
+        df = spark.range(0, 9000, 1, 40).selectExpr("'A' AS code", "id")
+        overwrite_partitions(df, str(tmp_path), "code")
+        assert 3 < len(list(tmp_path.rglob("code=A/*.parquet"))) <= WRITE_LANES
+        assert_rows(read_partitions(spark, str(tmp_path), "code"), df)
+
+    def test_compaction_keeps_rows_and_ledger_and_frees_earlier_loads(self, spark, tmp_path, rows):
+        store = PartitionStore(spark, str(tmp_path), "code", within=["note"])
+        store.compact()
+        for version, keys in enumerate([[("A", "x"), ("A", "y"), ("", "x")], [("A", "x")]]):
+            entries = rows(*keys).withColumn("version", F.lit(version))
+            load = store.begin()
+            load.replace_keys(entries)
+            load.write(entries)
+            load.commit()
+        store.compact(max_loads=2)
+        assert store.current().n_loads == 2
+        store.compact()
+        current = store.current()
+        for table in (current.read(), current.ledger().drop("load_id")):
+            assert_rows(table, [("A", "x", 1), ("A", "y", 0), ("", "x", 0)])
+        assert all(current.load_id in path for path in current.read().inputFiles())
+        assert len(store.superseded_folders()) == 4
+
     def test_a_load_is_invisible_until_it_commits_first(self, spark, tmp_path, rows):
         store = PartitionStore(spark, str(tmp_path), "code")
         slow, quick = store.begin(), store.begin()
@@ -170,6 +195,21 @@ class TestDatabase:
         database.append(rows(("1", "once")), "notes")
         assert_rows(database.read("notes"), [("1", "once")])
 
+    def test_a_load_uses_a_connection_per_batch_up_to_the_limit(self, spark, url):
+        connections = []
+
+        class Counting(DatabaseTarget):
+            def write_staging(self, rows, staging):
+                connections.append(rows.rdd.getNumPartitions())
+                super().write_staging(rows, staging)
+
+        database = Counting(spark, url, batch_rows=10, max_connections=3)
+        database.execute("CREATE TABLE numbers (id BIGINT)")
+        for n_rows in (0, 15, 100):
+            database.append(spark.range(0, n_rows, 1, 1), "numbers")
+        assert connections == [1, 2, 3]
+        assert database.read("numbers").count() == 115
+
     def test_the_reader_role_sees_only_published_tables(self, spark, url, rows):
         system = spark._jvm.System
         system.setProperty("derby.database.sqlAuthorization", "true")
