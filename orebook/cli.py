@@ -42,6 +42,11 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean a store's raw records anew and publish them, without downloading anything."""
+    RegisterStore(spark, options.store).rebuild(_target(spark, options))
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a store's clean claims as one CSV file per state."""
     clean = RegisterStore(spark, options.store).clean_claims()
@@ -65,6 +70,12 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def rejects(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the commonest reasons for which the runs on a store set something aside."""
+    totals = RegisterStore(spark, options.store).rejects.totals()
+    totals.orderBy(totals.n_rows.desc(), "kind", "reason").show(options.top, truncate=False)
+
+
 def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that no current table uses, for a retention job."""
     folders = RegisterStore(spark, options.store).partitions.superseded_folders()
@@ -94,10 +105,19 @@ def _read_properties(path: str) -> dict[str, str]:
     }
 
 
+def _start_logging(level: str, path: str | None) -> None:
+    handlers = [logging.StreamHandler()]
+    if path:
+        handlers.append(logging.FileHandler(path, encoding="utf-8"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", handlers=handlers)
+    logging.getLogger("orebook").setLevel(level)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orebook", description=__doc__, fromfile_prefix_chars="@")
     levels = ["DEBUG", "INFO", "WARNING", "ERROR"]
     parser.add_argument("--log-level", default="INFO", choices=levels)
+    parser.add_argument("--log-file", help="file to which the log is also appended")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     store = argparse.ArgumentParser(add_help=False)
@@ -119,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(watch, store, target)
     option("--landing", required=True, help="folder in which archives arrive")
     option("--every", help="keep running, and look this often, e.g. '10 minutes'")
+    add(rebuild, store, target)
     option = add(export, store)
     option("--folder", required=True, help="where the CSV files go")
     option("--states", nargs="+", help="export only these states")
@@ -129,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
     option("--tables", required=True, help="folder of Parquet tables")
     option("--output", help="new Parquet folder for the result; without it, the top is printed")
+    option = add(rejects, store)
+    option("--top", type=int, default=50, help="how many reasons to print")
     option = add(superseded, store)
     option("--target", help="Parquet folder of the published tables")
     return parser
@@ -137,8 +160,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("orebook").setLevel(options.log_level)
+    _start_logging(options.log_level, options.log_file)
     spark = SparkSession.builder.appName(f"orebook {options.run.__name__}").getOrCreate()
     with scratch_scope(spark):
         return options.run(spark, options) or 0

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orebook.plans.ingest.archives import validate_archives
+from orebook.plans.ingest import audits
+from orebook.plans.ingest.archives import archive_records, choose_archives, validate_archives
 from orebook.plans.ingest.layouts import schema_drift
 from orebook.plans.inputs import read_archives
+from orebook.sinks.rejects import RejectLog
 from orebook.sources.tables import read_states, read_table
 
 
@@ -14,6 +16,19 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.select("archive_id", "status", "n_live", "n_deleted")
 
 
+def archive_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of a state's archive that lost a quarter or more of the previous one's records."""
+    archives = validate_archives(read_archives(spark, data_dir), read_states(spark, data_dir))
+    return audits.archive_shrinkage(archives)
+
+
+def site_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims on which the newest archives of different sites disagree."""
+    archives = read_archives(spark, data_dir)
+    chosen = choose_archives(archives, read_states(spark, data_dir), RejectLog(spark))
+    return audits.site_conflicts(archive_records(archives, chosen))
+
+
 def dbf_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each field varies between the headers of the bare dBASE files."""
     files = read_table(spark, data_dir, "dbf_files")

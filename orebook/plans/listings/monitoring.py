@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orebook.functions.times import seconds_between
+from orebook.operators.joins import lookup_join
+from orebook.operators.sequences import carry_forward
 from orebook.register import ARCHIVE_KEY, VERSION_KEY
+from orebook.runtime import materialize
 
 SECONDS_PER_HOUR = 3600
 
@@ -56,3 +59,35 @@ def missed_downloads(manifest: DataFrame, validated_archives: DataFrame) -> Data
         .drop("arrived")
         .fillna({"n_attempts": 0, "last_status": "absent"})
     )
+
+
+def site_outages(listings: DataFrame) -> DataFrame:
+    """Each unbroken stretch of fetches in which a site gave no believable listing.
+
+    A refresh falls back on the last good page, so such a site looks current while it goes stale.
+    A stretch is known by the good fetch before it, and `is_ongoing` if none has come since.
+    """
+    order = ["fetched_at", "page_id"]
+    fetches = materialize(listings.select("site_id", *order, "reason"))
+    good_fetch = F.when(F.isnull("reason"), F.struct(*order))
+    day = F.col("fetched_at").cast("date")
+    outages = (
+        carry_forward(fetches, "last_good", good_fetch, ["site_id"], order, period=day)
+        .where("reason IS NOT NULL")
+        .groupBy("site_id", "last_good")
+        .agg(
+            F.min(F.struct(*order)).alias("first"),
+            F.max("fetched_at").alias("last_failed_at"),
+            F.count("*").alias("n_fetches"),
+        )
+    )
+    newest = fetches.groupBy("site_id").agg(F.max(good_fetch).alias("newest_good"))
+    return lookup_join(outages, newest, ["site_id"]).selectExpr(
+        "site_id",
+        "first.page_id AS first_page_id",
+        "first.fetched_at AS first_failed_at",
+        "last_failed_at",
+        "n_fetches",
+        "last_good.fetched_at AS last_good_at",
+        "last_good <=> newest_good AS is_ongoing",
+    )

@@ -59,6 +59,11 @@ def missed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.missed_downloads(listed, archives)
 
 
+def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a site gave no believable listing, and whether they have ended."""
+    return monitoring.site_outages(_listings(spark, data_dir, read_states(spark, data_dir)))
+
+
 def _listings(spark: SparkSession, data_dir: str, states: list[str]) -> DataFrame:
     return manifest.parse_listings(read_pages(spark, data_dir), states)
 

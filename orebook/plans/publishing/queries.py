@@ -7,7 +7,7 @@ from orebook.plans.claims.queries import summarize_processes
 from orebook.plans.inputs import read_clean, read_published
 from orebook.plans.publishing import audits, changes, screening
 from orebook.register import FASES, PROCESS_KEY, PROCESSOS
-from orebook.runtime import scratch_folder
+from orebook.runtime import materialize, scratch_folder
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import ParquetTarget
 from orebook.sources.tables import read_table
@@ -16,7 +16,7 @@ from orebook.sources.tables import read_table
 def build_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish both tables from the raw records as Parquet, and return their control totals."""
     target = ParquetTarget(spark, output or scratch_folder(spark, "published"))
-    screening.build_and_publish(read_clean(spark, data_dir), target, RejectLog(spark))
+    screening.build_and_publish(materialize(read_clean(spark, data_dir)), target, RejectLog(spark))
     names = [PROCESSOS.name, FASES.name]
     return audits.table_totals(dict(zip(names, target.read_together(*names), strict=True)))
 

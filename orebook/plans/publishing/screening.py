@@ -27,6 +27,10 @@ class Screened(NamedTuple):
     def valid(self) -> DataFrame:
         return self.rows.where("reason IS NULL").select(*self.spec.column_names)
 
+    def stored(self) -> "Screened":
+        """The same rows, computed once for both their publication and their report."""
+        return Screened(self.spec, materialize(self.rows))
+
     def report_to(self, rejects: RejectLog) -> DataFrame:
         """Set the invalid rows aside, and return them."""
         return rejects.set_aside(self.spec.name, self.rows.where("reason IS NOT NULL"))
@@ -47,7 +51,7 @@ def screen(rows: DataFrame, spec: TableSpec, order: Sequence[str] = ()) -> Scree
             .withColumn("reason", F.coalesce("reason", repeated))
             .select(*rows.columns, "reason")
         )
-    return Screened(spec, materialize(checked))
+    return Screened(spec, checked)
 
 
 def screen_register(
@@ -56,13 +60,14 @@ def screen_register(
     """Derive and screen `processos` and `fases` from clean claims, whose source order is `order`.
 
     Cleaning leaves one claim per key. Set `may_repeat` for claims that come from anywhere else.
+    `clean` is read several times and should be a stored table.
     """
     tie_break = order if may_repeat else ()
-    return run_together(
-        clean.sparkSession,
-        lambda: screen(summarize_processes(clean, order), PROCESSOS),
-        lambda: screen(project_phases(clean, keep=tie_break), FASES, tie_break),
-    )
+    processos = screen(summarize_processes(clean, order), PROCESSOS)
+    fases = screen(project_phases(clean, keep=tie_break), FASES, tie_break)
+    if may_repeat:
+        return run_together(clean.sparkSession, processos.stored, fases.stored)
+    return [processos.stored(), fases]
 
 
 def publish_valid_rows(
@@ -88,7 +93,7 @@ def publish_valid_rows(
 def build_and_publish(
     clean: DataFrame, target: Target, rejects: RejectLog, order: Sequence[str] = CLAIM_ORDER
 ) -> None:
-    """Replace `processos` and `fases` by the valid rows that all the clean claims give."""
+    """Replace `processos` and `fases` by the valid rows that the stored clean claims give."""
     with scratch_scope(clean.sparkSession):
         publish_valid_rows(*screen_register(clean, order), target, rejects)
 

@@ -9,6 +9,7 @@ from orebook.plans.listings.staleness import file_inventory
 from orebook.plans.refresh import job
 from orebook.plans.refresh.locations import CrawlSource
 from orebook.plans.refresh.replay import replay_runs
+from orebook.plans.refresh.store import RegisterStore
 from orebook.register import PROCESSOS
 from orebook.runtime import scratch_folder
 from orebook.sinks.rejects import RejectLog
@@ -33,6 +34,13 @@ def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_runs(spark, data_dir, [FIRST_RUN, None, None], store, target)
 
 
+def refresh_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages, archives, records and rows that one full run sets aside, counted by reason."""
+    store = RegisterStore(spark, scratch_folder(spark, "store"))
+    replay_runs(spark, data_dir, [None], store, scratch_folder(spark, "published"))
+    return store.rejects.totals()
+
+
 def extract_stale_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download, unpack and store the states that are stale against `stored_files`."""
     states = read_states(spark, data_dir)

@@ -6,10 +6,10 @@ from orebook.operators.dedup import keep_first
 from orebook.operators.skew import cluster_for_writing
 from orebook.plans.claims.audits import incomplete_records
 from orebook.plans.claims.cleaning import clean_claims
-from orebook.plans.ingest.archives import LEDGER_COLUMNS, archive_store, begin_raw_load
+from orebook.plans.ingest.archives import LEDGER_COLUMNS, RAW, archive_store, begin_raw_load
 from orebook.plans.publishing.screening import build_and_publish
 from orebook.register import ARCHIVE_KEY, CLAIM_KEY
-from orebook.runtime import empty_table, run_together
+from orebook.runtime import empty_table, materialize, run_together, scratch_scope, session_settings
 from orebook.sinks.partitions import Load, StoreVersion
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import Target
@@ -20,6 +20,9 @@ RECORD_ORDER = ("site_id", "rec")
 # The store is compacted when its current records lie in more loads than this.
 MAX_LOADS = 8
 
+# States differ widely in size. At Spark's usual charge of 4 MB for opening a file, the files of a
+# modest store all look alike, and the largest are packed into one task.
+_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 _LEDGER_SCHEMA = (
     "site_id bigint, uf string, modified_at timestamp_ntz, archive_id bigint, n_records bigint"
 )
@@ -55,18 +58,34 @@ class RegisterStore:
         load.commit()
         self.partitions.compact(MAX_LOADS)
 
+    def rebuild(self, target: Target) -> None:
+        """Clean all stored raw records anew and publish them, without asking any site.
+
+        This fills a new target, or applies changed rules to the states that are not stale.
+        """
+        stored = self.partitions.current().read(RAW)
+        load = self.partitions.begin()
+        load.replace_keys(self.ledger())
+        self.clean_and_publish(load, load.write(cluster_for_writing(stored, "uf"), RAW), target)
+        load.commit()
+
     def clean_and_publish(self, load: Load, raw: DataFrame, target: Target) -> None:
         """Clean a load's raw records, and publish them with the states that it leaves alone."""
         dropped = incomplete_records(raw).select(*ARCHIVE_KEY, "archive_id", "rec", "reason")
         clean = clean_claims(raw, order=["rec"], within=["site_id"])
-        run_together(
-            self.spark,
-            lambda: load.write(cluster_for_writing(clean, "uf"), CLEAN),
-            lambda: self.rejects.set_aside("records", dropped),
-        )
-        build_and_publish(_across_sites(load), target, self.rejects, ["uf", *RECORD_ORDER])
+        with scratch_scope(self.spark), session_settings(self.spark, _SCAN_SETTINGS):
+            run_together(
+                self.spark,
+                lambda: load.write(cluster_for_writing(clean, "uf"), CLEAN),
+                lambda: self.rejects.set_aside("records", dropped),
+            )
+            build_and_publish(_across_sites(load), target, self.rejects, ["uf", *RECORD_ORDER])
 
 
 def _across_sites(version: StoreVersion) -> DataFrame:
     """Sites are cleaned apart, so that one can be replaced alone; a shared claim counts once."""
-    return keep_first(version.read(CLEAN), CLAIM_KEY, RECORD_ORDER)
+    claims = version.read(CLEAN)
+    shared_states = version.ledger().groupBy("uf").count().where("count > 1")
+    if shared_states.isEmpty():
+        return claims
+    return materialize(keep_first(claims, CLAIM_KEY, RECORD_ORDER))

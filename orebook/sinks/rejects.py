@@ -1,8 +1,11 @@
 """Where jobs put the pages, files and rows that they cannot use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orebook.runtime import new_id, save_parquet, scratch_folder
+from orebook.operators.columns import tag_source, union_all
+from orebook.runtime import empty_table, new_id, save_parquet, scratch_folder
+from orebook.storage import child_names, qualified
 
 
 class RejectLog:
@@ -10,7 +13,7 @@ class RejectLog:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or scratch_folder(spark, "rejects")
+        self.root = qualified(spark, root) if root else scratch_folder(spark, "rejects")
 
     def set_aside(self, kind: str, rows: DataFrame) -> DataFrame:
         """Keep `rows`, which carry their `reason`, as a new report, and return that report."""
@@ -19,3 +22,12 @@ class RejectLog:
     def read(self, kind: str) -> DataFrame:
         """Everything of one kind that was ever set aside."""
         return self.spark.read.parquet(f"{self.root}/{kind}", mergeSchema=True)
+
+    def totals(self) -> DataFrame:
+        """How many rows were ever set aside, by `kind` and `reason`."""
+        reasons = [
+            tag_source(self.read(kind).select("reason"), "kind", kind)
+            for kind in child_names(self.root)
+        ]
+        rows = union_all([empty_table(self.spark, "kind string, reason string"), *reasons])
+        return rows.groupBy("kind", "reason").agg(F.count("*").alias("n_rows"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from orebook.functions.encoding import LATIN_1
 from orebook.runtime import materialize
 from orebook.sources.dbase import (
-    BLOCK,
+    DBF_BLOCK,
     DELETED,
     LIVE,
     CutShortError,
@@ -93,7 +93,7 @@ def read_archived_dbf(
     whatever follows. Small archives that agree in `cluster_by` end up together.
     """
     arguments = [source_column(archives), "member_name"]
-    blocks = read_each(archives, _inflate, arguments, BLOCK, drops=arguments)
+    blocks = read_each(archives, _inflate, arguments, DBF_BLOCK, drops=arguments)
     return typed_records(blocks.hint("rebalance", *cluster_by, "first_rec"), schema, code_page)
 
 

@@ -18,8 +18,11 @@ from orebook.functions.encoding import LATIN_1, decode_text
 from orebook.functions.text import parse_decimal
 from orebook.runtime import deal_out
 from orebook.sources.files import (
+    BLOCK,
     MAX_SPLIT_BYTES,
     Piece,
+    as_block,
+    block_records,
     one_row,
     open_source,
     read_each,
@@ -58,8 +61,8 @@ _HEADER = pa.schema(
         "problem": pa.string(),
     }
 )
-# Consecutive records of one file, with the fields that it declares.
-BLOCK = pa.schema({"fields": _FIELDS, "first_rec": pa.int64(), "records": pa.list_(pa.binary())})
+# A block of records with the fields that its file declares.
+DBF_BLOCK = BLOCK.append(pa.field("fields", _FIELDS))
 
 # Each value column of `read_dbf_cells`, with its type and the fields that fill it.
 _VALUE_COLUMNS = {
@@ -153,7 +156,7 @@ def read_dbf_cells(
 def typed_records(
     blocks: DataFrame, schema: Mapping[str, str], code_page: Column | str
 ) -> DataFrame:
-    """The live records of `BLOCK` rows, with the fields of `schema` in their declared types.
+    """The live records of `DBF_BLOCK` rows, with the fields of `schema` in their declared types.
 
     Fields are looked up once per block. Blank and unreadable values other than text are null.
     """
@@ -169,12 +172,7 @@ def typed_records(
 
 
 def _live_records(blocks: DataFrame) -> DataFrame:
-    return (
-        blocks.select("*", F.posexplode("records").alias("rec", "record"))
-        .where(F.substring("record", 1, 1) == LIVE)
-        .withColumn("rec", F.col("first_rec") + F.col("rec"))
-        .drop("first_rec", "records")
-    )
+    return block_records(blocks).where(F.substring("record", 1, 1) == LIVE)
 
 
 def _cell(offset: Column, width: Column) -> Column:
@@ -210,7 +208,7 @@ def _file_blocks(headers: DataFrame, split_bytes: int) -> DataFrame:
         .drop("step", *_HEADER.names)
     )
     bounds = ["start", "end"]
-    return read_each(deal_out(ranges), _read_range, ["path", *bounds], BLOCK, drops=bounds)
+    return read_each(deal_out(ranges), _read_range, ["path", *bounds], DBF_BLOCK, drops=bounds)
 
 
 def read_layout(stream: BinaryIO) -> Layout | None:
@@ -247,14 +245,13 @@ def read_blocks(stream: BinaryIO, layout: Layout, recs: range) -> Iterator[tuple
 
 
 def block_rows(stream: BinaryIO, layout: Layout, recs: range) -> Iterator[Piece]:
-    """`read_blocks` as `BLOCK` rows."""
+    """`read_blocks` as `DBF_BLOCK` rows."""
     fields = pa.array([list(layout.by_name().values())], _FIELDS)
     record_type = pa.binary(layout.record_length)
     for first, data in read_blocks(stream, layout, recs):
         n_records = len(data) // layout.record_length
         records = pa.Array.from_buffers(record_type, n_records, [None, pa.py_buffer(data)])
-        in_one_list = pa.ListArray.from_arrays([0, n_records], records.cast(pa.binary()))
-        yield {"fields": fields, "first_rec": [first], "records": in_one_list}
+        yield {**as_block(first, records.cast(pa.binary())), "fields": fields}
 
 
 def _describe(source: bytes | str | None) -> list[Piece]:

@@ -18,12 +18,16 @@ from orebook.storage import open_file
 
 BATCH_BYTES = 8 << 20
 MIN_SPLIT_BYTES = 1 << 20
-MAX_SPLIT_BYTES = 64 << 20
+MAX_SPLIT_BYTES = 32 << 20
+# With several ranges of a file each, a task that is dealt one more does not hold up the others.
+RANGES_PER_TASK = 4
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Some rows of a result, as one sequence or Arrow array per column.
 Piece = Mapping[str, Sequence | pa.Array]
+# Consecutive records of a file in one row, so that what is known about the file travels only once.
+BLOCK = pa.schema({"first_rec": pa.int64(), "records": pa.list_(pa.binary())})
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -52,8 +56,8 @@ def _checksum(path: str | None) -> list[Piece]:
 
 
 def split_size(files: DataFrame, n_bytes: Column, max_bytes: int) -> Column:
-    """How many bytes of a file one range covers: a share for every task, within sensible bounds."""
-    share = F.ceil(n_bytes / task_count(files.sparkSession))
+    """How many bytes of a file one range covers, so that every task gets a share of it."""
+    share = F.ceil(n_bytes / (RANGES_PER_TASK * task_count(files.sparkSession)))
     return F.least(F.greatest(share, F.lit(MIN_SPLIT_BYTES)), F.lit(max_bytes))
 
 
@@ -72,6 +76,21 @@ def one_row(**values: object) -> list[Piece]:
     return [{name: [value] for name, value in values.items()}]
 
 
+def as_block(first_rec: int, records: pa.Array) -> Piece:
+    """The `BLOCK` row of some records, the first of which has the position `first_rec`."""
+    in_one_list = pa.ListArray.from_arrays([0, len(records)], records)
+    return {"first_rec": [first_rec], "records": in_one_list}
+
+
+def block_records(blocks: DataFrame) -> DataFrame:
+    """Unfold `BLOCK` rows into one row per `record`, with its position in its file as `rec`."""
+    return (
+        blocks.select("*", F.posexplode("records").alias("rec", "record"))
+        .withColumn("rec", F.col("first_rec") + F.col("rec"))
+        .drop(*BLOCK.names)
+    )
+
+
 def read_each(
     files: DataFrame,
     read: Callable[..., Iterable[Piece]],

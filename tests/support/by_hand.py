@@ -21,6 +21,7 @@ PROCESS_WIDTHS = {
     "numero": 6, "ano": 4, "nome": 150, "subs": 50, "uso": 50, "cod_ult": 4, "desc_ult": 100,
 }
 _ENTRY = r"(\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2} [AP]M)\s?[0-9]+ ([A-Z]{2}).zip"
+_NUMBER = r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _EVENT = r"(?a)(\d+) - (.*) EM (\d{2})/(\d{2})/\d{4}"
 
 
@@ -218,7 +219,7 @@ def csv_records(text: str | None, columns: list[str]) -> list[dict]:
     for row in csv.DictReader(io.StringIO((text or "").lstrip("\r\n"), newline="")):
         record = {c: None if row.get(c) in STR_NA_VALUES else row.get(c) for c in columns}
         if "area_ha" in record:
-            number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", record["area_ha"] or "")
+            number = re.fullmatch(_NUMBER, record["area_ha"] or "")
             record["area_ha"] = number and float(number[0])
         records.append(record)
     return records

@@ -3,12 +3,12 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from orebook.plans.ingest import archives, landing, layouts, queries
+from orebook.plans.ingest import archives, audits, landing, layouts, queries
 from orebook.plans.steps import queries as steps
 from orebook.sinks.rejects import RejectLog
 from orebook.sources.files import list_files
 from tests.support import by_hand
-from tests.support.builders import dbf_bytes, state_archive, write_files
+from tests.support.builders import dbf_bytes, raw_claims, state_archive, write_files
 from tests.support.compare import assert_rows
 
 
@@ -65,6 +65,42 @@ def test_archive_validation(spark, data_dir):
     assert_rows(queries.archive_validation(spark, data_dir), expected)
 
 
+def test_archive_shrinkage(spark, data_dir):
+    previous, expected = {}, []
+    usable = by_hand.usable_versions(by_hand.table(data_dir, "claim_archives"))
+    for (site_id, uf, modified_at), archive in usable.items():
+        n_records = len(by_hand.raw_records([archive]))
+        previous_at, n_previous = previous.get((site_id, uf), (None, 0))
+        previous[site_id, uf] = modified_at, n_records
+        if n_previous and 4 * n_records <= 3 * n_previous:
+            version = site_id, uf, modified_at, archive["archive_id"], n_records
+            expected.append((*version, previous_at, n_previous, 1 - n_records / n_previous))
+    assert_rows(queries.archive_shrinkage(spark, data_dir), expected)
+
+
+def test_sites_conflict_only_through_the_records_that_cleaning_keeps(spark):
+    by_site = [(1, {}), (1, {"nome": "LATER"}), (2, {})]
+    by_site += [(3, {"numero": 2}), (2, {"numero": 2, "area_ha": 2.0, "uso": None})]
+    records = raw_claims(spark, *(change for _, change in by_site))
+    site_id = F.lit([site for site, _ in by_site])[F.col("rec_id")]
+    tagged = records.withColumns({"site_id": site_id, "rec": F.col("rec_id")})
+    assert_rows(audits.site_conflicts(tagged), [("2", "2020", "LAVRA", "AC", 2, 2, "area_ha,uso")])
+
+
+def test_site_conflicts(spark, data_dir):
+    columns = ("area_ha", "nome", "subs", "uso", "cod_ult", "desc_ult", "dia", "mes")
+    versions = defaultdict(list)
+    for archive in by_hand.newest_archives(by_hand.table(data_dir, "claim_archives")):
+        for claim in by_hand.cleaned(by_hand.raw_records([archive])):
+            versions[claim["numero"], claim["ano"], claim["fase"], claim["uf"]].append(claim)
+    expected = [
+        (*key, len(claims), min(claim["site_id"] for claim in claims), ",".join(differing))
+        for key, claims in versions.items()
+        if (differing := [name for name in columns if len({claim[name] for claim in claims}) > 1])
+    ]
+    assert_rows(queries.site_conflicts(spark, data_dir), expected)
+
+
 def test_schema_drift(spark, data_dir):
     file_ids = defaultdict(list)
     for file in by_hand.table(data_dir, "dbf_files"):

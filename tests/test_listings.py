@@ -72,6 +72,21 @@ def test_cadence_spans_years_and_ignores_the_order_of_fetching(spark):
     )
 
 
+def test_an_outage_lasts_until_the_next_believable_page(spark, as_on_a_cluster):
+    good = listing_html(("AC", NOON))
+    answers = [(1, None), (2, good), (2, "<p>busy"), (3, None), (4, good), (5, None)]
+    pages = listing_pages(spark, *((1, *answer) for answer in answers), (2, 1, None))
+    assert_rows(
+        monitoring.site_outages(manifest.parse_listings(pages)),
+        [
+            (1, 0, month(1), month(1), 1, None, False),
+            (1, 2, month(2), month(3), 2, month(2), False),
+            (1, 5, month(5), month(5), 1, month(4), True),
+            (2, 6, month(1), month(1), 1, None, True),
+        ],
+    )
+
+
 def test_each_page_is_parsed_once_and_without_python(spark, data_dir):
     for query in (queries.manifest_json, queries.stale_states, queries.listing_cadence):
         plan = physical_plan(query(spark, data_dir))

@@ -4,12 +4,14 @@ import statistics
 
 import pytest
 from pandas._libs.parsers import STR_NA_VALUES
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orebook.operators import columns, constraints, dedup, joins, missing, patterns, skew
 from orebook.operators.constraints import ColumnSpec, TableSpec
 from orebook.operators.graphs import connected_components, shortest_hops
 from orebook.operators.quantiles import exact_median
+from orebook.operators.sequences import carry_forward
 from orebook.operators.similarity import edit_distance_pairs
 from orebook.runtime import materialize, session_settings
 from tests.support import by_hand
@@ -156,6 +158,14 @@ class TestConstraints:
         assert_rows(constraints.check_domain(child, "x", domain), rows[3:])
 
 
+def test_carrying_forward_by_period_equals_one_window(spark, as_on_a_cluster):
+    sparse = "IF(hash(id) % 9 = 0, id, NULL) AS value"
+    df = spark.range(600).selectExpr("id % 3 AS key", "id", sparse)
+    carried = carry_forward(df, "last", F.col("value"), ["key"], ["id"], F.expr("id DIV 20"))
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    assert_rows(carried, df.withColumn("last", F.last("value", ignorenulls=True).over(earlier)))
+
+
 def test_exact_median_across_ranges(spark, as_on_a_cluster):
     draw = random.Random(2)
     groups = {f"size {n}": [draw.uniform(-9, 9) for _ in range(n)] for n in (1, 2, 3, 4, 501, 2000)}

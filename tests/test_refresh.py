@@ -122,6 +122,18 @@ def test_command_line_refresh_export_and_load(spark, site, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_command_line_rebuild_needs_no_site(spark, site, tmp_path, capsys):
+    site.refresh()
+    site.offer("AC", 2, b"cut off")
+    ledger = RegisterStore(spark, site.store).ledger()
+    assert cli.main(["rebuild", "--store", site.store, "--target", f"{tmp_path}/second"]) == 0
+    for name in ("processos", "fases"):
+        assert_rows(ParquetTarget(spark, f"{tmp_path}/second").read(name), site.target.read(name))
+    assert_rows(RegisterStore(spark, site.store).ledger(), ledger)
+    assert cli.main(["rejects", "--store", site.store]) == 0
+    assert "missing:numero" in capsys.readouterr().out
+
+
 def test_an_updated_summary_equals_a_rebuild(spark, tmp_path):
     summary = ProcessSummary(spark, str(tmp_path))
     places = [(1, "AC"), (1, "AM"), (2, "AC"), (3, "AM"), (4, "BA")]
@@ -142,6 +154,22 @@ def test_replayed_runs(spark, data_dir):
     assert_rows(queries.refresh_register(spark, data_dir), processos)
 
 
+def test_rejects_account_for_every_page_record_and_row(spark, data_dir):
+    _, records = by_hand.replay(data_dir, [datetime.max])
+    claims = by_hand.cleaned(records)
+    processos, fases = by_hand.published(claims)
+    pages = by_hand.table(data_dir, "listing_pages")
+    expected = {
+        "pages": sum(not by_hand.manifest(page["html"]) for page in pages),
+        "records": sum(not by_hand.cleaned([record]) for record in records),
+        "processos": len({(claim["numero"], claim["ano"]) for claim in claims}) - len(processos),
+        "fases": len(claims) - len(fases),
+    }
+    totals = queries.refresh_rejects(spark, data_dir).where("kind != 'archives'")
+    by_kind = totals.groupBy("kind").sum("n_rows")
+    assert_rows(by_kind, [(kind, n_rows) for kind, n_rows in expected.items() if n_rows])
+
+
 def test_extraction_takes_only_stale_states(spark, data_dir):
     usable = by_hand.usable_versions(by_hand.table(data_dir, "claim_archives"))
     stale = [row[:3] for row in duckdb_over(data_dir).sql(statements()["stale_states"]).fetchall()]

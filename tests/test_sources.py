@@ -192,6 +192,19 @@ class TestCsv:
         expected = by_hand.csv_records(text.getvalue(), list(schema))
         assert_rows(records, [("a", rec, *row.values()) for rec, row in enumerate(expected)])
 
+    @pytest.mark.parametrize("split_bytes", [2, 11])
+    def test_stray_and_unclosed_quotes_mislead_no_range(self, listed, split_bytes):
+        draw = random.Random(6)
+        parts = ["x", ",", '"', '"', "\n", "\r\n"]
+        files = {str(n): "a,b\n" + "".join(draw.choices(parts, k=40)) for n in range(60)}
+        schema = dict.fromkeys("ab", "string")
+        expected = [
+            (name, rec, *row.values())
+            for name, text in files.items()
+            for rec, row in enumerate(by_hand.csv_records(text, list(schema)))
+        ]
+        assert_rows(read_csv_typed(listed(files), schema, split_bytes=split_bytes), expected)
+
     def test_no_files_give_no_rows(self, listed):
         assert read_csv_typed(listed({"a": "x"}).limit(0), {"x": "string"}).count() == 0
 
