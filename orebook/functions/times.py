@@ -32,8 +32,11 @@ def parse_day_first_date(text: ColumnOrName) -> Column:
 
 
 def epoch_to_local(seconds: ColumnOrName, zone: str) -> Column:
-    """Seconds since 1970 UTC as the time on a clock in `zone`, such as `-03:00`."""
-    utc = clock_time("1970-01-01") + F.expr("INTERVAL 1 SECOND") * as_column(seconds)
+    """Seconds since 1970 UTC as the time on a clock in `zone`, such as `-03:00`.
+
+    A number that is too large for a time gives null.
+    """
+    utc = clock_time("1970-01-01") + F.try_multiply(F.expr("INTERVAL 1 SECOND"), seconds)
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 

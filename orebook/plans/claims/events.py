@@ -24,22 +24,9 @@ def split_event(records: DataFrame) -> DataFrame:
 
     `dia` and `mes` are the digits as written, while `event_date` is null unless the date is real.
     """
-    event = F.regexp_substr("ult_evento", F.lit(EVENT_PATTERN))
-    return _event_parts(records.withColumn("_event", event))
-
-
-def dated_events(records: DataFrame) -> DataFrame:
-    """`split_event` for just the records that name a process and an event on a real date."""
-    event = F.regexp_substr("ult_evento", F.lit(EVENT_PATTERN))
-    matched = compute_once(drop_incomplete(records, PROCESS_KEY), "_event", event)
-    return _event_parts(matched).where("event_date IS NOT NULL")
-
-
-def _event_parts(matched: DataFrame) -> DataFrame:
-    """The parts lie at fixed distances from the ends of the match, so one search finds them all.
-
-    All but the wording is ASCII, so the match is cut as bytes, which spares counting characters.
-    """
+    matched = records.withColumn("_event", F.regexp_substr("ult_evento", F.lit(EVENT_PATTERN)))
+    # The parts lie at fixed distances from the ends of the match, so one search finds them all.
+    # All but the wording is ASCII, so it is cut as bytes, which spares counting characters.
     event = F.col("_event").cast("binary")
     before_wording = F.octet_length("cod_ult") + _DASH_BYTES
     wording_bytes = F.octet_length("_event") - before_wording - (_EM_BYTES + _DATE_BYTES)
@@ -56,6 +43,12 @@ def _event_parts(matched: DataFrame) -> DataFrame:
     return matched.withColumns(ends).withColumns(parts).drop("_event", "_date")
 
 
+def dated_events(records: DataFrame) -> DataFrame:
+    """`split_event` for just the records that name a process and an event on a real date."""
+    events = split_event(drop_incomplete(records, PROCESS_KEY))
+    return compute_once(events, "event_date", F.col("event_date")).where("event_date IS NOT NULL")
+
+
 def parse_last_event(records: DataFrame) -> DataFrame:
     """Each record's event and its `status`: `missing`, `unmatched`, `bad_date` or `ok`."""
     status = (

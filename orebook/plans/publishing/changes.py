@@ -9,7 +9,7 @@ from orebook.operators.joins import lookup_join
 from orebook.operators.missing import drop_incomplete
 from orebook.register import PROCESS_KEY, PROCESSOS
 from orebook.runtime import materialize, scratch_scope
-from orebook.sinks.targets import Target, replace_table
+from orebook.sinks.targets import ParquetTarget, replace_table
 
 AREA_TOLERANCE_HA = 0.001
 
@@ -74,8 +74,11 @@ def merged_processes(new: DataFrame, old: DataFrame) -> DataFrame:
     return arriving.unionByName(kept.withColumn("origin", F.lit("kept")))
 
 
-def merge_processos(new: DataFrame, target: Target) -> DataFrame:
-    """Upsert into the published `processos` in one commit, keeping processes that have left."""
+def merge_processos(new: DataFrame, target: ParquetTarget) -> DataFrame:
+    """Upsert into the published `processos` in one commit, keeping processes that have left.
+
+    The table gains the column `origin`, which says what the latest merge did with each row.
+    """
     with scratch_scope(new.sparkSession):
         merged = merged_processes(materialize(new), target.read(PROCESSOS.name))
         return replace_table(merged, target, PROCESSOS.name)

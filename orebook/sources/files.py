@@ -22,8 +22,6 @@ MAX_SPLIT_BYTES = 32 << 20
 # With several ranges of a file each, a task that is dealt one more does not hold up the others.
 RANGES_PER_TASK = 4
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 # Some rows of a result, as one sequence or Arrow array per column.
 Piece = Mapping[str, Sequence | pa.Array]
 # Consecutive records of a file in one row, so that what is known about the file travels only once.
@@ -36,13 +34,17 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     As everywhere in Spark, hidden files and files of no length are not listed.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Left to itself, Spark lists each subfolder in a task of its own.
-    with session_settings(spark, {_LISTING_TASKS: task_count(spark)}):
+    with session_settings(spark, listing_settings(spark)):
         files = reader.load(folder, "binaryFile")
     mtime_s = F.unix_seconds("modificationTime")
     return files.select("path", F.col("length").alias("n_bytes"), mtime_s.alias("mtime_s"))
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Keeps Spark from starting a task for each subfolder, or for each new file of a stream."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+
+
 def checksum_files(files: DataFrame) -> DataFrame:
     """Add the `sha256` of the file at each `path`, which is streamed and may be of any size."""
     return read_each(files, _checksum, ["path"], pa.schema({"sha256": pa.string()}))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as pages, records and archives land.
 
 Each `start_*` function returns the running query. By default it works off what has arrived and
-stops, and a later start with the same `progress` folder resumes. No job has a watermark, because
+stops, and a later start on the same table resumes. No job has a watermark, because
 releases arrive weeks late and must still count.
 """

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orebook.operators.dedup import keep_last
 from orebook.runtime import new_id, scratch_scope, session_settings
 from orebook.sinks.commits import CommitLog
+from orebook.sources.files import listing_settings
+from orebook.storage import child_names
 
 MAX_LAYERS = 32
 
@@ -40,7 +42,8 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    with session_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with session_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
         return writer.start(checkpointLocation=progress)
 
 
@@ -104,6 +107,12 @@ class StreamTable:
             raise LookupError(f"no batch has been written to {self._log.root}")
         return self._merged(content).drop("batch_id")
 
+    def superseded_folders(self) -> list[str]:
+        """The layers that were merged or never committed, for a retention job between runs."""
+        current = self._log.latest().content.get("layers", [])
+        layers = (f"layers/{name}" for name in child_names(f"{self._log.root}/layers"))
+        return [f"{self._log.root}/{layer}" for layer in layers if layer not in current]
+
     def _merged(self, content: dict) -> DataFrame:
         rows = self._log.scan(content["layers"], content["schema"])
         overlaps = content["keys"] and len(content["layers"]) > 1

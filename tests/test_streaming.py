@@ -57,6 +57,7 @@ def test_layers_replace_by_key_and_are_merged(spark, tmp_path):
         table.add_batch(rows, batch_id, ["key"])
     assert_rows(table.read(), [("a", 3), ("b", 2), ("c", 4)])
     assert len(table.read().inputFiles()) == 2
+    assert len(table.superseded_folders()) == 4
 
 
 @pytest.mark.parametrize("crashing", [CrashesAfterWriting, CrashesBeforeWriting])
