@@ -8,11 +8,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from orebook.catalog import ready_made_queries
-from orebook.plans.claims.cleaning import export_clean_csv
 from orebook.plans.publishing.csv_load import list_clean_csv, load_register
 from orebook.plans.refresh.job import incremental_refresh
 from orebook.plans.refresh.locations import as_source, as_target
-from orebook.plans.refresh.store import RECORD_ORDER, RegisterStore
+from orebook.plans.refresh.store import RegisterStore
 from orebook.runtime import scratch_scope
 from orebook.sinks.database import BATCH_ROWS
 from orebook.sinks.rejects import RejectLog
@@ -49,8 +48,7 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a store's clean claims as one CSV file per state."""
-    clean = RegisterStore(spark, options.store).clean_claims()
-    export_clean_csv(clean, options.folder, RECORD_ORDER, options.states)
+    RegisterStore(spark, options.store).export(options.folder, options.states)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,5 +1,5 @@
 """Dashboard figures from the published `processos` and `fases`.
 
 The reports do not assume that the tables' constraints hold: keys may repeat, be null or lack a
-parent. Each side is reduced per process before a join, so repeats never multiply.
+parent. `fases` is made distinct before every join, so repeats on both sides never multiply.
 """

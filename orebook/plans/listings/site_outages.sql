@@ -1,6 +1,7 @@
 -- uses: listing_manifest
 WITH fetches AS (
-    SELECT site_id, page_id, fetched_at, page_id IN (SELECT page_id FROM listing_manifest) AS is_good
+    SELECT site_id, page_id, fetched_at,
+        page_id IN (SELECT page_id FROM listing_manifest) AS is_good
     FROM listing_pages
 ), stretches AS (
     SELECT *, count(*) FILTER (is_good) OVER so_far AS n_good,

@@ -1,11 +1,13 @@
 """Everything that the register keeps between runs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orebook.operators.dedup import keep_first
 from orebook.operators.skew import cluster_for_writing
 from orebook.plans.claims.audits import incomplete_records
-from orebook.plans.claims.cleaning import clean_claims
+from orebook.plans.claims.cleaning import clean_claims, export_clean_csv
 from orebook.plans.ingest.archives import LEDGER_COLUMNS, RAW, archive_store, begin_raw_load
 from orebook.plans.publishing.screening import build_and_publish
 from orebook.register import ARCHIVE_KEY, CLAIM_KEY
@@ -47,6 +49,16 @@ class RegisterStore:
         """The clean claims of all sites together, as they were last published."""
         return _across_sites(self.partitions.current())
 
+    def export(self, folder: str, states: Sequence[str] | None = None) -> DataFrame:
+        """Write the clean claims of the chosen `states`, or of all, as one CSV file per state.
+
+        A state that has lost all its records gets a file too, so that no earlier one lingers.
+        """
+        current = self.partitions.current()
+        clean = _across_sites(current, states)
+        wanted = current.values if states is None else states
+        return export_clean_csv(clean, folder, RECORD_ORDER, wanted)
+
     def load_and_publish(self, archives: DataFrame, chosen: DataFrame, target: Target) -> None:
         """Replace the states of the `chosen` archives, and publish the whole register.
 
@@ -82,9 +94,9 @@ class RegisterStore:
             build_and_publish(_across_sites(load), target, self.rejects, ["uf", *RECORD_ORDER])
 
 
-def _across_sites(version: StoreVersion) -> DataFrame:
+def _across_sites(version: StoreVersion, states: Sequence[str] | None = None) -> DataFrame:
     """Sites are cleaned apart, so that one can be replaced alone; a shared claim counts once."""
-    claims = version.read(CLEAN)
+    claims = version.read(CLEAN, states)
     shared_states = version.ledger().groupBy("uf").count().where("count > 1")
     if shared_states.isEmpty():
         return claims

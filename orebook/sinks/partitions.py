@@ -100,9 +100,14 @@ class StoreVersion:
         """The names of the tables, without the ledger."""
         return [table for table in self._content.get("schemas", {}) if table != "ledger"]
 
+    @property
+    def values(self) -> list[str]:
+        """The partitions that have a key in the ledger, including those without rows."""
+        return sorted({value for held in self._content["live"].values() for value in held})
+
     @property
     def replaced_values(self) -> list[str]:
-        """The partitions in which that load replaced a key."""
+        """The partitions in which this version's own load replaced a key."""
         return self._content["live"][self.load_id]
 
     def ledger(self) -> DataFrame:

@@ -70,6 +70,16 @@ def test_a_failing_state_keeps_its_data_and_is_tried_again(spark, site):
     site.offer("AC", 2, state_archive("AC"))
     assert_rows(site.refresh(), [("AC", "loaded", month(2), 0)])
     assert site.holders() == ["AM 2"]
+    RegisterStore(spark, site.store).export(f"{site.folder}/csv")
+    n_lines = {path.name: path.read_text().count("\n") for path in site.folder.glob("csv/*")}
+    assert n_lines == {"AC.csv": 1, "AM.csv": 2}
+
+
+def test_a_site_that_does_not_answer_is_reported_with_the_error(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    assert_rows(site.refresh(), [])
+    [failure] = RegisterStore(spark, site.store).rejects.read("fetches").collect()
+    assert failure.url == site.url and "No such file" in failure.reason
 
 
 def test_nothing_is_written_when_no_listing_is_newer(site):

@@ -4,13 +4,17 @@ import pytest
 
 from orebook.catalog import ready_made_queries
 from orebook.plans.statements import statements
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, physical_plan
 
 QUERIES = ready_made_queries()
 STATEMENTS = statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert [step for step in SLOW_STEPS if step in plan] == []
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
