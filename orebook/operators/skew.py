@@ -1,5 +1,7 @@
 """Spreading the rows of a key that holds much of a table over many tasks."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ DRAWS_PER_SLICE = 100
 # How many tasks may share the writing of a partition that Spark would not split for its size.
 WRITE_LANES = 8
 
+# Sums of floating-point numbers can differ between attempts, and Spark hashes no maps or variants.
+_UNFIT_TO_HASH = re.compile("double|float|map<|variant")
+
 
 def hot_keys(keys: DataFrame, slice_rows: int, max_slices: int) -> DataFrame:
     """The keys that occur more than `slice_rows` times, each with the `_slices` that it needs.
@@ -37,9 +42,9 @@ def hot_keys(keys: DataFrame, slice_rows: int, max_slices: int) -> DataFrame:
 def salt(rows: DataFrame, n_values: Column | int) -> Column:
     """A number below `n_values` for each row that, unlike a random one, survives a task's retry.
 
-    The partition number separates exact copies. Doubles are left out, as sums of them can vary.
+    It is a hash of the row and of its partition's number, which separates exact copies.
     """
-    exact = [name for name, data_type in rows.dtypes if "double" not in data_type]
+    exact = [name for name, data_type in rows.dtypes if not _UNFIT_TO_HASH.search(data_type)]
     return F.pmod(F.xxhash64(*exact, F.spark_partition_id()), n_values)
 
 

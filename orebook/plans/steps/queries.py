@@ -18,7 +18,7 @@ from orebook.register import (
     REQUIRED_FIELDS,
     SOURCE_FIELDS,
 )
-from orebook.runtime import scratch_folder
+from orebook.runtime import scratch_folder, spread
 from orebook.sinks import partitions
 from orebook.sources.tables import read_states, read_table
 
@@ -77,7 +77,7 @@ def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dBASE file decoded whole. Many undecodable bytes point to a wrong code page."""
     decoded = encoding.decode_text("dbf_bytes", F.col("code_page"))
     return (
-        read_table(spark, data_dir, "dbf_files")
+        spread(read_table(spark, data_dir, "dbf_files"))
         .withColumn("text", decoded)
         .select(
             "file_id",

@@ -41,6 +41,8 @@ _END_OF_FIELDS = b"\r"
 _PREAMBLE = "<B3xIHH20x"
 _DESCRIPTOR = "<11sc4xBB14x"
 _PART_BYTES = 32
+# A header states its own length in two bytes.
+_MAX_HEADER_BYTES = 0xFFFF
 
 _FIELDS = pa.list_(
     pa.struct(
@@ -115,8 +117,11 @@ def read_headers(files: DataFrame) -> DataFrame:
 
     `fields` is null for `bad_header`; the other problems are `bad_layout` and `cut_short`.
     """
-    source = source_column(files)
-    return read_each(deal_out(files) if source == "path" else files, _describe, [source], _HEADER)
+    if source_column(files) == "path":
+        return read_each(deal_out(files), _describe, ["path"], _HEADER)
+    header = F.substring("content", 1, _MAX_HEADER_BYTES)
+    sized = files.withColumns({"_size": F.length("content"), "content": header})
+    return read_each(sized, _describe, ["content", "_size"], _HEADER, drops=["_size"])
 
 
 def read_dbf(
@@ -254,10 +259,10 @@ def block_rows(stream: BinaryIO, layout: Layout, recs: range) -> Iterator[Piece]
         yield {**as_block(first, records.cast(pa.binary())), "fields": fields}
 
 
-def _describe(source: bytes | str | None) -> list[Piece]:
+def _describe(source: bytes | str | None, size: int | None = None) -> list[Piece]:
     with open_source(source) as stream:
         layout = read_layout(stream)
-        size = stream.seek(0, io.SEEK_END)
+        size = size or stream.seek(0, io.SEEK_END)
     if layout is None:
         return one_row(problem="bad_header")
     problem = None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from orebook.runtime import session_settings, task_count
+from orebook.runtime import task_count
 from orebook.storage import open_file
 
 BATCH_BYTES = 8 << 20
@@ -21,6 +21,7 @@ MIN_SPLIT_BYTES = 1 << 20
 MAX_SPLIT_BYTES = 32 << 20
 # With several ranges of a file each, a task that is dealt one more does not hold up the others.
 RANGES_PER_TASK = 4
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Some rows of a result, as one sequence or Arrow array per column.
 Piece = Mapping[str, Sequence | pa.Array]
@@ -33,16 +34,19 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
     As everywhere in Spark, hidden files and files of no length are not listed.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    with session_settings(spark, listing_settings(spark)):
-        files = reader.load(folder, "binaryFile")
+    limit_listing_tasks(spark)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     mtime_s = F.unix_seconds("modificationTime")
     return files.select("path", F.col("length").alias("n_bytes"), mtime_s.alias("mtime_s"))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Keeps Spark from starting a task for each subfolder, or for each new file of a stream."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Keep Spark from starting a task for each subfolder, or for each new file of a stream.
+
+    A stream looks the setting up for every batch, so it stays set. A value of the user's is kept.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, task_count(spark))
 
 
 def checksum_files(files: DataFrame) -> DataFrame:

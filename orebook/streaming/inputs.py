@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orebook.sources.files import limit_listing_tasks
+
 LISTING_PAGES = (
     "page_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, http_status int, "
     "html string"
@@ -35,6 +37,7 @@ def read_path_stream(
 def _read_stream(
     spark: SparkSession, file_format: str, folder: str, schema: str, files_per_batch: int | None
 ) -> DataFrame:
+    limit_listing_tasks(spark)
     # By default Spark skips a file that is dated over a week before the newest one it has seen.
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
     if files_per_batch:

@@ -82,7 +82,7 @@ class TestPartitions:
         ]
 
     def test_a_large_partition_is_written_by_several_tasks(self, spark, tmp_path, as_on_a_cluster):
-        df = spark.range(0, 9000, 1, 40).selectExpr("'A' AS code", "id")
+        df = spark.range(0, 9000, 1, 40).selectExpr("'A' AS code", "id", "map(1, 2) AS tags")
         overwrite_partitions(df, str(tmp_path), "code")
         assert 3 < len(list(tmp_path.rglob("code=A/*.parquet"))) <= WRITE_LANES
         assert_rows(read_partitions(spark, str(tmp_path), "code"), df)

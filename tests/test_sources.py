@@ -82,6 +82,14 @@ class TestDbase:
         assert {(row["field_name"], row["field_type"]) for row in rows} == {("mixed", field[0])}
         assert all(row[name] is None for row in rows for name in row if name.endswith("_value"))
 
+    def test_a_long_file_in_a_cell_is_judged_by_its_whole_length(self, spark):
+        data = dbf_bytes([("N", "N", 99, 0)], [[n] for n in range(1000)])
+        files = spark.createDataFrame([(data,), (data[:-1],), (None,)], "content binary")
+        assert_rows(
+            dbase.read_headers(files).select("n_records", "problem"),
+            [(1000, None), (1000, "cut_short"), (None, "bad_header")],
+        )
+
     def test_unreadable_files_are_named_and_give_no_records(self, listed):
         # The damage to these files is made up for the test.
         files = {

@@ -4,6 +4,7 @@ import pytest
 
 from orebook.plans.refresh.store import RegisterStore
 from orebook.register import FASES
+from orebook.runtime import task_count
 from orebook.sinks.targets import ParquetTarget
 from orebook.streaming import inputs, listings, releases
 from orebook.streaming.refresh import refresh_stream
@@ -120,6 +121,18 @@ def test_listings_and_landings_may_arrive_in_any_order(spark, tmp_path):
     assert_rows(lags.read().select("uf", "lag_seconds"), [("AC", -86400.0), ("AM", -86400.0)])
 
 
+def test_many_new_files_are_listed_by_few_tasks(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {f"{n}.zip": "x" for n in range(100)})
+    table = StreamTable(spark, f"{tmp_path}/table")
+    query = table.start(inputs.read_path_stream(spark, landing))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    n_tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert table.read().count() == 100
+    assert max(n_tasks) <= 2 * task_count(spark)
+
+
 def test_only_newer_usable_archives_republish_the_register(spark, tmp_path):
     target = ParquetTarget(spark, f"{tmp_path}/published")
 
