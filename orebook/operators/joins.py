@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebook.operators.skew import hot_keys, salt
-from orebook.runtime import fits_broadcast, task_count
+from orebook.runtime import fits_broadcast, stored, task_count
 
-# A key with more rows than this is split into slices of about this size.
+# A key with no more rows than this is not worth splitting.
 SLICE_ROWS = 100_000
 
 
@@ -35,18 +35,20 @@ def salted_join(
 
     Only the lookup rows of hot keys are repeated. Adaptive execution cannot do this job when the
     lookup is an aggregate on the same keys, because it then has no shuffle of its own to split.
+    The search for hot keys reads `rows` too, so anything but a plain scan is stored first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat lookup rows")
     keys = list(keys)
-    max_slices = task_count(rows.sparkSession)
-    hot = F.broadcast(hot_keys(rows.select(*keys), slice_rows, max_slices))
+    rows = stored(rows)
+    n_tasks = task_count(rows.sparkSession)
+    hot = F.broadcast(hot_keys(rows.select(*keys), slice_rows, n_tasks))
     if hot.isEmpty():
         return rows.join(lookup, keys, how)
     slices = F.coalesce("_slices", F.lit(1))
     # Rows with a null key match nothing, so they may go anywhere.
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    one_salt = salt(rows, F.when(has_null_key, max_slices).otherwise(slices))
+    one_salt = salt(rows, F.when(has_null_key, n_tasks).otherwise(slices))
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     left = rows.join(hot, keys, "left").select(*rows.columns, one_salt.alias("_salt"))
     right = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt.alias("_salt"))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from orebook.runtime import materialize
 
-# Bounds the list of hot keys, which is broadcast. A key beyond it holds under 1/1000 of the rows
-# and takes the ordinary shuffle, so no row is lost.
-MAX_HOT_KEYS = 1_000
-# How many rows of a full slice the search for hot keys expects to see.
-DRAWS_PER_SLICE = 100
+# How many rows of a task's fair share the search for hot keys expects to see.
+DRAWS_PER_SHARE = 100
+# Slices are smaller than a fair share, because chance puts several of them into one task.
+SLICES_PER_SHARE = 4
 # How many tasks may share the writing of a partition that Spark would not split for its size.
 WRITE_LANES = 8
 
@@ -19,22 +18,28 @@ WRITE_LANES = 8
 _UNFIT_TO_HASH = re.compile("double|float|map<|variant")
 
 
-def hot_keys(keys: DataFrame, slice_rows: int, max_slices: int) -> DataFrame:
-    """The keys that occur more than `slice_rows` times, each with the `_slices` that it needs.
+def hot_keys(keys: DataFrame, slice_rows: int, n_tasks: int) -> DataFrame:
+    """Every key with more rows than a task's fair share, and the `_slices` that it needs.
+
+    Hardly more than `n_tasks` keys can be that large, so the list is fit to broadcast. No key of
+    up to `slice_rows` rows is hot, and no slice is meant to be smaller than that.
 
     Counting every key would cost a shuffle as large as the one to be balanced, so the counts are
     estimated. They decide only where rows go, never which rows there are. The list is stored,
-    because every step that uses it must see the same one.
+    because every step that uses it must see the same one. `keys` is read twice.
     """
-    fraction = min(1.0, DRAWS_PER_SLICE / slice_rows)
-    slices = F.least(F.ceil(F.col("count") / (fraction * slice_rows)), F.lit(max_slices))
+    n_rows = keys.count()
+    if n_rows <= slice_rows:
+        return keys.withColumn("_slices", F.lit(1)).limit(0)
+    fair_share = max(slice_rows, n_rows / n_tasks)
+    fraction = min(1.0, DRAWS_PER_SHARE / fair_share)
+    estimate = F.col("_draws") / fraction
+    slices = F.ceil(estimate / max(slice_rows, fair_share / SLICES_PER_SHARE))
     return materialize(
         keys.sample(fraction, seed=0)
         .groupBy(*keys.columns)
-        .count()
-        .where(slices > 1)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .agg(F.count("*").alias("_draws"))
+        .where(estimate > fair_share)
         .select(*keys.columns, slices.alias("_slices"))
     )
 

@@ -15,6 +15,9 @@ from orebook.storage import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The steps of a logical plan that neither shuffle nor run Python.
+_SCAN_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Union"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -78,6 +81,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return save_parquet(df, scratch_folder(df.sparkSession, "table"))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` in a form that is cheap to read again: as it is if it only scans, else materialized."""
+    steps = [df._jdf.queryExecution().optimizedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() not in _SCAN_STEPS:
+            return materialize(df)
+        children = step.children()
+        steps += [children.apply(index) for index in range(children.size())]
+    return df
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The limit lets the planner see that, and drop joins with it."""
     return spark.createDataFrame([], schema).limit(0)

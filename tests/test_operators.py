@@ -112,7 +112,24 @@ class TestJoins:
     def test_hot_keys_are_found_without_counting_every_key(self, spark):
         key = F.expr("CASE id % 3 WHEN 0 THEN 0 ELSE id END").alias("key")
         keys = spark.range(0, 90_000, 1, 8).select(key)
-        assert_rows(skew.hot_keys(keys, slice_rows=2000, max_slices=8), [(0, 8)])
+        [(key, slices)] = skew.hot_keys(keys, slice_rows=2000, n_tasks=8).collect()
+        assert key == 0 and slices >= 8
+
+    def test_no_hot_key_is_left_out_however_many_there_are(self, spark):
+        keys = spark.range(0, 150_000, 1, 8).select((F.col("id") % 1500).alias("key"))
+        assert skew.hot_keys(keys, slice_rows=10, n_tasks=6000).count() == 1500
+
+    def test_a_derived_side_is_computed_once(self, spark, as_on_a_cluster, skewed):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        derived, lookup = skewed.mapInArrow(counted, skewed.schema), spark.range(9).toDF("key")
+        assert len(joins.salted_join(derived, lookup, ["key"], "left", 50).collect()) == 3000
+        assert seen.value == 3000
 
     def test_a_small_lookup_is_broadcast_without_salt(self, spark, skewed):
         plan = physical_plan(joins.lookup_join(skewed, spark.range(5).toDF("key"), ["key"], "left"))
