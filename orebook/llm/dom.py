@@ -6,7 +6,7 @@ from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold one block of text.
-PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption legend li p pre summary".split())
+PARAGRAPHS = HEADINGS.union("address caption dd dt figcaption legend li p pre summary".split())
 # Elements that hold other blocks.
 CONTAINERS = frozenset(
     "article aside blockquote body center details dialog div dl fieldset figure footer form header"

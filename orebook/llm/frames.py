@@ -34,13 +34,21 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), digest.alias("digest"))
 
 
+def per_partition(findings: DataFrame) -> DataFrame:
+    """A table that grows with the corpus, as the side of a join that each task holds a part of.
+
+    It is never broadcast, and the texts on the other side need not be sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def attach(
     docs: DataFrame, key: Column, findings: DataFrame, on: str, value: Column | str, name: str
 ) -> DataFrame:
     """`docs` with a column `name`: the `value` of the finding whose `on` equals `key`, or null.
 
-    `findings` is a stored table with one row per key. Spark therefore knows whether it may be
-    broadcast, and otherwise splits the partitions of hot keys as it runs.
+    `findings` is a stored table with one row per key. Spark therefore knows its size, and splits
+    the partitions of hot keys as it runs.
     """
     key_name, value_name = unused_name(docs, "key"), unused_name(docs, "value")
     lookup = findings.select(on, value).toDF(key_name, value_name)

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orebook.llm import buckets
-from orebook.llm.frames import attach, document_key, store, text_or_empty, unused_name
+from orebook.llm.frames import (
+    attach,
+    document_key,
+    per_partition,
+    store,
+    text_or_empty,
+    unused_name,
+)
 from orebook.llm.union_find import Forest
 
 # How many shingles one exploded row stands for. More save look-ups in the aggregate's hash table;
@@ -58,12 +65,12 @@ def duplicate_lines(
     members = buckets.bucket_members(nodes)
     candidates = buckets.candidate_nodes(members).withColumn("is_candidate", F.lit(True))
     suspects = store(
-        nodes.join(candidates.hint("shuffle_hash"), "node", "left")
+        nodes.join(per_partition(candidates), "node", "left")
         .where("is_candidate OR n_copies > 1")
         .select("high", "low", "node", "is_candidate")
     )
     places = store(
-        lines.join(suspects, ["high", "low"]).selectExpr(
+        lines.join(per_partition(suspects), ["high", "low"]).selectExpr(
             "document", "line_no", "node", "if(is_candidate, line, NULL) AS text"
         )
     )
@@ -109,9 +116,8 @@ def drop_duplicate_lines(
     )
     key, removed = document_key(id_col, text_col), F.col("removed")
     lines = unused_name(docs, "lines")
-    marked = attach(docs, key, by_document, "document", "removed", "removed").withColumn(
-        lines, F.when(removed.isNotNull(), F.split(text_col, "\n"))
-    )
+    joined = attach(docs, key, per_partition(by_document), "document", "removed", "removed")
+    marked = joined.withColumn(lines, F.when(removed.isNotNull(), F.split(text_col, "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["line_no"])
     shortened = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
     text = F.when(removed.isNull(), F.col(text_col)).otherwise(shortened)
@@ -151,7 +157,7 @@ def _signatures(lines: DataFrame, resemblance: LineResemblance) -> DataFrame:
     # Multiples of the golden ratio lie evenly over the range of a hash, however many there are.
     masks = ((n * 0x9E3779B9) % 2**32 - 2**31 for n in range(1, n_minima + 1))
     minima = (f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))" for mask in masks)
-    bands = (f"xxhash64({n}, {', '.join(band)})" for n, band in enumerate(batched(minima, band_size)))
+    bands = (f"xxhash64({', '.join(band)})" for band in batched(minima, band_size))
     return (
         exploded.withColumns(hashes)
         .groupBy("high", "low")
@@ -160,21 +166,25 @@ def _signatures(lines: DataFrame, resemblance: LineResemblance) -> DataFrame:
     )
 
 
-def _shingles(text: str, size: int) -> Column:
-    """Every run of `size` characters of a line, or the whole of a shorter line."""
-    pattern = rf"(?s)(?=(.{{{size}}}|\A.+))"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+def _with_shingles(rows: DataFrame, size: int, *text_cols: str) -> DataFrame:
+    """Replace lines by the 64-bit hashes of all their shingles; a short line is one shingle."""
+
+    def shingles(line: str) -> Column:
+        starts = f"sequence(1, greatest(octet_length({line}) - {4 * size} + 1, 1), 4)"
+        return F.expr(f"transform({starts}, at -> xxhash64(substring({line}, at, {4 * size})))")
+
+    fixed_width = {name: F.encode(F.make_valid_utf8(name), "UTF-32") for name in text_cols}
+    return rows.withColumns(fixed_width).withColumns({name: shingles(name) for name in text_cols})
 
 
 def _confirmed(edges: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """The edges whose texts reach the threshold. Sizes are stored so as to be computed once."""
-    sets = edges.select("a", "b", *(_shingles(f"text_{end}", size).alias(f"of_{end}") for end in "ab"))
+    """The edges whose whole sets reach the threshold. Sizes are stored, to be computed once."""
     sizes = store(
-        sets.selectExpr(
+        _with_shingles(edges, size, "text_a", "text_b").selectExpr(
             "a",
             "b",
-            "bigint(size(array_intersect(of_a, of_b))) AS n_common",
-            "bigint(size(array_union(of_a, of_b))) AS n_all",
+            "bigint(size(array_intersect(text_a, text_b))) AS n_common",
+            "bigint(size(array_union(text_a, text_b))) AS n_all",
         )
     )
     return sizes.where(f"{threshold.denominator} * n_common >= {threshold.numerator} * n_all")
@@ -189,17 +199,17 @@ def _outsider_edges(
     shingles as bits (Sandes, Teodoro and Melo, 2020). That rules out pairs, but never a link.
     """
     threshold = buckets.exact_threshold(resemblance.threshold)
-    shingles = F.explode(F.array_distinct(_shingles("text", resemblance.shingle_chars)))
+    involved = texts.join(unsettled.select("node").distinct(), "node")
     words = [f"word_{n}" for n in range(BITMAP_WORDS)]
     bitmaps = (
-        texts.join(unsettled.select("node").distinct(), "node")
-        .select("node", shingles.alias("shingle"))
-        .selectExpr("node", f"pmod(xxhash64(shingle), {64 * BITMAP_WORDS}) AS bit")
+        _with_shingles(involved, resemblance.shingle_chars, "text")
+        .selectExpr("node", "explode(array_distinct(text)) AS shingle")
+        .selectExpr("node", f"pmod(shingle, {64 * BITMAP_WORDS}) AS bit")
         .groupBy("node")
         .agg(
             F.count("*").alias("size"),
             *(
-                F.expr(f"bit_xor(if(bit div 64 = {n}, 1L << int(bit % 64), 0L)) AS {word}")
+                F.expr(f"bit_xor(if(bit >> 6 = {n}, 1L << int(bit & 63), 0L)) AS {word}")
                 for n, word in enumerate(words)
             ),
         )

@@ -12,7 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orebook.llm.frames import WORD, attach, document_key, store, text_or_empty, unused_name
+from orebook.llm.frames import (
+    WORD,
+    attach,
+    document_key,
+    per_partition,
+    store,
+    text_or_empty,
+    unused_name,
+)
 from orebook.operators.joins import lookup_join
 
 # About how many fractions meet in one node of the reduction tree.
@@ -84,7 +92,8 @@ def mix_sources(
     """The mix itself: every row of `docs`, unchanged, as many times as `plan_mix` decides."""
     plan = plan_mix(docs, weights, share, max_repeats, seed, id_col, text_col, source_col)
     copies = unused_name(docs, "copies")
-    planned = attach(docs, _unit(id_col, text_col, source_col), plan, "unit", "copies", copies)
+    unit = _unit(id_col, text_col, source_col)
+    planned = attach(docs, unit, per_partition(plan), "unit", "copies", copies)
     once_per_copy = F.explode(F.array_repeat(F.lit(True), F.col(copies).cast("int")))
     return planned.withColumn(copies, once_per_copy).drop(copies)
 

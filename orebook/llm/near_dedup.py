@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orebook.llm import batches, buckets
-from orebook.llm.frames import attach, document_key, store, text_or_empty, unused_name
+from orebook.llm.frames import (
+    attach,
+    document_key,
+    per_partition,
+    store,
+    text_or_empty,
+    unused_name,
+)
 from orebook.llm.minhash import Shingles, band_keys
 from orebook.llm.union_find import Forest
 
@@ -66,8 +73,8 @@ def drop_near_duplicates(
     """The rows that `near_duplicate_components` keeps, unchanged."""
     verdicts = _verdicts(docs, resemblance, id_col, text_col)
     dropped = store(verdicts.where("document != keeper").select("document").distinct())
-    mark = unused_name(docs, "dropped")
-    marked = attach(docs, document_key(id_col, text_col), dropped, "document", F.lit(True), mark)
+    key, mark = document_key(id_col, text_col), unused_name(docs, "dropped")
+    marked = attach(docs, key, per_partition(dropped), "document", F.lit(True), mark)
     return marked.where(F.isnull(mark)).drop(mark)
 
 

@@ -174,7 +174,8 @@ def _outliers(counts: Column, fences: Column, tolerance: float) -> Column:
     for name, signal in SIGNALS.items():
         value, low, high = _ratio(counts, signal), fences[name]["low"], fences[name]["high"]
         excess = F.greatest(value - high, low - value) if signal.may_be_too_low else value - high
-        names.append(F.when(excess > reach * F.greatest(high - low, F.lit(signal.min_spread)), name))
+        spread = F.greatest(high - low, F.lit(signal.min_spread))
+        names.append(F.when(excess > reach * spread, name))
     return F.array_compact(F.array(*names))
 
 

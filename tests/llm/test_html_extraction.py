@@ -13,16 +13,18 @@ from tests.support.compare import assert_rows
 
 # The pages here are made up.
 FIRST = "The river rose all night, and by morning the lower town stood in brown water. " * 3 + "So."
-SECOND = "Engineers say that the old dam held, though nobody had inspected it for years. " * 2 + "Ok."
+SECOND = "Engineers say that the old dam held, though nobody had seen it for years. " * 2 + "Ok."
 TALK = "I have lived here for forty years and never saw the like, believe me, not once. " * 9
 BODY = f"<p>{FIRST}</p><h2>Why</h2><p>{SECOND}</p><p>End.</p>"
 ARTICLE = "\n\n".join(("Flood", FIRST, "Why", SECOND, "End."))
 LINKS = "<ul>" + "<li><a href='/x'>Another story</a>" * 8 + "</ul>"
+MARKUP = "<|</|<p>|</p>|<li>|<td>|<a href>|</div>|<div>|<![|&#|x|>".split("|")
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Flood</h1>
         </header>{BODY}<aside>{TALK}</aside><form><label>Mail</label></form></article>
-        <section id="comments"><article><p>{TALK}</p></article></section></main><footer>Us</footer>""",
+        <section id="comments"><article><p>{TALK}</p></article></section></main>
+        <footer>Us</footer>""",
     "named": f"""<div class="cookieNotice"><p>{TALK}</p></div><div class="page has-sidebar">
         <div class="post"><h1>Flood</h1><div class="ad-slot">Buy</div>{BODY}</div>
         <div id="sidebar"><p>{TALK}</p></div><div class="comment"><p>{TALK}</p></div></div>""",
@@ -68,7 +70,7 @@ def test_density_follows_the_formula_and_falls_with_links():
     assert composite_density(100, 4, 100, 4, 0.3) == 0
 
 
-@given(st.lists(st.sampled_from("< </ <p> </p> <li> <td> <a\thref> </div> <div> <![ &# x >".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_breaks_the_extraction(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()

@@ -51,7 +51,8 @@ def test_no_link_within_a_crowd_of_variants_is_lost(spark, as_on_a_cluster):
     variants = [edited(draw, original, draw.randint(1, 6)) for _ in range(120)]
     variants += [edited(draw, variant, 2) for variant in variants]
     texts = [f"{variant}\n\n{original}\n{prose(draw, 9)}" for variant in variants]
-    texts += [None, "", "\n", " \r\n \r\n", "ok\nok\nOK", "ok", "😀é" * 30, "é😀" * 40, long, long[9:]]
+    texts += [None, "", "\n", " \r\n \r\n", "ok\nok\nOK", "ok", "😀é" * 30, "é😀" * 40]
+    texts += [long, long[9:]]
     draw.shuffle(texts)
     thorough = LineResemblance(miss_rate=1e-6, block_lines=40)
     result = drop_duplicate_lines(documents(spark, texts), thorough)

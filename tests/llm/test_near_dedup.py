@@ -23,7 +23,8 @@ def numbered(start, end):
 
 
 def test_query_matches_its_statement(spark, data_dir):
-    assert_matches_sql(queries.near_duplicates(spark, data_dir), statements.NEAR_DUPLICATES, data_dir)
+    result = queries.near_duplicates(spark, data_dir)
+    assert_matches_sql(result, statements.NEAR_DUPLICATES, data_dir)
 
 
 def test_no_link_of_all_pairs_is_lost(spark, as_on_a_cluster):
@@ -33,8 +34,8 @@ def test_no_link_of_all_pairs_is_lost(spark, as_on_a_cluster):
     # These resemble one variant more than any bucket's centre.
     variants += [edited(draw, variant, 3) for variant in variants]
     chain = [numbered(4 * n, 4 * n + 60) for n in range(30)]
-    at_and_below = [numbered(1000, 1022), numbered(1000, 1019), numbered(2000, 2021)]
-    odd = [None, "", " \n", "a", "A", "a b", "a\tB", "É", "é", numbered(2000, 2018), long, f"{long} x"]
+    at_and_below = [numbered(500, 522), numbered(500, 519), numbered(600, 621), numbered(600, 618)]
+    odd = [None, "", " \n", "a", "A", "a b", "a\tB", "É", "é", long, f"{long} x"]
     texts = [original] * 150 + variants + chain + at_and_below + odd
     draw.shuffle(texts)
     sets = {n: shingle_set(text, 3) for n, text in enumerate(texts)}

@@ -65,4 +65,4 @@ def test_other_columns_pass_and_result_columns_are_replaced(spark, name):
     result = operator(docs)
     assert result.columns == docs.columns
     first, *_ = result.drop("text").collect()
-    assert [column for column in extra if first[column] != "mine"] == sorted(added, key=[*extra].index)
+    assert {column for column in extra if first[column] != "mine"} == set(added)

@@ -35,7 +35,8 @@ def test_query_counts_as_by_hand(spark, data_dir):
 
 
 def test_odd_texts_count_as_by_hand(spark):
-    draw, pieces = random.Random(9), ["a ", "a ", "a\n", "b", " ", "\n", "\r\x0b", "\xa0", "#😀", "\x1c"]
+    draw = random.Random(9)
+    pieces = ["a ", "a ", "a\n", "b", " ", "\n", "\r\x0b", "\xa0", "#😀", "\x1c"]
     texts = [None, "", "\n \n \n", "a " * 6, prose(draw, 400_000)]
     texts += ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(2000)]
     judged = judge_quality(documents(spark, texts), group_cols=())

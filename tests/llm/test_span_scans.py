@@ -22,15 +22,15 @@ def digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match[0])]
 
 
-def passes_luhn(number):
-    doubled = "".join(str(digit * (1 + n % 2)) for n, digit in enumerate(reversed(number)))
+def passes_luhn(match):
+    doubled = "".join(str(digit * (1 + n % 2)) for n, digit in enumerate(digits(match)[::-1]))
     return sum(map(int, doubled)) % 10 == 0
 
 
 PERSONAL_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m[0].split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(m)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
 }
 SECRET_RULES = {
@@ -43,7 +43,7 @@ SECRET_RULES = {
 }
 PERSONAL_PIECES = [*"@. -+(aé\n01😀", "a.b", "x@y.z", "1.2", "256", "4111 1111", "+1 555", "0000000"]
 SECRET_PIECES = [*"=: \"'é😀", "TOKEN", "apikey", "ſecret", "AKIA", "Q7Q7Q7Q7", "0a1b2c3d4e5f", "x."]
-DISGUISE_PIECES = [*"@. _-1é", " at ", " dot ", "[at]", "(.)", "jo", "j.o", "a.org", "two", "un", "plus"]
+DISGUISE_PIECES = [*"@. _-1é", " at ", " dot ", *"[at] (.) jo j.o a.org two un plus".split()]
 
 DISGUISED = [
     ("email", "jo [at] example [dot] org"),

@@ -51,7 +51,8 @@ def test_odd_texts_match_tiktoken_and_round_trip(spark, file_name):
 
 def test_unknown_ids_decode_to_null(spark):
     rows = list(enumerate([[64, 65], [], None, [64, None], [-1], [10**6]]))
-    decoded = decode_ids(spark.createDataFrame(rows, "doc_id int, token_ids array<int>").coalesce(1))
+    in_one_batch = spark.createDataFrame(rows, "doc_id int, token_ids array<int>").coalesce(1)
+    decoded = decode_ids(in_one_batch)
     assert column_by_id(decoded, "decoded") == [b"ab", b"", None, None, None, None]
 
 

@@ -55,8 +55,8 @@ def test_skip_grams_are_learnt_and_the_model_is_sparse(spark, model):
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
-    start = "la " * 1_000_000
-    scores = score_toxicity(documents(spark, [start + "you old grub", start + "grub old you"]), model)
+    texts = ["la " * 1_000_000 + end for end in ("you old grub", "grub old you")]
+    scores = score_toxicity(documents(spark, texts), model)
     assert [score > 0.5 for score in column_by_id(scores, "score")] == [True, False]
 
 
