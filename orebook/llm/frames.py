@@ -1,5 +1,8 @@
 """Small DataFrame helpers that the corpus operators share."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from orebook.runtime import materialize, session_settings
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# A Bloom filter has at most two to this power of 64-bit words, which bounds its broadcast.
+FILTER_WORD_BITS = 19
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -42,6 +47,22 @@ def per_partition(findings: DataFrame) -> DataFrame:
     return findings.hint("shuffle_hash")
 
 
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a stored table that matches a small share of the `rows`.
+
+    A blocked Bloom filter of fixed size keeps most of the other rows out of the shuffle. It never
+    holds back a match; the more keys there are, the more rows it merely lets through.
+    """
+    draw = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(draw, 64 - FILTER_WORD_BITS)
+    places = (F.shiftright(draw, 6 * n).bitwiseAND(63).cast("int") for n in range(3))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), n) for n in places))
+    words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    likely = rows.join(F.broadcast(words), may_match, "left_semi")
+    return likely.join(per_partition(few), list(keys))
+
+
 def attach(
     docs: DataFrame, key: Column, findings: DataFrame, on: str, value: Column | str, name: str
 ) -> DataFrame:

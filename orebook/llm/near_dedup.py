@@ -15,6 +15,7 @@ from orebook.llm import batches, buckets
 from orebook.llm.frames import (
     attach,
     document_key,
+    join_few,
     per_partition,
     store,
     text_or_empty,
@@ -106,7 +107,7 @@ def _verdicts(docs: DataFrame, resemblance: Resemblance, id_col: str, text_col:
     members = buckets.bucket_members(nodes)
     candidates = store(nodes.join(buckets.candidate_nodes(members), "node").drop("bands"))
     candidate_texts = store(
-        texts.join(candidates, "document")
+        join_few(texts, candidates, ["document"])
         .select("node", "n_shingles", F.make_valid_utf8("text").alias("text"))
         .distinct()
     )
