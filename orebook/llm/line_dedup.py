@@ -17,6 +17,7 @@ from orebook.llm import buckets
 from orebook.llm.frames import (
     attach,
     document_key,
+    join_few,
     per_partition,
     store,
     text_or_empty,
@@ -30,6 +31,10 @@ SHINGLES_PER_ROW = 32
 # The length, in 64-bit words, of the bitmaps that rule out pairs before their texts are read.
 BITMAP_WORDS = 16
 
+# Shingles are cut from UTF-16, where finding one does not mean scanning up to it. As in Java, a
+# character beyond U+FFFF therefore counts as two.
+_UNITS = "encode(make_valid_utf8({}), 'UTF-16LE')"
+
 
 class LineResemblance(NamedTuple):
     """When lines are linked, and how hard to look for the links.
@@ -37,12 +42,13 @@ class LineResemblance(NamedTuple):
     Lines are linked if their sets of `shingle_chars`-character shingles have a Jaccard similarity
     of `threshold` or more. There are as many bands of `band_size` minima as it takes for a pair
     just at the threshold to be missed with a chance of `miss_rate`; closer pairs are missed far
-    less. A tile holds two blocks of about `block_lines` each.
+    less. Longer bands cost more minima and let fewer lines meet by chance, which pays off for
+    billions of lines. A tile holds two blocks of about `block_lines` each.
     """
 
-    shingle_chars: int = 9
+    shingle_chars: int = 10
     threshold: float = 0.8
-    band_size: int = 4
+    band_size: int = 3
     miss_rate: float = 0.01
     block_lines: int = 500
 
@@ -70,7 +76,7 @@ def duplicate_lines(
         .select("high", "low", "node", "is_candidate")
     )
     places = store(
-        lines.join(per_partition(suspects), ["high", "low"]).selectExpr(
+        join_few(lines, suspects, ["high", "low"]).selectExpr(
             "document", "line_no", "node", "if(is_candidate, line, NULL) AS text"
         )
     )
@@ -140,13 +146,12 @@ def _signatures(lines: DataFrame, resemblance: LineResemblance) -> DataFrame:
     """One `node` per distinct line, with its `n_copies` and its `bands`.
 
     Shingles are exploded and reduced within one stage of generated code, and only the minima are
-    shuffled. They are cut from UTF-16, where finding one does not mean scanning up to it. Each
-    minimum is taken after flipping the bits of the shingles' hashes by a mask of its own.
+    shuffled. Each is taken after flipping the bits of the shingles' hashes by a mask of its own.
     """
     size, threshold, band_size, miss_rate, _ = resemblance
     n_minima = band_size * buckets.bands_needed(threshold, band_size, miss_rate)
     exploded = (
-        lines.selectExpr("high", "low", "encode(make_valid_utf8(line), 'UTF-16LE') AS units")
+        lines.selectExpr("high", "low", f"{_UNITS.format('line')} AS units")
         .withColumn("last", F.expr(f"greatest(octet_length(units) - {2 * size} + 1, 1)"))
         .withColumn("start", F.expr(f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW}))"))
     )
@@ -166,28 +171,24 @@ def _signatures(lines: DataFrame, resemblance: LineResemblance) -> DataFrame:
     )
 
 
-def _with_shingles(rows: DataFrame, size: int, *text_cols: str) -> DataFrame:
-    """Replace lines by the 64-bit hashes of all their shingles; a short line is one shingle."""
-
-    def shingles(line: str) -> Column:
-        starts = f"sequence(1, greatest(octet_length({line}) - {4 * size} + 1, 1), 4)"
-        return F.expr(f"transform({starts}, at -> xxhash64(substring({line}, at, {4 * size})))")
+def _shingle_set(line: str, size: int) -> Column:
+    """The 64-bit hashes of all distinct shingles of a line; a short line is one shingle.
 
-    fixed_width = {name: F.encode(F.make_valid_utf8(name), "UTF-32") for name in text_cols}
-    return rows.withColumns(fixed_width).withColumns({name: shingles(name) for name in text_cols})
+    The outer lambda holds the encoded line, which Spark would otherwise copy for every shingle.
+    """
+    starts = f"sequence(1, greatest(octet_length(units) - {2 * size} + 1, 1), 2)"
+    hashes = f"transform({starts}, at -> xxhash64(substring(units, at, {2 * size})))"
+    return F.expr(f"transform(array({_UNITS.format(line)}), units -> array_distinct({hashes}))[0]")
 
 
 def _confirmed(edges: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """The edges whose whole sets reach the threshold. Sizes are stored, to be computed once."""
-    sizes = store(
-        _with_shingles(edges, size, "text_a", "text_b").selectExpr(
-            "a",
-            "b",
-            "bigint(size(array_intersect(text_a, text_b))) AS n_common",
-            "bigint(size(array_union(text_a, text_b))) AS n_all",
-        )
-    )
-    return sizes.where(f"{threshold.denominator} * n_common >= {threshold.numerator} * n_all")
+    sets = edges.withColumns({f"set_{end}": _shingle_set(f"text_{end}", size) for end in "ab"})
+    n_summed = "bigint(size(set_a)) + size(set_b) AS n_summed"
+    sizes = store(sets.selectExpr("a", "b", n_summed, "size(array_union(set_a, set_b)) AS n_all"))
+    n_all = F.col("n_all").cast("long")
+    n_common = F.col("n_summed") - n_all
+    return sizes.where(threshold.denominator * n_common >= threshold.numerator * n_all)
 
 
 def _outsider_edges(
@@ -202,8 +203,7 @@ def _outsider_edges(
     involved = texts.join(unsettled.select("node").distinct(), "node")
     words = [f"word_{n}" for n in range(BITMAP_WORDS)]
     bitmaps = (
-        _with_shingles(involved, resemblance.shingle_chars, "text")
-        .selectExpr("node", "explode(array_distinct(text)) AS shingle")
+        involved.withColumn("shingle", F.explode(_shingle_set("text", resemblance.shingle_chars)))
         .selectExpr("node", f"pmod(shingle, {64 * BITMAP_WORDS}) AS bit")
         .groupBy("node")
         .agg(

@@ -17,7 +17,7 @@ def by_all_pairs(texts):
             if words(line):
                 first.setdefault(line, (doc_id, line_no))
     sets = {
-        place: {line[n : n + 9] for n in range(max(len(line) - 8, 1))}
+        place: {line[n : n + 10] for n in range(max(len(line) - 9, 1))}
         for line, place in first.items()
     }
     keeper, rows = components_of_all_pairs(sets, "0.8"), []
