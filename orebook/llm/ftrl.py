@@ -13,7 +13,7 @@ class FtrlRates(NamedTuple):
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 8.0
     l2: float = 0.0
 
 

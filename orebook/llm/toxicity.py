@@ -29,8 +29,6 @@ MAX_SKIP = 2
 # The value of a pair and of the bias, where a term has 1. Pairs are many, and mostly noise.
 PAIR_VALUE = 0.3
 BIAS_VALUE = 3.0
-# A text with more features than this is scaled to the same norm, so that noise does not add up.
-FULL_VALUE_FEATURES = 1_000
 # The sampled labels are broadcast, so their number has a limit.
 MAX_EXAMPLES_LIMIT = 5_000_000
 
@@ -110,10 +108,10 @@ def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
 
 
 def _scores(model: Broadcast, texts: pa.Array) -> pa.Array:
-    weights = np.bincount(*model.value, minlength=BIAS_SLOT + 1)
+    weighted, weights = model.value
+    effects = np.bincount(weighted, weights * _feature_values(weighted), minlength=BIAS_SLOT + 1)
     rows, slots = hashed_features(texts)
-    values = _feature_values(slots, np.bincount(rows)[rows])
-    return pa.array(sigmoid(np.bincount(rows, weights[slots] * values)))
+    return pa.array(sigmoid(np.bincount(rows, effects[slots])))
 
 
 def _learn_shard(
@@ -129,7 +127,7 @@ def _learn_shard(
     for _ in range(epochs):
         for index in shuffler.permutation(len(examples)):
             slots = examples[index].astype(np.intp)
-            learner.learn(slots, _feature_values(slots, len(slots)), labels[index])
+            learner.learn(slots, _feature_values(slots), labels[index])
     slots, weights = learner.nonzero_weights()
     yield pa.record_batch({"slot": slots, "weight": weights.astype(np.float64)})
 
@@ -162,7 +160,6 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.rows[pc.list_parent_indices(in_order).to_numpy()], in_order.flatten().to_numpy()
 
 
-def _feature_values(slots: np.ndarray, n_features: np.ndarray | int) -> np.ndarray:
-    scale = np.sqrt(np.minimum(1.0, FULL_VALUE_FEATURES / n_features))
-    by_kind = np.array([1.0, PAIR_VALUE, BIAS_VALUE])[slots >> SLOT_BITS]
-    return np.where(slots == BIAS_SLOT, by_kind, by_kind * scale).astype(np.float32)
+def _feature_values(slots: np.ndarray) -> np.ndarray:
+    """Values are not scaled by length, so that a long clean text cannot hide a toxic passage."""
+    return np.array([1.0, PAIR_VALUE, BIAS_VALUE], np.float32)[slots >> SLOT_BITS]
