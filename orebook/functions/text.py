@@ -60,6 +60,13 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def parse_whole(text: ColumnOrName) -> Column:
+    """A bigint from a whole number, even one written like `123.000`; null from anything else."""
+    text = as_column(text)
+    without_zeros = F.regexp_replace(text, r"(?<=\d)\.0*+\z", "")
+    return F.coalesce(text.try_cast("bigint"), without_zeros.try_cast("bigint"))
+
+
 def true_labels(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition holds, in order and joined by commas; null if none does."""
     labels = [F.when(holds, label) for label, holds in conditions.items()]
@@ -73,9 +80,14 @@ def _plain_letters() -> dict[str, str]:
     return {char: base.upper() for char, base in bases.items() if base.isascii() and base.isalpha()}
 
 
-def name_key(name: ColumnOrName) -> Column:
-    """A name reduced to upper-case words, free of accents, punctuation and odd spacing."""
+def name_key(name: ColumnOrName, any_script: bool = False) -> Column:
+    """A name reduced to upper-case words, free of accents, punctuation and odd spacing.
+
+    Only Latin letters count, unless `any_script` is set.
+    """
     letters = _plain_letters()
     unmarked = F.regexp_replace(name, r"\p{M}+", "")
     folded = F.translate(unmarked, "".join(letters), "".join(letters.values()))
-    return F.trim(F.regexp_replace(folded, "[^A-Z0-9]+", " "))
+    other_letters = r"[\p{L}&&[^\p{IsLatin}\p{IsCommon}]]" if any_script else ""
+    words = F.trim(F.regexp_replace(folded, f"[^A-Z0-9{other_letters}]+", " "))
+    return F.upper(words) if any_script else words

@@ -4,8 +4,10 @@ The model is that of Fellegi and Sunter ("A Theory for Record Linkage", 1969). N
 only in case, accents or punctuation are surely one holder, and show what a match looks like in
 terms of shared processes, states and substances. Names paired by chance show what a non-match
 looks like. Names that are a typo apart, or extend one another, are then weighed against both.
+Short names are alike by chance more often, so their pairs are a kind with odds of its own.
 """
 
+import math
 from collections import Counter, defaultdict
 from functools import partial
 
@@ -19,7 +21,7 @@ from orebook.operators.columns import union_all
 from orebook.operators.dedup import keep_first
 from orebook.operators.graphs import connected_components
 from orebook.operators.joins import lookup_join
-from orebook.operators.missing import drop_incomplete, sentinel_to_null
+from orebook.operators.missing import sentinel_to_null
 from orebook.operators.similarity import edit_distance_pairs
 from orebook.plans.holders.names import (
     MAX_TYPOS,
@@ -34,15 +36,15 @@ SURE, CHANCE = "respelt", "chance"
 MIN_PROBABILITY = 0.5
 EM_STEPS = 100
 
-# What is observed about a `rare` name and the more `common` one that it may stand for.
+# What is observed about the traits of a rare name, beside the commoner one that it may stand for.
 _EVIDENCE = (
-    "shares_process IS NOT NULL",
-    "(rare.states & ~common.states) = 0",
-    "(rare.substances & ~common.substances) = 0",
-    "rare.n_records * 4 <= common.n_records",
+    "bool_or(trait.kind = 'process' AND is_shared)",
+    "bool_and(trait.kind != 'state' OR is_shared)",
+    "bool_and(trait.kind != 'substance' OR is_shared)",
+    "is_much_rarer",
 )
 _N_PATTERNS = 2 ** len(_EVIDENCE)
-_N_KINDS = 3 + MAX_TYPOS
+_N_KINDS = 2 + 2 * (MAX_TYPOS + 1)
 
 
 def resolve_holders(records: DataFrame) -> DataFrame:
@@ -57,13 +59,12 @@ def resolve_holders(records: DataFrame) -> DataFrame:
         .groupBy("nome", *PROCESS_KEY, "uf", "subs")
         .agg(F.count("*").alias("n_records"))
     )
-    holdings = drop_incomplete(mentions, PROCESS_KEY).select("nome", *PROCESS_KEY).distinct()
-    names, holdings = run_together(
+    names, traits = run_together(
         records.sparkSession,
         lambda: materialize(_name_profiles(mentions)),
-        partial(materialize, holdings),
+        lambda: materialize(_traits(mentions)),
     )
-    pairs = materialize(_with_patterns(_pairs(names, holdings), holdings))
+    pairs = materialize(_with_patterns(_pairs(names), traits))
     counts = pairs.groupBy("match_kind", "pattern").count()
     chances = match_probabilities(collect_bounded(counts, _N_KINDS * _N_PATTERNS, "patterns"))
     probability = F.lit(None)
@@ -99,25 +100,40 @@ def match_probabilities(counts: list[tuple[str, int, int]]) -> dict[str, list[fl
 
 
 def _smoothed(patterns: Counter) -> list[float]:
+    """Each pattern's share. One more pair is spread over them as if the bits were independent."""
     total = patterns.total() + 1
-    return [(patterns[pattern] + 1 / _N_PATTERNS) / total for pattern in range(_N_PATTERNS)]
+
+    def bit_share(pattern: int, bit: int) -> float:
+        agreeing = sum(n for other, n in patterns.items() if not (other ^ pattern) >> bit & 1)
+        return (agreeing + 0.5) / total
+
+    def prior(pattern: int) -> float:
+        return math.prod(bit_share(pattern, bit) for bit in range(len(_EVIDENCE)))
+
+    return [(patterns[pattern] + prior(pattern)) / total for pattern in range(_N_PATTERNS)]
 
 
 def _name_profiles(mentions: DataFrame) -> DataFrame:
-    """One row per name, with its sets of states and substances hashed into 64 bits each."""
-    bits = "coalesce(bit_or(IF({0} IS NULL, 0L, shiftleft(1L, pmod(hash({0}), 64)))), 0L)"
-    names = mentions.groupBy("nome").agg(
-        F.sum("n_records").alias("n_records"),
-        F.expr(bits.format("uf")).alias("states"),
-        F.expr(bits.format("subs")).alias("substances"),
-    )
-    key = name_key(F.coalesce(ungarble("nome"), "nome"))
-    profile = F.struct("nome", "n_records", "states", "substances")
-    return with_usual_spelling(names.withColumn("name_key", key)).withColumn("profile", profile)
+    """One row per name, in any script. One without letters or digits is its own key."""
+    names = mentions.groupBy("nome").agg(F.sum("n_records").alias("n_records"))
+    worded = names.withColumn("name_key", name_key(F.coalesce(ungarble("nome"), "nome"), True))
+    keyed = worded.withColumn("name_key", F.expr("IF(name_key = '', nome, name_key)"))
+    profile = F.struct("nome", "n_records", F.length("name_key").alias("length"))
+    return with_usual_spelling(keyed).withColumn("profile", profile)
+
+
+def _traits(mentions: DataFrame) -> DataFrame:
+    """Each process, state and substance of each name as a `trait`.
+
+    The name itself is one too, so that a name of which nothing else is known is still weighed.
+    """
+    values = "map('process', numero || '/' || ano, 'state', uf, 'substance', subs, 'name', nome)"
+    traits = mentions.selectExpr("nome", f"explode({values}) AS (kind, value)")
+    return traits.dropna().select("nome", F.struct("kind", "value").alias("trait")).distinct()
 
 
-def _pairs(names: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The pairs to weigh, as the profiles `rare` and `common` with their `match_kind`."""
+def _pairs(names: DataFrame) -> DataFrame:
+    """The pairs to weigh: a rarer `nome`, a commoner `matched_nome` and their `match_kind`."""
     usual = names.where("nome = usual_nome").select("name_key", "profile")
     respelt = lookup_join(
         names.where("nome != usual_nome").selectExpr("name_key", "profile AS a"),
@@ -127,14 +143,19 @@ def _pairs(names: DataFrame, holdings: DataFrame) -> DataFrame:
     others = run_together(
         names.sparkSession,
         partial(_chance_pairs, usual),
-        partial(_typos, usual),
-        partial(_extensions, usual, holdings),
+        *(partial(_typos, usual, n_edits) for n_edits in range(1, MAX_TYPOS + 1)),
+        partial(_extensions, usual),
     )
     pairs = union_all([respelt, *others])
     a_is_rarer = "(-a.n_records, a.nome) > (-b.n_records, b.nome)"
+    is_short = f"least(a.length, b.length) < {MIN_COMPARED_LENGTH}"
+    is_weighed = f"match_kind NOT IN ('{SURE}', '{CHANCE}')"
     return materialize(
         pairs.selectExpr(
-            f"IF({a_is_rarer}, a, b) AS rare", f"IF({a_is_rarer}, b, a) AS common", "match_kind"
+            f"IF({a_is_rarer}, a.nome, b.nome) AS nome",
+            f"IF({a_is_rarer}, b.nome, a.nome) AS matched_nome",
+            f"match_kind || IF({is_short} AND {is_weighed}, '_short', '') AS match_kind",
+            "least(a.n_records, b.n_records) * 5 <= a.n_records + b.n_records AS is_much_rarer",
         )
     )
 
@@ -147,11 +168,15 @@ def _chance_pairs(usual: DataFrame) -> DataFrame:
     return neighbours.where("b IS NOT NULL").withColumn("match_kind", F.lit(CHANCE))
 
 
-def _typos(usual: DataFrame) -> DataFrame:
-    """Names a few edits apart. A different number is not a typo: it marks a sister company."""
-    keys = usual.select("name_key").where(F.length("name_key") >= MIN_COMPARED_LENGTH)
+def _typos(usual: DataFrame, n_edits: int) -> DataFrame:
+    """Names so many edits apart. Typos leave most of a name intact, and change no number in it.
+
+    A different number marks a sister company.
+    """
+    keys = usual.select("name_key").where(F.length("name_key") > 2 * n_edits)
     return (
-        edit_distance_pairs(keys, MAX_TYPOS)
+        edit_distance_pairs(keys, n_edits)
+        .where(F.col("n_edits") == n_edits)
         .where("regexp_replace(text_a, '[^0-9]', '') = regexp_replace(text_b, '[^0-9]', '')")
         .join(usual.toDF("text_a", "a"), "text_a")
         .join(usual.toDF("text_b", "b"), "text_b")
@@ -159,35 +184,29 @@ def _typos(usual: DataFrame) -> DataFrame:
     )
 
 
-def _extensions(usual: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Names that add words to the shortest name on one of their processes."""
-    long_enough = usual.where(F.length("name_key") >= MIN_COMPARED_LENGTH)
-    held = lookup_join(holdings, long_enough.withColumn("nome", F.col("profile.nome")), ["nome"])
-    shortest = keep_first(held, PROCESS_KEY, [F.length("name_key"), "name_key"])
-    stems = materialize(shortest.selectExpr(*PROCESS_KEY, "name_key AS stem", "profile AS b"))
-    return (
-        lookup_join(held, stems, PROCESS_KEY)
-        .where(f"length(name_key) > length(stem) + {MAX_TYPOS}")
-        .where("startswith(name_key, stem || ' ')")
-        .selectExpr("profile AS a", "b", "'extended' AS match_kind")
-        .distinct()
+def _extensions(usual: DataFrame) -> DataFrame:
+    """Names that add words to another name, found by joining on each run of leading words."""
+    stems = (
+        usual.selectExpr("name_key", "profile AS a", "posexplode(split(name_key, ' '))")
+        .withColumn("stem", F.expr("substring_index(name_key, ' ', pos)"))
+        .where(f"pos > 0 AND length(name_key) > length(stem) + {MAX_TYPOS}")
     )
+    extended = lookup_join(stems.select("stem", "a"), usual.toDF("stem", "b"), ["stem"])
+    return extended.selectExpr("a", "b", "'extended' AS match_kind")
 
 
-def _with_patterns(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Replace the profiles by the pair's names and its evidence as the bits of a `pattern`."""
-    pairs = pairs.selectExpr("*", "rare.nome AS nome", "common.nome AS matched_nome")
-    names = ["nome", "matched_nome"]
-    of_common = holdings.withColumnRenamed("nome", "matched_nome")
-    sharing = (
-        lookup_join(holdings, pairs.select(*names), ["nome"])
-        .join(of_common, ["matched_nome", *PROCESS_KEY], "left_semi")
-        .selectExpr(*names, "TRUE AS shares_process")
-        .distinct()
-    )
+def _with_patterns(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each pair's evidence as the bits of a `pattern`, from the exact traits of both names."""
+    of_common = traits.selectExpr("nome AS matched_nome", "trait", "TRUE AS is_shared")
     pattern = " + ".join(f"IF({holds}, {1 << bit}, 0)" for bit, holds in enumerate(_EVIDENCE))
-    weighed = pairs.join(sharing, names, "left")
-    return weighed.selectExpr(*names, "match_kind", f"{pattern} AS pattern")
+    return (
+        lookup_join(traits, pairs, ["nome"])
+        .join(of_common, ["matched_nome", "trait"], "left")
+        .fillna({"is_shared": False})
+        .groupBy(*pairs.columns)
+        .agg(F.expr(f"{pattern} AS pattern"))
+        .drop("is_much_rarer")
+    )
 
 
 def _identities(names: DataFrame) -> DataFrame:

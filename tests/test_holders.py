@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pandas._libs.parsers import STR_NA_VALUES
 
 from orebook.plans.holders import queries
@@ -41,13 +42,14 @@ def test_transfer_reach(spark, data_dir):
     assert_rows(queries.transfer_reach(spark, data_dir), expected)
 
 
-def test_context_tells_misspellings_from_lookalike_firms(spark):
+@pytest.mark.parametrize(("form", "n_letters"), [("MINERAÇÃO {} LTDA", 10), ("{}", 8)])
+def test_context_tells_misspellings_from_lookalike_firms(spark, form, n_letters):
     # All names are made up. Each firm has a misspelling and a rival whose name is just as close.
     draw = random.Random(6)
     records, firms = [], []
     for firm in range(150):
-        word = "".join(draw.choices("ABCDEFGHIJKLMNOP", k=10))
-        name, typo, rival = (f"MINERAÇÃO {stem} LTDA" for stem in (word, word[1:], word + "X"))
+        word = "".join(draw.choices("ABCDEFGHIJKLMNOP", k=n_letters))
+        name, typo, rival = map(form.format, (word, word[1:], word + "X"))
         firms.append((name, typo, rival))
         for offset, holder in enumerate([name, rival]):
             for process in range(6):
@@ -63,6 +65,25 @@ def test_context_tells_misspellings_from_lookalike_firms(spark):
     assert sum(holder_of[rival] != holder_of[name] for name, _, rival in firms) >= 0.95 * len(firms)
 
 
+def test_evidence_is_exact_and_every_name_gets_an_identity(spark):
+    # All names are made up. The respelt firms show the model what a match looks like.
+    draw, records = random.Random(7), []
+    for firm in range(60):
+        name = "".join(draw.choices("ABCDEFGHIJKLMNOP", k=12))
+        place = {"numero": 100 + firm, "uf": draw.choice(STATES), "subs": name[0]}
+        records += [place | {"nome": name}] * 5 + [place | {"nome": name.title()}]
+    records += [{"nome": name, "uf": "MG"} for name in ("SERRA AZUL MINERIOS", "RIO SECO")] * 9
+    variants = {"SERRA AZUL MINERIOS DO NORTE": "MG", "SERRA AZUL MINERIO": "MG"}
+    variants |= {"TERRA AZUL MINERIOS": "MT", "矿业公司": "AC", "Рудник": "AC", "РУДНИК": "AC"}
+    records += [{"nome": name, "uf": uf} for name, uf in (variants | {"***": "AC"}).items()]
+    resolved = {row.nome: row for row in resolve_holders(raw_claims(spark, *records)).collect()}
+    assert resolved.keys() == {record["nome"] for record in records}
+    assert resolved["SERRA AZUL MINERIOS DO NORTE"].holder_nome == "SERRA AZUL MINERIOS"
+    elsewhere, same_state = resolved["TERRA AZUL MINERIOS"], resolved["SERRA AZUL MINERIO"]
+    assert (elsewhere.probability or 0) < same_state.probability
+    assert [resolved[name].n_names for name in ("Рудник", "矿业公司", "***")] == [2, 1, 1]
+
+
 def test_identities_keep_spellings_together(spark, data_dir):
     resolved = queries.resolve_holders(spark, data_dir)
     spellings = queries.holder_spellings(spark, data_dir).join(resolved, "nome")
