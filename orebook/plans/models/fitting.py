@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orebook.operators.joins import lookup_join
-from orebook.runtime import materialize
+from orebook.runtime import materialize, scratch_folder
+from orebook.sinks.targets import ParquetTarget, publish_tables
 
 logger = logging.getLogger(__name__)
 
@@ -24,10 +25,16 @@ class Scored(NamedTuple):
     predictions: DataFrame
     quality: DataFrame
 
-    def reported(self, model_name: str) -> DataFrame:
-        """Log the quality, and return the predictions."""
-        logger.info("%s: %s", model_name, self.quality.first().asDict())
-        return self.predictions
+    def reported(self, model_name: str, output: str | None = None) -> DataFrame:
+        """Publish the tables `predictions` and `quality` together, and return the former.
+
+        They go to the Parquet target `output`, or else to a scratch folder named after the model.
+        """
+        spark = self.predictions.sparkSession
+        output = output or scratch_folder(spark, model_name)
+        stored = publish_tables(self._asdict(), ParquetTarget(spark, output))
+        logger.info("%s, stored in %s: %s", model_name, output, stored["quality"].first().asDict())
+        return stored["predictions"]
 
 
 def split_by_process(is_labelled: Column) -> Column:

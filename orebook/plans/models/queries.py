@@ -1,4 +1,4 @@
-"""Queries that train a model on the tables and apply it. Held-out quality goes to the log."""
+"""Queries that train a model on the tables and apply it. Held-out quality is stored beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,20 +10,22 @@ from orebook.plans.models import area, phase_change, segments, use
 from orebook.runtime import run_together
 
 
-def impute_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_use(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A predicted kind of use for every process, including those where the register lacks it."""
-    return use.impute_use(summarize_processes(spark, data_dir)).reported("impute_use")
+    return use.impute_use(summarize_processes(spark, data_dir)).reported("impute_use", output)
 
 
-def estimate_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The expected area of every claim, and whether its stated area is suspiciously large."""
-    return area.estimate_area(read_clean(spark, data_dir)).reported("estimate_area")
+    return area.estimate_area(read_clean(spark, data_dir)).reported("estimate_area", output)
 
 
-def predict_phase_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_phase_change(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The chance that each process is in another phase at its state's next release."""
     scored = phase_change.predict_phase_change(read_history(spark, data_dir))
-    return scored.reported("predict_phase_change")
+    return scored.reported("predict_phase_change", output)
 
 
 def holder_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,5 +37,5 @@ def _cluster(points: DataFrame, n_segments: int) -> DataFrame:
         k_means = KMeans(k=n_segments, predictionCol="segment", seed=seed, maxIter=300, tol=1e-3)
         model = k_means.fit(vectors)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(vectors)
+            return model.transform(vectors)
+    raise RuntimeError(f"a segment stayed empty in each of {MAX_STARTS} starts")

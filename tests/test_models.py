@@ -1,5 +1,7 @@
 """Held-out quality is recomputed here from the predictions, and must match what a model reports."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -14,6 +16,7 @@ from orebook.plans.models.area import estimate_area
 from orebook.plans.models.phase_change import predict_phase_change
 from orebook.plans.models.segments import MEASURES, holder_segments
 from orebook.plans.models.use import impute_use
+from orebook.sinks.targets import ParquetTarget
 from tests.support.builders import claim_history, raw_claims
 from tests.support.compare import assert_rows
 from tests.support.session import data_folder
@@ -104,3 +107,17 @@ def test_segments_are_settled(spark, data_dir):
 def test_quality_report_covers_each_supervised_model(spark):
     report = queries.model_quality(spark, data_folder("sf0.001"))
     assert sorted(row.metric for row in report.collect()) == ["accuracy", "log_rmse", "roc_area"]
+
+
+def test_quality_is_stored_beside_the_predictions(spark, tmp_path):
+    predictions = queries.impute_use(spark, data_folder("sf0.001"), str(tmp_path))
+    stored, quality = ParquetTarget(spark, str(tmp_path)).read_together("predictions", "quality")
+    assert stored.count() == predictions.count() > 0
+    assert quality.count() == 1
+
+
+def test_a_segment_that_stays_empty_is_an_error(spark, monkeypatch):
+    lopsided = SimpleNamespace(summary=SimpleNamespace(clusterSizes=[9, 0]))
+    monkeypatch.setattr("pyspark.ml.clustering.KMeans.fit", lambda *_: lopsided)
+    with pytest.raises(RuntimeError, match="stayed empty"):
+        queries.holder_segments(spark, data_folder("sf0.001"))
