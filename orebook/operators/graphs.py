@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orebook.operators.columns import union_all
 from orebook.operators.joins import lookup_join
 from orebook.runtime import materialize, save_parquet, scratch_folder
 
 # How many Arrow batches of edges a task contracts at a time, which bounds its memory.
 CHUNK_BATCHES = 100
+# More hops in one plan save stored tables, but the plan grows with their square.
+HOPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame, chunk_batches: int = CHUNK_BATCHES) -> DataFrame:
@@ -82,25 +85,30 @@ def _lowest_reachable(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndar
     return root
 
 
-def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def shortest_hops(
+    edges: DataFrame, origins: DataFrame, hops_per_pass: int = HOPS_PER_PASS
+) -> DataFrame:
     """Every `node` that directed edges lead to from `origins`, with its least number of `hops`.
 
-    `via` is the lowest node one hop nearer that leads to it, and null for an origin. Each layer of
-    the breadth-first search is stored once, so plans stay flat however deep the search goes.
-    `edges` is read once per layer and should be a stored table.
+    `via` is the lowest node one hop nearer that leads to it, and null for an origin. Each pass
+    takes several hops over one shuffle of the edges, and then drops the edges into the nodes that
+    it reached. So no pass looks at earlier ones, and the edges dwindle as the search goes on.
     """
     spark = edges.sparkSession
     folder = scratch_folder(spark, "hops")
     no_node = F.lit(None).cast(edges.schema["src"].dataType)
-    layer = origins.toDF("node").withColumns({"hops": F.lit(0), "via": no_node})
-    for hops in count(1):
-        frontier = save_parquet(layer, f"{folder}/{hops}")
-        reached = spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
-        if frontier.isEmpty():
-            return reached
-        layer = (
-            lookup_join(edges, frontier.selectExpr("node AS src"), ["src"], "left_semi")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
-            .join(reached, "node", "left_anti")
-        )
+    start = origins.toDF("node").withColumns({"hops": F.lit(0), "via": no_node})
+    reached = save_parquet(start, f"{folder}/0")
+    for depth in count(0, hops_per_pass):
+        layers = [reached.where(F.col("hops") == depth)]
+        if layers[0].isEmpty():
+            return spark.read.schema(reached.schema).parquet(folder, recursiveFileLookup=True)
+        settled = reached.selectExpr("node AS dst")
+        edges = materialize(edges.select("src", "dst").join(settled, "dst", "left_anti"))
+        for hops in range(depth + 1, depth + hops_per_pass + 1):
+            steps = edges.join(layers[-1].selectExpr("node AS src"), "src", "left_semi")
+            ways = steps.groupBy("dst").agg(F.lit(hops), F.min("src"))
+            layers.append(ways.toDF("node", "hops", "via"))
+        shortest = F.min(F.struct("hops", "via")).alias("way")
+        nearest = union_all(layers[1:]).groupBy("node").agg(shortest).select("node", "way.*")
+        reached = save_parquet(nearest, f"{folder}/{depth + hops_per_pass}")

@@ -49,11 +49,14 @@ class StreamTable:
     """A table that one stream fills, together with that stream's saved progress.
 
     Each batch is written as a layer, so its cost does not depend on the size of the table. In a
-    table with keys, a later layer's row replaces an earlier one's. Layers are merged into one when
-    there are `max_layers` of them.
+    table with keys, a later layer's row replaces an earlier one's. When the latest `max_layers`
+    layers are of one tier they are merged into one of the next, and older layers are left alone.
+    So a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_layers: int = MAX_LAYERS):
+        if max_layers < 2:
+            raise ValueError("it takes at least two layers to merge")
         self._log = CommitLog(spark, root)
         self._max_layers = max_layers
 
@@ -87,13 +90,16 @@ class StreamTable:
             rows.write.format("noop").mode("append").save()
             return
         layers = base.content.get("layers", [])
-        if len(layers) >= self._max_layers:
-            layers = [self._write_layer(self._merged(base.content))]
+        tiers, n = base.content.get("tiers", [0] * len(layers)), self._max_layers
+        while len(tiers) >= n and tiers[-n] == tiers[-1]:
+            merged = self._write_layer(self._merged(base.content | {"layers": layers[-n:]}))
+            layers, tiers = [*layers[:-n], merged], [*tiers[:-n], tiers[-1] + 1]
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         content = {
             "batch_id": batch_id,
             "keys": list(keys),
             "layers": [*layers, self._write_layer(numbered)],
+            "tiers": [*tiers, 0],
             "schema": numbered.schema.jsonValue(),
         }
         self._log.append(base, content)

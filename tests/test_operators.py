@@ -215,6 +215,14 @@ def test_shortest_hops_follow_direction_and_survive_cycles(spark):
     assert_rows(shortest_hops(df, origins.limit(0)), [])
 
 
+def test_a_deep_search_stores_a_table_per_pass_and_not_per_hop(spark):
+    edges = [(n, n + step) for n in range(40) for step in (-3, 1)] + [(5, 9), (4, 9), (20, 22)]
+    df = materialize(spark.createDataFrame(edges, "src bigint, dst bigint"))
+    found = shortest_hops(df, spark.range(1))
+    assert_rows(found, [(node, *way) for node, way in by_hand.hops_from(0, edges).items()])
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) <= 8
+
+
 @pytest.mark.parametrize(("max_edits", "bucket_rows"), [(1, 6), (2, 6), (2, 1000), (3, 40)])
 def test_edit_distance_pairs_are_exact_however_often_buckets_split(spark, max_edits, bucket_rows):
     draw = random.Random(4)
