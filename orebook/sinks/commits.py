@@ -40,11 +40,13 @@ class CommitLog:
             return Commit(int(names[-1].removesuffix(".json")), json.loads(file.read()))
 
     def append(self, base: Commit, content: dict) -> None:
-        """Make `content` current, provided that `base` still is."""
-        if self.latest().number != base.number:
-            raise ConcurrentWriteError(f"{self.root} changed while it was being written")
-        with atomic_writer(f"{self.root}/commits/{base.number + 1:012d}.json") as file:
-            file.write(json.dumps(content).encode())
+        """Make `content` current, provided that `base` still is: only one commit can follow it."""
+        path = f"{self.root}/commits/{base.number + 1:012d}.json"
+        try:
+            with atomic_writer(path, replace=False) as file:
+                file.write(json.dumps(content).encode())
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.root} changed while it was being written") from error
 
     def scan(self, folders: Sequence[str], schema: dict, **options: str) -> DataFrame:
         """Read folders under the root, given the JSON form of their schema."""

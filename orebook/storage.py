@@ -1,5 +1,6 @@
 """Byte-level access to shared storage, usable both in tasks and while planning a job."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -50,8 +51,13 @@ def child_names(folder: str) -> list[str]:
 
 
 @contextmanager
-def atomic_writer(location: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name, and take the final name only once the file is complete."""
+def atomic_writer(location: str, replace: bool = True) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name, and take the final name only once the file is complete.
+
+    Without `replace`, a file that has the name by then raises `FileExistsError`. Of two racing
+    writers exactly one succeeds on a mounted file system and on HDFS. An object store has no such
+    rename, so there a writer can slip in between the check and the move.
+    """
     system, path = locate(location)
     folder = path.rpartition("/")[0]
     partial = f"{folder}/.{uuid.uuid4().hex}.part"
@@ -59,8 +65,19 @@ def atomic_writer(location: str) -> Iterator[pa.NativeFile]:
     try:
         with system.open_output_stream(partial, compression=None) as stream:
             yield stream
-        system.move(partial, path)
-    except BaseException:
+        if replace:
+            system.move(partial, path)
+        else:
+            _name_if_absent(system, partial, path)
+    finally:
         with suppress(OSError):
             system.delete_file(partial)
-        raise
+
+
+def _name_if_absent(system: fs.FileSystem, partial: str, path: str) -> None:
+    if isinstance(system, fs.LocalFileSystem):
+        os.link(partial, path)
+    elif system.get_file_info(path).is_file:
+        raise FileExistsError(path)
+    else:
+        system.move(partial, path)
