@@ -15,12 +15,16 @@ from orebook.operators.missing import drop_incomplete
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A text column of at most `width` characters or, without a width, a double."""
+    """A text column of at most `width` characters or, without a width, a double.
+
+    A database pads a `fixed` column to its width.
+    """
 
     name: str
     width: int | None = None
     required: bool = False
     default: float | None = None
+    fixed: bool = False
 
 
 @dataclass(frozen=True)

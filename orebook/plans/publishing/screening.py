@@ -13,6 +13,7 @@ from orebook.operators.joins import lookup_join
 from orebook.plans.claims.summary import CLAIM_ORDER, project_phases, summarize_processes
 from orebook.register import FASES, PROCESSOS
 from orebook.runtime import materialize, run_together, scratch_scope
+from orebook.sinks.database import DatabaseTarget
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import Target, read_or_empty
 
@@ -31,6 +32,22 @@ class Screened(NamedTuple):
         """The same rows, computed once for both their publication and their report."""
         return Screened(self.spec, materialize(self.rows))
 
+    def without_padded_twins(self) -> "Screened":
+        """Of valid rows whose keys differ only in trailing spaces, accept just the lowest.
+
+        SQL takes such keys for equal. Only the few padded keys are grouped.
+        """
+        key = self.spec.primary_key
+        exact, trimmed = F.struct(*key), F.struct(*(F.rtrim(name).alias(name) for name in key))
+        rows = self.rows.withColumn("sql_key", trimmed)
+        valid = rows.where("reason IS NULL")
+        padded = materialize(valid.where(exact != trimmed).select("sql_key"))
+        twins = valid.join(padded, "sql_key", "left_semi")
+        lowest = materialize(twins.groupBy("sql_key").agg(F.min(exact).alias("lowest")))
+        reason = F.coalesce("reason", F.when(exact != F.col("lowest"), "padded_key"))
+        marked = rows.join(lowest, "sql_key", "left").withColumn("reason", reason)
+        return Screened(self.spec, marked.select(*self.rows.columns))
+
     def report_to(self, rejects: RejectLog) -> DataFrame:
         """Set the invalid rows aside, and return them."""
         return rejects.set_aside(self.spec.name, self.rows.where("reason IS NOT NULL"))
@@ -77,12 +94,16 @@ def publish_valid_rows(
 
     Both tables come from the same claims, so a child row has `no_parent` exactly if its parent is
     set aside. That makes the foreign key a join with the few rejects, not with the whole parent.
+    A database that is made to enforce the declared keys also ignores their trailing spaces.
     """
     key = parent.spec.primary_key
     lost = parent.report_to(rejects).selectExpr(*key, "'no_parent' AS loss")
     marked = lookup_join(child.rows, lost, key, "left")
     rows = marked.withColumn("reason", F.coalesce("reason", "loss")).drop("loss")
     child = Screened(child.spec, rows)
+    if isinstance(target, DatabaseTarget) and target.recreate:
+        parent, child = parent.without_padded_twins(), child.without_padded_twins()
+        parent.report_to(rejects)
     run_together(
         rejects.spark,
         lambda: target.publish({table.spec.name: table.valid for table in (parent, child)}),

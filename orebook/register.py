@@ -13,6 +13,8 @@ STATES = (
     "AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO", "MA", "MG", "MS", "MT", "PA",
     "PB", "PE", "PI", "PR", "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO",
 )
+# The states that make up the region of that name.
+LEGAL_AMAZON = ("AC", "AM", "AP", "MA", "MT", "PA", "RO", "RR", "TO")
 
 # What the source writes in a cell that has no value: "data not registered".
 PLACEHOLDER = "DADO NÃO CADASTRADO"
@@ -36,6 +38,15 @@ SOURCE_FIELDS = {
     "subs": "string",
     "uso": "string",
 }
+# Fields that cleaning discards, and that not every file has: a polygon's label, the date of a
+# visit, whether the claim is active, its height in metres, and a remark.
+OPTIONAL_FIELDS = {
+    "poligono": "string",
+    "vistoria": "date",
+    "ativo": "boolean",
+    "cota_m": "double",
+    "nota": "string",
+}
 TEXT_FIELDS = ("fase", "ult_evento", "nome", "subs", "uso")
 REQUIRED_FIELDS = ("numero", "ano", "nome", "fase", "uf")
 
@@ -59,13 +70,13 @@ PROCESS_ATTRIBUTES = ("nome", "subs", "uso", "cod_ult", "desc_ult")
 PROCESSOS = TableSpec(
     name="processos",
     columns=(
-        ColumnSpec("numero", width=6, required=True),
-        ColumnSpec("ano", width=4, required=True),
+        ColumnSpec("numero", width=6, required=True, fixed=True),
+        ColumnSpec("ano", width=4, required=True, fixed=True),
         ColumnSpec("nome", width=150, required=True),
         ColumnSpec("area_ha", default=0.0),
         ColumnSpec("subs", width=50),
         ColumnSpec("uso", width=50),
-        ColumnSpec("cod_ult", width=4),
+        ColumnSpec("cod_ult", width=4, fixed=True),
         ColumnSpec("desc_ult", width=100),
     ),
     primary_key=PROCESS_KEY,
@@ -75,12 +86,12 @@ PROCESSOS = TableSpec(
 FASES = TableSpec(
     name="fases",
     columns=(
-        ColumnSpec("numero", width=6, required=True),
-        ColumnSpec("ano", width=4, required=True),
-        ColumnSpec("mes", width=2),
-        ColumnSpec("dia", width=2),
+        ColumnSpec("numero", width=6, required=True, fixed=True),
+        ColumnSpec("ano", width=4, required=True, fixed=True),
+        ColumnSpec("mes", width=2, fixed=True),
+        ColumnSpec("dia", width=2, fixed=True),
         ColumnSpec("fase", width=50, required=True),
-        ColumnSpec("estado", width=2, required=True),
+        ColumnSpec("estado", width=2, required=True, fixed=True),
     ),
     primary_key=("numero", "ano", "fase", "estado"),
     parent=PROCESSOS,

@@ -5,13 +5,14 @@ retried task can insert its rows twice. Rows therefore go to staging tables in p
 counted there, and reach their tables in a single transaction inside the database.
 """
 
+import logging
 import math
-import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orebook.operators.constraints import (
     ConstraintError,
@@ -20,12 +21,19 @@ from orebook.operators.constraints import (
     check_primary_key,
 )
 from orebook.runtime import materialize, run_together, scratch_scope
+from orebook.sinks.sql import Connection, declared_columns, plain_name
+
+logger = logging.getLogger(__name__)
 
 BATCH_ROWS = 10_000
 MAX_CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
 # Without this, PostgreSQL runs each row of a batch as a statement of its own.
 _POSTGRESQL_PROPERTIES = {"reWriteBatchedInserts": "true"}
+_DESCRIPTION = (
+    "table_name string, column_name string, position int, data_type string, width int, "
+    "is_required boolean, in_primary_key boolean, parent_table string, n_values bigint"
+)
 
 
 class DatabaseTarget:
@@ -33,7 +41,8 @@ class DatabaseTarget:
 
     `properties` are JDBC connection properties, such as `user` and `password`. A table in `specs`
     has its keys checked before a publication and, if it does not exist, is created with its
-    constraints. `reader_role` is granted read access to the tables that are published.
+    constraints. If it exists but is defined otherwise, `recreate` has it replaced by the declared
+    one; without, a warning is logged. `reader_role` is granted read access to published tables.
     """
 
     def __init__(
@@ -45,46 +54,73 @@ class DatabaseTarget:
         reader_role: str | None = None,
         batch_rows: int = BATCH_ROWS,
         max_connections: int = MAX_CONNECTIONS,
+        recreate: bool = False,
     ):
         self.spark = spark
         self.url = url
-        self.reader_role = reader_role and _plain_name(reader_role)
+        self.reader_role = reader_role and plain_name(reader_role)
         defaults = _POSTGRESQL_PROPERTIES if url.startswith("jdbc:postgresql:") else {}
         self._properties = defaults | dict(properties or {})
         self._specs = {spec.name: spec for spec in specs}
         self._batch_rows = batch_rows
         self._max_connections = max_connections
+        self.recreate = recreate
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the rows of these tables, given parents first, in one transaction.
 
-        Tables are emptied rather than dropped, so grants, views and indexes survive.
+        Tables are emptied rather than dropped, so grants, views and indexes survive. A new table
+        without a spec takes its columns from the frame.
         """
         with scratch_scope(self.spark), ExitStack() as cleanup:
-            stored = {_plain_name(name): materialize(df) for name, df in tables.items()}
+            stored = {plain_name(name): materialize(df) for name, df in tables.items()}
             self._check_keys(stored)
             self._refill({name: self._stage(rows, cleanup) for name, rows in stored.items()})
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add all of `df`, exactly once, to an existing table. Columns match by name."""
-        name = _plain_name(name)
+        name = plain_name(name)
         with scratch_scope(self.spark), ExitStack() as cleanup:
             staging = self._stage(materialize(df), cleanup)
             with self._transaction() as connection:
                 connection.copy_by_name(staging, name)
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows. With `split_by`, a column of digits, ten tasks read a tenth each."""
-        slices = None
+        """A table's rows, without the padding of fixed columns.
+
+        A task per batch, up to the limit on connections, reads an even range of `split_by`, or
+        else of the first text or integer column.
+        """
         with self._transaction() as connection:
-            if not connection.has_table(_plain_name(name)):
+            if not connection.has_table(plain_name(name)):
                 raise LookupError(f"the database has no table {name}")
-            if split_by:
-                column = connection.quote(connection.column_names(name)[split_by.lower()])
-                endings = [f"{column} LIKE '%{digit}'" for digit in range(1, 10)]
-                slices = [*endings, f"({column} IS NULL OR NOT ({' OR '.join(endings)}))"]
+            n_rows = connection.count(name)
+            step = max(self._batch_rows, math.ceil(n_rows / self._max_connections))
+            ranges = connection.ranges(name, split_by, range(step, n_rows, step))
+            fixed = [c.column_name for c in connection.describe(name) if c.data_type == "CHAR"]
         properties = self._properties | {"fetchsize": str(self._batch_rows)}
-        return self.spark.read.jdbc(self.url, name, predicates=slices, properties=properties)
+        rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
+        return rows.withColumns({own: F.rtrim(own) for own in rows.columns if own.lower() in fixed})
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Stored copies of several tables, taken under a shared lock that holds writers off."""
+        with self._transaction() as connection:
+            if absent := [name for name in names if not connection.has_table(plain_name(name))]:
+                raise LookupError(f"the database has no table {', '.join(absent)}")
+            for name in reversed(names):
+                connection.execute(f"LOCK TABLE {name} IN SHARE MODE")
+            return [materialize(self.read(name)) for name in names]
+
+    def describe(self, *names: str) -> DataFrame:
+        """Each column of these tables as the database defines it, and its number of values."""
+        rows = []
+        with self._transaction() as connection:
+            for name in names:
+                spellings = connection.column_names(name)
+                for position, (column, *facts) in enumerate(connection.describe(name), start=1):
+                    counting = f"SELECT COUNT({connection.quote(spellings[column])}) FROM {name}"
+                    rows.append((name, column, position, *facts, connection.first_value(counting)))
+        return self.spark.createDataFrame(rows, _DESCRIPTION)
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
@@ -108,9 +144,7 @@ class DatabaseTarget:
     def _refill(self, staged: Mapping[str, str]) -> None:
         """Give each table the rows of its staging table, all in one transaction."""
         with self._transaction() as connection:
-            for name in staged:
-                if name in self._specs and not connection.has_table(name):
-                    connection.execute(_create_table(self._specs[name], connection))
+            self._define(staged, connection)
             for name in reversed(staged):
                 connection.execute(f"DELETE FROM {name}")
             for name, staging in staged.items():
@@ -118,6 +152,32 @@ class DatabaseTarget:
                 if self.reader_role:
                     connection.execute(f"GRANT SELECT ON {name} TO {self.reader_role}")
 
+    def _define(self, staged: Mapping[str, str], connection: Connection) -> None:
+        """Create the absent tables, and recreate the outdated ones for the same readers."""
+        readers = {name: connection.readers(name) for name in self._outdated(staged, connection)}
+        for name in reversed(readers):
+            connection.execute(f"DROP TABLE {name}")
+        for name in (name for name in staged if not connection.has_table(name)):
+            if name in self._specs:
+                connection.create(self._specs[name])
+            else:
+                like_staging = f"SELECT * FROM {staged[name]} WITH NO DATA"
+                connection.execute(f"CREATE TABLE {name} AS {like_staging}")
+            for reader in readers.get(name, ()):
+                connection.execute(f"GRANT SELECT ON {name} TO {reader}")
+
+    def _outdated(self, names: Iterable[str], connection: Connection) -> list[str]:
+        """The tables to recreate, parents first. A child must go when its parent does."""
+        outdated = []
+        for spec in (self._specs[name] for name in names if name in self._specs):
+            columns = connection.describe(spec.name)
+            loses_parent = spec.parent and spec.parent.name in outdated
+            if columns and (columns != declared_columns(spec) or loses_parent):
+                outdated.append(spec.name)
+        if outdated and not self.recreate:
+            logger.warning("Not defined as declared, and kept so: %s", ", ".join(outdated))
+        return outdated if self.recreate else []
+
     def _stage(self, rows: DataFrame, cleanup: ExitStack) -> str:
         """The name of a new staging table that holds exactly `rows`, until `cleanup` drops it."""
         n_rows = rows.count()
@@ -143,11 +203,11 @@ class DatabaseTarget:
                 connection.execute(f"DROP TABLE {staging}")
 
     @contextmanager
-    def _transaction(self) -> Iterator["_Connection"]:
+    def _transaction(self) -> Iterator[Connection]:
         with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
-                yield _Connection(connection)
+                yield Connection(connection)
                 connection.commit()
             except BaseException:
                 connection.rollback()
@@ -163,81 +223,6 @@ class DatabaseTarget:
         return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
 
 
-class _Connection:
-    """The few operations that are needed on an open `java.sql.Connection`."""
-
-    def __init__(self, connection):
-        self._connection = connection
-        self._metadata = connection.getMetaData()
-        self._quote_mark = self._metadata.getIdentifierQuoteString()
-
-    def quote(self, *names: str) -> str:
-        mark = self._quote_mark
-        return ", ".join(mark + name.replace(mark, mark * 2) + mark for name in names)
-
-    def execute(self, sql: str) -> None:
-        with closing(self._connection.createStatement()) as statement:
-            statement.execute(sql)
-
-    def count(self, table: str) -> int:
-        with closing(self._connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
-
-    def has_table(self, table: str) -> bool:
-        metadata = self._metadata
-        if metadata.storesUpperCaseIdentifiers():
-            table = table.upper()
-        elif metadata.storesLowerCaseIdentifiers():
-            table = table.lower()
-        place = self._connection.getCatalog(), self._connection.getSchema()
-        with closing(metadata.getTables(*place, table, None)) as matches:
-            while matches.next():
-                if matches.getString("TABLE_NAME") == table:
-                    return True
-        return False
-
-    def column_names(self, table: str) -> dict[str, str]:
-        """A table's column names, each under its lower-case form."""
-        with closing(self._connection.createStatement()) as statement:
-            no_rows = statement.executeQuery(f"SELECT * FROM {_plain_name(table)} WHERE 1 = 0")
-            columns = no_rows.getMetaData()
-            names = [columns.getColumnName(index + 1) for index in range(columns.getColumnCount())]
-        return {name.lower(): name for name in names}
-
-    def copy_by_name(self, source: str, target: str) -> None:
-        given, known = self.column_names(source), self.column_names(target)
-        if unknown := [name for name in given if name not in known]:
-            raise ValueError(f"{target} has no column {', '.join(unknown)}")
-        self.execute(
-            f"INSERT INTO {target} ({self.quote(*(known[name] for name in given))}) "
-            f"SELECT {self.quote(*given.values())} FROM {source}"
-        )
-
-
-def _plain_name(name: str) -> str:
-    """Names of tables and roles go into SQL unquoted, so only plain ones are accepted."""
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} is not a plain SQL name")
-    return name
-
-
-def _create_table(spec: TableSpec, connection: _Connection) -> str:
-    parts = [
-        connection.quote(column.name)
-        + (" DOUBLE PRECISION" if column.width is None else f" VARCHAR({column.width})")
-        + ("" if column.default is None else f" DEFAULT {column.default}")
-        + (" NOT NULL" if column.required else "")
-        for column in spec.columns
-    ]
-    parts.append(f"PRIMARY KEY ({connection.quote(*spec.primary_key)})")
-    if spec.parent:
-        key = connection.quote(*spec.parent.primary_key)
-        parts.append(f"FOREIGN KEY ({key}) REFERENCES {spec.parent.name} ({key})")
-    return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
-
-
 def append_jdbc(
     df: DataFrame,
     url: str,

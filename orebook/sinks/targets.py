@@ -20,6 +20,9 @@ class Target(Protocol):
     def read(self, name: str) -> DataFrame:
         """A table as it is published now. Raises `LookupError` if there is none."""
 
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables of the same publication."""
+
 
 class ParquetTarget:
     """Tables under one folder, each version in `<root>/<table>/<version>`."""
