@@ -5,13 +5,16 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orebook.catalog import ready_made_queries
+from orebook.plans.dashboard.reports import REPORTS, dashboard_report
 from orebook.plans.publishing.csv_load import list_clean_csv, load_register
-from orebook.plans.refresh.job import incremental_refresh
+from orebook.plans.refresh.adoption import adopt_files
+from orebook.plans.refresh.job import incremental_refresh, rebuild_register
 from orebook.plans.refresh.locations import as_source, as_target
 from orebook.plans.refresh.store import RegisterStore
+from orebook.plans.refresh.upkeep import compact_register
 from orebook.runtime import scratch_scope
 from orebook.sinks.database import BATCH_ROWS
 from orebook.sinks.rejects import RejectLog
@@ -28,7 +31,8 @@ INCOMPLETE = 3
 def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the states that changed, and publish the register again."""
     source = as_source(spark, options.source, options.downloads)
-    status = incremental_refresh(spark, source, options.store, _target(spark, options))
+    store = RegisterStore(spark, options.store, options.csv)
+    status = incremental_refresh(spark, source, store, _target(spark, options))
     counts = dict(status.groupBy("status").count().collect())
     logger.info("States by outcome: %s", counts)
     return INCOMPLETE if "failed" in counts or not counts else 0
@@ -43,7 +47,25 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a store's raw records anew and publish them, without downloading anything."""
-    RegisterStore(spark, options.store).rebuild(_target(spark, options))
+    rebuild_register(spark, options.store, _target(spark, options))
+
+
+def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over a folder of one Parquet file per site and state; the next refresh publishes it."""
+    adopt_files(options.folder, RegisterStore(spark, options.store))
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Part replaced data from current data, and print the folders that may then be removed."""
+    before, after, folders = compact_register(spark, options.store, options.target)
+    logger.info("%d files of %d bytes; without the folders below, %d of %d", *before, *after)
+    for folder in folders:
+        print(folder)
+
+
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a dashboard report on the published tables."""
+    _deliver(dashboard_report(spark, _target(spark, options), options.name), options.output)
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -61,11 +83,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = ready_made_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _deliver(ready_made_queries()[options.name](spark, options.tables), options.output)
 
 
 def rejects(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,13 +94,20 @@ def rejects(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that no current table uses, for a retention job."""
-    folders = RegisterStore(spark, options.store).partitions.superseded_folders()
+    folders = RegisterStore(spark, options.store).superseded_folders()
     if options.target:
         folders += ParquetTarget(spark, options.target).superseded_folders()
     for folder in folders:
         print(folder)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
 def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
     return as_target(
         spark,
@@ -90,6 +115,7 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
         properties=options.jdbc_properties,
         reader_role=options.reader_role,
         batch_rows=options.batch_rows,
+        recreate=options.recreate,
     )
 
 
@@ -125,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--jdbc-properties", type=_read_properties, help="file of key=value lines")
     target.add_argument("--reader-role", help="database role that may read the published tables")
     target.add_argument("--batch-rows", type=int, default=BATCH_ROWS, help="rows per JDBC batch")
+    target.add_argument("--recreate", action="store_true", help="replace tables defined otherwise")
 
     def add(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
         command = commands.add_parser(run.__name__, help=run.__doc__, parents=parents)
@@ -134,10 +161,18 @@ def _parser() -> argparse.ArgumentParser:
     option = add(refresh, store, target)
     option("--source", required=True, help="address of a listing, or a crawler's folder")
     option("--downloads", type=int, default=MAX_CONNECTIONS, help="most downloads at a time")
+    option("--csv", help="folder in which each loaded state leaves a clean CSV file")
     option = add(watch, store, target)
     option("--landing", required=True, help="folder in which archives arrive")
     option("--every", help="keep running, and look this often, e.g. '10 minutes'")
     add(rebuild, store, target)
+    option = add(adopt, store)
+    option("--folder", required=True, help="folder of files named <site_id>/<state>.parquet")
+    option = add(compact, store)
+    option("--target", help="Parquet folder of the published tables")
+    option = add(report, target)
+    option("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
+    option("--output", help="new Parquet folder for the result; without it, the top is printed")
     option = add(export, store)
     option("--folder", required=True, help="where the CSV files go")
     option("--states", nargs="+", help="export only these states")

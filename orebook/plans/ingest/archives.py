@@ -4,20 +4,24 @@ A table of archives has `archive_id`, `site_id`, `file_name` and `modified_at`,
 archive's bytes in `content` or its location in `path`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orebook.functions.encoding import LATIN_1
 from orebook.functions.text import file_stem, key_to_path
 from orebook.operators.columns import tag_source
 from orebook.operators.dedup import keep_last
-from orebook.operators.skew import WRITE_LANES
+from orebook.operators.joins import lookup_join
+from orebook.operators.skew import cluster_for_writing
 from orebook.register import ARCHIVE_KEY, SOURCE_FIELDS, STATES
-from orebook.runtime import deal_out, materialize, run_together
+from orebook.runtime import deal_out, empty_table, materialize, run_together
 from orebook.sinks.partitions import Load, PartitionStore
 from orebook.sinks.rejects import RejectLog
-from orebook.sources.archives import inspect_archives, read_archived_dbf, unzip_members
+from orebook.sources.archives import inspect_archives, unpack_archives, unzip_members
+from orebook.sources.dbase import OTHER_FIELDS, cut_fields, locate_fields
 
 RAW = "raw"
 # Of two archives of a state, the one that is greater in these columns is the newer.
@@ -25,6 +29,9 @@ NEWNESS = ("modified_at", "archive_id")
 LEDGER_COLUMNS = (*ARCHIVE_KEY, *NEWNESS, "n_records")
 
 _IDENTITY = ("archive_id", "site_id", "file_name", "modified_at")
+_RAW_SCHEMA = "site_id bigint, uf string, archive_id bigint, rec bigint, " + ", ".join(
+    f"{name} {data_type}" for name, data_type in SOURCE_FIELDS.items()
+)
 
 
 def archive_store(spark: SparkSession, root: str) -> PartitionStore:
@@ -34,45 +41,55 @@ def archive_store(spark: SparkSession, root: str) -> PartitionStore:
 
 def validate_archives(archives: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
     """Add each archive's state, its `status` and, if that is `ok`, its record counts."""
-    is_a_state = F.col("file_name").isin([f"{uf}.zip" for uf in states])
-    tagged = tag_source(archives, "uf", F.when(is_a_state, file_stem("file_name", ".zip")))
-    named = tagged.withColumn("member_name", key_to_path("uf", suffix=".dbf"))
-    return inspect_archives(named, list(SOURCE_FIELDS))
+    return inspect_archives(_with_member(archives, states), list(SOURCE_FIELDS))
+
+
+class Unpacked(NamedTuple):
+    """The `chosen` archives, one per site's state, and undecoded records that include theirs."""
+
+    chosen: DataFrame
+    undecoded: DataFrame
+
+    def records(self, schema: Mapping[str, str] = SOURCE_FIELDS, strict: bool = False) -> DataFrame:
+        """The chosen archives' records with all their fields, under the state in the file name."""
+        key = _locator(self.chosen)
+        located = locate_fields(self.chosen, schema, strict)
+        records = lookup_join(self.undecoded.select(key, "rec", "record"), located, [key])
+        typed = cut_fields(records, schema, LATIN_1)
+        return typed.select(*ARCHIVE_KEY, "archive_id", "rec", *schema, OTHER_FIELDS)
 
 
-def choose_archives(archives: DataFrame, states: Sequence[str], rejects: RejectLog) -> DataFrame:
-    """The newest usable archive of each site's state; unusable ones are set aside."""
-    validated = materialize(validate_archives(archives, states))
-    usable = validated.where("status = 'ok'").withColumnRenamed("n_live", "n_records")
+def unpack_newest(archives: DataFrame, states: Sequence[str], rejects: RejectLog) -> Unpacked:
+    """Unpack the newest usable archive of each site's state; unusable ones are set aside.
+
+    One pass both checks an archive and takes out its records, and no archive's bytes are shuffled.
+    Of versions given by path, only the newest gives its records; an older one is opened a second
+    time only where the newest proves unusable.
+    """
+    named = _with_member(_mark_likely_winners(archives), states)
+    pieces = unpack_archives(named, list(SOURCE_FIELDS))
+    verdicts = pieces.where("status IS NOT NULL").drop("rec", "record")
+    usable = verdicts.where("status = 'ok'").withColumnRenamed("n_live", "n_records")
     chosen, _ = run_together(
         archives.sparkSession,
         lambda: materialize(keep_last(usable, ARCHIVE_KEY, NEWNESS)),
-        lambda: _set_aside_failures(validated, rejects),
+        lambda: _set_aside_failures(verdicts, rejects),
     )
-    return chosen
-
+    if "path" in archives.columns:
+        stand_ins = chosen.where("NOT wants_records").select(*named.columns)
+        if not stand_ins.isEmpty():
+            wanted = deal_out(stand_ins.withColumn("wants_records", F.lit(True)))
+            pieces = pieces.unionByName(unpack_archives(wanted, list(SOURCE_FIELDS)))
+    return Unpacked(chosen, pieces.where("status IS NULL"))
 
-def archive_records(archives: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The raw records of the chosen archives, tagged with the state in the archive's name."""
-    if "path" in chosen.columns:
-        files = deal_out(chosen.select(*ARCHIVE_KEY, "archive_id", "member_name", "path"))
-    else:
-        wanted = chosen.select(*ARCHIVE_KEY, "archive_id", "member_name")
-        files = archives.select("archive_id", "content").join(wanted, "archive_id")
-    in_lanes = files.withColumn("lane", F.pmod(F.hash("archive_id"), WRITE_LANES))
-    records = read_archived_dbf(in_lanes, SOURCE_FIELDS, cluster_by=["uf", "lane"])
-    return records.select(*ARCHIVE_KEY, "archive_id", "rec", *SOURCE_FIELDS)
 
-
-def begin_raw_load(
-    archives: DataFrame, chosen: DataFrame, store: PartitionStore
-) -> tuple[Load, DataFrame]:
+def begin_raw_load(unpacked: Unpacked, store: PartitionStore) -> tuple[Load, DataFrame]:
     """Write the chosen archives' records; return the uncommitted load and those records."""
     load = store.begin()
     raw, _ = run_together(
-        archives.sparkSession,
-        lambda: load.write(archive_records(archives, chosen), RAW),
-        lambda: load.replace_keys(chosen.select(*LEDGER_COLUMNS)),
+        unpacked.chosen.sparkSession,
+        lambda: load.write(cluster_for_writing(unpacked.records(), "uf"), RAW),
+        lambda: load.replace_keys(unpacked.chosen.select(*LEDGER_COLUMNS)),
     )
     return load, raw
 
@@ -81,10 +98,18 @@ def ingest_archives(
     archives: DataFrame, store: PartitionStore, rejects: RejectLog, states: Sequence[str] = STATES
 ) -> DataFrame:
     """Replace each state in the raw store by its newest usable archive; return those archives."""
-    chosen = choose_archives(archives, states, rejects)
-    load, _ = begin_raw_load(archives, chosen, store)
+    unpacked = unpack_newest(archives, states, rejects)
+    load, _ = begin_raw_load(unpacked, store)
     load.commit()
-    return chosen.select(*LEDGER_COLUMNS)
+    return unpacked.chosen.select(*LEDGER_COLUMNS)
+
+
+def stored_claim_fields(store: PartitionStore) -> DataFrame:
+    """The raw records of a store without the fields that cleaning discards; none if it is new."""
+    current = store.current()
+    if current.is_empty:
+        return empty_table(store.log.spark, _RAW_SCHEMA)
+    return current.read(RAW).drop(OTHER_FIELDS)
 
 
 def extract_attribute_tables(
@@ -101,7 +126,27 @@ def extract_attribute_tables(
     return members.where("status = 'ok'")
 
 
+def _with_member(archives: DataFrame, states: Sequence[str]) -> DataFrame:
+    is_a_state = F.col("file_name").isin([f"{uf}.zip" for uf in states])
+    tagged = tag_source(archives, "uf", F.when(is_a_state, file_stem("file_name", ".zip")))
+    return tagged.withColumn("member_name", key_to_path("uf", suffix=".dbf"))
+
+
+def _locator(archives: DataFrame) -> str:
+    return "path" if "path" in archives.columns else "archive_id"
+
+
+def _mark_likely_winners(archives: DataFrame) -> DataFrame:
+    """Add `wants_records`. Archives that carry their bytes all get it, which saves a join."""
+    if "path" not in archives.columns:
+        return archives.withColumn("wants_records", F.lit(True))
+    newest = keep_last(archives, ["site_id", "file_name"], NEWNESS).selectExpr("path", "1 AS mark")
+    marked = archives.join(newest, "path", "left").withColumn("wants_records", F.isnotnull("mark"))
+    return deal_out(marked.drop("mark"))
+
+
 def _set_aside_failures(archives: DataFrame, rejects: RejectLog) -> None:
-    path = "path" if "path" in archives.columns else "string(NULL) AS path"
-    failures = archives.where("status != 'ok'").selectExpr(*_IDENTITY, path, "status AS reason")
-    rejects.set_aside("archives", failures)
+    """Only a file with a foreign name is known by its path; a download gets a new one each time."""
+    path = "IF(archive_id IS NULL, path, NULL)" if "path" in archives.columns else "string(NULL)"
+    failures = archives.where("status != 'ok'").withColumn("path", F.expr(path))
+    rejects.set_aside("archives", failures.selectExpr(*_IDENTITY, "path", "status AS reason"))

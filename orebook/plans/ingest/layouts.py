@@ -1,19 +1,55 @@
-"""Exploring bare dBASE files whose layouts have drifted apart."""
+"""Exploring and keeping dBASE files whose layouts have drifted apart."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orebook.operators.columns import tag_source
+from orebook.plans.ingest.archives import unpack_newest
+from orebook.register import OPTIONAL_FIELDS, SOURCE_FIELDS, STATES
 from orebook.runtime import materialize
+from orebook.sinks.partitions import save_partitioned
 from orebook.sinks.rejects import RejectLog
-from orebook.sources.dbase import read_dbf_cells, read_headers
+from orebook.sources import dbase
 
 
 def typed_cells(files: DataFrame, rejects: RejectLog) -> DataFrame:
     """Every live cell of the files in (path, code_page); unreadable files are set aside."""
-    headers = materialize(read_headers(files))
+    headers = _screened_headers(files, rejects)
+    return dbase.read_dbf_cells(headers, F.col("code_page")).drop("path", "code_page")
+
+
+def store_source_fields(
+    archives: DataFrame,
+    files: DataFrame,
+    folder: str,
+    rejects: RejectLog,
+    states: Sequence[str] = STATES,
+) -> DataFrame:
+    """Store the newest usable archives and all readable bare files by state, and read them back.
+
+    `files` has (file_id, file_name, path, code_page). Each file's own header says which fields it
+    has. Those that the register knows get a column, if their type suits it; every other one is
+    kept by name in `other_fields`, so that no layout loses anything.
+    """
+    schema = SOURCE_FIELDS | OPTIONAL_FIELDS
+    columns = ["rec", "uf", *schema, dbase.OTHER_FIELDS]
+    zipped = unpack_newest(archives, states, rejects).records(schema, strict=True)
+    blocks = dbase.file_blocks(_screened_headers(files, rejects))
+    tagged = tag_source(blocks, "uf", F.substring_index("file_name", ".", 1))
+    bare = dbase.typed_records(tagged, schema, F.col("code_page"), strict=True)
+    records = zipped.selectExpr("'archive' AS source", "archive_id AS source_id", *columns).union(
+        bare.selectExpr("'file'", "file_id", *columns)
+    )
+    return save_partitioned(records, folder, "uf")
+
+
+def _screened_headers(files: DataFrame, rejects: RejectLog) -> DataFrame:
+    headers = materialize(dbase.read_headers(files))
     unreadable = headers.where("problem IS NOT NULL")
     rejects.set_aside("dbf_files", unreadable.selectExpr(*files.columns, "problem AS reason"))
-    return read_dbf_cells(headers, F.col("code_page")).drop("path", "code_page")
+    return headers
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -26,7 +62,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
     variants = F.array_distinct(F.transform("fields", lambda field: field.dropFields("offset")))
     return (
-        read_headers(files)
+        dbase.read_headers(files)
         .select("file_id", F.inline(variants))
         .groupBy("field_name", "field_type", "width", "decimals")
         .agg(F.count("*").alias("n_files"), F.min("file_id").alias("first_file_id"))

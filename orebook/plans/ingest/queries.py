@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orebook.plans.ingest import audits
-from orebook.plans.ingest.archives import archive_records, choose_archives, validate_archives
+from orebook.plans.ingest.archives import unpack_newest, validate_archives
 from orebook.plans.ingest.layouts import schema_drift
 from orebook.plans.inputs import read_archives
 from orebook.sinks.rejects import RejectLog
@@ -25,8 +25,8 @@ def archive_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims on which the newest archives of different sites disagree."""
     archives = read_archives(spark, data_dir)
-    chosen = choose_archives(archives, read_states(spark, data_dir), RejectLog(spark))
-    return audits.site_conflicts(archive_records(archives, chosen))
+    unpacked = unpack_newest(archives, read_states(spark, data_dir), RejectLog(spark))
+    return audits.site_conflicts(unpacked.records())
 
 
 def dbf_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

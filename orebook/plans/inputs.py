@@ -14,10 +14,15 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "listing_pages"))
 
 
-def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded archive, with its bytes as `content`."""
     archives = read_table(spark, data_dir, "claim_archives").drop("landed_at")
-    return spread(archives.withColumnRenamed("zip_bytes", "content"))
+    return archives.withColumnRenamed("zip_bytes", "content")
+
+
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`scan_archives`, with a share for every core."""
+    return spread(scan_archives(spark, data_dir))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """From the HTML of directory listings to the modification time of each state's archive."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from orebook.functions.times import parse_listing_time
 from orebook.register import STATES
 from orebook.runtime import materialize
 from orebook.sinks.rejects import RejectLog
+from orebook.storage import child_names
 
 # The link after which a listing's entries begin, and one entry: time, size and file name.
 # Digits are ASCII, but the gap after the time may be any white space, such as a no-break space.
@@ -21,6 +23,11 @@ ENTRY_PATTERN = (
 )
 
 _PAGE = ("page_id", "site_id", "url", "fetched_at")
+_FETCH = ["page_id", "fetched_at"]
+_PARSED = (
+    "page_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, "
+    "entries array<struct<uf string, modified_at timestamp_ntz>>, reason string"
+)
 
 
 def listing_text(html: ColumnOrName) -> Column:
@@ -72,6 +79,27 @@ def screen_listings(pages: DataFrame, states: Sequence[str], rejects: RejectLog)
     return listings
 
 
+def remembered_listings(
+    pages: DataFrame, states: Sequence[str], rejects: RejectLog, memory: str
+) -> DataFrame:
+    """`screen_listings` that parses a page only once, and keeps the result in the folder `memory`.
+
+    Other valid states would give other results, so each set of them has its own subfolder.
+    """
+    folder = f"{memory}/{crc32(' '.join(sorted(states)).encode()):08x}"
+    if not child_names(folder):
+        listings = screen_listings(pages, states, rejects)
+        listings.write.mode("append").parquet(folder)
+        return listings
+    reader = pages.sparkSession.read.schema(_PARSED)
+    fetches = pages.select(*_FETCH)
+    unseen = materialize(fetches.join(reader.parquet(folder), _FETCH, "left_anti"))
+    if not unseen.isEmpty():
+        new_pages = pages.join(unseen, _FETCH, "left_semi")
+        screen_listings(new_pages, states, rejects).write.mode("append").parquet(folder)
+    return reader.parquet(folder).join(fetches, _FETCH, "left_semi")
+
+
 def listing_manifest(listings: DataFrame) -> DataFrame:
     """One row per parsed page and state that it lists."""
     entries = listings.select("page_id", "site_id", "fetched_at", F.inline_outer("entries"))

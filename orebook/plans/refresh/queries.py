@@ -3,17 +3,22 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orebook.plans.ingest.archives import RAW, archive_store
+from orebook.operators.columns import union_all
+from orebook.plans.dashboard.reports import dashboard_report
+from orebook.plans.ingest.archives import archive_store, stored_claim_fields
 from orebook.plans.listings.staleness import file_inventory
 from orebook.plans.refresh import job
 from orebook.plans.refresh.locations import CrawlSource
 from orebook.plans.refresh.replay import replay_runs
 from orebook.plans.refresh.store import RegisterStore
-from orebook.register import PROCESSOS
+from orebook.register import ARCHIVE_KEY, CLEAN_FIELDS, PROCESSOS
 from orebook.runtime import scratch_folder
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import ParquetTarget, read_or_empty
+from orebook.sources.csv_files import read_csv_typed
+from orebook.sources.files import measure_files
 from orebook.sources.tables import read_states, read_table
 
 # The day of the first run. Later runs see the whole crawl.
@@ -48,4 +53,28 @@ def extract_stale_states(spark: SparkSession, data_dir: str) -> DataFrame:
     store = archive_store(spark, scratch_folder(spark, "store"))
     source = CrawlSource(spark, data_dir)
     job.extract_stale_states(source, inventory, store, RejectLog(spark), states)
-    return store.current().read(RAW)
+    return stored_claim_fields(store)
+
+
+def refresh_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processes and hectares by state and phase, from what each of two runs has just published."""
+    store, target = scratch_folder(spark, "store"), scratch_folder(spark, "published")
+    reports = []
+    for run_no, day in enumerate([FIRST_RUN, None], start=1):
+        replay_runs(spark, data_dir, [day], store, target)
+        totals = dashboard_report(spark, target, "state_phase_totals")
+        reports.append(totals.selectExpr(f"{run_no} AS run_no", "*"))
+    return union_all(reports)
+
+
+def refresh_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that two runs leave for the states they load, each with its latest writer."""
+    folder, target = scratch_folder(spark, "csv"), scratch_folder(spark, "published")
+    store = RegisterStore(spark, scratch_folder(spark, "store"), csv_folder=folder)
+    runs = replay_runs(spark, data_dir, [FIRST_RUN, None], store, target)
+    path = F.format_string("%s/%s/%s.csv", F.lit(folder), *ARCHIVE_KEY).alias("path")
+    loads = runs.where("status = 'loaded'").groupBy("site_id", path)
+    files = loads.agg(F.max("run_no").alias("run_no"))
+    records = read_csv_typed(measure_files(files), CLEAN_FIELDS, na_tokens=[""])
+    values = [name for name in CLEAN_FIELDS if name != "uf"]
+    return records.selectExpr(*ARCHIVE_KEY, "rec AS csv_rec", "run_no", *values)

@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orebook.operators.dedup import keep_first
 from orebook.operators.skew import cluster_for_writing
 from orebook.plans.claims.audits import incomplete_records
 from orebook.plans.claims.cleaning import clean_claims, export_clean_csv
-from orebook.plans.ingest.archives import LEDGER_COLUMNS, RAW, archive_store, begin_raw_load
-from orebook.plans.publishing.screening import build_and_publish
-from orebook.register import ARCHIVE_KEY, CLAIM_KEY
-from orebook.runtime import empty_table, materialize, run_together, scratch_scope, session_settings
+from orebook.plans.claims.summary import project_phases
+from orebook.plans.ingest import archives
+from orebook.plans.ingest.archives import LEDGER_COLUMNS, RAW, Unpacked
+from orebook.plans.publishing.screening import publish_valid_rows, screen
+from orebook.plans.refresh.incremental import ProcessSummary
+from orebook.register import ARCHIVE_KEY, CLAIM_KEY, CLEAN_FIELDS, FASES, PROCESSOS
+from orebook.runtime import empty_table, run_together, scratch_scope, session_settings
+from orebook.sinks.csv_files import write_csv_tree
 from orebook.sinks.partitions import Load, StoreVersion
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import Target
@@ -19,8 +24,6 @@ from orebook.sinks.targets import Target
 CLEAN = "clean"
 # Within a state, the records of all sites count as one file in this order.
 RECORD_ORDER = ("site_id", "rec")
-# The store is compacted when its current records lie in more loads than this.
-MAX_LOADS = 8
 
 # States differ widely in size. At Spark's usual charge of 4 MB for opening a file, the files of a
 # modest store all look alike, and the largest are packed into one task.
@@ -31,12 +34,20 @@ _LEDGER_SCHEMA = (
 
 
 class RegisterStore:
-    """Raw and clean records by state, a ledger of the archives they came from, and rejects."""
+    """Raw and clean records by state, a ledger of the archives they came from, and rejects.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Sites are cleaned apart, so that one can be replaced alone. The `summary` keeps their claims
+    merged, state by state, and the processes that these give. With a `csv_folder`, each load also
+    leaves `<site_id>/<uf>.csv` there for every state that it replaces.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, csv_folder: str | None = None):
         self.spark = spark
-        self.partitions = archive_store(spark, root)
+        self.partitions = archives.archive_store(spark, root)
+        self.root = self.partitions.log.root
+        self.summary = ProcessSummary(spark, f"{root}/merged", ["uf", *RECORD_ORDER])
         self.rejects = RejectLog(spark, f"{root}/rejects")
+        self._csv_folder = csv_folder
 
     def ledger(self) -> DataFrame:
         """The archive that is published for each site's state, and its number of records."""
@@ -59,45 +70,75 @@ class RegisterStore:
         wanted = current.values if states is None else states
         return export_clean_csv(clean, folder, RECORD_ORDER, wanted)
 
-    def load_and_publish(self, archives: DataFrame, chosen: DataFrame, target: Target) -> None:
-        """Replace the states of the `chosen` archives, and publish the whole register.
+    def load_and_publish(self, unpacked: Unpacked, target: Target) -> None:
+        """Replace the states of the chosen archives, and publish the whole register.
 
         The store commits last. A run that stops at any earlier point leaves the ledger as it was,
         so the next run finds the same states stale and does them again.
         """
-        load, raw = begin_raw_load(archives, chosen, self.partitions)
+        load, raw = archives.begin_raw_load(unpacked, self.partitions)
         self.clean_and_publish(load, raw, target)
         load.commit()
-        self.partitions.compact(MAX_LOADS)
+
+    def load_records(self, records: DataFrame, entries: DataFrame) -> None:
+        """Store and clean raw `records` under their ledger `entries`; the next run publishes."""
+        load = self.partitions.begin()
+        load.replace_keys(entries.select(*LEDGER_COLUMNS))
+        self._clean(load, load.write(cluster_for_writing(records, "uf"), RAW))
+        load.commit()
 
     def rebuild(self, target: Target) -> None:
         """Clean all stored raw records anew and publish them, without asking any site.
 
-        This fills a new target, or applies changed rules to the states that are not stale.
+        This fills a new target, makes up for lost clean data, or applies changed rules to the
+        states that are not stale.
         """
         stored = self.partitions.current().read(RAW)
         load = self.partitions.begin()
         load.replace_keys(self.ledger())
-        self.clean_and_publish(load, load.write(cluster_for_writing(stored, "uf"), RAW), target)
+        self.clean_and_publish(load, load.write(stored, RAW), target)
         load.commit()
 
     def clean_and_publish(self, load: Load, raw: DataFrame, target: Target) -> None:
         """Clean a load's raw records, and publish them with the states that it leaves alone."""
+        with scratch_scope(self.spark), session_settings(self.spark, _SCAN_SETTINGS):
+            clean = self._clean(load, raw)
+            self._publish(load, target)
+            if self._csv_folder:
+                loaded = load.ledger().where(F.col("load_id") == load.load_id).select(*ARCHIVE_KEY)
+                write_csv_tree(clean, self._csv_folder, loaded, ["rec"], list(CLEAN_FIELDS))
+
+    def publish_if_behind(self, target: Target) -> None:
+        """Publish if the store holds other records than were last published, as after adoption."""
+        current = self.partitions.current()
+        if not current.is_empty and current.changed_values(self.summary.claims.current()):
+            self._publish(current, target)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no current table uses, for a retention job between runs."""
+        return [*self.partitions.superseded_folders(), *self.summary.superseded_folders()]
+
+    def _clean(self, load: Load, raw: DataFrame) -> DataFrame:
         dropped = incomplete_records(raw).select(*ARCHIVE_KEY, "archive_id", "rec", "reason")
         clean = clean_claims(raw, order=["rec"], within=["site_id"])
-        with scratch_scope(self.spark), session_settings(self.spark, _SCAN_SETTINGS):
-            run_together(
-                self.spark,
-                lambda: load.write(cluster_for_writing(clean, "uf"), CLEAN),
-                lambda: self.rejects.set_aside("records", dropped),
-            )
-            build_and_publish(_across_sites(load), target, self.rejects, ["uf", *RECORD_ORDER])
+        written, _ = run_together(
+            self.spark,
+            lambda: load.write(cluster_for_writing(clean, "uf"), CLEAN),
+            lambda: self.rejects.set_aside("records", dropped),
+        )
+        return written
+
+    def _publish(self, version: StoreVersion, target: Target) -> None:
+        """Merge the changed states and sum up the processes they touch; the rest is only copied."""
+        changed = version.changed_values(self.summary.claims.current())
+        merged = self.summary.prepare(_across_sites(version, changed), changed)
+        merged.take_stamps(version)
+        processos = screen(self.summary.read(merged).drop("touched"), PROCESSOS)
+        fases = screen(project_phases(merged.read()), FASES)
+        publish_valid_rows(processos, fases, target, self.rejects)
+        merged.commit()
 
 
 def _across_sites(version: StoreVersion, states: Sequence[str] | None = None) -> DataFrame:
-    """Sites are cleaned apart, so that one can be replaced alone; a shared claim counts once."""
-    claims = version.read(CLEAN, states)
-    shared_states = version.ledger().groupBy("uf").count().where("count > 1")
-    if shared_states.isEmpty():
-        return claims
-    return materialize(keep_first(claims, CLAIM_KEY, RECORD_ORDER))
+    """The clean claims of some states or of all. One that several sites share counts once."""
+    return keep_first(version.read(CLEAN, states), CLAIM_KEY, RECORD_ORDER)

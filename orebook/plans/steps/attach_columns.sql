@@ -1,2 +1,6 @@
--- uses: drop_columns, extract_groups
-SELECT * FROM drop_columns FULL JOIN extract_groups USING (rec_id)
+-- uses: summarize_processes
+SELECT *
+FROM summarize_processes
+FULL JOIN (
+    SELECT numero, ano, count(*) AS n_published_fases FROM db_fases GROUP BY numero, ano
+) USING (numero, ano)

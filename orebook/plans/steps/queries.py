@@ -7,11 +7,13 @@ from orebook.functions import aggregates, encoding, text, times
 from orebook.functions.markup import html_text
 from orebook.operators import columns, dedup, joins, missing, patterns
 from orebook.plans.claims.events import EVENT_PATTERN
+from orebook.plans.claims.queries import summarize_processes
 from orebook.plans.claims.summary import CLAIM_ORDER
 from orebook.plans.inputs import read_pages, read_raw
 from orebook.plans.listings.manifest import ENTRY_PATTERN, MARKER, listing_text
 from orebook.register import (
     CLAIM_KEY,
+    LEGAL_AMAZON,
     LISTING_ZONE,
     PLACEHOLDER,
     PROCESS_KEY,
@@ -20,7 +22,8 @@ from orebook.register import (
 )
 from orebook.runtime import scratch_folder, spread
 from orebook.sinks import partitions
-from orebook.sources.tables import read_states, read_table
+from orebook.sources import dbase
+from orebook.sources.tables import read_table
 
 
 def text_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +61,11 @@ def epoch_to_local(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sighting of a stored file, tagged with the code in its name."""
-    code = text.file_stem(text.file_name("file_path"), ".parquet")
-    return columns.tag_source(read_table(spark, data_dir, "stored_files"), "uf", code)
+    """The records of the bare dBASE files, with the state in the file's name over their own."""
+    files = _dbf_files(spark, data_dir)
+    records = dbase.typed_records(files, {"numero": "bigint", "uf": "string"}, F.col("code_page"))
+    tagged = columns.tag_source(records, "uf", F.substring_index("file_name", ".", 1))
+    return tagged.select("file_id", "rec", "numero", "uf")
 
 
 def key_to_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,25 +79,27 @@ def key_to_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dBASE file decoded whole. Many undecodable bytes point to a wrong code page."""
-    decoded = encoding.decode_text("dbf_bytes", F.col("code_page"))
+    """Each dBASE file's text cells under its stated code page, and the signs that it is wrong.
+
+    A cell is undecodable if it gets a U+FFFD, and garbled if it is UTF-8 read as ISO-8859-1. A
+    sound file has neither. `example` is the lowest such cell, or else the file's highest.
+    """
+    cells = dbase.typed_cells(_dbf_files(spark, data_dir), F.col("code_page"))
+    is_undecodable = F.col("text_value").contains("\N{REPLACEMENT CHARACTER}")
+    is_garbled = F.isnotnull(encoding.ungarble("text_value"))
+    suspect = F.min(F.when(is_undecodable | is_garbled, F.col("text_value")))
     return (
-        spread(read_table(spark, data_dir, "dbf_files"))
-        .withColumn("text", decoded)
-        .select(
-            "file_id",
-            "code_page",
-            F.length("text").alias("n_chars"),
-            F.regexp_count("text", F.lit("\N{REPLACEMENT CHARACTER}")).alias("n_undecodable"),
+        cells.where("field_type = 'C'")
+        .groupBy("file_id", "code_page")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.count_if(is_undecodable).alias("n_undecodable"),
+            F.count_if(is_garbled).alias("n_garbled"),
+            F.coalesce(suspect, F.max("text_value")).alias("example"),
         )
     )
 
 
-def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records under lower-case column names."""
-    return columns.lowercase_columns(read_raw(spark, data_dir))
-
-
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the raw records that cleaning uses."""
     return columns.select_columns(read_raw(spark, data_dir), ["rec_id", "uf", *SOURCE_FIELDS])
@@ -137,9 +144,10 @@ def extract_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records side by side with the parts of their event."""
-    parts = extract_groups(spark, data_dir)
-    return joins.attach_columns(drop_columns(spark, data_dir), parts, ["rec_id"])
+    """Each process's current summary side by side with its number of rows in `db_fases`."""
+    fases = read_table(spark, data_dir, "db_fases")
+    published = fases.groupBy(*PROCESS_KEY).agg(F.count("*").alias("n_published_fases"))
+    return joins.attach_columns(summarize_processes(spark, data_dir), published, PROCESS_KEY)
 
 
 def keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +175,12 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw records by state, and read back the partitions of all valid states."""
+    """Store the raw records by state, and read back the partitions of the Legal Amazon only."""
     store = scratch_folder(spark, "raw")
     partitions.overwrite_partitions(read_raw(spark, data_dir), store, "uf")
-    return partitions.read_partitions(spark, store, "uf", read_states(spark, data_dir))
+    return partitions.read_partitions(spark, store, "uf", LEGAL_AMAZON)
+
+
+def _dbf_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = spread(read_table(spark, data_dir, "dbf_files"))
+    return dbase.content_blocks(files.withColumnRenamed("dbf_bytes", "content"))

@@ -1 +1 @@
-SELECT * FROM raw_claims WHERE uf IN (FROM state_codes)
+SELECT * FROM raw_claims WHERE uf IN ('AC', 'AM', 'AP', 'MA', 'MT', 'PA', 'RO', 'RR', 'TO')

@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -98,6 +99,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def text_table(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A few distinct texts as a table of one column, whose size the planner knows."""
+    return spark.createDataFrame(pa.table({name: pa.array(sorted(set(values)), pa.string())}))
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature. Raises instead of returning a part."""
     rows = df.take(max_rows + 1)

@@ -6,14 +6,16 @@ dies while committing leaves a mix of old and new. Here each load writes a folde
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orebook.operators.columns import union_all
 from orebook.operators.joins import lookup_join
 from orebook.operators.skew import cluster_for_writing
-from orebook.runtime import collect_bounded, new_id, save_parquet
+from orebook.runtime import collect_bounded, materialize, new_id, save_parquet
 from orebook.sinks.commits import Commit, CommitLog
 from orebook.storage import child_names
 
@@ -42,35 +44,44 @@ class PartitionStore:
         """Start a replacement, which no reader sees until it commits."""
         return Load(self, self.log.latest())
 
-    def compact(self, max_loads: int = 1) -> None:
-        """Rewrite the current rows as one load, if more than `max_loads` loads hold them.
+    def compact(self) -> None:
+        """Move the current rows out of each partition folder that has a mostly replaced file.
 
-        A folder is scanned for as long as one key in it is current, so a few keys that are never
-        replaced would otherwise make every read slower than the one before.
+        A folder is scanned, and takes its space, for as long as one key in it is current. Other
+        folders are left as they are. Readers see the same rows before, meanwhile and after.
         """
         base = self.log.latest()
         current = StoreVersion(self, base.content)
-        if current.n_loads <= max_loads:
+        if current.is_empty:
+            return
+        ledger = current.ledger()
+        moved = ledger.join(current.wasteful_folders(), ["load_id", self.partition_by], "left_semi")
+        entries = materialize(moved.select(*ledger.columns).drop("load_id"))
+        if entries.isEmpty():
             return
         load = Load(self, base)
-        load.replace_keys(current.ledger().drop("load_id"))
+        load.replace_keys(entries)
+        load.take_stamps(current)
         for table in current.tables:
-            load.write(cluster_for_writing(current.read(table), self.partition_by), table)
+            held = current.read(table, load.replaced_values)
+            rows = held.join(entries, self.keys, "left_semi").select(*held.columns)
+            load.write(cluster_for_writing(rows, self.partition_by), table)
         load.commit()
 
     def superseded_folders(self) -> list[str]:
-        """The loads that hold no current key, for a retention job to remove between runs."""
+        """The loads and partitions that hold no current key, for a retention job between runs."""
         content = self.log.latest().content
-        if not content:
-            return []
-        current = {table: set(content["live"]) for table in content["schemas"]}
-        current["ledger"] = {content["load_id"]}
-        return [
-            f"{self.log.root}/{table}/{folder}"
-            for table, loads in current.items()
-            for folder in child_names(f"{self.log.root}/{table}")
-            if folder.removeprefix("load_id=") not in loads
-        ]
+        unused = []
+        for table in content.get("schemas", ()):
+            live = {content["load_id"]: None} if table == "ledger" else content["live"]
+            for load in child_names(f"{self.log.root}/{table}"):
+                folder, load_id = f"{self.log.root}/{table}/{load}", _folder_value(load)
+                if load_id not in live:
+                    unused.append(folder)
+                elif table != "ledger":
+                    dead = (p for p in child_names(folder) if _folder_value(p) not in live[load_id])
+                    unused += [f"{folder}/{partition}" for partition in dead]
+        return unused
 
 
 class StoreVersion:
@@ -90,11 +101,6 @@ class StoreVersion:
         """The load that made this version."""
         return self._content["load_id"]
 
-    @property
-    def n_loads(self) -> int:
-        """How many loads hold a current key."""
-        return sum(1 for values in self._content.get("live", {}).values() if values)
-
     @property
     def tables(self) -> list[str]:
         """The names of the tables, without the ledger."""
@@ -103,7 +109,16 @@ class StoreVersion:
     @property
     def values(self) -> list[str]:
         """The partitions that have a key in the ledger, including those without rows."""
-        return sorted({value for held in self._content["live"].values() for value in held})
+        return sorted({value for held in self._content.get("live", {}).values() for value in held})
+
+    @property
+    def stamps(self) -> dict[str, str]:
+        """For each partition, a mark that changes whenever one of its keys gets new rows."""
+        return self._content.get("stamps", dict.fromkeys(self.values, ""))
+
+    def changed_values(self, other: "StoreVersion") -> list[str]:
+        """The partitions whose stamps differ from those of another version."""
+        return sorted({value for value, _ in self.stamps.items() ^ other.stamps.items()})
 
     @property
     def replaced_values(self) -> list[str]:
@@ -132,6 +147,19 @@ class StoreVersion:
             rows = lookup_join(rows, self.ledger().select(*keys), keys, "left_semi")
         return rows.select(*names)
 
+    def wasteful_folders(self) -> DataFrame:
+        """The `load_id` and partition of each file of which half the rows or more are replaced."""
+        keys, loads = [*self._store.keys, "load_id"], list(self._content["live"])
+        file = F.input_file_name().alias("file")
+        rows = union_all(self._scan(table, loads).select(*keys, file) for table in self.tables)
+        counts = rows.groupBy(*keys, "file").count()
+        return (
+            counts.join(self.ledger().selectExpr(*keys, "TRUE AS is_current"), keys, "left")
+            .groupBy("load_id", self._store.partition_by, "file")
+            .agg(F.expr("sum(IF(is_current, count, -count)) AS surplus"))
+            .where("surplus <= 0")
+        )
+
     def _schema(self, table: str) -> dict:
         if table not in self._content.get("schemas", {}):
             raise LookupError(f"{self._store.log.root} has no table {table}")
@@ -166,12 +194,19 @@ class Load(StoreVersion):
             if value is None:
                 raise ValueError(f"{store.partition_by} must not be null")
             live.setdefault(load_id, []).append(value)
+        stamps = StoreVersion(store, self._base.content).stamps
+        self._content["stamps"] = stamps | dict.fromkeys(live[self.load_id], self.load_id)
         self._content["live"] = live
         self._content["schemas"]["ledger"] = ledger.schema.jsonValue()
 
+    def take_stamps(self, origin: StoreVersion) -> None:
+        """Say, after `replace_keys`, that the load only moves or derives what `origin` holds."""
+        self._content["stamps"] = origin.stamps
+
     def write(self, rows: DataFrame, table: str = DEFAULT_TABLE) -> DataFrame:
         """Store the new rows of the replaced keys, and return a scan of just those rows."""
-        if self._base.content and table not in self._base.content["schemas"]:
+        keeps_earlier = self._content.get("live", {}).keys() != {self.load_id}
+        if self._base.content and keeps_earlier and table not in self._base.content["schemas"]:
             raise ValueError(f"the earlier loads of this store have no table {table}")
         folder = f"{self._store.log.root}/{table}/load_id={self.load_id}"
         rows.write.partitionBy(self._store.partition_by).parquet(folder)
@@ -213,6 +248,12 @@ def save_partitioned(df: DataFrame, folder: str, key: str) -> DataFrame:
     return _restore_empty_key(written, key).select(*df.columns)
 
 
+def _folder_value(name: str) -> str:
+    """The value in a folder name like `uf=AC`."""
+    value = name.partition("=")[2]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 def _restore_empty_key(rows: DataFrame, key: str) -> DataFrame:
     """A folder name cannot tell empty text from null, and keys are never null."""
     return rows.fillna("", [key])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orebook.operators.columns import tag_source, union_all
-from orebook.runtime import empty_table, new_id, save_parquet, scratch_folder
+from orebook.runtime import empty_table, materialize, new_id, save_parquet, scratch_folder
 from orebook.storage import child_names, qualified
 
 
@@ -16,8 +16,22 @@ class RejectLog:
         self.root = qualified(spark, root) if root else scratch_folder(spark, "rejects")
 
     def set_aside(self, kind: str, rows: DataFrame) -> DataFrame:
-        """Keep `rows`, which carry their `reason`, as a new report, and return that report."""
-        return save_parquet(rows, f"{self.root}/{kind}/report_id={new_id()}")
+        """Keep `rows`, which carry their `reason`, and return them as a stored table.
+
+        The new report leaves out what an earlier one has, so neither a replayed batch nor a run
+        that meets the same bad file again changes a total.
+        """
+        folder = f"{self.root}/{kind}"
+        report = f"{folder}/report_id={new_id()}"
+        if not child_names(folder):
+            return save_parquet(rows, report)
+        rows = materialize(rows)
+        earlier = self.spark.read.schema(rows.schema).parquet(folder)
+        # A sum of doubles may differ in its last digits from one run to the next.
+        identity = F.struct(*(name for name, data_type in rows.dtypes if data_type != "double"))
+        known = earlier.select(identity.alias("_known"))
+        rows.join(known, identity == F.col("_known"), "left_anti").write.parquet(report)
+        return rows
 
     def read(self, kind: str) -> DataFrame:
         """Everything of one kind that was ever set aside."""

@@ -8,26 +8,26 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from hashlib import sha256
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orebook.functions.encoding import LATIN_1
 from orebook.runtime import materialize
 from orebook.sources.dbase import (
     DBF_BLOCK,
     DELETED,
     LIVE,
     CutShortError,
-    block_rows,
+    block_row,
+    is_live,
     read_blocks,
     read_layout,
-    typed_records,
 )
 from orebook.sources.files import Piece, one_row, open_source, read_each, source_column
 from orebook.storage import COPY_BYTES, atomic_writer, qualified
@@ -76,25 +76,27 @@ def inspect_archives(archives: DataFrame, required_fields: Sequence[str]) -> Dat
     `status` is one of `unzip_members`', or else `bad_dbf` or `missing_field`. Archives that are
     `ok` get `n_live` and `n_deleted`.
     """
-    arguments = [source_column(archives), "member_name"]
-    return read_each(archives, partial(_inspect, set(required_fields)), arguments, _INSPECTED)
+    inspect = partial(_inspect, set(required_fields), wants_records=False)
+    return read_each(archives, inspect, [source_column(archives), "member_name"], _INSPECTED)
 
 
-def read_archived_dbf(
-    archives: DataFrame,
-    schema: Mapping[str, str],
-    cluster_by: Sequence[str],
-    code_page: Column | str = LATIN_1,
-) -> DataFrame:
-    """The live records of archives that passed inspection, as `read_dbf` gives them.
+def unpack_archives(archives: DataFrame, required_fields: Sequence[str]) -> DataFrame:
+    """`inspect_archives` and, in the same pass, the records of those that `wants_records` marks.
 
-    A compressed stream can only be inflated from its start, so one task does that for an archive,
-    and nothing more. Its blocks of records are shuffled, so that many tasks share the decoding and
-    whatever follows. Small archives that agree in `cluster_by` end up together.
+    Each archive gives one row with its `status` and `fields`, and one with `rec` and `record` for
+    each live record that was read, even if the archive then turns out to be damaged. A compressed
+    stream can only be inflated from its start, so one task does that for an archive, once. The
+    result is stored, so that many tasks share the decoding and whatever follows.
     """
-    arguments = [source_column(archives), "member_name"]
-    blocks = read_each(archives, _inflate, arguments, DBF_BLOCK, drops=arguments)
-    return typed_records(blocks.hint("rebalance", *cluster_by, "first_rec"), schema, code_page)
+    arguments = [source_column(archives), "member_name", "wants_records"]
+    inspect = partial(_inspect, set(required_fields))
+    pieces = read_each(archives, inspect, arguments, pa.unify_schemas([_INSPECTED, DBF_BLOCK]))
+    return materialize(
+        pieces.select("*", F.posexplode_outer("records").alias("rec", "record"))
+        .withColumn("rec", F.col("first_rec") + F.col("rec"))
+        .where(F.isnotnull("status") | is_live("record"))
+        .drop("first_rec", "records")
+    )
 
 
 @contextmanager
@@ -135,37 +137,40 @@ def _unzip(
     return one_row(status="ok", member_path=path, member_bytes=n_bytes, sha256=digest.hexdigest())
 
 
-def _inspect(required: set[str], source: bytes | str | None, name: str | None) -> list[Piece]:
-    if name is None:
-        return one_row(status="bad_name")
+def _inspect(
+    required: set[str], source: bytes | str | None, name: str | None, wants_records: bool
+) -> Iterator[Piece]:
     try:
+        if name is None:
+            raise ArchiveError("bad_name")
         with _open_member(source, name) as member:
-            findings = _count_records(member, required)
+            findings = yield from _read_records(member, required, wants_records)
             while member.read(COPY_BYTES):
                 pass
     except ArchiveError as error:
-        return one_row(status=str(error))
-    return findings
+        findings = one_row(status=str(error))
+    yield from findings
 
 
-def _count_records(member: BinaryIO, required: set[str]) -> list[Piece]:
+def _read_records(
+    member: BinaryIO, required: set[str], wants_records: bool
+) -> Generator[Piece, None, list[Piece]]:
+    """Yield the blocks of records if they are wanted, and return what was found."""
     layout = read_layout(member)
     if layout is None or not layout.is_consistent:
         return one_row(status="bad_dbf")
+    fields = layout.by_name()
+    has_required = required <= fields.keys()
     n_live = n_deleted = 0
     try:
-        for _, records in read_blocks(member, layout, range(layout.n_records)):
+        for first_rec, records in read_blocks(member, layout, range(layout.n_records)):
             flags = records[:: layout.record_length]
             n_live += flags.count(LIVE)
             n_deleted += flags.count(DELETED)
+            if wants_records and has_required:
+                yield block_row(layout, first_rec, records) | {"fields": [None]}
     except CutShortError:
         return one_row(status="bad_dbf")
-    if not required <= layout.by_name().keys():
+    if not has_required:
         return one_row(status="missing_field")
-    return one_row(status="ok", n_live=n_live, n_deleted=n_deleted)
-
-
-def _inflate(source: bytes | str, name: str) -> Iterator[Piece]:
-    with _open_member(source, name) as member:
-        layout = read_layout(member)
-        yield from block_rows(member, layout, range(layout.n_records))
+    return one_row(status="ok", n_live=n_live, n_deleted=n_deleted, fields=list(fields.values()))

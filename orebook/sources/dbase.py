@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orebook.functions.encoding import LATIN_1, decode_text
-from orebook.functions.text import parse_decimal
+from orebook.functions.text import parse_decimal, parse_whole
 from orebook.runtime import deal_out
 from orebook.sources.files import (
     BLOCK,
@@ -29,7 +29,6 @@ from orebook.sources.files import (
     source_column,
     split_size,
 )
-from orebook.storage import open_file
 
 VERSION = 3
 # The first byte of a record.
@@ -66,14 +65,20 @@ _HEADER = pa.schema(
 # A block of records with the fields that its file declares.
 DBF_BLOCK = BLOCK.append(pa.field("fields", _FIELDS))
 
-# Each value column of `read_dbf_cells`, with its type and the fields that fill it.
+# Each value column of `read_dbf_cells`, with its type and the type letter of the fields that fill
+# it. An N field with decimals counts as F.
 _VALUE_COLUMNS = {
-    "text_value": ("string", "field_type = 'C'"),
-    "long_value": ("bigint", "field_type = 'N' AND decimals = 0"),
-    "double_value": ("double", "field_type = 'N' AND decimals > 0 OR field_type = 'F'"),
-    "date_value": ("date", "field_type = 'D'"),
-    "bool_value": ("boolean", "field_type = 'L'"),
+    "text_value": ("string", "C"),
+    "long_value": ("bigint", "N"),
+    "double_value": ("double", "F"),
+    "date_value": ("date", "D"),
+    "bool_value": ("boolean", "L"),
 }
+# The type letters of the fields that hold each kind of column.
+_FIELD_TYPES = {"string": "C", "bigint": "NF", "double": "NF", "date": "D", "boolean": "L"}
+
+# The column that keeps the fields for which a schema has no place, by name.
+OTHER_FIELDS = "other_fields"
 
 
 class CutShortError(Exception):
@@ -135,7 +140,7 @@ def read_dbf(
     The files must be given by `path`. `rec` is the record's position in its file. The fields of
     `schema` bind by lower-cased name, file by file, and are null where a file lacks them.
     """
-    return typed_records(_file_blocks(headers, split_bytes), schema, code_page)
+    return typed_records(file_blocks(headers, split_bytes), schema, code_page).drop(OTHER_FIELDS)
 
 
 def read_dbf_cells(
@@ -145,39 +150,86 @@ def read_dbf_cells(
 
     The value stands in the one `*_value` column that matches the type its file declares.
     """
-    values = {
-        name: F.when(F.expr(applies), _cell_value(F.col("cell"), data_type, code_page))
-        for name, (data_type, applies) in _VALUE_COLUMNS.items()
-    }
+    return typed_cells(file_blocks(headers, split_bytes), code_page)
+
+
+def typed_cells(blocks: DataFrame, code_page: Column | str) -> DataFrame:
+    """The live cells of `DBF_BLOCK` rows, as `read_dbf_cells` gives them."""
     return (
-        _live_records(_file_blocks(headers, split_bytes))
-        .select("*", F.inline("fields"))
-        .withColumn("cell", _cell(F.col("offset"), F.col("width")))
-        .withColumns(values)
-        .drop("fields", "record", "width", "decimals", "offset", "cell")
+        _live_records(blocks)
+        .withColumn("field", F.explode("fields"))
+        .select("*", "field.field_name", "field.field_type")
+        .select("*", *_own_values(F.col("field"), code_page))
+        .drop("fields", "record", "field")
     )
 
 
 def typed_records(
-    blocks: DataFrame, schema: Mapping[str, str], code_page: Column | str
+    blocks: DataFrame, schema: Mapping[str, str], code_page: Column | str, strict: bool = False
 ) -> DataFrame:
-    """The live records of `DBF_BLOCK` rows, with the fields of `schema` in their declared types.
+    """The live records of `DBF_BLOCK` rows, as `cut_fields` gives them."""
+    return cut_fields(_live_records(locate_fields(blocks, schema, strict)), schema, code_page)
+
+
+def locate_fields(files: DataFrame, schema: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Sort a file's `fields` into those of `schema` and the others, once for all its records.
+
+    If `strict`, a field counts among the others unless its type suits its column.
+    """
+
+    def is_declared(field: Column) -> Column:
+        if not strict:
+            return field.field_name.isin(*schema)
+        suitable = [letter + name for name in schema for letter in _FIELD_TYPES[schema[name]]]
+        return F.concat(field.field_type, field.field_name).isin(suitable)
+
+    declared = F.filter("fields", is_declared)
+    by_name = F.map_from_arrays(declared.field_name, declared)
+    places = F.struct(*(by_name[name].alias(name) for name in schema))
+    others = F.filter("fields", lambda field: ~is_declared(field))
+    return files.withColumns({"fields": places, OTHER_FIELDS: others})
+
+
+def cut_fields(records: DataFrame, schema: Mapping[str, str], code_page: Column | str) -> DataFrame:
+    """Replace each `record` and its located fields by the columns of `schema` and `OTHER_FIELDS`.
 
-    Fields are looked up once per block. Blank and unreadable values other than text are null.
+    Blank and unreadable values other than text are null. `OTHER_FIELDS` maps each further name to
+    a struct of the value columns of `read_dbf_cells`.
     """
-    by_name = F.map_from_arrays("fields.field_name", "fields")
-    located = blocks.withColumn("fields", F.struct(*(by_name[name].alias(name) for name in schema)))
     fields = {name: F.col("fields")[name] for name in schema}
+    others = F.transform(OTHER_FIELDS, lambda field: F.struct(*_own_values(field, code_page)))
     return (
-        _live_records(located)
-        .withColumns({name: _cell(field.offset, field.width) for name, field in fields.items()})
+        records.withColumns({name: _cell(at.offset, at.width) for name, at in fields.items()})
         .withColumns({name: _cell_value(F.col(name), schema[name], code_page) for name in schema})
+        .withColumn(OTHER_FIELDS, F.map_from_arrays(f"{OTHER_FIELDS}.field_name", others))
         .drop("fields", "record")
     )
 
 
+def as_other_field(text: Column) -> Column:
+    """A text as a value of `OTHER_FIELDS`."""
+    nulls = (F.lit(None).cast(kind).alias(name) for name, (kind, _) in _VALUE_COLUMNS.items())
+    return F.struct(*nulls).withField("text_value", text)
+
+
+def is_live(record: Column | str) -> Column:
+    """Whether a record is not marked as deleted."""
+    return F.substring(record, 1, 1) == LIVE
+
+
 def _live_records(blocks: DataFrame) -> DataFrame:
-    return block_records(blocks).where(F.substring("record", 1, 1) == LIVE)
+    return block_records(blocks).where(is_live("record"))
+
+
+def _own_values(field: Column, code_page: Column | str) -> list[Column]:
+    """The value columns of one field of `record`; only that of the field's own type is filled."""
+    has_fraction = (field.field_type == "N") & (field.decimals > 0)
+    own = F.when(has_fraction, "F").otherwise(field.field_type)
+    cell = _cell(field.offset, field.width)
+    return [
+        F.when(own == letter, _cell_value(cell, data_type, code_page)).alias(name)
+        for name, (data_type, letter) in _VALUE_COLUMNS.items()
+    ]
 
 
 def _cell(offset: Column, width: Column) -> Column:
@@ -191,7 +243,7 @@ def _cell_value(cell: Column, data_type: str, code_page: Column | str) -> Column
         return F.rtrim(decode_text(cell.cast("binary"), code_page), padding)
     text = F.ltrim(F.rtrim(F.make_valid_utf8(cell), padding))
     if data_type == "bigint":
-        return text.try_cast("bigint")
+        return parse_whole(text)
     if data_type == "double":
         return parse_decimal(text)
     if data_type == "date":
@@ -202,7 +254,12 @@ def _cell_value(cell: Column, data_type: str, code_page: Column | str) -> Column
     raise ValueError(f"dBASE has no field for the type {data_type}")
 
 
-def _file_blocks(headers: DataFrame, split_bytes: int) -> DataFrame:
+def content_blocks(files: DataFrame) -> DataFrame:
+    """The `DBF_BLOCK` rows of the readable files among those given by their `content`."""
+    return read_each(files, _read_content, ["content"], DBF_BLOCK)
+
+
+def file_blocks(headers: DataFrame, split_bytes: int = MAX_SPLIT_BYTES) -> DataFrame:
     """Cut each readable file into ranges of records, and read those all over the cluster."""
     n_bytes = split_size(headers, F.expr("n_records * record_length"), split_bytes)
     ranges = (
@@ -249,14 +306,12 @@ def read_blocks(stream: BinaryIO, layout: Layout, recs: range) -> Iterator[tuple
         yield first, data
 
 
-def block_rows(stream: BinaryIO, layout: Layout, recs: range) -> Iterator[Piece]:
-    """`read_blocks` as `DBF_BLOCK` rows."""
-    fields = pa.array([list(layout.by_name().values())], _FIELDS)
-    record_type = pa.binary(layout.record_length)
-    for first, data in read_blocks(stream, layout, recs):
-        n_records = len(data) // layout.record_length
-        records = pa.Array.from_buffers(record_type, n_records, [None, pa.py_buffer(data)])
-        yield {**as_block(first, records.cast(pa.binary())), "fields": fields}
+def block_row(layout: Layout, first_rec: int, data: bytes) -> Piece:
+    """One result of `read_blocks` as a `DBF_BLOCK` row."""
+    n_records, record_type = len(data) // layout.record_length, pa.binary(layout.record_length)
+    records = pa.Array.from_buffers(record_type, n_records, [None, pa.py_buffer(data)])
+    fields = [list(layout.by_name().values())]
+    return {**as_block(first_rec, records.cast(pa.binary())), "fields": fields}
 
 
 def _describe(source: bytes | str | None, size: int | None = None) -> list[Piece]:
@@ -278,8 +333,15 @@ def _describe(source: bytes | str | None, size: int | None = None) -> list[Piece
     )
 
 
-def _read_range(path: str, start: int, end: int) -> Iterator[Piece]:
-    with open_file(path) as stream:
+def _read_range(source: bytes | str, start: int, end: int) -> Iterator[Piece]:
+    with open_source(source) as stream:
         layout = read_layout(stream)
         stream.seek(layout.offset_of(start))
-        yield from block_rows(stream, layout, range(start, end))
+        for first_rec, data in read_blocks(stream, layout, range(start, end)):
+            yield block_row(layout, first_rec, data)
+
+
+def _read_content(content: bytes | None) -> Iterator[Piece]:
+    [header] = _describe(content)
+    if header["problem"] == [None]:
+        yield from _read_range(content, 0, *header["n_records"])

@@ -1,52 +1,76 @@
 """Tables of files: listing a folder, and turning each file into rows inside a task."""
 
+import fnmatch
 import hashlib
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from orebook.runtime import task_count
-from orebook.storage import open_file
+from orebook.functions.text import file_name
+from orebook.runtime import deal_out, materialize, task_count
+from orebook.storage import file_size, locate, open_file, qualified
 
 BATCH_BYTES = 8 << 20
 MIN_SPLIT_BYTES = 1 << 20
 MAX_SPLIT_BYTES = 32 << 20
 # With several ranges of a file each, a task that is dealt one more does not hold up the others.
 RANGES_PER_TASK = 4
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+ENTRIES_PER_PIECE = 10_000
 
 # Some rows of a result, as one sequence or Arrow array per column.
 Piece = Mapping[str, Sequence | pa.Array]
 # Consecutive records of a file in one row, so that what is known about the file travels only once.
 BLOCK = pa.schema({"first_rec": pa.int64(), "records": pa.list_(pa.binary())})
 
+_LISTED = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "mtime_s": pa.int64()})
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files under `folder` as (path, n_bytes, mtime_s), taken from metadata alone.
-
-    As everywhere in Spark, hidden files and files of no length are not listed.
-    """
-    limit_listing_tasks(spark)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    mtime_s = F.unix_seconds("modificationTime")
-    return files.select("path", F.col("length").alias("n_bytes"), mtime_s.alias("mtime_s"))
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files under `folder` as a stored table of (path, n_bytes, mtime_s), from metadata alone.
 
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """Keep Spark from starting a task for each subfolder, or for each new file of a stream.
-
-    A stream looks the setting up for every batch, so it stays set. A value of the user's is kept.
+    Tasks do the listing, and share the subfolders. Hidden names are left out as everywhere in
+    Spark. Empty files are not, unlike in its file sources: a failed download must be reported.
     """
-    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
-        spark.conf.set(LISTING_TASKS_SETTING, task_count(spark))
+    root = spark.range(1, numPartitions=1).select(F.lit(qualified(spark, folder)).alias("folder"))
+    top = read_each(root, partial(_list, False), ["folder"], _LISTED, drops=["folder"])
+    entries = read_each(deal_out(top), _descend, _LISTED.names, _LISTED, drops=_LISTED.names)
+    name_matches = file_name("path").rlike(rf"\A{fnmatch.translate(pattern)}")
+    return materialize(entries.where(F.isnotnull("n_bytes") & name_matches))
+
+
+def _descend(path: str, n_bytes: int | None, mtime_s: int | None) -> Iterable[Piece]:
+    is_folder = n_bytes is None
+    return _list(True, path) if is_folder else one_row(path=path, n_bytes=n_bytes, mtime_s=mtime_s)
+
+
+def _list(recursive: bool, folder: str) -> Iterator[Piece]:
+    """The visible entries of a folder. Only files have a size."""
+    system, root = locate(folder)
+    entries = system.get_file_info(fs.FileSelector(root, recursive=recursive))
+    visible = (entry for entry in entries if not re.search("/[._]", entry.path[len(root) :]))
+    for some in batched(visible, ENTRIES_PER_PIECE):
+        yield {
+            "path": [folder + entry.path[len(root) :] for entry in some],
+            "n_bytes": [entry.size if entry.is_file else None for entry in some],
+            "mtime_s": [entry.mtime_ns and entry.mtime_ns // 10**9 for entry in some],
+        }
+
+
+def measure_files(files: DataFrame) -> DataFrame:
+    """Add the `n_bytes` of the file at each `path`, or null if there is none."""
+    sized = pa.schema({"n_bytes": pa.int64()})
+    return read_each(files, lambda path: one_row(n_bytes=file_size(path)), ["path"], sized)
 
 
 def checksum_files(files: DataFrame) -> DataFrame:

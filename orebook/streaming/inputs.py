@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orebook.sources.files import limit_listing_tasks
+from orebook.runtime import task_count
 
 LISTING_PAGES = (
     "page_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, http_status int, "
@@ -17,6 +17,7 @@ RELEASE_RECORDS = (
     "numero bigint, ano bigint, area_ha double, fase string, ult_evento string, nome string, "
     "subs string, uso string"
 )
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -30,16 +31,27 @@ def read_parquet_stream(
 def read_path_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The `path` of each file that arrives anywhere under `folder`. No content is read."""
+    """The `path` of each non-empty file that arrives under `folder`. No content is read."""
     return _read_stream(spark, "binaryFile", folder, _BINARY_FILES, files_per_batch).select("path")
 
 
 def _read_stream(
     spark: SparkSession, file_format: str, folder: str, schema: str, files_per_batch: int | None
 ) -> DataFrame:
-    limit_listing_tasks(spark)
     # By default Spark skips a file that is dated over a week before the newest one it has seen.
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
-    return spark.readStream.load(folder, file_format, schema, **options)
+    return _with_few_listing_tasks(spark).readStream.load(folder, file_format, schema, **options)
+
+
+def _with_few_listing_tasks(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which Spark does not start a task for each new file.
+
+    A stream looks the setting up for every batch, so it cannot be set for a moment only.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        return spark
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    own.conf.set(_LISTING_TASKS, task_count(spark))
+    return own

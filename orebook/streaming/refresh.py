@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orebook.plans.ingest.archives import NEWNESS, choose_archives
+from orebook.plans.ingest.archives import NEWNESS, unpack_newest
 from orebook.plans.ingest.landing import landed_archives
 from orebook.plans.refresh.locations import as_target
 from orebook.plans.refresh.store import RegisterStore
 from orebook.register import ARCHIVE_KEY, STATES
+from orebook.runtime import materialize
 from orebook.sinks.targets import Target
+from orebook.sources.files import list_files
 from orebook.streaming.inputs import read_path_stream
 from orebook.streaming.tables import start_batches
 
@@ -27,12 +29,14 @@ def refresh_stream(
 ) -> StreamingQuery:
     """Watch a landing folder, and republish both tables after each batch that changes a state."""
     register, target = RegisterStore(spark, store), as_target(spark, target)
-    return start_batches(
-        read_path_stream(spark, landing, files_per_batch),
-        lambda files, _: apply_archives(landed_archives(files), register, target, states),
-        f"{store}/progress",
-        interval,
-    )
+
+    def apply_batch(files: DataFrame, _: int) -> None:
+        # An empty file starts a batch but gives it no row, and must be reported all the same.
+        empty = list_files(spark, landing).where("n_bytes = 0").select("path")
+        apply_archives(landed_archives(materialize(empty.union(files))), register, target, states)
+
+    arrivals = read_path_stream(spark, landing, files_per_batch)
+    return start_batches(arrivals, apply_batch, f"{store}/progress", interval)
 
 
 def apply_archives(
@@ -43,10 +47,8 @@ def apply_archives(
     Comparing with the ledger makes a replayed batch, and an old version that lands late, harmless.
     """
     held = register.ledger().select(*ARCHIVE_KEY, F.struct(*NEWNESS).alias("held"))
-    newer = (
-        choose_archives(archives, states, register.rejects)
-        .join(held, list(ARCHIVE_KEY), "left")
-        .where(F.isnull("held") | (F.struct(*NEWNESS) > F.col("held")))
-    )
+    unpacked = unpack_newest(archives, states, register.rejects)
+    is_newer = F.isnull("held") | (F.struct(*NEWNESS) > F.col("held"))
+    newer = materialize(unpacked.chosen.join(held, list(ARCHIVE_KEY), "left").where(is_newer))
     if not newer.isEmpty():
-        register.load_and_publish(archives, newer, target)
+        register.load_and_publish(unpacked._replace(chosen=newer), target)

@@ -1,14 +1,26 @@
 from collections import defaultdict
+from contextlib import suppress
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from orebook.plans.ingest import archives, audits, landing, layouts, queries
+from orebook.plans.inputs import read_archives
 from orebook.plans.steps import queries as steps
+from orebook.register import STATES
 from orebook.sinks.rejects import RejectLog
 from orebook.sources.files import list_files
 from tests.support import by_hand
-from tests.support.builders import dbf_bytes, raw_claims, state_archive, write_files
+from tests.support.builders import (
+    CLAIM,
+    CLAIM_FIELDS,
+    dbf_bytes,
+    raw_claims,
+    state_archive,
+    write_files,
+    zip_bytes,
+)
 from tests.support.compare import assert_rows
 
 
@@ -33,25 +45,59 @@ def test_the_newest_usable_archive_of_each_state_is_stored(spark, tmp_path):
         "1/4_2024-01-01T00-00-00_AM.zip": state_archive("AM", {}),
         "1/5_2024-02-01T00-00-00_AM.zip": state_archive("AM"),
         "2/6_2024-01-01T00-00-00_AC.zip": state_archive("AC", {"nome": None}),
+        "2/7_2024-02-01T00-00-00_AC.zip": b"",
         "notes.txt": b"not an archive",
     }
     landed = landing.landed_archives(list_files(spark, write_files(tmp_path / "landing", files)))
     store = archives.archive_store(spark, str(tmp_path / "store"))
     rejects = RejectLog(spark, str(tmp_path / "rejects"))
-    archives.ingest_archives(landed, store, rejects)
+    for _ in range(2):
+        archives.ingest_archives(landed, store, rejects)
     stored = store.current().read(archives.RAW).select("site_id", "uf", "archive_id", "nome")
     assert_rows(stored, [(1, "AC", 2, "AÇÃO"), (2, "AC", 6, "")])
     reasons = rejects.read("archives").select("archive_id", "reason")
-    assert_rows(reasons, [(3, "bad_zip"), (None, "bad_name")])
+    assert_rows(reasons, [(3, "bad_zip"), (7, "bad_zip"), (None, "bad_name")])
 
 
 def test_unreadable_bare_files_are_set_aside(spark, tmp_path):
     files = {"good.dbf": dbf_bytes([("NOME", "C", 4, 0)], [["é".encode()]]), "bad.dbf": b"text"}
-    listed = list_files(spark, write_files(tmp_path / "in", files))
+    listed = list_files(spark, write_files(tmp_path / "in", files | {"empty.dbf": b""}))
     rejects = RejectLog(spark, str(tmp_path / "rejects"))
     cells = layouts.typed_cells(listed.selectExpr("path", "'UTF-8' AS code_page"), rejects)
     assert_rows(cells.select("text_value"), [("é",)])
-    assert_rows(rejects.read("dbf_files").select("reason"), [("bad_header",)])
+    assert_rows(rejects.read("dbf_files").select("reason"), [("bad_header",)] * 2)
+
+
+def test_whole_numbers_with_decimals_count_and_every_field_is_stored(spark, tmp_path):
+    fields = [("NUMERO", "N", 12, 3), *CLAIM_FIELDS[1:], ("ATIVO", "L", 1, 0)]
+    rest = [*(CLAIM[field[0].lower()] for field in CLAIM_FIELDS[1:]), "T"]
+    member = dbf_bytes(fields, [["123.000", *rest], ["123.500", *rest]])
+    files = {"1/1_2024-01-01T00-00-00_AM.zip": zip_bytes({"AM.dbf": member})}
+    landed = landing.landed_archives(list_files(spark, write_files(tmp_path / "in", files)))
+    store = archives.archive_store(spark, str(tmp_path / "store"))
+    archives.ingest_archives(landed, store, RejectLog(spark))
+    kept = ["other_fields.uf.text_value", "other_fields.ativo.bool_value"]
+    stored = store.current().read(archives.RAW).select("numero", "uf", *kept)
+    assert_rows(stored, [(123, "AM", "AC", True), (None, "AM", "AC", True)])
+
+
+def test_a_field_of_the_wrong_type_is_stored_but_not_in_its_column(spark, tmp_path):
+    fields = [("NUMERO", "C", 3, 0), ("Ano", "F", 8, 2), ("EXTRA", "N", 2, 0)]
+    files = {"MG.x.dbf": dbf_bytes(fields, [["12", "2020.00", 7]])}
+    listed = list_files(spark, write_files(tmp_path / "in", files))
+    bare = listed.selectExpr("1L AS file_id", "'MG.x.dbf' AS file_name", "path", "'' AS code_page")
+    no_archives = landing.landed_archives(listed)
+    stored = layouts.store_source_fields(no_archives, bare, f"{tmp_path}/raw", RejectLog(spark))
+    others = ["other_fields.numero.text_value", "other_fields.extra.long_value"]
+    assert_rows(stored.select("uf", "numero", "ano", *others), [("MG", None, 2020, "12", 7)])
+
+
+def test_every_unusable_archive_is_set_aside(spark, data_dir):
+    rejects = RejectLog(spark)
+    archives.unpack_newest(read_archives(spark, data_dir), STATES, rejects)
+    unusable = queries.archive_validation(spark, data_dir).where("status != 'ok'")
+    reported = rejects.read("archives").select("archive_id", "reason")
+    assert_rows(reported, unusable.select("archive_id", "status"))
 
 
 def test_archive_validation(spark, data_dir):
@@ -112,12 +158,48 @@ def test_schema_drift(spark, data_dir):
     assert_rows(queries.dbf_schema_drift(spark, data_dir), expected)
 
 
-def test_whole_files_decode_by_their_code_page(spark, data_dir):
+def live_records(file):
+    records = by_hand.dbf_records(file["dbf_bytes"], file["code_page"] or "latin-1") or []
+    return {rec: record for rec, record in enumerate(records) if record}
+
+
+def is_garbled(text):
+    with suppress(UnicodeError):
+        return text.encode("latin-1").decode() != text
+    return False
+
+
+def test_text_cells_decode_by_their_code_page(spark, data_dir):
     expected = []
     for file in by_hand.table(data_dir, "dbf_files"):
-        counts = None, None
-        if file["dbf_bytes"] is not None:
-            text = file["dbf_bytes"].decode(file["code_page"] or "latin-1", "replace")
-            counts = len(text), text.count("\N{REPLACEMENT CHARACTER}")
-        expected.append((file["file_id"], file["code_page"], *counts))
+        values = (value for record in live_records(file).values() for value in record.values())
+        if cells := [value for value in values if isinstance(value, str)]:
+            lost = [cell for cell in cells if "\N{REPLACEMENT CHARACTER}" in cell]
+            garbled = list(filter(is_garbled, cells))
+            example = min(lost + garbled, default=max(cells))
+            counts = len(cells), len(lost), len(garbled)
+            expected.append((file["file_id"], file["code_page"], *counts, example))
     assert_rows(steps.decode_text(spark, data_dir), expected)
+
+
+def test_only_mislabelled_files_are_flagged(spark, tmp_path):
+    pages = ["UTF-8", "ISO-8859-1"]
+    files = [
+        (n, stated, dbf_bytes([("NOME", "C", 200, 0)], [["AÇÃO".encode(true)]]))
+        for n, (stated, true) in enumerate(product(pages, pages))
+    ]
+    table = spark.createDataFrame(files, "file_id bigint, code_page string, dbf_bytes binary")
+    table.write.parquet(f"{tmp_path}/dbf_files.parquet")
+    signs = steps.decode_text(spark, str(tmp_path)).select("file_id", "n_undecodable", "n_garbled")
+    assert_rows(signs, [(0, 0, 0), (1, 1, 0), (2, 0, 1), (3, 0, 0)])
+
+
+def test_the_state_in_a_files_name_overrides_its_own_field(spark, data_dir):
+    expected, n_overridden = [], 0
+    for file in by_hand.table(data_dir, "dbf_files"):
+        uf = file["file_name"].partition(".")[0]
+        for rec, record in live_records(file).items():
+            expected.append((file["file_id"], rec, record.get("numero"), uf))
+            n_overridden += record.get("uf") != uf
+    assert n_overridden
+    assert_rows(steps.tag_source(spark, data_dir), expected)

@@ -1,20 +1,40 @@
+import os
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orebook import cli
+from orebook.plans.listings.manifest import remembered_listings
 from orebook.plans.refresh import queries
 from orebook.plans.refresh.incremental import ProcessSummary
-from orebook.plans.refresh.job import incremental_refresh
+from orebook.plans.refresh.job import incremental_refresh, rebuild_register
+from orebook.plans.refresh.locations import published_register
 from orebook.plans.refresh.store import RegisterStore
+from orebook.plans.refresh.upkeep import compact_register
 from orebook.plans.statements import statements
-from orebook.runtime import shared_folder
+from orebook.register import CLEAN_FIELDS, FASES, PROCESSOS, STATES
+from orebook.runtime import session_settings, shared_folder
+from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import ParquetTarget
 from orebook.storage import locate
 from tests.support import by_hand
-from tests.support.builders import listing_html, month, raw_claims, state_archive, write_files
-from tests.support.compare import assert_rows, duckdb_over
+from tests.support.builders import (
+    CLAIM,
+    listing_html,
+    listing_pages,
+    month,
+    raw_claims,
+    state_archive,
+    write_files,
+)
+from tests.support.compare import assert_rows, duckdb_over, physical_plan
+from tests.support.session import data_folder
 
 
 class Site:
@@ -40,7 +60,8 @@ class Site:
         return sorted(row.nome for row in self.target.read("processos").collect())
 
     def data_files(self):
-        return {path for path in self.folder.rglob("*") if "rejects" not in path.parts}
+        logs = {"rejects", "listings", "runs"}
+        return {path for path in self.folder.rglob("*") if logs.isdisjoint(path.parts)}
 
 
 @pytest.fixture
@@ -91,17 +112,104 @@ def test_nothing_is_written_when_no_listing_is_newer(site):
     assert site.data_files() == files
 
 
-def test_a_refresh_compacts_the_store_and_leaves_no_downloads(spark, site, monkeypatch):
-    monkeypatch.setattr("orebook.plans.refresh.store.MAX_LOADS", 1)
+def test_a_run_that_meets_the_same_faults_again_changes_no_total(spark, site):
+    site.offer("BA", 1, b"")
+    site.offer("CE", 1, None)
+    expected = [("archives", 1), ("downloads", 1), ("records", 1)]
+    for _ in range(2):
+        site.refresh()
+        assert_rows(RegisterStore(spark, site.store).rejects.totals().drop("reason"), expected)
+
+
+def test_a_refresh_redoes_only_what_changed_and_leaves_no_scratch(spark, site):
     shared = Path(locate(shared_folder(spark))[1])
-    earlier_downloads = set(shared.rglob("*.zip"))
+    earlier_scratch = set(shared.iterdir())
+    site.offer("BA", 1, state_archive("BA", {"nome": "BA 1", "numero": 2}))
     site.refresh()
-    site.offer("AM", 2, state_archive("AM", {"nome": "AM 2", "numero": 2}))
-    assert_rows(site.refresh(), [("AC", "current", month(1), 2), ("AM", "loaded", month(2), 1)])
+    files = site.data_files()
+    site.offer("AM", 2, state_archive("AM", {"nome": "AM 2", "numero": 3}))
+    site.refresh()
+    assert set(shared.iterdir()) == earlier_scratch
+    written = {part for path in site.data_files() - files for part in path.parts if "uf=" in part}
+    assert written == {"uf=AM"}
+    summary = RegisterStore(spark, site.store).summary.read().select("nome", "touched")
+    assert_rows(summary, [("AC 1", False), ("BA 1", True), ("AM 2", True)])
+    refreshed = published_register(spark, site.target)
+    rebuild_register(spark, site.store, site.target)
+    for table, rebuilt in zip(refreshed, published_register(spark, site.target), strict=True):
+        assert_rows(table, rebuilt)
+
+
+def test_archives_cross_one_exchange_and_are_inflated_once(spark, as_on_a_cluster, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        queries.extract_stale_states(spark, data_folder("sf0.001"))
+    [plan] = [plan for plan in plans if "zip_bytes" in plan]
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+    assert sum(plan.count("MapInArrow") for plan in plans) == 1
+
+
+def test_a_page_is_parsed_only_once(spark, tmp_path):
+    def listed(*pages):
+        parsed = remembered_listings(listing_pages(spark, *pages), STATES, rejects, str(tmp_path))
+        return parsed.select("page_id", "entries.uf")
+
+    rejects = RejectLog(spark)
+    one, other = (listing_html((uf, "1/1/2024 12:00 AM")) for uf in ("AC", "AM"))
+    listed((1, 1, one), (1, 2, None))
+    changed_behind_its_back = listed((1, 1, other), (1, 2, None), (1, 3, other))
+    assert_rows(changed_behind_its_back, [(0, ["AC"]), (1, None), (2, ["AM"])])
+    assert_rows(listed((1, 1, other)), [(0, ["AC"])])
+    assert_rows(rejects.totals(), [("pages", "no_answer", 1)])
+
+
+def test_command_line_refresh_feeds_reports_and_leaves_csv_files(spark, site, tmp_path, capsys):
+    store, target = ["--store", site.store], ["--target", f"{tmp_path}/published"]
+    site.refresh()
+    site.offer("AM", 2, state_archive("AM"))
+    site.offer("BA", 2, state_archive("BA", {"numero": 5, "area_ha": 2.0}))
+    handoff = ["--csv", f"{tmp_path}/csv"]
+    assert cli.main(["refresh", "--source", site.url, *store, *target, *handoff]) == 0
+    n_lines = {path.name: path.read_text().count("\n") for path in tmp_path.glob("csv/1/*")}
+    assert n_lines == {"AM.csv": 1, "BA.csv": 2}
+    assert cli.main(["compact", *store, *target]) == 0
+    for system, path in map(locate, capsys.readouterr().out.splitlines()):
+        system.delete_dir(path)
+    usage = compact_register(spark, site.store, target[1])
+    assert usage.before == usage.after and usage.superseded == []
+    files = site.data_files()
+    assert {row.status for row in site.refresh().collect()} == {"current"}
+    assert site.data_files() == files
+    assert cli.main(["report", "state_phase_totals", *target, "--output", f"{tmp_path}/out"]) == 0
+    by_state = spark.read.parquet(f"{tmp_path}/out").where("grain = 'state'")
+    assert_rows(by_state.select("estado", "area_ha"), [("AC", 1.0), ("BA", 2.0)])
+
+
+def test_a_folder_without_a_ledger_is_adopted(spark, site, tmp_path):
+    record = {name.upper(): value for name, value in CLAIM.items()}
+    files = {
+        "AC": (2, [record | {"NUMERO": 7.0, "NOME": name} for name in ("OLD AC", "LATER")]),
+        "AM": (0, [record | {"NUMERO": 8, "NOME": "OLD AM"}]),
+        "RR": (0, [record | {"NUMERO": 9, "NOME": "OLD RR", "POLIGONO": "P1"}]),
+    }
+    folder = Path(write_files(tmp_path / "old", {"1/BA.parquet": b"damaged for the test"}))
+    for uf, (n_months, records) in files.items():
+        path = folder / f"1/{uf}.parquet"
+        pq.write_table(pa.Table.from_pylist(records), path, row_group_size=1)
+        os.utime(path, (0, 1_703_000_000 + n_months * 30 * 86400))
+    assert cli.main(["adopt", "--store", site.store, "--folder", str(folder)]) == 0
+    assert_rows(site.refresh().select("uf", "status"), [("AC", "current"), ("AM", "loaded")])
+    assert site.holders() == ["AM 1", "OLD AC", "OLD RR"]
     store = RegisterStore(spark, site.store)
-    assert store.partitions.current().n_loads == 1
-    assert_rows(store.clean_claims().select("nome"), [("AC 1",), ("AM 2",)])
-    assert set(shared.rglob("*.zip")) == earlier_downloads
+    raw = store.partitions.current().read("raw", ["RR"])
+    assert_rows(raw.select("other_fields.poligono.text_value"), [("P1",)])
+    assert_rows(store.rejects.read("stored_files").select("uf", "reason"), [("BA", "bad_parquet")])
 
 
 def test_a_run_that_cannot_publish_is_made_up_for_by_the_next(spark, site):
@@ -164,18 +272,24 @@ def test_replayed_runs(spark, data_dir):
     assert_rows(queries.refresh_register(spark, data_dir), processos)
 
 
-def test_rejects_account_for_every_page_record_and_row(spark, data_dir):
+def test_rejects_account_for_every_page_archive_record_and_row(spark, data_dir):
     _, records = by_hand.replay(data_dir, [datetime.max])
     claims = by_hand.cleaned(records)
     processos, fases = by_hand.published(claims)
     pages = by_hand.table(data_dir, "listing_pages")
+    wanted = {(site, f"{uf}.zip", at) for (site, uf), at in by_hand.newest_listings(pages).items()}
     expected = {
         "pages": sum(not by_hand.manifest(page["html"]) for page in pages),
+        "archives": sum(
+            by_hand.archive_status(archive) != "ok"
+            for archive in by_hand.table(data_dir, "claim_archives")
+            if (archive["site_id"], archive["file_name"], archive["modified_at"]) in wanted
+        ),
         "records": sum(not by_hand.cleaned([record]) for record in records),
         "processos": len({(claim["numero"], claim["ano"]) for claim in claims}) - len(processos),
         "fases": len(claims) - len(fases),
     }
-    totals = queries.refresh_rejects(spark, data_dir).where("kind != 'archives'")
+    totals = queries.refresh_rejects(spark, data_dir)
     by_kind = totals.groupBy("kind").sum("n_rows")
     assert_rows(by_kind, [(kind, n_rows) for kind, n_rows in expected.items() if n_rows])
 
@@ -185,3 +299,27 @@ def test_extraction_takes_only_stale_states(spark, data_dir):
     stale = [row[:3] for row in duckdb_over(data_dir).sql(statements()["stale_states"]).fetchall()]
     records = by_hand.raw_records([usable[version] for version in stale if version in usable])
     assert_rows(queries.extract_stale_states(spark, data_dir), [row.values() for row in records])
+
+
+def test_each_run_feeds_the_dashboard(spark, data_dir):
+    expected = []
+    for run_no in (1, 2):
+        _, records = by_hand.replay(data_dir, [month(4), datetime.max][:run_no])
+        duck, tables = duckdb_over(data_dir), by_hand.published(by_hand.cleaned(records))
+        for spec, rows in zip((PROCESSOS, FASES), tables, strict=True):
+            table = pa.table(list(zip(*rows, strict=True)), spec.column_names)
+            duck.from_arrow(table).create_view(f"db_{spec.name}")
+        totals = duck.sql(statements()["state_phase_totals"]).fetchall()
+        expected += [(run_no, *row) for row in totals]
+    assert_rows(queries.refresh_to_dashboard(spark, data_dir), expected)
+
+
+def test_runs_leave_a_csv_file_for_each_state_they_load(spark, data_dir):
+    statuses, records = by_hand.replay(data_dir, [month(4), datetime.max])
+    last_run = {status[1:3]: status[0] for status in statuses if "loaded" in status}
+    expected = []
+    for key, own in groupby(records, itemgetter("site_id", "uf")):
+        for csv_rec, claim in enumerate(by_hand.cleaned(list(own))):
+            values = [None if claim[n] == "" else claim[n] for n in CLEAN_FIELDS if n != "uf"]
+            expected.append((*key, csv_rec, last_run[key], *values))
+    assert_rows(queries.refresh_csv_handoff(spark, data_dir), expected)

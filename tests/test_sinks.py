@@ -1,18 +1,26 @@
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from orebook.operators.constraints import ColumnSpec, ConstraintError, TableSpec
 from orebook.operators.skew import WRITE_LANES
+from orebook.plans.publishing.csv_load import list_clean_csv, load_register
+from orebook.plans.refresh.locations import as_target
 from orebook.runtime import session_settings
-from orebook.sinks.commits import ConcurrentWriteError
+from orebook.sinks.commits import CommitLog, ConcurrentWriteError
 from orebook.sinks.csv_files import write_csv_per_key
 from orebook.sinks.database import DatabaseTarget, append_jdbc
 from orebook.sinks.partitions import PartitionStore, overwrite_partitions, read_partitions
+from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import ParquetTarget, publish_tables, read_or_empty, replace_table
 from orebook.sources.csv_files import read_csv_typed
+from orebook.storage import locate
+from tests.support.builders import write_files
 from tests.support.compare import assert_rows
 
 CODE = ColumnSpec("code", width=3, required=True)
@@ -87,7 +95,7 @@ class TestPartitions:
         assert 3 < len(list(tmp_path.rglob("code=A/*.parquet"))) <= WRITE_LANES
         assert_rows(read_partitions(spark, str(tmp_path), "code"), df)
 
-    def test_compaction_keeps_rows_and_ledger_and_frees_earlier_loads(self, spark, tmp_path, rows):
+    def test_compaction_keeps_rows_and_ledger_and_frees_replaced_rows(self, spark, tmp_path, rows):
         store = PartitionStore(spark, str(tmp_path), "code", within=["note"])
         store.compact()
         for version, keys in enumerate([[("A", "x"), ("A", "y"), ("", "x")], [("A", "x")]]):
@@ -96,14 +104,18 @@ class TestPartitions:
             load.replace_keys(entries)
             load.write(entries)
             load.commit()
-        store.compact(max_loads=2)
-        assert store.current().n_loads == 2
+        stamps = store.current().stamps
         store.compact()
         current = store.current()
         for table in (current.read(), current.ledger().drop("load_id")):
             assert_rows(table, [("A", "x", 1), ("A", "y", 0), ("", "x", 0)])
-        assert all(current.load_id in path for path in current.read().inputFiles())
-        assert len(store.superseded_folders()) == 4
+        assert current.replaced_values == ["A"] and current.stamps == stamps
+        for system, path in map(locate, store.superseded_folders()):
+            system.delete_dir(path)
+        assert_rows(spark.read.parquet(f"{tmp_path}/rows").select("version"), [(1,), (0,), (0,)])
+        assert store.current().read().count() == 3
+        store.compact()
+        assert store.current().load_id == current.load_id
 
     def test_a_load_is_invisible_until_it_commits_first(self, spark, tmp_path, rows):
         store = PartitionStore(spark, str(tmp_path), "code")
@@ -119,6 +131,21 @@ class TestPartitions:
             store.begin().commit()
 
 
+def test_exactly_one_of_racing_writers_commits(spark, tmp_path):
+    log, start = CommitLog(spark, str(tmp_path)), Barrier(2)
+
+    def commit(base, writer):
+        start.wait()
+        with suppress(ConcurrentWriteError):
+            log.append(base, {"writer": writer})
+            return writer
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(50):
+            [winner] = filter(None, pool.map(commit, [log.latest()] * 2, "ab"))
+            assert log.latest().content == {"writer": winner}
+
+
 class TestCsv:
     def test_exact_bytes_and_replacement(self, spark, tmp_path):
         values = [("A", 2, ' a,"b"', 1.5), ("A", 1, "x\ry\\", None), ("A", 3, None, math.inf)]
@@ -225,6 +252,53 @@ class TestDatabase:
         with pytest.raises(Exception, match="permission|syntax"):
             spark.read.jdbc(as_reader, "app.unrelated").collect()
 
+    def test_a_new_table_without_a_spec_takes_the_frames_types(self, spark, url):
+        df = spark.createDataFrame([(1, 2.5, "a"), (None, None, None)], "n int, x double, t string")
+        replace_table(df.limit(1), DatabaseTarget(spark, url), "figures")
+        replaced = replace_table(df, DatabaseTarget(spark, url), "figures")
+        assert replaced.dtypes == df.dtypes
+        assert_rows(replaced, df)
+
+    def test_a_table_defined_otherwise_is_recreated_for_the_same_readers(self, spark, url, rows):
+        system = spark._jvm.System
+        system.setProperty("derby.database.sqlAuthorization", "true")
+        try:
+            database = DatabaseTarget(spark, url, specs=[PARENT, CHILD], recreate=True)
+            database.execute("CREATE TABLE child (n INT)", "GRANT SELECT ON child TO dashboard")
+        finally:
+            system.clearProperty("derby.database.sqlAuthorization")
+        with pytest.raises(Exception, match="truncation"):
+            database.publish({"parent": rows(("1", "too long")), "child": rows()})
+        assert database.read("child").columns == ["N"]
+        for _ in range(2):
+            database.publish({"parent": rows(("1", None)), "child": rows(("1", "a"))})
+        assert_rows(
+            database.describe("child").drop("table_name"),
+            [
+                ("code", 1, "VARCHAR", 3, True, True, "parent", 1),
+                ("note", 2, "VARCHAR", 5, True, True, None, 1),
+            ],
+        )
+        assert_rows(spark.read.jdbc(f"{url};user=dashboard", "app.child"), [("1", "a")])
+
+    def test_keys_that_differ_only_in_padding_are_loaded_once(self, spark, url, tmp_path):
+        lines = ["numero,ano,uf,fase,nome", "1 ,2020,AC,A,X", "1,2020,AC,A ,Y", "1,2020,AC,B,Y"]
+        files = list_clean_csv(spark, write_files(tmp_path, {"AC.csv": "\n".join(lines)}))
+        database, rejects = as_target(spark, url, recreate=True), RejectLog(spark)
+        load_register(files, database, rejects)
+        processos, fases = database.read_together("processos", "fases")
+        assert_rows(processos.select("numero", "nome"), [("1", "Y")])
+        assert_rows(fases.select("numero", "fase"), [("1", "A "), ("1", "B")])
+        assert_rows(rejects.totals(), [(name, "padded_key", 1) for name in ("processos", "fases")])
+
+    @pytest.mark.parametrize("key", ["id", "'it\\'s ' || id"])
+    def test_reads_are_split_into_even_ranges(self, spark, url, key):
+        df = spark.range(100).selectExpr(f"IF(id > 0, {key}, NULL) AS key")
+        replaced = replace_table(df, DatabaseTarget(spark, url, batch_rows=25), "numbers")
+        assert_rows(replaced, df)
+        sizes = [row["count"] for row in replaced.groupBy(F.spark_partition_id()).count().collect()]
+        assert sorted(sizes) == [24, 25, 25, 26]
+
     def test_names_that_are_not_plain_are_refused(self, spark, url):
         with pytest.raises(ValueError, match="not a plain SQL name"):
             DatabaseTarget(spark, url, reader_role="x; DROP TABLE parent")

@@ -45,6 +45,14 @@ def test_listing_reads_metadata_only(spark, tmp_path):
     assert_rows(checksum_files(files).drop("path"), [(5, 1730611800, sha256(b"12345").hexdigest())])
 
 
+def test_listing_keeps_empty_files_and_changes_no_setting(spark, tmp_path):
+    files = {"a/b/c/x.zip": b"", "y.zip": b"", "_temporary/z.zip": b"1", "a/_b/z.zip": b"1"}
+    settings = spark.conf.getAll
+    listed = list_files(spark, write_files(tmp_path, files))
+    assert_rows(listed.select(file_name("path"), "n_bytes"), [("x.zip", 0), ("y.zip", 0)])
+    assert spark.conf.getAll == settings
+
+
 class TestDbase:
     def test_handwritten_file(self, listed):
         headers = dbase.read_headers(listed({"a.dbf": HANDWRITTEN_DBF}))
@@ -158,8 +166,9 @@ class TestArchives:
         large = header[:4] + (1000).to_bytes(4, "little") + header[8:] + body
         files = listed({"a.zip": zip_bytes({"a.dbf": large})})
         named = files.withColumn("member_name", F.lit("a.dbf"))
-        records = archives.read_archived_dbf(named, {"n": "bigint"}, cluster_by=["name"])
-        assert_rows(records.select("rec", "n"), [(n, n) for n in range(1000)])
+        pieces = archives.unpack_archives(named.withColumn("wants_records", F.lit(True)), ["n"])
+        numbers = pieces.selectExpr("status", "rec", "bigint(string(substring(record, 1, 10)))")
+        assert_rows(numbers, [("ok", None, None), *((None, n, n) for n in range(1000))])
 
 
 class TestCsv:

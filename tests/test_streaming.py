@@ -2,12 +2,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from orebook.plans.ingest.landing import landed_archives
 from orebook.plans.refresh.store import RegisterStore
 from orebook.register import FASES
 from orebook.runtime import task_count
 from orebook.sinks.targets import ParquetTarget
+from orebook.sources.files import list_files
 from orebook.streaming import inputs, listings, releases
-from orebook.streaming.refresh import refresh_stream
+from orebook.streaming.refresh import apply_archives, refresh_stream
 from orebook.streaming.tables import StreamTable
 from tests.support.builders import (
     claim_history,
@@ -57,8 +59,18 @@ def test_layers_replace_by_key_and_are_merged(spark, tmp_path):
         rows = spark.createDataFrame([(key, value)], "key string, value int").coalesce(1)
         table.add_batch(rows, batch_id, ["key"])
     assert_rows(table.read(), [("a", 3), ("b", 2), ("c", 4)])
-    assert len(table.read().inputFiles()) == 2
-    assert len(table.superseded_folders()) == 4
+    assert len(table.read().inputFiles()) == 3
+    assert len(table.superseded_folders()) == 2
+
+
+def test_a_log_merges_its_recent_layers_and_leaves_large_old_ones(spark, tmp_path):
+    table, files = StreamTable(spark, str(tmp_path), max_layers=3), []
+    for batch_id in range(19):
+        table.add_batch(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        files.append(set(table.read().inputFiles()))
+    assert_rows(spark.read.parquet(*files[9] & files[-1]).select("id"), spark.range(9))
+    assert len({path.rpartition("/")[0] for path in files[-1]}) == 3
+    assert_rows(table.read(), spark.range(19))
 
 
 @pytest.mark.parametrize("crashing", [CrashesAfterWriting, CrashesBeforeWriting])
@@ -152,5 +164,9 @@ def test_only_newer_usable_archives_republish_the_register(spark, tmp_path):
     assert_rows(first.select("nome"), [("FEBRUARY",)])
     assert unchanged.inputFiles() == first.inputFiles()
     assert_rows(emptied, [])
-    rejected = RegisterStore(spark, f"{tmp_path}/store").rejects.read("archives")
-    assert_rows(rejected.select("archive_id", "reason"), [(4, "bad_zip")])
+    land({"1/6_2024-04-01T00-00-00_AC.zip": b""})
+    register = RegisterStore(spark, f"{tmp_path}/store")
+    assert register.rejects.read("archives").count() == 2
+    apply_archives(landed_archives(list_files(spark, f"{tmp_path}/landing")), register, target)
+    rejected = register.rejects.read("archives")
+    assert_rows(rejected.select("archive_id", "reason"), [(4, "bad_zip"), (6, "bad_zip")])
