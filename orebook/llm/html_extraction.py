@@ -7,6 +7,7 @@ element between the article and the body.
 
 import math
 import re
+from functools import cached_property
 from itertools import groupby
 
 import pyarrow as pa
@@ -34,8 +35,11 @@ FURNITURE_WORDS = frozenset(
 )
 # The density's logarithm degenerates on a page without links, so some are always assumed.
 MIN_LINK_SHARE = 0.1
-# A density sum counts this many times within `<article>` or `<main>`.
+# Containers that are part of a running text rather than a whole one.
+INSET_TAGS = frozenset("blockquote dl figure ol tbody ul".split())
+# A density sum counts so many times within `<article>` or `<main>`, and under a top heading.
 DECLARED_WEIGHT = 4
+TITLE_WEIGHT = 2
 # A further part of the article needs this share of the best density sum.
 MIN_PART_SHARE = 0.3
 # A container within the article is a menu if links make up this share of its text.
@@ -84,7 +88,9 @@ class _Node:
         self.article = self if tag == "article" else parent and parent.article
         self.is_declared = tag in ("article", "main") or bool(parent and parent.is_declared)
         self.is_linked = bool(parent and parent.is_linked)
-        self.is_shown, self.is_content, self.has_paragraphs = True, False, False
+        self.depth = parent.depth + 1 if parent else 0
+        self.is_shown, self.is_content, self.has_title = True, False, False
+        self.paragraphs: list[_Node] = []
         self.own_chars = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
         self.peak = self
@@ -93,7 +99,12 @@ class _Node:
         """The density sum by which containers compete; a single paragraph is no candidate."""
         if self.tag not in CONTAINERS:
             return -1.0
-        return self.density_sum * (DECLARED_WEIGHT if self.is_declared else 1)
+        return self.density_sum * DECLARED_WEIGHT**self.is_declared * TITLE_WEIGHT**self.has_title
+
+    @cached_property
+    def prose_chars(self) -> int:
+        """The characters that stand in the element itself or in its own paragraphs."""
+        return self.own_chars + sum(paragraph.chars for paragraph in self.paragraphs)
 
     def is_menu(self) -> bool:
         is_mostly_links = self.link_tags > 1 and self.link_chars >= MENU_LINK_SHARE * self.chars
@@ -136,7 +147,9 @@ def _weigh(page: Page) -> list[_Node]:
             parent.link_chars += node.link_chars
             parent.tags += node.tags + 1
             parent.link_tags += node.link_tags + (node.tag == "a")
-            parent.has_paragraphs |= node.tag in PARAGRAPHS and node.chars > node.link_chars
+            if node.tag in PARAGRAPHS and node.chars > 2 * node.link_chars:
+                parent.paragraphs.append(node)
+                parent.has_title |= node.tag == "h1" and parent.chars > node.chars
 
     link_share = max(MIN_LINK_SHARE, nodes[0].link_chars / max(nodes[0].chars, 1))
     for node in upwards:
@@ -203,14 +216,25 @@ def _article_parts(nodes: list[_Node]) -> list[_Node]:
     for node in nodes:
         if node.parent in dense and node.density >= threshold:
             dense.add(node)
-    peaks = {node.peak for node in dense if node.peak.score() >= MIN_PART_SHARE * best.score()}
-    return [_widened(peak) for peak in peaks if peak.is_declared or not best.is_declared]
-
-
-def _widened(part: _Node) -> _Node:
-    """The whole that a part belongs to, so that a title and short paragraphs are not lost."""
-    if part.article:
-        return part.article
-    while part.parent and part.parent.parent and part.parent.has_paragraphs:
+    peaks = {best, *(node.peak for node in dense if _continues(node.peak, best))}
+    wholes = {peak.article or _whole(peak) for peak in peaks}
+    # A title or a lead may stand beside the text that it belongs to.
+    frames = {whole.parent for whole in wholes if whole.depth > 1 and not whole.article}
+    return [*wholes, *(paragraph for frame in frames for paragraph in frame.paragraphs)]
+
+
+def _continues(part: _Node, best: _Node) -> bool:
+    """Whether a container is another part of the article, and not, say, a list of comments."""
+    is_alike = (part.tag, part.depth, part.is_declared) == (best.tag, best.depth, best.is_declared)
+    is_prose = 2 * part.prose_chars > part.chars
+    return is_alike and is_prose and part.density_sum >= MIN_PART_SHARE * best.density_sum
+
+
+def _whole(part: _Node) -> _Node:
+    """The running text that a container is set into, or else the container itself."""
+    while part.parent:
+        is_amid_prose = part.parent.prose_chars >= MIN_PART_SHARE * part.chars and part.depth > 1
+        if part.tag not in INSET_TAGS and not is_amid_prose:
+            break
         part = part.parent
     return part

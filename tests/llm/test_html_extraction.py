@@ -31,6 +31,10 @@ LAYOUTS = {
     "unnamed": f"""<div><div>{LINKS}</div><div><p>We use cookies. <a href="/">Agree</a></p></div>
         <div><h1>Flood</h1><div>{BODY}</div>{LINKS}</div><div><h3>More</h3>{LINKS}</div>
         <div>All rights reserved</div></div>""",
+    "discussed": f"""<div><div>{LINKS}</div><div><h1>Flood</h1>{BODY}</div><div><h3>Replies</h3>
+        {f'<div><b>Jo</b><p>{TALK[:240]}</p></div>' * 4}</div><p><a href="/">Imprint</a></div>""",
+    "listed": f"""<div>{LINKS}</div><div><h1>Flood</h1><ul><li>{FIRST}<li>Why<li>{SECOND}</ul>
+        <blockquote>End.</blockquote></div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Flood</h1>{BODY}<tr><td>Imprint</table>",
     "in_a_form": f"<form><nav>{LINKS}</nav><div><h1>Flood</h1>{BODY}</div></form>",
     "bare": f"<title>Tab</title><div>{LINKS}</div><h1>Flood</h1>{BODY}",
