@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orebook.llm.frames import text_or_empty
 
 # Working arrays are many times the size of their texts, so batches are cut to about this size.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 # The word code that fills up the only shingle of a text with too few words.
 NO_WORD = -1
 
@@ -28,6 +28,7 @@ def map_texts(
         for texts in batches:
             for chunk in chunks(pc.binary_length(texts)):
                 yield function(texts[chunk])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, return_type)(F.make_valid_utf8(text_or_empty(text)))
 

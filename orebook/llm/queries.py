@@ -3,10 +3,8 @@
 Where an operator gives long arrays, its query gives a SHA-256 of them, by which runs are compared.
 """
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from orebook.llm.line_dedup import drop_duplicate_lines
 from orebook.llm.mixing import plan_mix
 from orebook.llm.near_dedup import Resemblance, near_duplicate_components
 from orebook.llm.quality import judge_quality
-from orebook.llm.tokenization import decode_ids, encode_texts
+from orebook.llm.tokenization import encode_texts
 from orebook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from orebook.runtime import spread
 from orebook.sources.tables import read_table
@@ -81,11 +79,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    return decode_ids(encode_texts(_documents(spark, data_dir))).select(
+    encoded = encode_texts(_documents(spark, data_dir), decoded_col="decoded", packed=True)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "octet_length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -137,9 +136,3 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
-
-
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """The digest of each row's ids, as little-endian unsigned 32-bit integers."""
-    packed = (row.values.to_numpy().astype("<u4") for row in ids)
-    return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())

@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding of a corpus, with the ids that tiktoken would give."""
 
-from array import array
+import struct
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebook.llm.batches import chunks, map_texts
+from orebook.llm.frames import unused_name
 from orebook.llm.prefix_table import Merges, PrefixTable
 from orebook.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
@@ -27,17 +28,29 @@ def encode_texts(
     ranks_path: str | None = None,
     text_col: str = "text",
     ids_col: str = "token_ids",
+    decoded_col: str | None = None,
+    packed: bool = False,
     pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Add each text's token ids, by the vocabulary at `ranks_path`, with no shuffle.
 
+    The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary, as
+    training shards hold them. `decoded_col` also gets what `decode_ids` gives for them, without
+    the second Python process per task that a separate step would need.
+
     Every match of `pattern` is encoded on its own, in time linear in its length. There are no
     special tokens; their strings are ordinary text. A null or empty text has no ids. Every row is
     treated on its own, repeated or not.
     """
     merges = Merges(read_ranks(ranks_path))
     shared = docs.sparkSession.sparkContext.broadcast((merges.ranks, merges.parts))
-    return docs.withColumn(ids_col, map_texts(text_col, _Encoder(shared, pattern), "array<int>"))
+    encoder = _Encoder(shared, pattern, packed, decodes=decoded_col is not None)
+    fields = f"struct<ids {'binary' if packed else 'array<int>'}, decoded binary>"
+    both = unused_name(docs, "encoded")
+    outputs = {ids_col: F.col(both)["ids"], decoded_col: F.col(both)["decoded"]}
+    outputs.pop(None, None)
+    encoded = docs.withColumn(both, map_texts(text_col, encoder, fields))
+    return encoded.withColumns(outputs).drop(both)
 
 
 def decode_ids(
@@ -46,13 +59,11 @@ def decode_ids(
     ids_col: str = "token_ids",
     bytes_col: str = "decoded",
 ) -> DataFrame:
-    """Add the bytes that each row's token ids stand for; cast them to a string for the text.
+    """Add the bytes that each row's array of ids stands for; cast them to a string for the text.
 
     The result is null if the array is null, or holds a null or an id that the vocabulary lacks.
     """
-    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(_tokens_by_id(read_ranks(ranks_path)))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
@@ -62,6 +73,11 @@ def decode_ids(
     return docs.withColumn(bytes_col, F.arrow_udf(decode, "binary")(ids_col))
 
 
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
 def _decoded(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
     flat = ids.flatten()
     is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
@@ -73,8 +89,9 @@ def _decoded(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
 class _Encoder:
     """Encodes the chunks of one task. Each distinct piece goes through the prefix table once."""
 
-    def __init__(self, vocabulary: Broadcast, pattern: str):
+    def __init__(self, vocabulary: Broadcast, pattern: str, packed: bool, decodes: bool):
         self._vocabulary = vocabulary
+        self._packed, self._decodes = packed, decodes
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
@@ -85,17 +102,26 @@ class _Encoder:
     def _table(self) -> PrefixTable:
         return PrefixTable(Merges(*self._vocabulary.value))
 
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        return _tokens_by_id(self._table.merges.ranks)
+
     def __call__(self, texts: pa.Array) -> pa.Array:
+        packed = self._packed_ids(texts)
+        flat = np.frombuffer(b"".join(packed), "<i4")
+        ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // flat.itemsize, flat)
+        decoded = _decoded(self._tokens, ids) if self._decodes else pa.nulls(len(ids), pa.binary())
+        columns = pa.array(packed, pa.binary()) if self._packed else ids, decoded
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    def _packed_ids(self, texts: pa.Array) -> list[bytes]:
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         split = [self._pattern.findall(text) for text in texts.to_pylist()]
         # In sorted order a piece shares most of its bytes with the one before, whose entries stay.
         for piece in sorted(set().union(*split).difference(self._known)):
             self._learn(piece)
-        packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        return pa.ListArray.from_arrays(offsets, ids)
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
 
     def _learn(self, piece: str) -> None:
         table, data, shared = self._table, piece.encode(), 0
@@ -105,5 +131,6 @@ class _Encoder:
             shared += 1
         table.truncate(shared)
         table.append(data[shared:])
-        ids = self._known[piece] = array("i", table.ids()).tobytes()
-        self._known_bytes += _ENTRY_BYTES + len(data) + len(ids)
+        ids = table.ids()
+        packed = self._known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self._known_bytes += _ENTRY_BYTES + len(data) + len(packed)

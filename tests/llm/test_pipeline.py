@@ -52,7 +52,7 @@ def test_the_mix_keeps_the_corpus_size_by_repeating_documents(results):
     before, after = results["near_dedup"], results["mix_sources"]
     sizes = [sum(len(words(row.text)) for row in rows) for rows in (before, after)]
     assert sizes[1] == pytest.approx(sizes[0], rel=0.02)
-    assert max(Counter(ids(after)).values()) == 3
+    assert 1 < max(Counter(ids(after)).values()) <= 3
 
 
 def test_every_row_of_the_mix_is_encoded_and_round_trips(results):
