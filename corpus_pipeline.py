@@ -15,7 +15,7 @@ from orebook.llm.frames import store, text_or_empty
 from orebook.llm.mixing import mix_sources
 from orebook.llm.near_dedup import drop_near_duplicates
 from orebook.llm.queries import source_weights, toxicity_model
-from orebook.llm.tokenization import decode_ids, encode_texts
+from orebook.llm.tokenization import encode_texts
 from orebook.llm.toxicity import drop_toxic
 from orebook.runtime import scratch_scope, spread
 from orebook.sources.tables import read_table
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text."""
-    return decode_ids(encode_texts(spread(docs))).select(
+    return encode_texts(spread(docs), decoded_col="decoded").select(
         "doc_id",
         "lang",
         "source",
