@@ -84,25 +84,19 @@ def with_texts(edges: DataFrame, texts: DataFrame) -> DataFrame:
 def unsettled_members(members: DataFrame, forest: Forest) -> DataFrame:
     """The members of buckets that span components: `bucket`, `node`, `root` and `is_outsider`.
 
-    Outsiders are not in their bucket's largest component. Of buckets with the same members, which
-    is common among the bands of one group, only one is given.
+    Outsiders are not in their bucket's largest component. The buckets that have the same largest
+    component, as the bands of one group do, become one, so that no pair is looked at per band.
     """
     rooted = store(forest.find(members.select("bucket", "node")))
-    cores = (
+    cores = store(
         rooted.groupBy("bucket", "root")
-        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        .count()
         .groupBy("bucket")
-        .agg(
-            F.count("*").alias("n_roots"),
-            F.max(F.struct("n", "root"))["root"].alias("core"),
-            F.bit_xor("nodes").alias("nodes"),
-        )
+        .agg(F.count("*").alias("n_roots"), F.max(F.struct("count", "root"))["root"].alias("core"))
         .where("n_roots > 1")
-        .groupBy("core", "nodes")
-        .agg(F.min("bucket").alias("bucket"))
     )
-    unsettled = rooted.join(cores, "bucket")
-    return store(unsettled.selectExpr("bucket", "node", "root", "root != core AS is_outsider"))
+    unsettled = rooted.join(cores, "bucket").withColumn("is_outsider", F.expr("root != core"))
+    return store(unsettled.selectExpr("core AS bucket", "node", "root", "is_outsider").distinct())
 
 
 def tiles(unsettled: DataFrame, weight: Column, block_weight: int) -> tuple[DataFrame, DataFrame]:

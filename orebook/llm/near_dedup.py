@@ -25,6 +25,8 @@ from orebook.llm.minhash import Shingles, band_keys
 from orebook.llm.union_find import Forest
 
 _LINKS = "a bigint, b bigint"
+# What a text costs in a tile besides its shingles, which bounds a tile of very short texts too.
+_ROW_SHINGLES = 300
 
 
 class Resemblance(NamedTuple):
@@ -135,7 +137,8 @@ def _link(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> For
     unsettled = buckets.unsettled_members(members, forest)
     if not unsettled.isEmpty():
         sized = store(unsettled.join(texts.select("node", "n_shingles"), "node"))
-        centres, others = buckets.tiles(sized, F.col("n_shingles"), resemblance.block_shingles)
+        weight = F.col("n_shingles") + _ROW_SHINGLES
+        centres, others = buckets.tiles(sized, weight, resemblance.block_shingles)
         in_tiles = (
             centres.withColumn("is_centre", F.lit(True))
             .unionByName(others.withColumn("is_centre", F.lit(False)))
@@ -178,17 +181,32 @@ def _tile_links(size: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
     """Compare each centre with the whole tile at once, and give one link per merge of two roots."""
     rows, shingles = Shingles(tile["text"].combine_chunks(), size).sets()
     sizes = np.bincount(rows)
+    rows, shingles = _deviations(rows, shingles, len(tile))
+    n_deviations = np.bincount(rows, minlength=len(tile))
     is_shared = np.bincount(shingles)[shingles] > 1
     rows, shingles = rows[is_shared], shingles[is_shared]
-    # A text with too many shingles that no other text here has can be linked to none.
-    has_chance = _reaches(threshold, np.bincount(rows, minlength=len(tile)), sizes)
-    rows, shingles = rows[has_chance[rows]], shingles[has_chance[rows]]
     roots, links = tile["root"].to_numpy().copy(), []
-    for centre in np.flatnonzero(has_chance & tile["is_centre"].to_numpy()):
+    for centre in np.flatnonzero(tile["is_centre"].to_numpy()):
         own = shingles[slice(*np.searchsorted(rows, (centre, centre + 1)))]
-        common = np.bincount(rows[np.isin(shingles, own, kind="table")], minlength=len(tile))
-        is_link = _reaches(threshold, common, sizes + sizes[centre] - common)
-        reached = np.setdiff1d(roots[is_link], roots[centre])
-        links += [(roots[centre], root) for root in reached]
-        roots[np.isin(roots, reached)] = roots[centre]
+        alike = np.bincount(rows[np.isin(shingles, own, kind="table")], minlength=len(tile))
+        differing = n_deviations + n_deviations[centre] - 2 * alike
+        common = (sizes + sizes[centre] - differing) // 2
+        is_link = _reaches(threshold, common, common + differing)
+        for root in np.unique(roots[is_link & (roots != roots[centre])]):
+            links.append((roots[centre], root))
+            roots[roots == root] = roots[centre]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _deviations(rows: np.ndarray, shingles: np.ndarray, n_sets: int) -> tuple[np.ndarray, ...]:
+    """Where each set differs from the majority: what it has of the rest, and what it lacks.
+
+    Two sets differ in exactly the shingles in which their deviations do, and those are few.
+    """
+    is_usual = 2 * np.bincount(shingles) > n_sets
+    usual, held = np.flatnonzero(is_usual), is_usual[shingles]
+    lacks = np.ones((n_sets, len(usual)), bool)
+    lacks[rows[held], np.searchsorted(usual, shingles[held])] = False
+    lacking, lacked = np.nonzero(lacks)
+    rows, shingles = np.append(rows[~held], lacking), np.append(shingles[~held], usual[lacked])
+    return batches.distinct_pairs(rows, shingles)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orebook.llm import buckets, queries, statements
+from orebook.llm import buckets, frames, queries, statements
 from orebook.llm.minhash import Shingles
 from orebook.llm.near_dedup import Resemblance, drop_near_duplicates, near_duplicate_components
 from orebook.llm.union_find import Forest
@@ -67,6 +67,13 @@ def test_a_hot_bucket_gives_one_edge_per_member(spark, as_on_a_cluster):
     assert_rows(buckets.star_edges(members), expected)
 
 
+@pytest.mark.parametrize("word_bits", [1, frames.FILTER_WORD_BITS])
+def test_even_an_overfull_bloom_filter_changes_no_join(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(frames, "FILTER_WORD_BITS", word_bits)
+    few = spark.range(0, 30_000, 7)
+    assert_rows(frames.join_few(spark.range(20_000), few, ["id"]), few.where("id < 20000"))
+
+
 def test_union_find_joins_a_long_chain_given_in_two_parts(spark):
     nodes = random.Random(12).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(nodes, nodes[1:], strict=False)), "a long, b long")
