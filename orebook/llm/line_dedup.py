@@ -178,7 +178,7 @@ def _shingle_set(line: str, size: int) -> Column:
     """
     starts = f"sequence(1, greatest(octet_length(units) - {2 * size} + 1, 1), 2)"
     hashes = f"transform({starts}, at -> xxhash64(substring(units, at, {2 * size})))"
-    return F.expr(f"transform(array({_UNITS.format(line)}), units -> array_distinct({hashes}))[0]")
+    return F.expr(f"array_distinct(transform(array({_UNITS.format(line)}), units -> {hashes})[0])")
 
 
 def _confirmed(edges: DataFrame, size: int, threshold: Fraction) -> DataFrame:
