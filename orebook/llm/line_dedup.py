@@ -28,12 +28,15 @@ from orebook.llm.union_find import Forest
 # How many shingles one exploded row stands for. More save look-ups in the aggregate's hash table;
 # far more would make the generated method too large to compile.
 SHINGLES_PER_ROW = 32
+# The same for the sorted shingles of two lines that are compared, each of which takes more code.
+COMPARED_PER_ROW = 4
 # The length, in 64-bit words, of the bitmaps that rule out pairs before their texts are read.
 BITMAP_WORDS = 16
 
 # Shingles are cut from UTF-16, where finding one does not mean scanning up to it. As in Java, a
-# character beyond U+FFFF therefore counts as two.
-_UNITS = "encode(make_valid_utf8({}), 'UTF-16LE')"
+# character beyond U+FFFF therefore counts as two, and bytes that are no UTF-8 become U+FFFD.
+_UNITS = "encode({}, 'UTF-16LE')"
+_BITMAP = [f"word_{n}" for n in range(BITMAP_WORDS)]
 
 
 class LineResemblance(NamedTuple):
@@ -82,14 +85,15 @@ def duplicate_lines(
     )
     texts = store(places.where("text IS NOT NULL").select("node", "text").distinct())
 
-    def confirmed(edges: DataFrame) -> DataFrame:
-        return _confirmed(buckets.with_texts(edges, texts), resemblance.shingle_chars, threshold)
+    def compared(edges: DataFrame) -> DataFrame:
+        return _compared(buckets.with_texts(edges, texts), resemblance.shingle_chars, threshold)
 
     forest = Forest(docs.sparkSession)
-    forest.union(confirmed(buckets.star_edges(members)))
+    stars = store(compared(buckets.star_edges(members)))
+    forest.union(stars.where("is_link"))
     unsettled = buckets.unsettled_members(members, forest)
     if not unsettled.isEmpty():
-        forest.union(confirmed(_outsider_edges(unsettled, texts, resemblance)))
+        forest.union(compared(_outsider_edges(unsettled, stars, resemblance)).where("is_link"))
 
     rooted = forest.find(places.drop("text"))
     first = F.min(F.struct(F.isnull("document.id"), "document", "line_no"))
@@ -171,52 +175,70 @@ def _signatures(lines: DataFrame, resemblance: LineResemblance) -> DataFrame:
     )
 
 
-def _shingle_set(line: str, size: int) -> Column:
-    """The 64-bit hashes of all distinct shingles of a line; a short line is one shingle.
+def _sorted_shingles(line: str, size: int) -> Column:
+    """The 64-bit hashes of all shingles of a line, ascending; a short line is one shingle.
 
-    The outer lambda holds the encoded line, which Spark would otherwise copy for every shingle.
+    Repeats then lie side by side, which finds them far faster than Spark's set functions do. The
+    outer lambda holds the encoded line, which Spark would otherwise copy for every shingle.
     """
     starts = f"sequence(1, greatest(octet_length(units) - {2 * size} + 1, 1), 2)"
     hashes = f"transform({starts}, at -> xxhash64(substring(units, at, {2 * size})))"
-    return F.expr(f"array_distinct(transform(array({_UNITS.format(line)}), units -> {hashes})[0])")
+    return F.expr(f"sort_array(transform(array({_UNITS.format(line)}), units -> {hashes})[0])")
 
 
-def _confirmed(edges: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """The edges whose whole sets reach the threshold. Sizes are stored, to be computed once."""
-    sets = edges.withColumns({f"set_{end}": _shingle_set(f"text_{end}", size) for end in "ab"})
-    n_summed = "bigint(size(set_a)) + size(set_b) AS n_summed"
-    sizes = store(sets.selectExpr("a", "b", n_summed, "size(array_union(set_a, set_b)) AS n_all"))
-    n_all = F.col("n_all").cast("long")
-    n_common = F.col("n_summed") - n_all
-    return sizes.where(threshold.denominator * n_common >= threshold.numerator * n_all)
+def _is_new(shingles: str, index: str) -> str:
+    """SQL for whether a sorted array has a value at `index` that it has nowhere before."""
+    return f"{index} = 0 OR get({shingles}, {index}) != get({shingles}, {index} - 1)"
+
+
+def _n_distinct(shingles: str, start: str, per_row: int) -> Column:
+    """The distinct values of a sorted array, counted over rows that each stand for a stretch."""
+    ones = (f"if({_is_new(shingles, f'{start} + {n}')}, 1, 0)" for n in range(per_row))
+    return F.expr(f"sum({' + '.join(ones)})")
+
+
+def _compared(edges: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Whether each edge `is_link` by its whole sets, with the `size` and the bitmap of `b`'s set.
+
+    Every distinct shingle flips one bit of the bitmap. No shingle is shuffled.
+    """
+
+    def bit(index: str) -> Column:
+        number = f"int(pmod(get(of_b, {index}), {64 * BITMAP_WORDS}))"
+        return F.expr(f"if({_is_new('of_b', index)}, {number}, NULL)")
+
+    def word(n: int) -> Column:
+        flips = (f"if({name} >> 6 = {n}, 1L << ({name} & 63), 0L)" for name in bits)
+        return F.expr(f"bit_xor({' ^ '.join(flips)}) AS {_BITMAP[n]}")
+
+    bits = {f"bit_{n}": bit(f"start + {n}") for n in range(COMPARED_PER_ROW)}
+    starts = f"sequence(0, greatest(size(of_a), size(of_b)) - 1, {COMPARED_PER_ROW})"
+    n_a, n_b = (_n_distinct(side, "start", COMPARED_PER_ROW) for side in ("of_a", "of_b"))
+    n_all = _n_distinct("of_all", "(start << 1)", 2 * COMPARED_PER_ROW)
+    is_link = threshold.denominator * (n_a + n_b - n_all) >= threshold.numerator * n_all
+    return (
+        edges.withColumns({f"of_{end}": _sorted_shingles(f"text_{end}", size) for end in "ab"})
+        .withColumn("of_all", F.sort_array(F.concat("of_a", "of_b")))
+        .withColumn("start", F.explode(F.expr(starts)))
+        .withColumns(bits)
+        .groupBy("a", "b")
+        .agg(is_link.alias("is_link"), n_b.alias("size"), *map(word, range(BITMAP_WORDS)))
+    )
 
 
 def _outsider_edges(
-    unsettled: DataFrame, texts: DataFrame, resemblance: LineResemblance
+    unsettled: DataFrame, stars: DataFrame, resemblance: LineResemblance
 ) -> DataFrame:
     """The edges from outsiders to other components of their buckets that could be links.
 
-    Every shingle flips one bit of its line's bitmap, so two lines differ in at least as many
-    shingles as bits (Sandes, Teodoro and Melo, 2020). That rules out pairs, but never a link.
+    Each member has a bitmap from its edge in the compared `stars`. Two lines differ in at least as
+    many shingles as bits (Sandes, Teodoro and Melo, 2020). That rules out pairs, but never a link.
     """
     threshold = buckets.exact_threshold(resemblance.threshold)
-    involved = texts.join(unsettled.select("node").distinct(), "node")
-    words = [f"word_{n}" for n in range(BITMAP_WORDS)]
-    bitmaps = (
-        involved.withColumn("shingle", F.explode(_shingle_set("text", resemblance.shingle_chars)))
-        .selectExpr("node", f"pmod(shingle, {64 * BITMAP_WORDS}) AS bit")
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("size"),
-            *(
-                F.expr(f"bit_xor(if(bit >> 6 = {n}, 1L << int(bit & 63), 0L)) AS {word}")
-                for n, word in enumerate(words)
-            ),
-        )
-    )
+    bitmaps = stars.selectExpr("b AS node", "size", *_BITMAP).dropDuplicates(["node"])
     described = store(unsettled.join(bitmaps, "node"))
     centres, others = buckets.tiles(described, F.lit(1), resemblance.block_lines)
-    differing = reduce(add, (F.expr(f"bit_count(a.{word} ^ b.{word})") for word in words))
+    differing = reduce(add, (F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _BITMAP))
     most_differing = (1 - threshold) / (1 + threshold)
     may_be_link = differing.cast("long") * most_differing.denominator <= F.expr(
         f"(a.size + b.size) * {most_differing.numerator}"

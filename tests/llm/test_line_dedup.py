@@ -71,3 +71,12 @@ def test_null_and_repeated_ids(spark):
     result = drop_duplicate_lines(spark.createDataFrame(rows, "doc_id int, text string"))
     expected = [(None, "b"), (2, "a\nc"), (2, "a\nc"), (3, "d"), (3, "e"), (None, None)]
     assert_rows(result.drop("removed"), expected)
+
+
+def test_repeated_shingles_count_once_and_broken_bytes_are_compared(spark):
+    # Made-up lines; the last two end in bytes that are deliberately no UTF-8.
+    line = prose(random.Random(15), 30).encode()
+    texts = [b"tick tock " * 3, b"tick tock " * 90, line + b"\xff", line + b"\xed\xa0\x80"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text binary")
+    result = drop_duplicate_lines(docs.selectExpr("doc_id", "string(text) AS text"))
+    assert_rows(result.select("doc_id", "removed.keep_id"), [(0, []), (1, [0]), (2, []), (3, [2])])
