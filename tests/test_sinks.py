@@ -12,14 +12,15 @@ from orebook.operators.skew import WRITE_LANES
 from orebook.plans.publishing.csv_load import list_clean_csv, load_register
 from orebook.plans.refresh.locations import as_target
 from orebook.runtime import session_settings
+from orebook.sinks import csv_files
 from orebook.sinks.commits import CommitLog, ConcurrentWriteError
-from orebook.sinks.csv_files import write_csv_per_key
+from orebook.sinks.csv_files import write_csv_per_key, write_csv_tree
 from orebook.sinks.database import DatabaseTarget, append_jdbc
 from orebook.sinks.partitions import PartitionStore, overwrite_partitions, read_partitions
 from orebook.sinks.rejects import RejectLog
 from orebook.sinks.targets import ParquetTarget, publish_tables, read_or_empty, replace_table
 from orebook.sources.csv_files import read_csv_typed
-from orebook.storage import locate
+from orebook.storage import child_names, locate
 from tests.support.builders import write_files
 from tests.support.compare import assert_rows
 
@@ -167,6 +168,44 @@ class TestCsv:
         assert_rows(records, df.select("id", "t"))
         assert [path.name for path in tmp_path.iterdir()] == ["..%2FA.csv"]
 
+    def test_many_keys_share_one_part_per_task(self, spark, tmp_path, monkeypatch, as_on_a_cluster):
+        write_parts, names = csv_files._write_parts, []
+
+        def listing_parts(rows, parts, *layout):
+            written = write_parts(rows, parts, *layout)
+            names.extend(child_names(parts))
+            return written
+
+        monkeypatch.setattr(csv_files, "_write_parts", listing_parts)
+        df = spark.range(300).selectExpr("string(id % 60) AS k", "id", "'é' || id AS t")
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+            write_csv_per_key(df, str(tmp_path), "k", ["id"], ["t"])
+        assert 1 < len(names) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()} == {
+            f"{k}.csv": "t\n" + "".join(f"é{n}\n" for n in range(k, 300, 60)) for k in range(60)
+        }
+
+    def test_a_null_key_is_refused_unless_keys_are_named(self, spark, tmp_path):
+        df = spark.createDataFrame([("", 1), (None, 2)], "k string, n int")
+        with pytest.raises(ValueError, match="k must not be null"):
+            write_csv_per_key(df, str(tmp_path), "k", ["n"], ["n"])
+        assert_rows(write_csv_per_key(df.limit(0), str(tmp_path), "k", ["n"], ["n"]), [])
+        assert not list(tmp_path.iterdir())
+        files = write_csv_per_key(df, str(tmp_path), "k", ["n"], ["n"], values=[""])
+        assert files.columns == ["k", "path", "n_bytes"]
+        assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {".csv": "n\n1\n"}
+
+    def test_a_tree_keeps_repeats_blank_lines_and_stray_bytes(self, spark, tmp_path):
+        # The byte that is not UTF-8 is made up for the test.
+        values = [(1, "A", 2, b"\xff"), (1, "A", 2, b"\xff"), (1, "A", 1, None), (2, "A", 1, b"")]
+        df = spark.createDataFrame(values, "site int, k string, n int, t binary")
+        wanted = spark.createDataFrame([(1, "A"), (2, "A"), (2, "B")], "site int, k string")
+        texts = df.withColumn("t", df.t.cast("string"))
+        files = write_csv_tree(texts, str(tmp_path), wanted, ["n"], ["t"])
+        expected = {"1/A": b"t\n\n\xff\n\xff\n", "2/A": b"t\n\n", "2/B": b"t\n"}
+        assert {name: (tmp_path / f"{name}.csv").read_bytes() for name in expected} == expected
+        assert_rows(files.drop("path"), [(name, len(data)) for name, data in expected.items()])
+
 
 class TestDatabase:
     @pytest.fixture
