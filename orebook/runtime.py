Clean and summarize once for a publication and its retry

Symptom: publish_rollback wrote and read 280 MB of shuffle for 37 MB of input.
Evidence: Every table write ran its whole plan again, so the raw records were cleaned three times (55, 55 and 28 MB) and summarized twice (60 MB each).
Fix: The new runtime.reusing keeps the clean claims and the process summary on the executors' disks for both attempts and releases them afterwards; each attempt still writes its own tables.
Effect: at 1 GB of input CPU 662 -> 678 s, shuffle 2.81 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.18 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2151 -> 1813 s, shuffle 17.14 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 7.02 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 617 -> 630 s, shuffle 2.53 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,7 +9,7 @@ from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from orebook.storage import locate
@@ -94,6 +94,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def reusing(*tables: DataFrame) -> Iterator[None]:
+    """Compute each table once for all the actions of a block whose plans contain it.
+
+    Unlike `materialize`, this also serves DataFrames that were built elsewhere from the same
+    steps. Rows wait on the executors' disks, never in memory, and lost ones are computed again.
+    Name a table before those that are derived from it.
+    """
+    try:
+        for table in tables:
+            table.persist(StorageLevel.DISK_ONLY)
+        yield
+    finally:
+        for table in reversed(tables):
+            table.unpersist()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The limit lets the planner see that, and drop joins with it."""
     return spark.createDataFrame([], schema).limit(0)

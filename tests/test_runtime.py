@@ -35,6 +35,22 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
     assert outer.count() == 1
 
 
+def test_a_reused_table_is_computed_once_and_released_after_a_failure(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = spark.range(6, numPartitions=2).mapInArrow(counting, "id bigint")
+    with pytest.raises(ZeroDivisionError), runtime.reusing(table):
+        assert [table.where(f"id < {n}").count() for n in (2, 5)] == [2, 5]
+        assert table.storageLevel.useDisk and not table.storageLevel.useMemory
+        raise ZeroDivisionError
+    assert computed.value == 6 and not table.storageLevel.useDisk
+
+
 def test_a_bounded_collect_never_returns_a_part(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):
