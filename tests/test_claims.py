@@ -81,6 +81,31 @@ def test_areas_are_accounted_for(raw, as_on_a_cluster):
     )
 
 
+def test_conflicts_need_two_stated_values(spark, as_on_a_cluster):
+    raw = raw_claims(
+        spark,
+        {"uf": "BA", "nome": "BETA", "subs": "ÁGUA", "uso": "N/A"},
+        {"uf": "AM", "nome": "BETA", "subs": "ouro", "uso": ""},
+        {"uf": "AC", "nome": "GAMA", "subs": None, "ult_evento": None},
+        {"uf": "AC", "nome": "DELTA"},
+        {"numero": 2},
+        {"numero": None, "nome": "BETA"},
+    )
+    clean = clean_claims(raw.union(raw))
+    expected = [("nome", 2, "GAMA", "BETA"), ("subs", 2, "ouro", "ouro")]
+    assert_rows(audits.attribute_conflicts(clean), [("1", "2020", *row) for row in expected])
+    keyless = clean.union(clean).replace("1", None, "numero")
+    assert_rows(audits.attribute_conflicts(keyless), [(None, "2020", *row) for row in expected])
+    assert_rows(audits.attribute_conflicts(clean.limit(0)), [])
+
+
+def test_conflicts_shuffle_claims_once_and_cells_never(raw):
+    plan = physical_plan(audits.attribute_conflicts(clean_claims(raw)))
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(shuffles) == physical_plan(clean_claims(raw)).count("Exchange") + 1
+    assert not any("column_name" in line or "Broadcast" in line for line in shuffles)
+
+
 def test_event_texts(spark):
     cases = {
         "nº 007 - A - B EM 01/02/2020 EM 29/02/2024!": ("ok", "007", "A - B EM 01/02/2020"),
